@@ -1,0 +1,20 @@
+"""What a file reader says about each row that it returns."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+OK = "ok"
+BAD_FILE = "bad_file"
+BAD_LINE = "bad_line"
+BAD_SHAPE = "bad_shape"
+BAD_VALUE = "bad_value"
+
+
+def is_ok() -> Column:
+    """Whether the row was read without fault."""
+    return F.col("status") == OK
+
+
+def source_file() -> Column:
+    """The path of the file that a row of a file scan comes from."""
+    return F.col("_metadata.file_path").alias("file")
