@@ -5,12 +5,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filmyard.functions.cells import typed_cell
 from filmyard.functions.list_text import entry_names
 from filmyard.operators.casts import CastError, cast_flag, cast_or_keep, cast_or_null, cast_strict
-from filmyard.operators.columns import labelled_union, stack
+from filmyard.operators.columns import drop_sparse_columns, labelled_union, stack
 from filmyard.operators.filters import find_out_of_domain
 from filmyard.operators.ordering import number_rows
-from filmyard.operators.profile import value_counts
+from filmyard.operators.profile import null_profile, value_counts
 from filmyard.plans import catalogue as rules
 from filmyard.plans.deliveries import delivery_id, each_delivery
 from filmyard.sinks.parquet_table import ParquetTable
@@ -56,6 +57,32 @@ def catalogue_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select("field", F.col("place").cast("int"), "field_value", "n")
 
 
+def uncastable_catalogue_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the cell texts that cleaning turns into null, with how often and since when they occur."""
+    cells = {
+        name: {"raw_text": F.col(name), "fits": typed_cell(F.col(name), kind).isNotNull()}
+        for name, kind in rules.CELL_TYPES.items()
+    }
+    return (
+        rules.listed_rows(DataFolder(spark, data_dir).catalogue)
+        .select("delivery", stack("column_name", cells))
+        .where(F.col("raw_text").isNotNull() & ~F.col("fits"))
+        .groupBy("column_name", "raw_text")
+        .agg(F.count("*").alias("n_rows"), F.min("delivery").alias("first_delivery"))
+    )
+
+
+def drop_sparse_catalogue_columns(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Write the cleaned catalogue with only the columns under 90% null, and profile those."""
+    out_dir = out_dir or new_folder(spark, "dense-catalogue")
+    cleaned = rules.clean_catalogue(DataFolder(spark, data_dir).catalogue)
+    dense = drop_sparse_columns(cleaned, keep=["row_no"])
+    stored = write_table(dense, f"{out_dir}/dense_catalogue")
+    return null_profile(stored).select("field", "n_rows", "n_null")
+
+
 def unpack_catalogue_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the genre, company, country and language lists into rows."""
     cells = stack("field", {name: {"cell": F.col(name)} for name in rules.LIST_CELLS})

@@ -8,7 +8,7 @@ from filmyard.operators.aggregates import group_count
 from filmyard.operators.casts import cast_flag
 from filmyard.operators.columns import rename_columns
 from filmyard.operators.filters import filter_not_null
-from filmyard.operators.profile import distinct_counts, stage_counts
+from filmyard.operators.profile import describe_numeric, distinct_counts, null_profile, stage_counts
 from filmyard.plans import movies as rules
 from filmyard.plans import pages
 from filmyard.plans.catalogue import clean_catalogue
@@ -34,6 +34,18 @@ def movies_with_ratings(spark: SparkSession, data_dir: str, out_dir: str | None
     return rename_columns(write_table(rated, f"{out_dir}/movies_with_ratings"), PLAIN_COUNT_NAMES)
 
 
+def profile_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how complete each column of the movies table is before it is loaded."""
+    movies = rules.movies_of(DataFolder(spark, data_dir)).select(*rules.MOVIE_COLUMNS)
+    return null_profile(movies).drop("data_type")
+
+
+def describe_movie_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise the numeric columns of the movies table exactly, to spot what gap filling let in."""
+    figures = [*rules.GAP_FILLS, "popularity", "vote_average", "vote_count"]
+    return describe_numeric(rules.movies_of(DataFolder(spark, data_dir)), figures)
+
+
 def low_cardinality_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the columns of the movies table that hold only one or two values and so tell little."""
     data = DataFolder(spark, data_dir)

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filmyard.functions import dates, json_values, money
-from filmyard.functions.patterns import contains
+from filmyard.functions.patterns import contains, replace_all
 from filmyard.operators import normalize, profile
 from filmyard.operators.columns import compute_once, derive_columns
-from filmyard.operators.filters import filter_not_null, find_non_strings
+from filmyard.operators.filters import filter_not_null, find_non_strings, find_unmatched
 from filmyard.operators.records import RECORD, record_entries
 from filmyard.plans import page_keys, pages
 from filmyard.sources.tables import DataFolder
@@ -89,6 +89,22 @@ def unmatched_field_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def coarse_release_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the release texts that yield no exact day by their shape, to show which forms to add.
+
+    In a shape every digit is '9' and every month name 'Month'.
+    """
+    texts = pages.with_texts(DataFolder(spark, data_dir).pages, ["release_date"])
+    texts = compute_once(texts, "text", F.col("release_date"))
+    full_forms = [dates.DATE_FORMS[form] for form in (dates.MONTH_DAY_YEAR, dates.YEAR_MONTH_DAY)]
+    shape = replace_all(replace_all(F.col("text"), dates.MONTHS, "Month"), r"\d", "9")
+    return (
+        find_unmatched(texts, "text", full_forms, ignore_case=False)
+        .groupBy(shape.alias("shape"))
+        .agg(F.count("*").alias("n_records"), F.min_by("text", "rec_no").alias("first_text"))
+    )
+
+
 def currency_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check per delivery that amounts are in dollars, and count the foreign ones parsed anyway."""
     text = F.col("text")

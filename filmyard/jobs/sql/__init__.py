@@ -1,0 +1,43 @@
+"""What the jobs compute, stated a second time in DuckDB's SQL so that tests can compare the two.
+
+A file is named for its result. A line ``-- uses: a, b`` names the files that it reads as tables.
+"""
+
+import re
+from importlib.resources import files
+
+_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+
+
+def names() -> list[str]:
+    """The names of all statements."""
+    entries = (entry.name for entry in files(__name__).iterdir())
+    return sorted(name.removesuffix(".sql") for name in entries if name.endswith(".sql"))
+
+
+def _read(name: str) -> str:
+    return files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+
+
+def _collect_uses(statement: str, found: dict[str, str]) -> dict[str, str]:
+    for line in _USES.findall(statement):
+        for name in line.split(", "):
+            if name not in found:
+                text = _read(name)
+                _collect_uses(text, found)
+                found[name] = text
+    return found
+
+
+def complete(statement: str) -> str:
+    """The statement with everything that it uses put before it."""
+    uses = _collect_uses(statement, {})
+    if not uses:
+        return statement
+    tables = ",\n".join(f"{name} AS (\n{text})" for name, text in uses.items())
+    return f"WITH {tables}\nSELECT * FROM (\n{statement})"
+
+
+def sql_for(name: str) -> str:
+    """One runnable statement over the tables ``wiki_records``, ``film_catalogue`` and ``ratings``."""
+    return complete(_read(name))

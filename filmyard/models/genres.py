@@ -1,21 +1,22 @@
 """A film's main genre from the words of its overview, by naive Bayes."""
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import CountVectorizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmyard.operators.aggregates import distinct_values
 
-# Words are hashed, so the model has the same size whatever the vocabulary.
-WORD_BUCKETS = 2**15
-SMOOTHING = 0.1
+# The model weighs the commonest words, which bounds its size whatever the size of the catalogue.
+VOCABULARY_SIZE = 2**17
+SMOOTHING = 0.3
 
 
-def _with_word_counts(films: DataFrame) -> DataFrame:
+def _words() -> Column:
+    """All words of the overview, and an empty one so that the vocabulary is never empty."""
     words = F.regexp_extract_all(F.lower("overview"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS)
-    return hashing.transform(films.withColumn("words", words))
+    return F.array_append(words, "").alias("words")
 
 
 def predict_genres(training: DataFrame, films: DataFrame) -> DataFrame:
@@ -28,6 +29,8 @@ def predict_genres(training: DataFrame, films: DataFrame) -> DataFrame:
         return films.withColumn("predicted_genre", F.lit(None).cast("string"))
     names = F.lit(genres)
     label = (F.array_position(names, F.col("genre")) - 1).alias("label")
-    model = NaiveBayes(smoothing=SMOOTHING).fit(_with_word_counts(training).select("features", label))
+    counting = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE)
+    learner = Pipeline(stages=[counting, NaiveBayes(smoothing=SMOOTHING)])
+    model = learner.fit(training.select(_words(), label))
     predicted = names[F.col("prediction").cast("int")].alias("predicted_genre")
-    return model.transform(_with_word_counts(films)).select(*films.columns, predicted)
+    return model.transform(films.select("*", _words())).select(*films.columns, predicted)

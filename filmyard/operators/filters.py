@@ -70,6 +70,8 @@ def find_non_strings(table: DataFrame, name: str) -> DataFrame:
     return table.where(value_kind(column(name)).isin("list", "other"))
 
 
-def find_unmatched(table: DataFrame, name: str, patterns: Patterns) -> DataFrame:
-    """The rows with a text that none of ``patterns`` matches, ignoring case."""
-    return table.where(~contains(column(name), patterns, ignore_case=True))
+def find_unmatched(
+    table: DataFrame, name: str, patterns: Patterns, ignore_case: bool = True
+) -> DataFrame:
+    """The rows with a text that none of ``patterns`` matches."""
+    return table.where(~contains(column(name), patterns, ignore_case))

@@ -34,11 +34,10 @@ def join_sources(
         rename_columns(side, {name: name + suffix for name in shared})
         for side, suffix in zip((left, right), suffixes, strict=True)
     )
-    if hot is None:
-        return join_null_safe(left, right, [on]) if null_safe else left.join(right, on)
-    if null_safe:
-        return join_null_safe(hot.copy(left), hot.deal(right), [on, LANE]).drop(LANE)
-    return hot.join(right, left)
+    keys = [on]
+    if hot is not None and hot.lanes:
+        left, right, keys = hot.copy(left), hot.deal(right), [on, LANE]
+    return (join_null_safe(left, right, keys) if null_safe else left.join(right, keys)).drop(LANE)
 
 
 def join_lookup(
