@@ -3,20 +3,20 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from filmyard.jobs.registry import JOBS
-from filmyard.plans.ratings import FILE_NAMES, FILE_TYPES
-from filmyard.plans.warehouse import Landing, Warehouse, run_etl
+from filmyard.plans.warehouse import Landing, Warehouse, copy_ratings, run_etl
 from filmyard.session import build_session
-from filmyard.sinks.bulk_load import PIECE_BYTES, bulk_load_csv
+from filmyard.sinks.bulk_load import PIECE_BYTES
 from filmyard.sinks.sql_table import Database
 from filmyard.streaming.pages import StreamedFilms
 from filmyard.streaming.ratings import DailyActivity, DistinctRatings, RatingCounts
 from filmyard.streaming.sittings import Sittings
+from filmyard.workspace import scratch_space
 
 STREAMS = {
     "films": StreamedFilms,
@@ -28,26 +28,22 @@ STREAMS = {
 _AUDIT_COLUMNS = ("target", "status", "rows_loaded", "seconds", "error")
 
 
-def _session(args: argparse.Namespace) -> SparkSession:
-    return build_session(args.master, dict(args.conf))
-
-
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse.at(spark, args.warehouse, Database.from_settings(spark))
 
 
-def _list_jobs(_: argparse.Namespace) -> int:
+def _list_jobs() -> int:
     width = max(map(len, JOBS))
     for name, job in JOBS.items():
         print(f"{name:{width}}  {inspect.getdoc(job).splitlines()[0]}")
     return 0
 
 
-def _run_job(args: argparse.Namespace) -> int:
+def _run_job(spark: SparkSession, args: argparse.Namespace) -> int:
     job = JOBS[args.job]
     if args.out and "out_dir" not in inspect.signature(job).parameters:
         raise SystemExit(f"{args.job} writes no tables of its own; use --save to keep its result")
-    result = job(_session(args), args.data, **({"out_dir": args.out} if args.out else {}))
+    result = job(spark, args.data, **({"out_dir": args.out} if args.out else {}))
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -55,8 +51,7 @@ def _run_job(args: argparse.Namespace) -> int:
     return 0
 
 
-def _load(args: argparse.Namespace) -> int:
-    spark = _session(args)
+def _load(spark: SparkSession, args: argparse.Namespace) -> int:
     landing = Landing(args.pages, args.catalogue, args.ratings, args.json_lines)
     on_error = "continue" if args.continue_on_error else "raise"
     audit = run_etl(spark, landing, _warehouse(spark, args), args.load_id, on_error)
@@ -64,19 +59,16 @@ def _load(args: argparse.Namespace) -> int:
     return 0 if audit.where(F.col("status") == "failed").isEmpty() else 1
 
 
-def _bulk_load(args: argparse.Namespace) -> int:
-    spark = _session(args)
-    target, journal = _warehouse(spark, args).ratings, f"{args.warehouse}/bulk_load"
-    audit = bulk_load_csv(spark, args.csv, FILE_TYPES, target, journal, FILE_NAMES, args.piece_bytes)
+def _bulk_load(spark: SparkSession, args: argparse.Namespace) -> int:
+    audit = copy_ratings(spark, args.csv, _warehouse(spark, args), args.piece_bytes)
     audit.select(*_AUDIT_COLUMNS).show(audit.count(), truncate=100)
     return 0
 
 
-def _stream(args: argparse.Namespace) -> int:
+def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
     table_type = STREAMS[args.table]
     if (table_type is DailyActivity) != bool(args.catalogue):
         raise SystemExit("--catalogue is needed for daily-activity, and only for that")
-    spark = _session(args)
     static = [spark.read.parquet(args.catalogue)] if args.catalogue else []
     table = table_type(spark, args.folder, *static)
     table.start(args.inbox, args.every, args.max_files).awaitTermination()
@@ -91,7 +83,7 @@ def _setting(text: str) -> tuple[str, str]:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """The parser of all commands; each sets the ``handler`` that runs it."""
+    """The parser of all commands."""
     session = argparse.ArgumentParser(add_help=False)
     session.add_argument("--master", help="Spark master; by default what spark-submit sets")
     session.add_argument(
@@ -99,14 +91,14 @@ def build_parser() -> argparse.ArgumentParser:
         help="a Spark setting; may be repeated",
     )
     parser = argparse.ArgumentParser(prog="filmyard", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="command")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
-    def command(name: str, handler, summary: str) -> argparse.ArgumentParser:
+    def command(name: str, handler: Callable[..., int], summary: str) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, parents=[session], help=summary, description=summary)
         subparser.set_defaults(handler=handler)
         return subparser
 
-    command("jobs", _list_jobs, "list the jobs")
+    commands.add_parser("jobs", help="list the jobs")
 
     run = command("run", _run_job, "run one job on a data folder")
     run.add_argument("job", choices=JOBS, metavar="job")
@@ -142,6 +134,10 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     args = build_parser().parse_args(argv)
+    if args.command == "jobs":
+        return _list_jobs()
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("filmyard").setLevel(logging.INFO)
-    return args.handler(args)
+    spark = build_session(args.master, dict(args.conf))
+    with scratch_space(spark):
+        return args.handler(spark, args)

@@ -20,9 +20,8 @@ DATE_FORMS = {
 
 def date_form(written: Column) -> Column:
     """Which of ``DATE_FORMS`` the whole text is written in, or null."""
-    return F.coalesce(
-        *(F.when(contains(written, rf"\A{pattern}\z"), form) for form, pattern in DATE_FORMS.items())
-    )
+    fits = {form: contains(written, rf"\A{pattern}\z") for form, pattern in DATE_FORMS.items()}
+    return F.coalesce(*(F.when(fit, form) for form, fit in fits.items()))
 
 
 def date_value(written: Column) -> Column:

@@ -88,10 +88,12 @@ def yearly_film_finances(spark: SparkSession, data_dir: str) -> DataFrame:
     return years.join(medians, "release_year", "left")
 
 
-def similar_films(spark: SparkSession, data_dir: str, n: int = 10, min_common: int = 5) -> DataFrame:
+def similar_films(
+    spark: SparkSession, data_dir: str, n: int = 10, min_common: int = 5
+) -> DataFrame:
     """Find for each film the films whose audiences overlap most with its own."""
     audiences = viewings(DataFolder(spark, data_dir).ratings).toDF("member", "item")
-    one, other = F.col("item_a"), F.col("item_b")
+    one, other = F.col("item"), F.col("other")
     directions = {
         "forth": {"movie_id": one, "other_movie_id": other},
         "back": {"movie_id": other, "other_movie_id": one},
@@ -110,7 +112,7 @@ def similar_users(
     """Find all pairs of users who rated nearly the same films, such as second accounts."""
     films = viewings(DataFolder(spark, data_dir).ratings).toDF("item", "member")
     pairs = overlap.similar_pairs(films, min_similarity, min_films)
-    return pairs.withColumnsRenamed({"item_a": "user_a", "item_b": "user_b"})
+    return pairs.withColumnsRenamed({"item": "user_a", "other": "user_b"})
 
 
 def credit_network_rank(spark: SparkSession, data_dir: str) -> DataFrame:

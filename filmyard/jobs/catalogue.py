@@ -58,7 +58,7 @@ def catalogue_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def uncastable_catalogue_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the cell texts that cleaning turns into null, with how often and since when they occur."""
+    """List the cell texts that cleaning turns into null, how often they occur and since when."""
     cells = {
         name: {"raw_text": F.col(name), "fits": typed_cell(F.col(name), kind).isNotNull()}
         for name, kind in rules.CELL_TYPES.items()
@@ -86,10 +86,11 @@ def drop_sparse_catalogue_columns(
 def unpack_catalogue_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the genre, company, country and language lists into rows."""
     cells = stack("field", {name: {"cell": F.col(name)} for name in rules.LIST_CELLS})
+    entries = F.posexplode(entry_names(F.col("cell"))).alias("pos", "entry_name")
     return (
         rules.listed_rows(DataFolder(spark, data_dir).catalogue)
         .select("row_no", cells)
-        .select("row_no", "field", F.posexplode(entry_names(F.col("cell"))).alias("pos", "entry_name"))
+        .select("row_no", "field", entries)
         .withColumn("pos", F.col("pos") + 1)
     )
 

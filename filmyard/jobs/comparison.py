@@ -56,7 +56,7 @@ def title_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_titles_and_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the matched films that lack a title or release date, and whether the other source has it."""
+    """List the matched films that lack a title or date, and whether the other source has it."""
     gaps = {
         name: {
             "missing": is_missing(F.col(name), blank=True),
@@ -81,7 +81,9 @@ def compare_numeric_fields(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, (x, y, width, x_max) in GRIDS.items()
     }
     stacked = _pairs(spark, data_dir).select(stack("comparison", points))
-    grids = profile.compare_numeric(stacked, "x", "y", F.col("width"), F.col("x_max"), ["comparison"])
+    grids = profile.compare_numeric(
+        stacked, "x", "y", F.col("width"), F.col("x_max"), ["comparison"]
+    )
     return rename_columns(grids, {"x_cell": "wiki_cell", "y_cell": "catalogue_cell"})
 
 
@@ -152,7 +154,9 @@ def source_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     in_catalogue = (
         filter_not_null(listed_rows(data.catalogue), "imdb_id")
         .groupBy("imdb_id")
-        .agg(F.count("*").alias("n_catalogue_rows"), F.count_distinct("id").alias("n_catalogue_ids"))
+        .agg(
+            F.count("*").alias("n_catalogue_rows"), F.count_distinct("id").alias("n_catalogue_ids")
+        )
     )
     found_in = (
         F.when(F.col("n_pages").isNull(), "catalogue_only")

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from filmyard.functions.cells import is_finite
 from filmyard.operators.aggregates import group_count
 from filmyard.operators.casts import cast_flag
-from filmyard.operators.columns import rename_columns
+from filmyard.operators.columns import rename_columns, select_columns
 from filmyard.operators.filters import filter_not_null
 from filmyard.operators.profile import describe_numeric, distinct_counts, null_profile, stage_counts
-from filmyard.plans import movies as rules
 from filmyard.plans import pages
+from filmyard.plans import movies as rules
 from filmyard.plans.catalogue import clean_catalogue
 from filmyard.plans.ratings import PLAIN_COUNT_NAMES
 from filmyard.sources.tables import DataFolder
@@ -18,14 +18,19 @@ from filmyard.workspace import materialize, new_folder, write_table
 
 
 def reconcile_movies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the movies table: pages joined to the catalogue, without false matches or zeros."""
+    """Write the movies table: pages joined to the catalogue, without false matches or zeros.
+
+    The result also shows the ``row_no`` of the catalogue row behind each movie.
+    """
     out_dir = out_dir or new_folder(spark, "movies")
-    movies = rules.movies_of(DataFolder(spark, data_dir))
-    stored = write_table(movies.select(*rules.MOVIE_COLUMNS, "row_no"), f"{out_dir}/movies")
-    return stored.select(*movies.columns)
+    movies = materialize(rules.movies_of(DataFolder(spark, data_dir)), "movies")
+    write_table(select_columns(movies, rules.MOVIE_COLUMNS), f"{out_dir}/movies")
+    return movies
 
 
-def movies_with_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def movies_with_ratings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Write the movies table with each film's number of ratings at the ten rating values."""
     out_dir = out_dir or new_folder(spark, "movies-with-ratings")
     data = DataFolder(spark, data_dir)
@@ -41,7 +46,7 @@ def profile_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_movie_figures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the numeric columns of the movies table exactly, to spot what gap filling let in."""
+    """Summarise the movies table's numeric columns exactly, to spot what gap filling let in."""
     figures = [*rules.GAP_FILLS, "popularity", "vote_average", "vote_count"]
     return describe_numeric(rules.movies_of(DataFolder(spark, data_dir)), figures)
 
@@ -52,7 +57,8 @@ def low_cardinality_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     catalogue = cast_flag(clean_catalogue(data.catalogue, keep=["video"]), "video")
     movies = rules.reconcile_movies(pages.clean_wiki(data.pages), catalogue, keep=["video"])
     # Parsed amounts carry floating-point noise that must not count as further values.
-    counts = distinct_counts(movies.withColumns({name: F.round(name, 3) for name in rules.GAP_FILLS}))
+    denoised = {name: F.round(name, 3) for name in rules.GAP_FILLS}
+    counts = distinct_counts(movies.withColumns(denoised))
     n_values = F.col("n_values")
     return counts.withColumns({"is_constant": n_values == 1, "is_two_valued": n_values == 2})
 
@@ -104,6 +110,6 @@ def orphan_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("movie_id")
         .agg(F.count("*").alias("n_rows"), F.count_distinct("user_id").alias("n_users"))
     )
-    reason = F.get(F.lit(reasons), F.coalesce("steps_passed", F.lit(0))).alias("reason")
-    explained = rated.join(progress, "movie_id", "left").select("movie_id", reason, "n_rows", "n_users")
-    return filter_not_null(explained, "reason")
+    reason = F.get(F.lit(reasons), F.coalesce("steps_passed", F.lit(0)))
+    explained = rated.join(progress, "movie_id", "left").withColumn("reason", reason)
+    return filter_not_null(explained, "reason").select("movie_id", "reason", "n_rows", "n_users")

@@ -1,6 +1,6 @@
 """Jobs that explore and clean the scraped pages."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmyard.functions import json_values
@@ -60,14 +60,13 @@ def gather_alt_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_field_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each page which synonym supplied each standard field, and how many lost."""
-    page_has = F.map_keys(RECORD)
-    contests = {
-        field: {
-            "rivals": F.array_intersect(F.lit(records.alias_order(page_keys.ALIASES, field)), page_has),
-            "value": pages.field_value(field),
-        }
-        for field in page_keys.ALIASES
-    }
+
+    def contest(field: str) -> dict[str, Column]:
+        strongest_first = F.lit(records.alias_order(page_keys.ALIASES, field))
+        rivals = F.array_intersect(strongest_first, F.map_keys(RECORD))
+        return {"rivals": rivals, "value": pages.field_value(field)}
+
+    contests = {field: contest(field) for field in page_keys.ALIASES}
     fields = DataFolder(spark, data_dir).pages.select("rec_no", stack("field", contests))
     return filter_not_null(fields, "value").select(
         "rec_no",

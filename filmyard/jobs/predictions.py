@@ -57,7 +57,8 @@ def impute_missing_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     films = films.withColumn("revenue", F.when(F.col("revenue") > 0, F.col("revenue")))
     training, test = split_newest_delivery(filter_not_null(films, "revenue"))
     wanted = labelled_union("split", {"test": test, "missing": find_missing(films, "revenue")})
-    return predict_revenue(training, wanted).select("row_no", "split", "revenue", "predicted_revenue")
+    predicted = predict_revenue(training, wanted)
+    return predicted.select("row_no", "split", "revenue", "predicted_revenue")
 
 
 def predict_missing_genres(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,11 +30,12 @@ def profile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many rows each raw source has and how complete every field is."""
     data = DataFolder(spark, data_dir)
     text = F.col("value").cast("string")
+    n_pages = data.page_texts.groupBy().count().scalar()
     wiki = (
         record_entries(data.pages)
         .groupBy("field")
         .agg(F.count(text).alias("n_filled"), F.count_if(text == "").alias("n_empty"))
-        .withColumns({"data_type": F.lit("json"), "n_rows": data.page_texts.groupBy().count().scalar()})
+        .withColumns({"data_type": F.lit("json"), "n_rows": n_pages})
         .withColumn("n_null", F.col("n_rows") - F.col("n_filled"))
     )
     sources = {
@@ -42,7 +43,8 @@ def profile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
         "ratings": null_profile(data.ratings.select(*RATING_COLUMNS)),
         "wiki": wiki,
     }
-    return labelled_union("source", sources).withColumn("null_share", F.try_divide("n_null", "n_rows"))
+    profile = labelled_union("source", sources)
+    return profile.withColumn("null_share", F.try_divide("n_null", "n_rows"))
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:

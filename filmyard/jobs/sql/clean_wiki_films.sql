@@ -1,6 +1,8 @@
 -- uses: dedupe_wiki_films, judged_pages, standard_entries
 -- uses: parse_money_fields, parse_release_dates, parse_running_times
-WITH lists AS (SELECT rec_no, map(list(field), list(items)) AS of FROM standard_entries GROUP BY ALL)
+WITH lists AS (
+    SELECT rec_no, map(list(field), list(items)) AS of FROM standard_entries GROUP BY ALL
+)
 SELECT
     rec_no, page.imdb_id, page.url, title, page.imdb_link,
     box_office, budget, release_date, running_time,

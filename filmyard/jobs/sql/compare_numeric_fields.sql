@@ -4,7 +4,8 @@ WITH points(comparison, x, y, width) AS (
     UNION ALL SELECT 'budget', budget_wiki, budget_kaggle, 1e7 FROM join_film_sources
     UNION ALL SELECT 'revenue', box_office, revenue, 1e8 FROM join_film_sources
     UNION ALL
-    SELECT 'revenue_under_1bn', box_office, revenue, 1e7 FROM join_film_sources WHERE box_office < 1e9
+    SELECT 'revenue_under_1bn', box_office, revenue, 1e7
+    FROM join_film_sources WHERE box_office < 1e9
 )
 SELECT
     comparison,

@@ -11,7 +11,8 @@ SELECT
         WHEN 'VARCHAR' THEN 'string' WHEN 'ARRAY' THEN 'list' WHEN 'NULL' THEN 'null' ELSE 'other'
     END AS kind,
     CASE WHEN kind = 'string' THEN value ->> '$' END AS string,
-    CASE WHEN kind = 'list' THEN value ->> '$[*]' WHEN kind <> 'null' THEN [value ->> '$'] END AS items,
+    CASE WHEN kind = 'list' THEN value ->> '$[*]' WHEN kind <> 'null' THEN [value ->> '$'] END
+        AS items,
     CASE
         WHEN kind <> 'list' THEN string
         WHEN len(list_filter(json_type(value, '$[*]'), lambda t: t <> 'VARCHAR')) = 0

@@ -16,12 +16,14 @@ WITH found AS (
         rec_no,
         nullif(concat(forms.one, forms.two, forms.three, forms.four), '') AS matched,
         CASE matched
-            WHEN forms.one THEN 1 WHEN forms.two THEN 2 WHEN forms.three THEN 3 WHEN forms.four THEN 4
+            WHEN forms.one THEN 1 WHEN forms.two THEN 2
+            WHEN forms.three THEN 3 WHEN forms.four THEN 4
         END AS form,
         regexp_replace(matched, '[^A-Za-z0-9]+', ' ', 'g') AS words,
         CASE form
             WHEN 1 THEN try_strptime(words, '%B %d %Y')
-            WHEN 2 THEN try_strptime(matched[1:4] || ' ' || matched[6:7] || ' ' || matched[9:10], '%Y %m %d')
+            WHEN 2
+                THEN try_strptime(matched[1:4] || matched[6:7] || matched[9:10], '%Y%m%d')
             WHEN 3 THEN try_strptime(words, '%B %Y')
             WHEN 4 THEN try_strptime(words, '%Y')
         END::DATE AS day

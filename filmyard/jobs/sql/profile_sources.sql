@@ -16,7 +16,9 @@ WITH counts(source, field, data_type, n_rows, n_filled, n_empty) AS (
     SELECT
         'ratings', unnest(['user_id', 'movie_id', 'rating', 'rated_at']),
         unnest(['bigint', 'bigint', 'double', 'bigint']), count(*),
-        unnest([count(user_id), count(movie_id), count(*) FILTER (NOT isnan(rating)), count(rated_at)]), 0
+        unnest([
+            count(user_id), count(movie_id), count(*) FILTER (NOT isnan(rating)), count(rated_at)
+        ]), 0
     FROM ratings
 )
 SELECT

@@ -8,5 +8,6 @@ SELECT
     count(*) FILTER (rating = 4.5) AS rating_4_5, count(*) FILTER (rating = 5.0) AS rating_5_0,
     count(*) AS n_ratings
 FROM ratings
-WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IN (0.5, 1, 1.5, 2, 2.5, 3, 3.5, 4, 4.5, 5)
+WHERE user_id IS NOT NULL AND movie_id IS NOT NULL
+    AND rating IN (0.5, 1, 1.5, 2, 2.5, 3, 3.5, 4, 4.5, 5)
 GROUP BY movie_id

@@ -7,8 +7,10 @@ WITH listed AS (
 )
 SELECT
     imdb_id,
-    CASE WHEN n_records IS NULL THEN 'catalogue_only' WHEN n_rows IS NULL THEN 'wiki_only' ELSE 'both' END
-        AS found_in,
+    CASE
+        WHEN n_records IS NULL THEN 'catalogue_only' WHEN n_rows IS NULL THEN 'wiki_only'
+        ELSE 'both'
+    END AS found_in,
     coalesce(n_records, 0) AS n_pages,
     coalesce(n_rows, 0) AS n_catalogue_rows,
     coalesce(n_ids, 0) AS n_catalogue_ids

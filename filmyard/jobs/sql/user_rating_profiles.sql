@@ -6,7 +6,8 @@ WITH compared AS (
 )
 SELECT
     user_id, count(*) AS n_films, avg(rating) AS mean_rating,
-    count(DISTINCT rated_at // 86400) AS n_days, count(crowd) AS n_compared, avg(crowd) AS crowd_mean,
+    count(DISTINCT rated_at // 86400) AS n_days,
+    count(crowd) AS n_compared, avg(crowd) AS crowd_mean,
     count(*) FILTER (rating > crowd) AS n_above_crowd
 FROM compared
 GROUP BY user_id

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmyard.operators.skew import HotKeys
+from filmyard.operators.bipartite import resident_edges
 from filmyard.workspace import materialize
 
 DAMPING = 0.85
@@ -17,17 +17,17 @@ def rank_people(credits: DataFrame, iterations: int = 10) -> DataFrame:
     """
     edges = materialize(credits.select("imdb_id", "person").distinct(), "credit-edges")
     other_side = {"person": "imdb_id", "imdb_id": "person"}
-    hubs = {side: HotKeys.measure(edges, side, [other]) for side, other in other_side.items()}
     degree = F.count("*").alias("degree")
+    score = ((1 - DAMPING) + DAMPING * F.sum("share")).alias("score")
 
     side = "imdb_id" if iterations % 2 else "person"
     nodes = edges.groupBy(side).agg(degree, F.lit(1.0).alias("score"))
-    for remaining in reversed(range(iterations)):
-        shares = nodes.select(side, (F.col("score") / F.col("degree")).alias("share"))
-        received = hubs[side].join(edges, shares)
-        side = other_side[side]
-        score = (1 - DAMPING) + DAMPING * F.sum("share")
-        nodes = received.groupBy(side).agg(degree, score.alias("score"))
-        if remaining and side == "person":
-            nodes = materialize(nodes, "scores")
+    with resident_edges(edges, many="person", few="imdb_id") as attach:
+        for _ in range(iterations):
+            shares = nodes.select(side, (F.col("score") / F.col("degree")).alias("share"))
+            received = attach[side](shares)
+            side = other_side[side]
+            nodes = received.groupBy(side).agg(degree, score)
+            if side == "person":
+                nodes = materialize(nodes, "scores")
     return nodes.withColumnRenamed("degree", "n_films")

@@ -6,16 +6,11 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filmyard.operators.bipartite import resident_edges
 from filmyard.operators.skew import HotKeys
 from filmyard.plans.ratings import SCALE
 from filmyard.workspace import materialize
 
-_OTHER_SIDE = {"movie_id": "user_id", "user_id": "movie_id"}
-
-
-def _busy(ratings: DataFrame) -> dict[str, HotKeys]:
-    return {key: HotKeys.measure(ratings, key, [other]) for key, other in _OTHER_SIDE.items()}
-
 
 @dataclass(frozen=True)
 class BiasModel:
@@ -30,32 +25,28 @@ class BiasModel:
         """Fit by alternating least squares: in each pass first all films, then all users.
 
         ``damping`` counts as that many ratings without offset, which keeps a few extreme ratings
-        from deciding one. ``ratings`` has one row per user and film and is read in every step.
+        from deciding one. ``ratings`` is a stored table with one row per user and film.
         """
         (mean,) = ratings.agg(F.avg("rating")).first()
         if mean is None:
             mean = (SCALE[0] + SCALE[-1]) / 2
-        busy = _busy(ratings)
         offset = F.sum(F.col("rating") - mean - F.col("offset")) / (F.count("*") + damping)
-
-        def solve(key: str, known: DataFrame | None) -> DataFrame:
-            if known is None:
-                rows = ratings.withColumn("offset", F.lit(0.0))
-            else:
-                rows = busy[_OTHER_SIDE[key]].join(ratings, known)
-            return rows.groupBy(key).agg(offset.alias("offset"))
-
-        films = users = None
-        for _ in range(passes):
-            films = materialize(solve("movie_id", users), "film-offsets")
-            users = solve("user_id", films)
-        return cls(mean, films, users)
+        ratings = ratings.select("user_id", "movie_id", "rating")
+        rows = ratings.withColumn("offset", F.lit(0.0))
+        with resident_edges(ratings, many="user_id", few="movie_id") as attach:
+            for _ in range(passes):
+                films = rows.groupBy("movie_id").agg(offset.alias("offset"))
+                films = materialize(films, "film-offsets")
+                users = attach["movie_id"](films).groupBy("user_id").agg(offset.alias("offset"))
+                rows = attach["user_id"](users)
+            return cls(mean, films, materialize(users, "user-offsets"))
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``predicted_rating``, within the scale; an unknown user or film has no offset."""
-        busy, rows, estimate = _busy(pairs), pairs, F.lit(self.mean)
+        rows, estimate = pairs, F.lit(self.mean)
         for key, offsets in (("movie_id", self.films), ("user_id", self.users)):
-            rows = busy[key].join(rows, offsets.withColumnRenamed("offset", f"{key}_offset"), "left")
+            busy = HotKeys.measure(pairs, key, spread_by=["user_id", "movie_id"])
+            rows = busy.join(rows, offsets.withColumnRenamed("offset", f"{key}_offset"), "left")
             estimate += F.coalesce(f"{key}_offset", F.lit(0.0))
         on_scale = F.least(F.greatest(estimate, F.lit(SCALE[0])), F.lit(SCALE[-1]))
         return rows.select(*pairs.columns, on_scale.alias("predicted_rating"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 RIDGE = 0.002
+AUDIENCE_MEASURES = ("vote_count", "popularity")
 
 
 def _measures() -> dict[str, Column]:
@@ -15,7 +16,7 @@ def _measures() -> dict[str, Column]:
         return F.when(F.col(name) > 0, F.log1p(name))
 
     return {
-        **{name: logarithm(name) for name in ("budget", "vote_count", "popularity", "runtime")},
+        **{name: logarithm(name) for name in ("budget", "runtime", *AUDIENCE_MEASURES)},
         "vote_average": F.when(F.col("vote_average").between(0, 10), F.col("vote_average")),
         "year": F.year("release_date"),
         "in_collection": F.col("belongs_to_collection").isNotNull().cast("int"),
@@ -23,7 +24,9 @@ def _measures() -> dict[str, Column]:
 
 
 def _span(value: Column) -> Column:
-    return F.struct(F.min(value).alias("low"), F.avg(value).alias("mean"), F.max(value).alias("high"))
+    return F.struct(
+        F.min(value).alias("low"), F.avg(value).alias("mean"), F.max(value).alias("high")
+    )
 
 
 def _clamped(value: Column, span: Row) -> Column:
@@ -39,7 +42,7 @@ def _features(spans: Row) -> Column:
             unknown[name] = measure.isNull().cast("double")
     # Without a budget, votes and popularity have to say more, so they get a second slope.
     no_budget = unknown.get("budget", F.lit(1.0))
-    stand_ins = [values[name] * no_budget for name in ("vote_count", "popularity") if name in values]
+    stand_ins = [values[name] * no_budget for name in AUDIENCE_MEASURES if name in values]
     return array_to_vector(F.array(*values.values(), *unknown.values(), *stand_ins))
 
 

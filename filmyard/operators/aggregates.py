@@ -10,7 +10,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmyard.operators.columns import column, select_columns
+from filmyard.operators.columns import column, quoted, select_columns
 from filmyard.operators.filters import filter_not_null
 
 MAX_DISTINCT_VALUES = 10_000
@@ -39,9 +39,10 @@ def dedupe_first(
     Each column is picked on its own, so Spark skips the work for those that nobody reads.
     """
     order = column(order_by)
-    picks = {name: F.min_by(column(name), order) for name in table.columns if name not in keys}
+    picks = {name: F.min_by(quoted(name), order) for name in table.columns if name not in keys}
     picks |= totals or {}
-    kept = table.groupBy(*map(column, keys)).agg(*(pick.alias(name) for name, pick in picks.items()))
+    named = (pick.alias(name) for name, pick in picks.items())
+    kept = table.groupBy(*map(quoted, keys)).agg(*named)
     return select_columns(kept, list(dict.fromkeys([*table.columns, *picks])))
 
 
@@ -56,13 +57,13 @@ def dedupe_last(
     Null keys form one group. ``totals`` adds or replaces columns by aggregates over the group.
     """
     totals = totals or {}
-    order = F.struct(*map(column, order_by))
+    order = F.struct(*map(quoted, order_by))
     others = [name for name in table.columns if name not in (*keys, *totals)]
     if set(others) == set(order_by):
         last = F.max(order)
     else:
-        last = F.max_by(F.struct(*map(column, others)), order)
-    kept = table.groupBy(*map(column, keys)).agg(
+        last = F.max_by(F.struct(*map(quoted, others)), order)
+    kept = table.groupBy(*map(quoted, keys)).agg(
         last.alias("_last"), *(total.alias(name) for name, total in totals.items())
     )
     names = list(dict.fromkeys([*table.columns, *totals]))
@@ -71,7 +72,7 @@ def dedupe_last(
 
 def group_count(table: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
     """Per group, the number of non-null cells in each of ``names``; null keys form no group."""
-    groups = filter_not_null(table, *keys).groupBy(*map(column, keys))
+    groups = filter_not_null(table, *keys).groupBy(*map(quoted, keys))
     return groups.agg(*(F.count(column(name)).alias(name) for name in names))
 
 

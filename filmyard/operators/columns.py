@@ -15,9 +15,14 @@ from pyspark.sql.types import DataType
 SPARSE_SHARE = 0.9
 
 
+def quoted(name: str) -> str:
+    """The name in a form that Spark takes literally, dots and all."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str) -> Column:
-    """The column with exactly this name, dots and all."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column with exactly this name."""
+    return F.col(quoted(name))
 
 
 def is_nested(data_type: DataType) -> bool:
@@ -35,7 +40,7 @@ def require_columns(table: DataFrame, names: Iterable[str]) -> None:
 def select_columns(table: DataFrame, names: Sequence[str]) -> DataFrame:
     """Keep ``names``, in that order."""
     require_columns(table, names)
-    return table.select(*map(column, names))
+    return table.select(*map(quoted, names))
 
 
 def drop_columns(table: DataFrame, names: Collection[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmyard.operators.columns import column
-from filmyard.operators.skew import LANE, HotKeys
+from filmyard.operators.skew import HotKeys
 
 _PLACEMENT = ("first", "second", "first_shift", "second_shift", "growth")
 
@@ -43,9 +43,12 @@ def _with_keys(
     text, at = column(name), F.col("_at")
     length = F.length(text) - at["growth"]
 
+    def start_of(number: Column) -> Column:
+        return (number * length / (max_edits + 2)).cast("int")
+
     def segment(number: Column, shift: Column) -> Column:
-        start, end = ((edge * length / (max_edits + 2)).cast("int") for edge in (number, number + 1))
-        return F.substring(text, start + shift + 1, end - start)
+        start = start_of(number)
+        return F.substring(text, start + shift + 1, start_of(number + 1) - start)
 
     segments = (segment(at[which], at[f"{which}_shift"]) for which in ("first", "second"))
     key = F.xxhash64(*map(column, equal), length, at["first"], at["second"], *segments)
@@ -69,6 +72,6 @@ def near_matches(
     probes = _with_keys(left, left_text, equal, max_edits, changes=(-1, 0, 1))
     index = _with_keys(right, right_text, equal, max_edits, changes=(0,))
     common = HotKeys.measure(index, "_key", spread_by=right.columns)
-    met = common.deal(index).join(common.copy(probes), ["_key", LANE, *equal]).drop("_key", LANE)
+    met = common.join(index, probes, also_on=equal).drop("_key")
     distance = F.levenshtein(column(left_text), column(right_text), max_edits)
     return met.withColumn("distance", distance).where(F.col("distance") >= 0).distinct()

@@ -1,11 +1,17 @@
 """Exact searches for sets that overlap.
 
-Sets come as a table of distinct, non-null (``item``, ``member``) rows. Comparing all items that
-share a member would be quadratic in the commonest members, so both searches use a prefix filter
-(Chaudhuri et al. 2006, with the longer prefixes of Wang et al. 2012). Each item sets aside as many
-of its commonest members as it can while every qualifying pair still shares several of the rest,
-its probes. Only probes propose candidates. What was set aside is then looked up for those
-candidates alone, so the counts are exact and no pair is missed.
+Sets come as a table of distinct, non-null (``item``, ``member``) rows. Pairing all items that share
+a member would be quadratic in the commonest members, so both searches use a prefix filter
+(Chaudhuri et al. 2006, with the longer prefixes of Wang et al. 2012):
+
+1. Each item sets aside its commonest members, but so few that any qualifying partner must still
+   have several of the rest, its probes.
+2. Each probe fetches its other holders as lists of bounded length, and the item's own task tallies
+   them. Only partners with enough hits leave that task.
+3. What was set aside is looked up for those partners alone, which makes the counts exact.
+
+An item's size is its number of members, and a member's spread its number of items.
+A pair is found by the smaller of its two items, so the largest items have the least to do.
 """
 
 import math
@@ -14,104 +20,110 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmyard.operators.columns import stack
+from filmyard.operators.columns import compute_once
 from filmyard.operators.ordering import top_per_group
-from filmyard.operators.skew import HotKeys, join_both_skewed
+from filmyard.operators.skew import LANE, HotKeys, join_both_skewed
 from filmyard.workspace import materialize
 
-# The items of one probe are compared in tiles with about this many on a side.
-TILE_SIDE = 512
+HOLDERS_PER_LIST = 512
 SHARED_PROBES = 2
 
-_PAIR = ["item_a", "item_b", "size_a", "size_b"]
-
 
 def jaccard() -> Column:
     """The members that both items of a pair have, as a share of those that either has."""
-    return F.col("n_common") / (F.col("size_a") + F.col("size_b") - F.col("n_common"))
+    return F.col("n_common") / (F.col("size") + F.col("other_size") - F.col("n_common"))
 
 
-def _with_spread(memberships: DataFrame) -> DataFrame:
-    """Add ``spread``, the number of items that have the member."""
+def _with_counts(memberships: DataFrame, sizes: DataFrame, large: HotKeys) -> DataFrame:
+    """The rows of the items in ``sizes``, with that ``size`` and their member's ``spread``."""
     spreads = memberships.groupBy("member").agg(F.count("*").alias("spread"))
     common = HotKeys.from_sizes(spreads, "member", "spread", spread_by=["item"])
-    return materialize(common.join(memberships, spreads), "member-spreads")
-
-
-def _candidates(probes: DataFrame, min_probes: int, min_size_ratio: Fraction) -> DataFrame:
-    """The pairs of comparable size that share ``min_probes`` probes, with that ``n_probes``."""
-    n_strips = F.ceil(F.col("spread") / TILE_SIDE).cast("int")
-    strip, other = F.col("strip"), F.col("other_strip")
-    entry = F.struct("item", "size")
-    tiles = (
-        probes.withColumn("strip", F.pmod(F.hash("item"), n_strips))
-        .withColumn("other_strip", F.explode(F.sequence(F.lit(0), n_strips - 1)))
-        .withColumns({"low": F.least(strip, other), "high": F.greatest(strip, other)})
-        .groupBy("member", "low", "high")
-        .agg(
-            F.collect_list(F.when(strip == F.col("low"), entry)).alias("rows"),
-            F.collect_list(F.when(strip != F.col("low"), entry)).alias("columns"),
-        )
+    return materialize(common.join(large.join(memberships, sizes), spreads), "counted-members")
+
+
+def _partner_lists(rows: DataFrame, min_size_ratio: Fraction) -> DataFrame:
+    """For each probe, the larger items of comparable size that hold it, as ``partners``."""
+    n_lists = F.ceil(F.col("spread") / HOLDERS_PER_LIST).cast("int")
+    own = F.struct("size", "item")
+    holders = rows.groupBy("member", F.pmod(F.hash("item"), n_lists).alias("list_no")).agg(
+        F.collect_list(own).alias("holders")
     )
-    on_diagonal = F.col("low") == F.col("high")
-    partners = F.when(on_diagonal, F.slice("rows", 1, F.col("index"))).otherwise(F.col("columns"))
-    first, second = F.least("one", "two"), F.greatest("one", "two")
-    smaller, larger = F.least("one.size", "two.size"), F.greatest("one.size", "two.size")
+    probes = rows.where("is_probe")
+    busy = HotKeys.measure(probes, "member", spread_by=["item"])
+    requests = probes.withColumn("list_no", F.explode(F.sequence(F.lit(0), n_lists - 1)))
+    fetched = busy.join(requests, holders, also_on=["list_no"])
+
+    def is_partner(holder: Column) -> Column:
+        low, high = min_size_ratio.as_integer_ratio()
+        return (holder > own) & (holder["size"] * low <= F.col("size") * high)
+
+    lists = compute_once(fetched, "partners", F.filter("holders", is_partner)["item"])
+    return lists.where(F.size("partners") > 0).select("item", "member", "need", "partners")
+
+
+def _candidates(partner_lists: DataFrame, large: HotKeys) -> DataFrame:
+    """The partners whose ``n_hits`` meet an item's ``need``. A large item is tallied in lanes."""
+    enough = F.col("n_hits") >= F.col("need")
     return (
-        tiles.select("*", F.posexplode("rows").alias("index", "one"))
-        .select("one", F.explode(partners).alias("two"))
-        .where(smaller * min_size_ratio.denominator >= larger * min_size_ratio.numerator)
-        .select(first["item"], second["item"], first["size"], second["size"])
-        .toDF(*_PAIR)
-        .groupBy(*_PAIR)
-        .agg(F.count("*").alias("n_probes"))
-        .where(F.col("n_probes") >= min_probes)
+        large.deal(partner_lists)
+        .repartition("item", LANE)
+        .withColumn("other", F.explode("partners"))
+        .groupBy("item", LANE, "other", "need")
+        .agg(F.count("*").alias("n_hits"))
+        .where(enough | (large.lane_count() > 1))
+        .groupBy("item", "other", "need")
+        .agg(F.sum("n_hits").alias("n_hits"))
+        .where(enough)
     )
 
 
 def _count_common(
-    rows: DataFrame, large: HotKeys, min_probes: int, min_size_ratio: Fraction = Fraction(0)
+    marked: DataFrame, sizes: DataFrame, large: HotKeys, min_size_ratio: Fraction = Fraction(0)
 ) -> DataFrame:
-    """The exact ``n_common`` of all candidates, from rows marked by ``is_probe``."""
-    rows = materialize(rows, "probes")
-    candidates = materialize(
-        _candidates(rows.where("is_probe"), min_probes, min_size_ratio), "candidates"
-    )
-    item_a, item_b = F.col("item_a"), F.col("item_b")
-    ends = {True: {"item": item_a, "other": item_b}, False: {"item": item_b, "other": item_a}}
-    sides = candidates.select(stack("from_a", ends))
-    popular = HotKeys.measure(sides, "item", spread_by=["other"])
+    """The exact ``n_common`` of all candidates, from rows marked with ``is_probe`` and ``need``."""
+    rows = materialize(marked, "probes")
+    candidates = materialize(_candidates(_partner_lists(rows, min_size_ratio), large), "candidates")
+    sociable = HotKeys.measure(candidates, "item", spread_by=["other"])
     set_aside = rows.where(~F.col("is_probe")).select("item", "member")
-    others = rows.select(F.col("item").alias("other"), "member", "is_probe")
     found = (
-        join_both_skewed(sides, popular, set_aside, large)
-        .join(others, ["other", "member"])
-        .where(F.col("from_a") | F.col("is_probe"))  # What both set aside counts once.
-        .groupBy(F.least("item", "other").alias("item_a"), F.greatest("item", "other").alias("item_b"))
-        .agg(F.count("*").alias("n_set_aside"))
+        join_both_skewed(candidates, sociable, set_aside, large)
+        .join(rows.select(F.col("item").alias("other"), "member"), ["other", "member"], "left_semi")
+        .groupBy("item", "other")
+        .agg(F.count("*").alias("n_found"))
+    )
+    counted = candidates.join(found, ["item", "other"], "left").select(
+        "item", "other", (F.col("n_hits") + F.coalesce("n_found", F.lit(0))).alias("n_common")
     )
-    n_common = F.col("n_probes") + F.coalesce("n_set_aside", F.lit(0))
-    counted = candidates.join(found, ["item_a", "item_b"], "left")
-    return counted.select(*_PAIR, n_common.alias("n_common"))
+    popular = HotKeys.measure(candidates, "other", spread_by=["item"])
+    sized = popular.join(sociable.join(counted, sizes), sizes.toDF("other", "other_size"))
+    return sized.select("item", "other", "size", "other_size", "n_common")
 
 
 def pairs_sharing(memberships: DataFrame, min_common: int) -> DataFrame:
-    """All pairs of items with at least ``min_common`` members in common.
+    """Each pair of items with at least ``min_common`` members in common, once.
 
-    Gives ``item_a`` < ``item_b``, their ``size_a`` and ``size_b``, and ``n_common``.
+    Gives ``item``, ``other``, their ``size`` and ``other_size``, and ``n_common``.
     """
-    if min_common <= SHARED_PROBES:
-        raise ValueError(f"min_common must exceed {SHARED_PROBES} for any member to be set aside")
-    rows = _with_spread(materialize(memberships, "memberships"))
-    sizes = rows.groupBy("item").agg(F.count("*").alias("size")).where(F.col("size") >= min_common)
+    memberships = materialize(memberships, "memberships")
+    sizes = memberships.groupBy("item").agg(F.count("*").alias("size"))
+    sizes = materialize(sizes.where(F.col("size") >= min_common), "item-sizes")
     large = HotKeys.from_sizes(sizes, "item", "size", spread_by=["member"])
+    rows = _with_counts(memberships, sizes, large)
 
-    n_set_aside, commonness = min_common - SHARED_PROBES, F.struct("spread", "member")
-    commonest = top_per_group(rows, ["item"], [F.desc("spread"), F.desc("member")], n_set_aside)
-    limits = commonest.where(F.col("place") == n_set_aside).select("item", commonness.alias("limit"))
-    marked = large.join(rows, sizes.join(limits, "item"))
-    marked = marked.withColumn("is_probe", commonness < F.col("limit")).drop("limit")
-    return _count_common(marked, large, SHARED_PROBES).where(F.col("n_common") >= min_common)
+    # A member whose holders fit into one list is cheaper to probe than to look up afterwards.
+    widespread = rows.where(F.col("spread") > HOLDERS_PER_LIST)
+    commonness = F.struct("spread", "member")
+    set_aside = (
+        top_per_group(widespread, ["item"], [commonness.desc()], min_common - SHARED_PROBES)
+        .groupBy("item")
+        .agg(F.min(commonness).alias("limit"), F.count("*").alias("n_set_aside"))
+    )
+    marked = large.join(rows, set_aside, "left").select(
+        *rows.columns,
+        F.coalesce(commonness < F.col("limit"), F.lit(True)).alias("is_probe"),
+        (min_common - F.coalesce("n_set_aside", F.lit(0))).alias("need"),
+    )
+    return _count_common(marked, sizes, large).where(F.col("n_common") >= min_common)
 
 
 def _mark_rarest(rows: DataFrame, large: HotKeys, n_wanted: Column) -> DataFrame:
@@ -136,7 +148,7 @@ def _mark_rarest(rows: DataFrame, large: HotKeys, n_wanted: Column) -> DataFrame
 
 
 def _originals(memberships: DataFrame, min_size: int) -> DataFrame:
-    """Per item of ``min_size``: its ``size``, and as ``original`` the lowest item with its members."""
+    """Per item of ``min_size``: its ``size``, and as ``original`` the lowest item equal to it."""
     halves = (F.bit_xor(F.xxhash64(F.lit(seed), "member")) for seed in (1, 2))
     fingerprint = F.concat_ws(":", F.count("*"), *halves)
     items = memberships.groupBy("item").agg(
@@ -155,19 +167,20 @@ def _with_copies(pairs: DataFrame, items: DataFrame) -> DataFrame:
     item, size = F.col("item"), F.col("size")
     copied = items.where((item == F.col("original")) & (F.col("n_copies") > 1))
     pairs = pairs.union(copied.select(item, item, size, size, size))
-    pairs = pairs.withColumn("same_set", F.col("item_a") == F.col("item_b"))
-    many = HotKeys.from_sizes(copied, "original", "n_copies", spread_by=["item"])
-    for end in ("item_a", "item_b"):
-        pairs = many.join(items.select("item", "original"), pairs.withColumnRenamed(end, "original"))
-        pairs = pairs.drop("original").withColumnRenamed("item", end)
-    return pairs.where(~F.col("same_set") | (F.col("item_a") < F.col("item_b")))
+    pairs = pairs.withColumn("same_set", item == F.col("other"))
+    copies = items.select(item.alias("copy"), "original")
+    many = HotKeys.from_sizes(copied, "original", "n_copies", spread_by=["copy"])
+    for end in ("item", "other"):
+        pairs = many.join(copies, pairs.withColumnRenamed(end, "original"))
+        pairs = pairs.drop("original").withColumnRenamed("copy", end)
+    return pairs.where(~F.col("same_set") | (item < F.col("other")))
 
 
 def similar_pairs(memberships: DataFrame, min_similarity: float, min_size: int = 1) -> DataFrame:
-    """All pairs of items of at least ``min_size`` whose Jaccard similarity reaches the minimum.
+    """Each pair of items of at least ``min_size`` whose Jaccard similarity reaches the minimum.
 
-    Gives ``item_a`` < ``item_b``, ``n_common`` and ``similarity``. Items with the same members,
-    told by a 128-bit fingerprint, are searched as one.
+    Gives ``item`` < ``other``, ``n_common`` and ``similarity``. Items with the same members, told
+    by a 128-bit fingerprint, are searched as one.
     """
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must lie above 0 and not above 1")
@@ -176,15 +189,16 @@ def similar_pairs(memberships: DataFrame, min_similarity: float, min_size: int =
     items = _originals(memberships, min_size)
     sizes = items.where(F.col("item") == F.col("original")).select("item", "size")
     large = HotKeys.from_sizes(sizes, "item", "size", spread_by=["member"])
-    rows = _with_spread(large.join(memberships, sizes))
-
-    min_probes = min(SHARED_PROBES, max(1, math.ceil(share * min_size)))
-    least_common = F.ceil(F.col("size") * share.numerator / share.denominator)
-    marked = _mark_rarest(rows, large, F.col("size") - least_common + min_probes)
-    pairs = _count_common(marked, large, min_probes, share).where(jaccard() >= float(share))
-    return _with_copies(pairs, items).select(
-        F.least("item_a", "item_b").alias("item_a"),
-        F.greatest("item_a", "item_b").alias("item_b"),
+
+    # The smaller item of a similar pair has at least this share of its members in the other.
+    low, high = (2 * share / (1 + share)).as_integer_ratio()
+    n_dispensable = F.col("size") - F.ceil(F.col("size") * low / high)
+    need = min(SHARED_PROBES, math.ceil(max(min_size, 1) * low / high))
+    marked = _mark_rarest(_with_counts(memberships, sizes, large), large, n_dispensable + need)
+    counted = _count_common(marked.withColumn("need", F.lit(need)), sizes, large, share)
+    return _with_copies(counted.where(jaccard() >= float(share)), items).select(
+        F.least("item", "other").alias("item"),
+        F.greatest("item", "other").alias("other"),
         "n_common",
         jaccard().alias("similarity"),
     )

@@ -1,7 +1,6 @@
 """Profiles of a table: completeness, frequencies, distributions and agreement."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from pyspark.sql.types import DoubleType, FloatType, StringType, StructField
 from filmyard.functions import json_values
 from filmyard.functions.cells import is_finite
 from filmyard.functions.patterns import contains
-from filmyard.operators.columns import column, is_nested, stack
+from filmyard.operators.columns import column, is_nested, labelled_union, stack
 from filmyard.operators.filters import filter_not_null
 from filmyard.operators.ordering import exact_quantiles
 from filmyard.workspace import materialize, small_table
@@ -23,13 +22,11 @@ _FLOATING = (DoubleType, FloatType)
 
 def stage_counts(stages: Mapping[str, DataFrame]) -> DataFrame:
     """One row per named table, in the order given: ``stage_no``, ``stage`` and ``n_rows``."""
-    counts = (
-        table.select(
-            F.lit(number).alias("stage_no"), F.lit(name).alias("stage"), F.count("*").alias("n_rows")
-        )
+    counts = {
+        name: table.select(F.lit(number).alias("stage_no"), F.count("*").alias("n_rows"))
         for number, (name, table) in enumerate(stages.items(), start=1)
-    )
-    return reduce(DataFrame.union, counts)
+    }
+    return labelled_union("stage", counts).select("stage_no", "stage", "n_rows")
 
 
 def null_profile(table: DataFrame) -> DataFrame:

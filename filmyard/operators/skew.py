@@ -86,13 +86,16 @@ class HotKeys:
         """Repeat each row once per lane of its key."""
         return table.withColumn(LANE, F.explode(F.sequence(F.lit(0), self.lane_count() - 1)))
 
-    def join(self, skewed: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
-        """Join on the key: 'inner', 'left', 'left_semi' or 'left_anti'."""
+    def join(
+        self, skewed: DataFrame, other: DataFrame, how: str = "inner", also_on: Sequence[str] = ()
+    ) -> DataFrame:
+        """Join on the key and any ``also_on``: 'inner', 'left', 'left_semi' or 'left_anti'."""
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a {how!r} join would return the copied rows more than once")
+        keys = [self.key, *also_on]
         if not self.lanes:
-            return skewed.join(other, self.key, how)
-        return self.deal(skewed).join(self.copy(other), [self.key, LANE], how).drop(LANE)
+            return skewed.join(other, keys, how)
+        return self.deal(skewed).join(self.copy(other), [*keys, LANE], how).drop(LANE)
 
 
 def join_both_skewed(

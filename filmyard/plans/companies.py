@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from filmyard.functions.list_text import entries_with_ids
 from filmyard.functions.names import company_key, company_stem, credited_names
-from filmyard.operators.aggregates import dedupe_last
-from filmyard.operators.filters import filter_not_null
+from filmyard.operators.filters import filter_not_null, find_missing
 from filmyard.operators.skew import HotKeys
 from filmyard.plans.movies import pair_sources, true_pairs
 from filmyard.workspace import materialize
@@ -17,6 +16,7 @@ MIN_SHARED_FILMS = 3
 MIN_SHARE_OF_NAME = 0.8
 MIN_SHARE_OF_COMPANY = 0.25
 
+# The ways to tie a name to a company, weakest first.
 METHODS = ("shared_films", "short_name", "name")
 
 
@@ -72,6 +72,35 @@ def _method() -> Column:
     )
 
 
+def _candidates(names: DataFrame, directory: DataFrame, meetings: DataFrame) -> DataFrame:
+    """Each name beside the companies that it met or alone resembles, with the facts of both."""
+    pairs = filter_not_null(meetings, "company_id")
+    for form in ("key", "stem"):
+        alike = names.join(_sole_owners(directory, form), "page_key")
+        pairs = pairs.union(alike.select("page_name", "company_id", F.lit(0)))
+    paired = find_missing(meetings, "company_id").select(
+        "page_name", F.col("n_shared_films").alias("n_paired")
+    )
+    by_company = HotKeys.measure(meetings, "company_id", spread_by=["page_name"])
+    by_name = HotKeys.measure(meetings, "page_name", spread_by=["company_id"])
+    return by_name.join(by_company.join(pairs, directory), names.join(paired, "page_name", "left"))
+
+
+def _clear_winners(candidates: DataFrame) -> DataFrame:
+    """Per name, the fitting company with the strongest method and most shared films, if unique."""
+    company, shared = F.col("company_id"), F.col("n_shared_films")
+    strength = F.array_position(F.lit(list(METHODS)), F.col("method"))
+    return (
+        filter_not_null(candidates.withColumn("method", _method()), "method")
+        .groupBy("page_name")
+        .agg(
+            F.max(F.struct(strength, shared, company, "catalogue_name", "method")).alias("best"),
+            F.max_by(company, F.struct(strength, shared, -company)).alias("lowest_as_good"),
+        )
+        .where(F.col("best.company_id") == F.col("lowest_as_good"))
+    )
+
+
 def match_companies(wiki: DataFrame, catalogue: DataFrame) -> DataFrame:
     """One row per company name on the cleaned pages, with the company that it stands for.
 
@@ -84,34 +113,19 @@ def match_companies(wiki: DataFrame, catalogue: DataFrame) -> DataFrame:
     wiki = materialize(wiki.select("imdb_id", "release_date", named), "page-companies")
     directory = materialize(_directory(catalogue), "company-directory")
     meetings = materialize(_meetings(wiki, catalogue), "company-meetings")
-    mentions = wiki.select(F.explode("production_companies").alias("page_name"))
-    names = mentions.groupBy("page_name").agg(F.count("*").alias("n_films"))
-    names = materialize(names.withColumn("page_key", company_key(F.col("page_name"))), "page-names")
-
-    candidates = filter_not_null(meetings, "company_id")
-    for form in ("key", "stem"):
-        alike = names.join(_sole_owners(directory, form), "page_key")
-        candidates = candidates.union(alike.select("page_name", "company_id", F.lit(0)))
-    paired = meetings.where(F.col("company_id").isNull()).select(
-        "page_name", F.col("n_shared_films").alias("n_paired")
-    )
-    by_company = HotKeys.measure(meetings, "company_id", spread_by=["page_name"])
-    by_name = HotKeys.measure(meetings, "page_name", spread_by=["company_id"])
-    judged = by_name.join(by_company.join(candidates, directory), names.join(paired, "page_name", "left"))
-    fitting = filter_not_null(judged.withColumn("method", _method()), "method").select(
-        "page_name",
-        "company_id",
-        "catalogue_name",
-        "method",
-        "n_shared_films",
-        F.array_position(F.lit(list(METHODS)), F.col("method")).alias("strength"),
+    names = (
+        wiki.select(F.explode("production_companies").alias("page_name"))
+        .groupBy("page_name")
+        .agg(F.count("*").alias("n_films"))
+        .withColumn("page_key", company_key(F.col("page_name")))
     )
-    best = dedupe_last(fitting, ["page_name"], ["strength", "n_shared_films", "company_id"])
-    return names.join(best, "page_name", "left").select(
+    names = materialize(names, "page-names")
+    winners = _clear_winners(_candidates(names, directory, meetings))
+    return names.join(winners, "page_name", "left").select(
         "page_name",
-        "company_id",
-        "catalogue_name",
-        "method",
+        "best.company_id",
+        "best.catalogue_name",
+        "best.method",
         "n_films",
-        F.coalesce("n_shared_films", F.lit(0)).alias("n_shared_films"),
+        F.coalesce("best.n_shared_films", F.lit(0)).alias("n_shared_films"),
     )

@@ -25,9 +25,8 @@ def _members(pages: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Film pages and listed rows, each with its well-formed id and its own source's ``address``."""
     from_pages = film_records(pages).select(F.lit("wiki"), "rec_no", "imdb_id", field_string("url"))
     well_formed = F.col("imdb_id").rlike(rf"\A{page_keys.FILM_ID}\z")
-    from_catalogue = listed_rows(catalogue).select(
-        F.lit("catalogue"), "row_no", F.when(well_formed, F.col("imdb_id")), F.col("id").cast("string")
-    )
+    film_id, own_id = F.when(well_formed, F.col("imdb_id")), F.col("id").cast("string")
+    from_catalogue = listed_rows(catalogue).select(F.lit("catalogue"), "row_no", film_id, own_id)
     members = from_pages.union(from_catalogue).toDF("source", "source_no", "imdb_id", "address")
     return members.withColumn("address", F.concat("source", F.lit(":"), "address"))
 

@@ -91,7 +91,7 @@ class CurrentMovies:
     def _mentioned_pairs(self, delivery: int) -> DataFrame:
         """All pairs, old and new, of the films that a delivery mentions."""
         pages, catalogue = self._pages.read(), self._catalogue.read()
-        mentions = pages.select("imdb_id", "delivery").union(catalogue.select("imdb_id", "delivery"))
+        mentions = pages["imdb_id", "delivery"].union(catalogue["imdb_id", "delivery"])
         mentioned = mentions.where(F.col("delivery") == delivery).select("imdb_id").distinct()
         # A film has at most one stored page per delivery, so this join has no heavy key.
         candidates = pages.join(mentioned, "imdb_id", "left_semi").drop("delivery")

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filmyard.functions.json_values import value_kind
 from filmyard.operators.casts import cast_or_null
 from filmyard.operators.columns import rename_columns
+from filmyard.operators.records import RECORD
 from filmyard.plans.catalogue import CELLS
+from filmyard.plans.pages import field_string
 from filmyard.plans.ratings import FILE_NAMES, FILE_TYPES
 from filmyard.sinks.target import Target, append_table
 from filmyard.sources.csv_files import read_csv_checked, read_csv_raw
@@ -31,6 +34,21 @@ def read_pages(
     return pages.withColumn("rec_no", F.struct("file", "pos"))
 
 
+def describe_pages(pages: DataFrame) -> DataFrame:
+    """Per landed page: where it stood, how many keys and lists it has, what it is, and its JSON."""
+    lists = F.filter(F.map_values(RECORD), lambda value: value_kind(value) == "list")
+    return pages.select(
+        "file",
+        "pos",
+        "status",
+        F.array_size(F.map_keys(RECORD)).alias("n_keys"),
+        F.array_size(lists).alias("n_lists"),
+        field_string("url").alias("url"),
+        field_string("title").alias("title"),
+        F.to_json(RECORD).alias("record_json"),
+    )
+
+
 def read_catalogue(spark: SparkSession, path: str) -> DataFrame:
     """All catalogue records as text but for ``id``, each with a ``row_no`` of its own."""
     records = cast_or_null(read_csv_raw(spark, path, CELLS), {"id": "bigint"})

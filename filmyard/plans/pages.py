@@ -91,11 +91,11 @@ def with_film_columns(films: DataFrame) -> DataFrame:
         name: json_values.list_value(field_value(field)) for name, field in keys.LIST_FIELDS.items()
     }
     return (
-        with_texts(films, list(keys.PARSED_FIELDS))
+        films.withColumns(plain | lists)
+        .transform(with_texts, list(keys.PARSED_FIELDS))
         .transform(parse_amounts)
         .transform(normalize.normalize_date, "release_date", into="release_date")
         .transform(normalize.normalize_duration, "running_time", into="running_time")
-        .withColumns(plain | lists)
     )
 
 

@@ -105,6 +105,19 @@ def rating_counts(ratings: DataFrame) -> DataFrame:
     return fill_nulls(prefix_columns(counts, COUNT_PREFIX, ["movie_id"]), 0, COUNT_COLUMNS)
 
 
+def control_totals(ratings: DataFrame) -> DataFrame:
+    """Per ``movie_id``, null included, figures that check a copy against its source."""
+    return ratings.groupBy("movie_id").agg(
+        F.count("*").alias("n_rows"),
+        F.count("user_id").alias("n_with_user"),
+        F.count("rating").alias("n_with_rating"),
+        F.count("rated_at").alias("n_with_time"),
+        F.sum("rating").alias("rating_sum"),
+        F.min("rated_at").alias("min_rated_at"),
+        F.max("rated_at").alias("max_rated_at"),
+    )
+
+
 def film_totals(current: DataFrame) -> DataFrame:
     """Per ``movie_id``: ``n_ratings`` and ``rating_sum``. Sums of half steps are exact."""
     return current.groupBy("movie_id").agg(

@@ -26,7 +26,9 @@ class KeyedTable:
     repeating it changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_every: int = 32):
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], compact_every: int = 32
+    ):
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self._spark = spark

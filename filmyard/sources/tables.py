@@ -6,10 +6,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from filmyard.operators.records import parse_records
+from filmyard.storage import Storage
 
 PAGES_SCHEMA = "rec_no bigint, delivery int, record_json string"
 RATINGS_SCHEMA = "user_id bigint, movie_id bigint, rating double, rated_at bigint, delivery int"
 
+ROW_GROUP_BYTES = 128 * 2**20
+MIN_BYTES_PER_PARSER = 256 * 2**10
+
 
 @dataclass(frozen=True)
 class DataFolder:
@@ -18,9 +22,12 @@ class DataFolder:
     spark: SparkSession
     path: str
 
+    def _path_of(self, name: str) -> str:
+        return f"{self.path}/{name}.parquet"
+
     def table(self, name: str) -> DataFrame:
         """The table stored as ``<name>.parquet``, which may be a file or a folder."""
-        return self.spark.read.parquet(f"{self.path}/{name}.parquet")
+        return self.spark.read.parquet(self._path_of(name))
 
     @cached_property
     def page_texts(self) -> DataFrame:
@@ -29,8 +36,16 @@ class DataFolder:
 
     @cached_property
     def pages(self) -> DataFrame:
-        """Scraped pages as a record table."""
-        return parse_records(self.page_texts, "record_json").drop("record_json")
+        """Scraped pages as a record table.
+
+        Parsing costs far more than reading. A table too small to give every core a row group is
+        therefore dealt out first; a larger one is parsed where it is read.
+        """
+        texts, cores = self.page_texts, self.spark.sparkContext.defaultParallelism
+        size = Storage(self.spark).size(self._path_of("wiki_records"))
+        if 2 * MIN_BYTES_PER_PARSER <= size < cores * ROW_GROUP_BYTES:
+            texts = texts.repartition(min(cores, size // MIN_BYTES_PER_PARSER), "rec_no")
+        return parse_records(texts, "record_json").drop("record_json")
 
     @cached_property
     def catalogue(self) -> DataFrame:

@@ -1,22 +1,23 @@
 """What the jobs compute, stated a second time in DuckDB's SQL so that tests can compare the two.
 
-A file is named for its result. A line ``-- uses: a, b`` names the files that it reads as tables.
+The statements lie in an ``sql`` folder beside the code, each named for its result. A line
+``-- uses: a, b`` names other statements that it reads as tables.
 """
 
 import re
-from importlib.resources import files
+from pathlib import Path
 
+_FILES = {path.stem: path for path in sorted(Path(__file__).parent.glob("*/sql/*.sql"))}
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
-def names() -> list[str]:
+def statement_names() -> list[str]:
     """The names of all statements."""
-    entries = (entry.name for entry in files(__name__).iterdir())
-    return sorted(name.removesuffix(".sql") for name in entries if name.endswith(".sql"))
+    return list(_FILES)
 
 
 def _read(name: str) -> str:
-    return files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    return _FILES[name].read_text(encoding="utf-8")
 
 
 def _collect_uses(statement: str, found: dict[str, str]) -> dict[str, str]:
@@ -39,5 +40,5 @@ def complete(statement: str) -> str:
 
 
 def sql_for(name: str) -> str:
-    """One runnable statement over the tables ``wiki_records``, ``film_catalogue`` and ``ratings``."""
+    """A statement that runs on the tables ``wiki_records``, ``film_catalogue`` and ``ratings``."""
     return complete(_read(name))

@@ -66,6 +66,11 @@ class Storage:
                 found.append(DataFile(child.toString(), entry.getLen()))
         return sorted(found)
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        system, location = self._locate(path)
+        return system.getContentSummary(location).getLength()
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         system, location = self._locate(path)
@@ -107,6 +112,18 @@ class Storage:
             yield draft
             self.rename(draft, path)
         except BaseException:
-            system, location = self._locate(draft)
-            system.delete(location, True)
+            self._remove(draft)
             raise
+
+    @contextmanager
+    def temporary(self, parent: str) -> Iterator[str]:
+        """Yield a new folder inside ``parent``, and remove that folder after the block."""
+        folder = f"{parent}/temporary-{uuid4().hex}"
+        try:
+            yield folder
+        finally:
+            self._remove(folder)
+
+    def _remove(self, own_path: str) -> None:
+        system, location = self._locate(own_path)
+        system.delete(location, True)

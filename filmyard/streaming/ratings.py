@@ -45,7 +45,8 @@ class DistinctRatings(StreamedTable):
             rows = lines.where(is_ok()).select(*rules.RATING_COLUMNS, month.alias("month"))
             unseen = rows.distinct()
             if self.table.exists():
-                stored = self.table.read().where(F.col("month").isin(distinct_values(rows, "month")))
+                touched = distinct_values(rows, "month")
+                stored = self.table.read().where(F.col("month").isin(touched))
                 unseen = join_null_safe(unseen, stored, rows.columns, "left_anti")
             append_table(unseen.hint("rebalance", "month"), self.table, step)
 
@@ -90,7 +91,8 @@ class DailyActivity(StreamedTable):
     def __init__(self, spark: SparkSession, folder: str, catalogue: DataFrame):
         super().__init__(spark, folder)
         self.table = KeyedTable(spark, f"{folder}/daily_activity", self.KEYS)
-        self._languages = materialize(catalogue_films(catalogue, ["original_language"]), "languages")
+        languages = catalogue_films(catalogue, ["original_language"])
+        self._languages = materialize(languages, "film-languages")
 
     def source(self, reader: DataStreamReader, inbox: str) -> DataFrame:
         return rules.valid_ratings(reader.schema(RATINGS_SCHEMA).parquet(inbox))

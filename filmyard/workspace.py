@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 import pyarrow as pa
@@ -11,9 +12,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from filmyard.session import runs_in_one_process
+from filmyard.storage import Storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
@@ -30,25 +34,49 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def _application_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/filmyard-{spark.sparkContext.applicationId}"
+
+
+def _unused_path(parent: str, label: str) -> str:
+    return f"{parent}/{label}-{uuid4().hex[:12]}"
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in this application's part of the shared folder."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/filmyard-{application}/{label}-{uuid4().hex[:12]}"
+    return _unused_path(_application_folder(spark), label)
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``rows`` as a new Parquet table and return that table, read back."""
-    rows.write.partitionBy(*partition_by).parquet(path)
+def write_table(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: object
+) -> DataFrame:
+    """Write ``rows`` as a new Parquet table with any writer ``options``, and read it back."""
+    rows.write.partitionBy(*partition_by).options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, **options: object) -> DataFrame:
     """Compute ``rows`` once and cut their lineage.
 
     The result is a table in the shared folder, so it outlives any executor, later steps read
     only the columns they need, and the planner sees its true size when it chooses a join.
     """
-    return write_table(rows, new_folder(rows.sparkSession, label))
+    parent = _scratch_folder.get() or _application_folder(rows.sparkSession)
+    return write_table(rows, _unused_path(parent, label), **options)
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that are materialized inside the block when it ends.
+
+    Results may read from those tables, so write or collect them before leaving the block.
+    """
+    with Storage(spark).temporary(_application_folder(spark)) as folder:
+        token = _scratch_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scratch_folder.reset(token)
 
 
 @contextmanager

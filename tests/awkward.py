@@ -30,12 +30,14 @@ DATES = [
 ]
 DURATIONS = [
     "102 minutes", "102 min", "1 hour 42 minutes", "1h 42m", "2 hours", "1 hour, 42 minutes",
-    "1.5 hours", "90–95 minutes", ["88 minutes", "120 minutes"], "102 Minutes", "minutes\n", "unknown",
+    "1.5 hours", "90–95 minutes", [
+        "88 minutes", "120 minutes",
+    ], "102 Minutes", "minutes\n", "unknown",
     "0 min", "", [], 95, None, "9" * 30 + " m",
 ]
 PEOPLE = [
-    "Ann Lee", "Ann Lee", "ANN LEE", "Ann Lee[1] ", "Bo Ek", "Bo Ek (uncredited)", "Cé Dø", "[3]", "",
-    None, "\tDi Fox", "Ed Gil, Jr.", "𝒵oe 😀",
+    "Ann Lee", "Ann Lee", "ANN LEE", "Ann Lee[1] ", "Bo Ek", "Bo Ek (uncredited)", "Cé Dø", "[3]",
+    "", None, "\tDi Fox", "Ed Gil, Jr.", "𝒵oe 😀",
 ]
 TITLES = [
     "Harbour", "harbor (film)", "Harbours ", "The Harbour (1990) (film)", "Hárbour", "Hárbour",
@@ -43,11 +45,17 @@ TITLES = [
 ]
 LIST_CELLS = [
     "[{'id': 1, 'name': 'Drama'}]",
-    "[{'id': 2, 'name': \"Kids' Own, Too\"}, {'id': 1, 'name': 'Drama'}, {'id': 1, 'name': 'Drama'}]",
+    str([{"id": 2, "name": "Kids' Own, Too"}, *[{"id": 1, "name": "Drama"}] * 2]),
     "[{'name': 'two\nlines', 'id': 3}, {'name': '', 'id': 4}, {'name': 'cut",
     "[]", "prose", None,
 ]
-UNREADABLE = ['{"Director": "cut', "[]", "null", "", '"text"', "{'Director': 1}", '{"a": 1} and more']
+RARE_KEYS = [
+    "French", "Hangul", "McCune–Reischauer", "No. of episodes", "imdb_id", "alt_titles", "budget",
+    "Budget ", "rec_no", "record", "", "a.b`c", "한글", "😀", "Ａ",
+]
+UNREADABLE = [
+    '{"Director": "cut', "[]", "null", "", '"text"', "{'Director': 1}", '{"a": 1} and more',
+]
 
 
 def _film_number(random: Random) -> int:
@@ -79,11 +87,7 @@ def _record(random: Random) -> dict:
         key: random.choice(pools[field]) if field in pools else credit()
         for field, synonyms in ALIASES.items()
         for key in (field, *synonyms)
-    } | {
-        key: random.choice(["x", ["x", "y"], None, 7])
-        for key in ("French", "Hangul", "McCune–Reischauer", "No. of episodes", "imdb_id", "alt_titles",
-                    "budget", "Budget ", "rec_no", "record", "", "a.b`c", "한글", "😀", "Ａ")
-    }
+    } | {key: random.choice(["x", ["x", "y"], None, 7]) for key in RARE_KEYS}
     record = {key: value for key, value in usual.items() if random.random() < 0.9}
     return record | {key: value for key, value in rare.items() if random.random() < 0.06}
 
@@ -91,7 +95,9 @@ def _record(random: Random) -> dict:
 def pages() -> list[dict]:
     random = Random(1)
     texts = [json.dumps(_record(random), ensure_ascii=random.random() < 0.5) for _ in range(400)]
-    repeated_keys = [text[:-1] + ', "Budget": "$1 million", "Budget": ["$2 million"]}' for text in texts[:9]]
+    repeated_keys = [
+        text[:-1] + ', "Budget": "$1 million", "Budget": ["$2 million"]}' for text in texts[:9]
+    ]
     texts += [*repeated_keys, *UNREADABLE, "{}", *texts[:5]]
     numbers = random.sample(range(-50, 2000), len(texts))
     rows = [page(number, text, random.choice(DELIVERIES)) for number, text in zip(numbers, texts)]
@@ -100,8 +106,12 @@ def pages() -> list[dict]:
 
 def catalogue() -> list[dict]:
     random = Random(2)
-    whole = ["0", "0", "15000000", " +7 ", "-3", "2.5", "1,200", "\t4", "9" * 19, "9" * 18, "", None]
-    decimal = ["0", "0.0", "-0.0", "97.0", "10.5", "2e8", " .5 ", "5.", "NaN", "3d", "1e999", "", None]
+    whole = [
+        "0", "0", "15000000", " +7 ", "-3", "2.5", "1,200", "\t4", "9" * 19, "9" * 18, "", None,
+    ]
+    decimal = [
+        "0", "0.0", "-0.0", "97.0", "10.5", "2e8", " .5 ", "5.", "NaN", "3d", "1e999", "", None,
+    ]
     dates = ["1990-06-01", "1991-01-01", "1953-08-05", "1965-01-01", " 1964-12-31 ", "1994-02-30",
              "1990", "0000-01-01", "1400-01-01", None]
 
@@ -111,16 +121,23 @@ def catalogue() -> list[dict]:
             row_no,
             number,
             delivery=random.choice(DELIVERIES),
-            adult=random.choice(["False"] * 14 + ["True", "True", "false", "False ", None, "prose"]),
+            adult=random.choice(
+                ["False"] * 14 + ["True", "True", "false", "False ", None, "prose"]
+            ),
             video=random.choice(["False", "False", "True", "yes", "", None]),
             id=random.choice([number] * 12 + [None, random.randrange(N_FILMS)]),
             imdb_id=random.choice([film_id(number)] * 12 + [None, "0", f"{film_id(number)}\n"]),
             title=random.choice(TITLES),
-            overview=random.choice(['A "quoted"\nstory', "ü" * 40_000, "storm at sea", " ", "", None]),
+            overview=random.choice(
+                ['A "quoted"\nstory', "ü" * 40_000, "storm at sea", " ", "", None]
+            ),
             original_language=random.choice(["en", "fr", "", None]),
             release_date=random.choice(dates),
             **{name: random.choice(whole) for name in ("budget", "vote_count")},
-            **{name: random.choice(decimal) for name in ("popularity", "revenue", "runtime", "vote_average")},
+            **{
+                name: random.choice(decimal)
+                for name in ("popularity", "revenue", "runtime", "vote_average")
+            },
             **{name: random.choice(LIST_CELLS) for name in ("genres", "production_companies")},
         )
 
@@ -130,13 +147,16 @@ def catalogue() -> list[dict]:
 
 def ratings() -> list[dict]:
     random = Random(3)
-    values = [halves / 2 for halves in range(1, 11)] * 6 + [None, 0.0, 3.7, -2.0, math.nan, math.inf]
+    values = [halves / 2 for halves in range(1, 11)] * 6 + [
+        None, 0.0, 3.7, -2.0, math.nan, math.inf,
+    ]
     edges = [None, 0, -1, 4_102_444_799, 4_102_444_800, 9_223_372_036, -9_223_372_037, 2**63 - 1]
 
     def row() -> dict:
         user = 1 if random.random() < 1 / 3 else random.choice([None, -5, *range(60)])
         film = random.choice([_film_number(random)] * 20 + [None, 2**40])
-        time = random.choice([1_700_000_000 + 900 * random.randrange(300) + random.randrange(2)] * 99 + edges)
+        usual_time = 1_700_000_000 + 900 * random.randrange(300) + random.randrange(2)
+        time = random.choice([usual_time] * 99 + edges)
         return rating(user, film, random.choice(values), time, random.choice(DELIVERIES))
 
     rows = [row() for _ in range(3000)]

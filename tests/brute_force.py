@@ -9,7 +9,9 @@ def edit_distance(one: str, other: str) -> int:
     for row, letter in enumerate(one, start=1):
         costs = [row]
         for place, theirs in enumerate(other):
-            costs.append(min(costs[-1] + 1, above[place + 1] + 1, above[place] + (letter != theirs)))
+            costs.append(
+                min(costs[-1] + 1, above[place + 1] + 1, above[place] + (letter != theirs))
+            )
         above = costs
     return above[-1]
 

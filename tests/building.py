@@ -77,4 +77,5 @@ def write_files(folder: Path, texts: Mapping[str, str]) -> str:
 def record_table(spark: SparkSession, *records: Mapping | str) -> DataFrame:
     """A record table numbered from 0 as ``rec_no``; a string is taken as JSON text."""
     rows = [(number, page(number, record)["record_json"]) for number, record in enumerate(records)]
-    return parse_records(small_table(spark, rows, "rec_no bigint, text string"), "text").drop("text")
+    texts = small_table(spark, rows, "rec_no bigint, text string")
+    return parse_records(texts, "text").drop("text")

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 import duckdb
 from pyspark.sql import DataFrame
 
-from filmyard.jobs.sql import sql_for
+from filmyard.statements import sql_for
 
 TABLES = ("wiki_records", "film_catalogue", "ratings")
 

@@ -41,7 +41,9 @@ def test_a_misspelt_name_is_an_error(spark, operator):
 
 def test_only_the_sentinel_is_filled(spark):
     table = small_table(spark, [(0, 5), (3, 5), (None, 5), (0, None)], "own int, other int")
-    assert rows_of(columns.fill_from_fallback(table, "own", "other")) == [(5,), (3,), (None,), (None,)]
+    assert rows_of(columns.fill_from_fallback(table, "own", "other")) == [
+        (5,), (3,), (None,), (None,),
+    ]
 
 
 def test_a_derived_column_is_null_where_its_source_is(spark):
@@ -67,8 +69,12 @@ def test_null_fails_a_test_and_passes_its_negation(spark):
 
 
 def test_two_nulls_are_a_mismatch(spark):
-    table = small_table(spark, [("a", "a"), ("a", "A"), ("a", None), (None, None)], "x string, y string")
-    assert rows_of(filters.find_mismatches(table, "x", "y")) == [("a", "A"), ("a", None), (None, None)]
+    table = small_table(
+        spark, [("a", "a"), ("a", "A"), ("a", None), (None, None)], "x string, y string"
+    )
+    assert rows_of(filters.find_mismatches(table, "x", "y")) == [
+        ("a", "A"), ("a", None), (None, None),
+    ]
 
 
 def test_ranges_are_strict(spark):
@@ -88,7 +94,9 @@ def test_decimal_numbers(spark):
 
 
 def test_dates(spark):
-    table = texts(spark, " 2000-02-29 ", "1900-02-29", "1994", "1994-2-3", "1994-02-03 x", "0000-01-01")
+    table = texts(
+        spark, " 2000-02-29 ", "1900-02-29", "1994", "1994-2-3", "1994-02-03 x", "0000-01-01"
+    )
     assert cells(casts.cast_iso_date(table, "cell")) == [date(2000, 2, 29), *[None] * 5]
 
 
@@ -98,7 +106,9 @@ def test_flags(spark):
 
 
 def test_epoch_seconds_ignore_the_session_zone(spark):
-    table = small_table(spark, enumerate([-1, 86_400, 1_700_000_000_000, None]), "n int, cell bigint")
+    table = small_table(
+        spark, enumerate([-1, 86_400, 1_700_000_000_000, None]), "n int, cell bigint"
+    )
     expected = [datetime(1969, 12, 31, 23, 59, 59), datetime(1970, 1, 2), None, None]
     assert cells(casts.cast_epoch_seconds(table, "cell")) == expected
 

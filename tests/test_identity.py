@@ -32,7 +32,9 @@ def candidates(title, year, catalogue):
 def test_title_links_agree_with_brute_force(spark, as_if_large, request, folder):
     data_dir = request.getfixturevalue(folder)
     catalogue = sql_rows(data_dir, "clean_catalogue")
-    records = {row["rec_no"]: json.loads(row["page"]) for row in sql_rows(data_dir, "readable_pages")}
+    records = {
+        row["rec_no"]: json.loads(row["page"]) for row in sql_rows(data_dir, "readable_pages")
+    }
     expected = []
     for row in sql_rows(data_dir, "judged_pages"):
         if row["has_director"] and not row["has_episodes"] and row["imdb_id"] is None:
@@ -100,18 +102,24 @@ def test_company_names_are_translated_only_with_evidence(spark, as_if_large, tmp
         ("Kest and Sons Ltd.", [1, 2]),
         ("Kest", []),
         ("Vane", [4, 1]),
-        ("Moor", []),
+        ("Moor", [5, 6]),
         ("Kest Films", []),
         ("Stranger", [1]),
         *[("NLW", [7])] * 3,
         ("[2]", list(companies)),
     ]
-    pages = [page(n, film_page(n, {"Production company(s)": name})) for n, (name, _) in enumerate(films)]
+    pages = [
+        page(n, film_page(n, {"Production company(s)": name})) for n, (name, _) in enumerate(films)
+    ]
     catalogue = [
-        listing(n, n, production_companies=str([{"name": companies[key], "id": key} for key in ids]))
+        listing(
+            n, n, production_companies=str([{"name": companies[key], "id": key} for key in ids])
+        )
         for n, (_, ids) in enumerate(films)
     ]
-    matched = identity.reconcile_production_companies(spark, write_folder(tmp_path, pages, catalogue))
+    matched = identity.reconcile_production_companies(
+        spark, write_folder(tmp_path, pages, catalogue)
+    )
     assert_rows(
         matched.select("page_name", "company_id", "method", "n_films"),
         [
@@ -138,7 +146,8 @@ def test_planted_false_matches_are_found_where_the_date_rule_misses_them(spark,
 
     def film():
         title = "".join(random.choices("abcdefghijklmnop", k=12))
-        return title, random.randrange(1970, 2020), random.randrange(70, 180), random.randrange(1, 300)
+        year = random.randrange(1970, 2020)
+        return title, year, random.randrange(70, 180), random.randrange(1, 300)
 
     pages, catalogue, planted = [], [], set(range(0, 400, 12))
     for n in range(400):
@@ -154,7 +163,9 @@ def test_planted_false_matches_are_found_where_the_date_rule_misses_them(spark,
         cells = {"runtime": str(minutes), "budget": random.choice([f"{millions}000000", "0"])}
         catalogue.append(listing(n, n, title=title, release_date=f"{year}-05-05", **cells))
 
-    rows = identity.score_match_plausibility(spark, write_folder(tmp_path, pages, catalogue)).collect()
+    rows = identity.score_match_plausibility(
+        spark, write_folder(tmp_path, pages, catalogue)
+    ).collect()
     assert len(rows) == 400
     assert not any(row.fails_date_rule for row in rows)
     assert len({row.row_no for row in rows if row.is_false_match} ^ planted) <= 3

@@ -4,11 +4,11 @@ import pytest
 
 from filmyard.jobs import loads
 from filmyard.jobs.ratings import validate_ratings
-from filmyard.jobs.sql import sql_for
 from filmyard.plans.deliveries import each_delivery
 from filmyard.plans.incremental import CurrentCatalogue, CurrentMovies, CurrentRatings
 from filmyard.sinks.keyed_table import KeyedTable
 from filmyard.sources.tables import DataFolder
+from filmyard.statements import sql_for
 from tests.building import film_page, listing, page, write_folder
 from tests.comparing import assert_matches_sql, assert_rows, connect, sql_rows
 
@@ -16,7 +16,9 @@ from tests.comparing import assert_matches_sql, assert_rows, connect, sql_rows
 @pytest.mark.parametrize(
     "job", [loads.upsert_latest_ratings, loads.upsert_catalogue, loads.refresh_movies_incrementally]
 )
-def test_a_job_stopped_within_a_delivery_can_be_run_again(spark, awkward_dir, tmp_path, monkeypatch, job):
+def test_a_job_stopped_within_a_delivery_can_be_run_again(
+    spark, awkward_dir, tmp_path, monkeypatch, job
+):
     apply = KeyedTable.apply
 
     def stop_in_second_delivery(self, changes, step, deleted=None):
@@ -37,18 +39,24 @@ def test_rating_deliveries_may_come_in_any_order(spark, awkward_dir, tmp_path):
     for delivery, rows in list(each_delivery(ratings))[::-1] * 2:
         current.merge(delivery, rows)
     assert_matches_sql(current.table.read(), connect(awkward_dir), sql_for("upsert_latest_ratings"))
-    assert current.quarantine.count() == ratings.count() - len(sql_rows(awkward_dir, "valid_ratings"))
+    n_valid = len(sql_rows(awkward_dir, "valid_ratings"))
+    assert current.quarantine.count() == ratings.count() - n_valid
 
 
 def test_a_film_that_turned_adult_can_come_back(spark, tmp_path):
-    rows = [listing(n, 1, delivery=n, adult=adult) for n, adult in enumerate(["False", "True", "False"])]
+    rows = [
+        listing(n, 1, delivery=n, adult=adult) for n, adult in enumerate(["False", "True", "False"])
+    ]
     rows += [listing(8, 1, delivery=1, adult="torn"), listing(9, 1, delivery=1, id=None)]
     data = DataFolder(spark, write_folder(tmp_path, catalogue=rows))
     current = CurrentCatalogue(spark, f"{tmp_path}/out")
-    for (delivery, delivered), expected in zip(each_delivery(data.catalogue), [[(0, 1)], [], [(2, 3)]]):
+    states = [[(0, 1)], [], [(2, 3)]]
+    for (delivery, delivered), expected in zip(each_delivery(data.catalogue), states):
         current.merge(delivery, delivered)
         assert_rows(current.table.read().select("row_no", "n_versions"), expected)
-    assert_rows(current.quarantine.read().select("row_no", "verdict"), [(8, "corrupt"), (9, "no_id")])
+    assert_rows(
+        current.quarantine.read().select("row_no", "verdict"), [(8, "corrupt"), (9, "no_id")]
+    )
 
 
 def test_late_pages_add_change_and_remove_movies(spark, tmp_path):

@@ -43,7 +43,8 @@ def test_a_join_that_would_repeat_copies_is_refused(skewed, labels):
 
 def test_both_sides_may_be_skewed(skewed):
     other = skewed.where("n < 30 OR n > 450").withColumnRenamed("n", "m")
-    left_hot, right_hot = HotKeys.measure(skewed, "key", ["n"]), HotKeys.measure(other, "key", ["m"])
+    left_hot = HotKeys.measure(skewed, "key", ["n"])
+    right_hot = HotKeys.measure(other, "key", ["m"])
     joined = join_both_skewed(skewed, left_hot, other, right_hot)
     assert_rows(joined, rows_of(skewed.join(other, "key")))
 

@@ -60,7 +60,9 @@ def test_bias_scores_agree_with_brute_force(spark, as_if_large, request, folder)
 
     def solve(side, known):
         return {
-            key: sum(value - mean - known[other] for other, value in rated.items()) / (len(rated) + 5)
+            key: sum(value - mean - known[other] for other, value in rated.items()) / (
+                len(rated) + 5
+            )
             for key, rated in side.items()
         }
 
@@ -69,7 +71,9 @@ def test_bias_scores_agree_with_brute_force(spark, as_if_large, request, folder)
         films = solve(by_film, users)
         users = solve(by_user, films)
     expected = [
-        (film, len(rated), fmean(rated.values()), mean + films[film]) for film, rated in by_film.items()
+        (
+            film, len(rated), fmean(rated.values()), mean + films[film]
+        ) for film, rated in by_film.items()
     ]
     assert_rows(predictions.rating_bias_scores(spark, data_dir), expected)
 
@@ -85,7 +89,9 @@ def test_predicted_ratings_beat_the_mean(spark, sample_dir):
 
 def test_held_out_ratings_do_not_reach_the_predictions(spark, as_if_large, tmp_path):
     def predicted(value):
-        held_out = [rating(user, film, value, 4_102_444_799, 99) for user in (1, 777) for film in (1, 888)]
+        held_out = [
+            rating(user, film, value, 4_102_444_799, 99) for user in (1, 777) for film in (1, 888)
+        ]
         folder = write_folder(tmp_path / str(value), ratings=awkward.ratings() + held_out)
         return predictions.predict_ratings(spark, folder).drop("rating")
 
@@ -170,7 +176,9 @@ def test_revenue_on_odd_rows(spark, awkward_dir):
 
 @pytest.mark.parametrize("revenues", [["5"], ["5", "7"], ["5", "7", "9"]])
 def test_revenue_with_next_to_nothing_to_learn_from(spark, tmp_path, revenues):
-    rows = [listing(n, n, delivery=n, revenue=revenue) for n, revenue in enumerate([*revenues, "0"])]
+    rows = [
+        listing(n, n, delivery=n, revenue=revenue) for n, revenue in enumerate([*revenues, "0"])
+    ]
     checked_revenues(spark, write_folder(tmp_path, catalogue=rows))
 
 
@@ -186,7 +194,9 @@ def test_genres_on_odd_rows(spark, awkward_dir):
         for row in sql_rows(awkward_dir, "unpack_catalogue_lists")
         if (row["field"], row["pos"]) == ("genres", 1)
     }
-    films = {row["row_no"]: row for row in listed(awkward_dir) if (row["overview"] or "").strip(" ")}
+    films = {
+        row["row_no"]: row for row in listed(awkward_dir) if (row["overview"] or "").strip(" ")
+    }
     training, test = split([row for number, row in films.items() if number in genres])
     expected = [(row["row_no"], "test", genres[row["row_no"]]) for row in test]
     expected += [(number, "missing", None) for number in films if number not in genres]
@@ -201,7 +211,11 @@ def test_genres_on_odd_rows(spark, awkward_dir):
 @FOLDERS
 def test_segments_gather_users_of_like_taste(spark, as_if_large, request, folder):
     data_dir = request.getfixturevalue(folder)
-    genres = {row["movie_id"]: row["genre"] for row in sql_rows(data_dir, "film_genres") if row["pos"] == 1}
+    genres = {
+        row["movie_id"]: row["genre"]
+        for row in sql_rows(data_dir, "film_genres")
+        if row["pos"] == 1
+    }
     tastes = defaultdict(Counter)
     for row in sql_rows(data_dir, "viewings"):
         if row["movie_id"] in genres:
@@ -211,7 +225,9 @@ def test_segments_gather_users_of_like_taste(spark, as_if_large, request, folder
     sizes = {user: taste.total() for user, taste in tastes.items() if taste.total() >= 10}
     assert sorted((row.user_id, row.n_films) for row in rows) == sorted(sizes.items())
     names = sorted(set(genres.values()))
-    profiles = np.array([[tastes[row.user_id][name] / row.n_films for name in names] for row in rows])
+    profiles = np.array(
+        [[tastes[row.user_id][name] / row.n_films for name in names] for row in rows]
+    )
     segments = np.array([row.segment for row in rows])
     assert set(segments) <= set(range(1, 9))
 
@@ -224,5 +240,7 @@ def test_segments_gather_users_of_like_taste(spark, as_if_large, request, folder
 def test_fewer_tastes_than_segments(spark, tmp_path):
     catalogue = [listing(n, n, genres="[{'name': 'Drama'}]") for n in range(10)]
     ratings = [rating(user, film) for user in (1, 2) for film in range(10)]
-    segments = predictions.segment_users_by_taste(spark, write_folder(tmp_path, [], catalogue, ratings))
+    segments = predictions.segment_users_by_taste(
+        spark, write_folder(tmp_path, [], catalogue, ratings)
+    )
     assert_rows(segments, [(1, 10, 1), (2, 10, 1)])

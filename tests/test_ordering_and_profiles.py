@@ -10,8 +10,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from filmyard.jobs.pages import preview_wiki_records
-from filmyard.jobs.sql import sql_for
 from filmyard.operators import ordering, profile
+from filmyard.statements import sql_for
 from filmyard.workspace import small_table
 from tests.comparing import assert_matches_sql, assert_rows, connect, rows_of
 
@@ -97,4 +97,6 @@ def test_null_and_whole_lists_count_as_values(spark):
 def test_the_most_frequent_value_comes_first(spark):
     table = numbers(spark, 1.0, None, 2.0, 2.0)
     assert rows_of(profile.value_counts(table, "x")) == [(2.0, 2), (1.0, 1)]
-    assert rows_of(profile.value_counts(table, "x", dropna=False)) == [(2.0, 2), (1.0, 1), (None, 1)]
+    assert rows_of(profile.value_counts(table, "x", dropna=False)) == [
+        (2.0, 2), (1.0, 1), (None, 1),
+    ]

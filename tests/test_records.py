@@ -28,7 +28,9 @@ def python_reading(text):
     return value if isinstance(value, dict) else None
 
 
-TOKENS = ["{", "}", "[", "]", ",", ":", '"a"', '"A"', "'a'", '"\\u00e9"', "1 ", "null", " ", "x", '"']
+TOKENS = [
+    "{", "}", "[", "]", ",", ":", '"a"', '"A"', "'a'", '"\\u00e9"', "1 ", "null", " ", "x", '"',
+]
 NEARLY_JSON = st.builds(
     lambda text, start, length, patch: text[:start] + "".join(patch) + text[start + length :],
     st.sampled_from(['{"a": ["b", null], "A": {"c": true}, "a": "d"}', '{"a": "b"}', "{}"]),
@@ -44,7 +46,9 @@ def test_parsing_agrees_with_a_strict_json_parser(spark, texts):
     assert as_dicts(record_table(spark, *texts)) == [python_reading(text) for text in texts]
 
 
-@pytest.mark.parametrize("text", ['{"a": 1},{"b": 2}', '{"a": 1}]', '{"a": 1}, "b": 2', '{"a": NaN}'])
+@pytest.mark.parametrize(
+    "text", ['{"a": 1},{"b": 2}', '{"a": 1}]', '{"a": 1}, "b": 2', '{"a": NaN}']
+)
 def test_more_than_one_plain_object_is_unreadable(spark, text):
     assert as_dicts(record_table(spark, text)) == [None]
 
@@ -99,7 +103,10 @@ def test_the_wide_table_is_stored_with_its_mapping(spark, awkward_dir, tmp_path)
 
 
 def test_a_field_that_is_exactly_nine_tenths_null_is_dropped(spark, tmp_path):
-    extras = {0: {"Once": "x", "Twice": "x", "Budget": "$1 million"}, 1: {"Twice": [], "Once": None}}
+    extras = {
+        0: {"Once": "x", "Twice": "x", "Budget": "$1 million"},
+        1: {"Twice": [], "Once": None},
+    }
     folder = write_folder(tmp_path, [page(n, film_page(n, extras.get(n))) for n in range(10)])
 
     drop_sparse_fields(spark, folder, f"{folder}/out")

@@ -19,7 +19,7 @@ pytestmark = pytest.mark.usefixtures("as_if_large")
 @pytest.fixture
 def sets(monkeypatch):
     """Small sets with near copies, exact copies, one huge set and members that nearly all have."""
-    monkeypatch.setattr(overlap, "TILE_SIDE", 7)
+    monkeypatch.setattr(overlap, "HOLDERS_PER_LIST", 7)
     random = Random(4)
     found = [set(random.sample(range(40), random.randrange(1, 15))) | {0, 1} for _ in range(70)]
     found += [members ^ {random.randrange(40), random.randrange(40)} for members in found[:30]]
@@ -31,11 +31,11 @@ def memberships(spark, sets):
     return small_table(spark, rows, "item bigint, member bigint")
 
 
-@pytest.mark.parametrize("min_common", [3, 6])
+@pytest.mark.parametrize("min_common", [1, 3, 6])
 def test_pairs_sharing(spark, sets, min_common):
     expected = [
         (a, b, len(sets[a]), len(sets[b]), len(sets[a] & sets[b]))
-        for a, b in combinations(sets, 2)
+        for a, b in combinations(sorted(sets, key=lambda item: (len(sets[item]), item)), 2)
         if len(sets[a] & sets[b]) >= min_common
     ]
     assert_rows(overlap.pairs_sharing(memberships(spark, sets), min_common), expected)
@@ -44,13 +44,17 @@ def test_pairs_sharing(spark, sets, min_common):
 @pytest.mark.parametrize(("threshold", "min_size"), [("0.6", 10), ("0.5", 1), ("0.3", 4), ("1", 1)])
 def test_similar_pairs(spark, sets, threshold, min_size):
     large = [item for item, members in sets.items() if len(members) >= min_size]
-    pairs = ((a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(large, 2))
+    pairs = (
+        (a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(large, 2)
+    )
     expected = [
         (a, b, both, both / either)
         for a, b, both, either in pairs
         if Fraction(both, either) >= Fraction(threshold)
     ]
-    assert_rows(overlap.similar_pairs(memberships(spark, sets), float(threshold), min_size), expected)
+    assert_rows(
+        overlap.similar_pairs(memberships(spark, sets), float(threshold), min_size), expected
+    )
 
 
 def edited(random, text, n_edits):
@@ -70,7 +74,9 @@ def test_near_matches(spark, max_edits):
     distances = ((one, other, edit_distance(one, other)) for one, other in product(wanted, known))
     found = near_matches(left, right, "wanted", "known", max_edits)
     assert_rows(
-        found.select("wanted", "known", "distance"), [row for row in distances if row[2] <= max_edits]
+        found.select("wanted", "known", "distance"), [
+            row for row in distances if row[2] <= max_edits
+        ]
     )
 
 

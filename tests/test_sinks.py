@@ -88,7 +88,9 @@ def test_a_parquet_table_needs_no_library_to_be_read(spark, parquet_table):
 
 def test_a_folder_of_other_files_is_not_taken_over(spark, tmp_path):
     with pytest.raises(FileExistsError):
-        append_table(spark.range(1), ParquetTable(spark, write_files(tmp_path, {"notes.txt": "mine"})))
+        append_table(
+            spark.range(1), ParquetTable(spark, write_files(tmp_path, {"notes.txt": "mine"}))
+        )
     assert os.listdir(tmp_path) == ["notes.txt"]
 
 
@@ -117,7 +119,9 @@ def test_a_task_that_commits_twice_does_not_double_rows(spark, database_table, m
 
     def write_with_a_repeated_task(self, rows, table):
         attempts.append(table)
-        write(self, rows.union(rows.limit(2)) if len(attempts) == 1 else rows, table)
+        write(self, rows, table)
+        if len(attempts) == 1:
+            write(self, rows.where("id < 2"), table)
 
     monkeypatch.setattr(SqlTable, "_write", write_with_a_repeated_task)
     assert append_table(spark.range(5), database_table) == 5
@@ -193,7 +197,9 @@ def test_a_keyed_table_through_updates_deletes_and_compaction(spark, tmp_path):
 
     def merge(step, *rows):
         incoming = small_table(spark, rows, "key string, version int, gone boolean")
-        table.merge(incoming, step, lambda both: dedupe_last(both, ["key"], ["version"]), F.col("gone"))
+        table.merge(
+            incoming, step, lambda both: dedupe_last(both, ["key"], ["version"]), F.col("gone")
+        )
         return dict(rows_of(table.read().select("key", "version")))
 
     assert merge("s1", ("a", 1, False), (None, 1, False), ("a", 2, False)) == {"a": 2, None: 1}

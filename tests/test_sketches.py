@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 
 from filmyard.jobs import profiles
-from filmyard.jobs.sql import complete
+from filmyard.statements import complete
 from tests.building import rating, write_folder
 from tests.comparing import connect, rows_of
 
@@ -46,7 +46,9 @@ def test_column_cardinality(spark, data_dir):
     assert len(rows) == 28
     for source, field, n_filled, estimate in rows:
         table = "ratings" if source == "ratings" else "film_catalogue"
-        ((n, distinct),) = exact(data_dir, f"SELECT count({field}), count(DISTINCT {field}) FROM {table}")
+        ((n, distinct),) = exact(
+            data_dir, f"SELECT count({field}), count(DISTINCT {field}) FROM {table}"
+        )
         assert (n_filled, estimate) == (n, pytest.approx(distinct, rel=0.03))
 
 
@@ -57,8 +59,8 @@ def test_quantiles(spark, data_dir):
     assert len(estimates) == 6
     for (field, n), by_pct in estimates.items():
         table = "ratings" if field in ("rating", "rated_at") else "clean_catalogue"
-        sql = f"-- uses: clean_catalogue\nSELECT {field}::DOUBLE AS x FROM {table} WHERE isfinite(x)"
-        values = sorted(value for (value,) in exact(data_dir, sql))
+        sql = f"SELECT {field}::DOUBLE AS x FROM {table} WHERE isfinite(x)"
+        values = sorted(value for (value,) in exact(data_dir, f"-- uses: clean_catalogue\n{sql}"))
         assert (n, sorted(by_pct)) == (len(values), [1, 25, 50, 75, 99])
         for pct, estimate in by_pct.items():
             below, up_to = bisect_left(values, estimate), bisect_right(values, estimate)

@@ -10,7 +10,12 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from filmyard.sources.csv_files import MISSING_TOKENS, read_csv_checked, read_csv_raw, read_csv_typed
+from filmyard.sources.csv_files import (
+    MISSING_TOKENS,
+    read_csv_checked,
+    read_csv_raw,
+    read_csv_typed,
+)
 from filmyard.sources.json_files import read_json_lines, read_json_records
 from tests.building import write_files
 from tests.comparing import assert_rows, rows_of
@@ -59,18 +64,26 @@ def test_json_lines_keep_their_order_across_splits(spark, tmp_path):
 
 def test_raw_csv_reads_back_what_a_csv_writer_wrote(spark, tmp_path):
     random = Random(6)
-    cells = ["plain", "a,b", 'say "hi"', '"', "two\nlines", "two\r\nlines", "\n", "ends\\", '\\"', " ",
-             " padded ", "#note", "None", "ü😀", "long " * 3000, *MISSING_TOKENS[:4]]
+    cells = [
+        "plain", "a,b", 'say "hi"', '"', "two\nlines", "two\r\nlines", "\n", "ends\\", '\\"', " ",
+        " padded ", "#note", "None", "ü😀", "long " * 3000, *MISSING_TOKENS[:4],
+    ]
     files, expected = {}, []
     for name, line_ends in {"lf": ["\n"], "crlf": ["\r\n"], "mixed": ["\n", "\r\n"]}.items():
-        records = [random.choices(cells, k=random.choice([0, 1, 2, 3, 3, 3, 4])) for _ in range(150)]
+        records = [
+            random.choices(cells, k=random.choice([0, 1, 2, 3, 3, 3, 4])) for _ in range(150)
+        ]
         text = io.StringIO()
         for record in [["a", "b", "c"], *records]:
             quoting = random.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
-            csv.writer(text, lineterminator=random.choice(line_ends), quoting=quoting).writerow(record)
+            csv.writer(text, lineterminator=random.choice(line_ends), quoting=quoting).writerow(
+                record
+            )
         files[name] = text.getvalue()
         padded = ([*record, "", ""][:3] for record in records if record)
-        expected += [tuple(None if cell in MISSING_TOKENS else cell for cell in row) for row in padded]
+        expected += [
+            tuple(None if cell in MISSING_TOKENS else cell for cell in row) for row in padded
+        ]
     folder = write_files(tmp_path, files | {"header only": "a,b,c\r\n"})
     assert_rows(read_csv_raw(spark, folder, ["a", "b", "c"]).drop("file"), expected)
 
@@ -94,7 +107,10 @@ def test_typed_csv_fails_on_a_bad_cell_or_header(spark, tmp_path, text):
 def test_checked_csv_gives_each_line_a_verdict(spark, tmp_path):
     bad_shapes = ["1", " ", "1,2,3", "1;2", "1,2\r3,4"]
     bad_values = ["x,1", "1.0,1", f"{2**63},1", "1,NaN", "1,\t2", '"1",2', "ID,SCORE"]
-    lines = ["id,score", " +1 , 2e0", "", "\r", ",\r", "id,score\r", *bad_shapes, *bad_values, "y,\r", "5,"]
+    lines = [
+        "id,score", " +1 , 2e0", "", "\r", ",\r", "id,score\r", *bad_shapes, *bad_values, "y,\r",
+        "5,",
+    ]
     table = read_csv_checked(spark, write_files(tmp_path, {"a": "\n".join(lines)}), TYPES)
     assert_rows(
         table.drop("file"),

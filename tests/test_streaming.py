@@ -4,8 +4,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from filmyard.cli import main
-from filmyard.jobs.sql import sql_for
 from filmyard.sources.tables import DataFolder
+from filmyard.statements import sql_for
 from filmyard.streaming.pages import StreamedFilms
 from filmyard.streaming.ratings import DailyActivity, DistinctRatings, RatingCounts
 from filmyard.streaming.sittings import Sittings
@@ -67,7 +67,11 @@ def test_distinct_ratings(spark, tmp_path):
     # The malformed line is made up for the test.
     header = "userId,movieId,rating,timestamp\n"
     first = header + "1,2,4.0,1700000000\n1,2,4,+1700000000\n,2,0,\n,,,\nguest,2,3,4\n"
-    files = {"a.csv": first, "b.csv": header + f",2,-0.0,\r\n1,2,9,{2**63 - 1}\n", "resent.csv": first}
+    files = {
+        "a.csv": first,
+        "b.csv": header + f",2,-0.0,\r\n1,2,9,{2**63 - 1}\n",
+        "resent.csv": first,
+    }
     table = DistinctRatings(spark, f"{tmp_path}/out")
     assert_rows(
         run_with_a_crash(table, write_files(tmp_path / "inbox", files)),
@@ -81,7 +85,8 @@ def test_late_ratings_extend_and_join_sittings(spark, tmp_path):
         rows = [rating(1, 1, rated_at=time) for time in times]
         write_rows(tmp_path / "inbox" / f"{times[0]}.parquet", rows, RATING_LAYOUT)
         main(["stream", "sittings", "--inbox", f"{tmp_path}/inbox", "--folder", f"{tmp_path}/out"])
-        return Sittings(spark, f"{tmp_path}/out").read().select("started_at", "ended_at", "n_ratings")
+        stored = Sittings(spark, f"{tmp_path}/out").read()
+        return stored.select("started_at", "ended_at", "n_ratings")
 
     assert_rows(arrive(5000, 6800, 8601), [(5000, 6800, 2), (8601, 8601, 1)])
     assert_rows(arrive(3200), [(3200, 6800, 3), (8601, 8601, 1)])

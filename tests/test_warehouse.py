@@ -23,8 +23,12 @@ RATINGS = [(7, 1, 4.0, 100), (7, 1, 4.0, 100), (None, 99, 11.0, -1)]
 @pytest.fixture
 def landing(tmp_path):
     pages = {
-        "1.json": json.dumps([film_page(2), film_page(1, {"Budget": "$4–5 million"}), film_page(1)]),
-        "2.json": json.dumps([film_page(1, {"Budget": "$9 million"}), film_page(3, {"Released": "2006"})]),
+        "1.json": json.dumps(
+            [film_page(2), film_page(1, {"Budget": "$4–5 million"}), film_page(1)]
+        ),
+        "2.json": json.dumps(
+            [film_page(1, {"Budget": "$9 million"}), film_page(3, {"Released": "2006"})]
+        ),
         "3.json": json.dumps([film_page(4), film_page(5)])[:-9],
     }
     text = io.StringIO()
@@ -71,12 +75,16 @@ def test_a_stopped_load_is_finished_under_its_id(spark, landing, tmp_path, monke
         patch.setattr(warehouse.ratings, "store", stop)
         run_etl(spark, landing, warehouse, "monday")
     for statuses in (["skipped", "ok"], ["skipped", "skipped"]):
-        assert [row.status for row in run_etl(spark, landing, warehouse, "monday").collect()] == statuses
+        assert [
+            row.status for row in run_etl(spark, landing, warehouse, "monday").collect()
+        ] == statuses
     assert_loaded(warehouse)
 
 
 def load_command(landing, folder):
-    sources = ["--pages", landing.pages, "--catalogue", landing.catalogue, "--ratings", landing.ratings]
+    sources = [
+        "--pages", landing.pages, "--catalogue", landing.catalogue, "--ratings", landing.ratings,
+    ]
     return ["load", *sources, "--warehouse", folder]
 
 

@@ -4,7 +4,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from filmyard.workspace import materialize, shared_folder
+from filmyard.storage import Storage
+from filmyard.workspace import materialize, new_folder, scratch_space, shared_folder, write_table
 
 
 def session_like(master, setting=None):
@@ -35,3 +36,12 @@ def test_a_materialized_table_is_read_from_the_shared_folder(spark):
     table = materialize(spark.range(3), "numbers")
     assert table.count() == 3
     assert all(shared_folder(spark).removeprefix("file:") in path for path in table.inputFiles())
+
+
+def test_a_scratch_space_removes_only_its_own_tables(spark):
+    before = materialize(spark.range(3), "before")
+    with scratch_space(spark):
+        files = materialize(spark.range(3), "inside").inputFiles()
+        output = write_table(spark.range(3), new_folder(spark, "output"))
+    assert not any(map(Storage(spark).exists, files))
+    assert before.count() == output.count() == 3
