@@ -1,8 +1,9 @@
 """How likely a page and a catalogue row with one id are the same film (Fellegi and Sunter 1969).
 
-No labels are needed. Pages paired with the wrong rows on purpose show how often facts agree by
-chance, and expectation maximisation learns from the real pairs how often they agree in a true
-match. Spark reduces the pairs to counts of at most 4^5 patterns of agreement for that.
+A pair is one film, two namesakes such as a film and its remake, or two strangers. No labels are
+needed to tell them apart. Pages paired with the wrong rows on purpose show how often facts agree by
+chance, and expectation maximisation learns from the real pairs how common each kind is and how
+often facts agree for one film. Spark reduces the pairs to at most 4^5 patterns of agreement first.
 """
 
 from collections.abc import Sequence
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmyard.functions.names import comparable_title, folded
-from filmyard.workspace import materialize
+from filmyard.workspace import materialize, small_table
 
 # Each fact, with the page's and the catalogue's column for it.
 FACTS = {
@@ -28,6 +29,8 @@ UNKNOWN = len(LEVELS)
 # What is assumed of true matches and of chance before any pair is seen, in pairs per level.
 MATCH_PRIOR = np.array([8.0, 1.5, 0.5])
 CHANCE_PRIOR = np.array([0.5, 1.5, 8.0])
+# What is assumed of one film, namesakes and strangers, in pairs of each kind.
+KIND_PRIOR = np.array([9.0, 0.5, 0.5])
 ITERATIONS = 50
 DECOY_GROUP_SIZE = 64
 
@@ -79,27 +82,38 @@ def _decoys(facts: DataFrame) -> DataFrame:
 
 
 def _tally(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The patterns that occur, one-hot as (pattern, fact, level), and how often each does."""
-    counts = rows.groupBy("pattern").count().orderBy("pattern").collect()
+    """The patterns that occur, and how often each does."""
+    counts = rows.groupBy("pattern").count().collect()
     patterns = np.array([pattern for pattern, _ in counts], dtype=int).reshape(-1, len(FACTS))
-    return patterns[:, :, None] == np.arange(len(LEVELS)), np.array([n for _, n in counts], float)
+    return patterns, np.array([n for _, n in counts], dtype=float)
+
+
+def _one_hot(patterns: np.ndarray) -> np.ndarray:
+    """Flags by pattern, fact and level. An unknown fact has none set, and so is no evidence."""
+    return patterns[:, :, None] == np.arange(len(LEVELS))
 
 
 def _level_shares(patterns: np.ndarray, weights: np.ndarray, prior: np.ndarray) -> np.ndarray:
-    totals = np.einsum("pfl,p->fl", patterns, weights) + prior
+    """Per fact, the share of each level among the weighted patterns."""
+    totals = np.einsum("pfl,p->fl", _one_hot(patterns), weights) + prior
     return totals / totals.sum(axis=1, keepdims=True)
 
 
-def _learn(real: DataFrame, decoys: DataFrame) -> tuple[float, Sequence[Sequence[float]]]:
-    """The log odds of a match before any fact is seen, and what each level of a fact adds."""
+def _learn(real: DataFrame, decoys: DataFrame) -> list[tuple[list[int], float]]:
+    """Each pattern of the real pairs, with the probability that such a pair is one film."""
     by_chance = _level_shares(*_tally(decoys), CHANCE_PRIOR)
     patterns, counts = _tally(real)
-    matches = counts * 0.9
+    is_title = np.array([[fact == "title"] for fact in FACTS])
+    in_one_film = np.tile(MATCH_PRIOR / MATCH_PRIOR.sum(), (len(FACTS), 1))
+    kind_sizes = KIND_PRIOR
     for _ in range(ITERATIONS):
-        evidence = np.log(_level_shares(patterns, matches, MATCH_PRIOR) / by_chance)
-        base = np.log((matches.sum() + 9) / (counts.sum() - matches.sum() + 1))
-        matches = counts / (1 + np.exp(-base - np.einsum("pfl,fl->p", patterns, evidence)))
-    return float(base), evidence.tolist()
+        in_namesakes = np.where(is_title, in_one_film, by_chance)
+        log_shares = np.log([in_one_film, in_namesakes, by_chance])
+        fit = kind_sizes * np.exp(np.einsum("pfl,kfl->pk", _one_hot(patterns), log_shares))
+        kinds = fit / fit.sum(axis=1, keepdims=True)
+        kind_sizes = counts @ kinds + KIND_PRIOR
+        in_one_film = _level_shares(patterns, counts * kinds[:, 0], MATCH_PRIOR)
+    return list(zip(patterns.tolist(), kinds[:, 0].tolist(), strict=True))
 
 
 def score_pairs(pairs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -108,15 +122,12 @@ def score_pairs(pairs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     sides = pairs.select(*carried, _facts(0).alias("page"), _facts(1).alias("row"))
     facts = materialize(sides, "pair-facts")
     real = facts.withColumn("pattern", _pattern(F.col("page"), F.col("row")))
-    base, evidence = _learn(real, _decoys(facts))
-
-    levels = {fact: F.col("pattern")[index] for index, fact in enumerate(FACTS)}
-    log_odds = F.lit(base)
-    for level, weights in zip(levels.values(), evidence, strict=True):
-        log_odds += F.lit([*weights, 0.0])[level]
-    labels = F.lit([*LEVELS, "unknown"])
-    return real.select(
+    layout = "pattern array<int>, match_probability double"
+    verdicts = small_table(pairs.sparkSession, _learn(real, _decoys(facts)), layout)
+
+    labels, pattern = F.lit([*LEVELS, "unknown"]), F.col("pattern")
+    return real.join(F.broadcast(verdicts), "pattern").select(
         *carried,
-        *(labels[level].alias(f"{fact}_agreement") for fact, level in levels.items()),
-        (1 / (1 + F.exp(-log_odds))).alias("match_probability"),
+        *(labels[pattern[index]].alias(f"{fact}_agreement") for index, fact in enumerate(FACTS)),
+        "match_probability",
     )

@@ -2,12 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from filmyard.functions.cells import typed_cell
-from filmyard.operators.columns import column, compute_once
+from filmyard.operators.columns import compute_once, quoted
 from filmyard.sources.status import BAD_SHAPE, BAD_VALUE, OK, is_ok, source_file
 
 # The cell texts that data tools write for 'no value'.
@@ -17,32 +18,43 @@ MISSING_TOKENS = (
 )
 
 
-def read_csv_raw(spark: SparkSession, path: str, names: Sequence[str] | None = None) -> DataFrame:
-    """Read every cell as untrimmed text, beside the ``file`` that it came from.
+def _header(spark: SparkSession, path: str) -> list[str]:
+    """The names in the first line of one of the files; none if there is no such line."""
+    try:
+        return spark.read.csv(path, header=True, multiLine=True, escape='"').columns
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return []
+
+
+def read_csv_raw(spark: SparkSession, path: str, names: Sequence[str] = ()) -> DataFrame:
+    """Read the ``file`` and the columns ``names``, by default all, as untrimmed text.
 
     Quoted cells may hold commas, doubled quotes and line breaks. Short records are padded with
     nulls and surplus cells ignored, so corrupt records survive for later checks. ``MISSING_TOKENS``
-    become null. Columns are taken by position and named ``names``, by default as in the header.
-    A file with line breaks in its cells cannot be split, so the work spreads by file.
+    become null. The files must share one header, and a name that it lacks is an error. A file with
+    line breaks in its cells cannot be split, so the work spreads by file.
     """
-    options = {"header": True, "multiLine": True, "escape": '"'}
-    names = names or spark.read.csv(path, **options).columns
-    schema = StructType([StructField(name, StringType()) for name in names])
+    header = _header(spark, path) or list(names)
+    if absent := [name for name in names if name not in header]:
+        raise ValueError(f"the header of {path} lacks the columns {absent}")
+    schema = StructType([StructField(name, StringType()) for name in header])
     # Left to detect line ends, the reader would rewrite those inside cells and lose records where
     # LF and CRLF are mixed. So records end at LF, and a CR before it is taken off afterwards.
-    scan = spark.read.csv(path, schema, lineSep="\n", **options)
-    records = scan.select(source_file(), F.array(*map(column, names)).alias("cells"))
+    scan = spark.read.csv(path, schema, header=True, multiLine=True, escape='"', lineSep="\n")
+    records = scan.select(source_file(), F.array(*map(quoted, header)).alias("cells"))
 
     def cleaned(cell: Column, index: Column) -> Column:
-        rest = F.slice("cells", index + 2, len(names))
+        rest = F.slice("cells", index + 2, len(header))
         ends_record = cell.endswith("\r") & F.forall(rest, lambda later: later.isNull())
         text = F.when(ends_record, F.left(cell, F.length(cell) - 1)).otherwise(cell)
         return F.when(~text.isin(*MISSING_TOKENS), text)
 
     empty_line = F.col("cells")[0].eqNullSafe("\r") & (F.size(F.array_compact("cells")) == 1)
     records = compute_once(records.where(~empty_line), "cells", F.transform("cells", cleaned))
-    cells = F.col("cells")
-    return records.select("file", *(cells[index].alias(name) for index, name in enumerate(names)))
+    wanted = (F.get("cells", header.index(name)).alias(name) for name in names or header)
+    return records.select("file", *wanted)
 
 
 def read_csv_typed(

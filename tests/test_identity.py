@@ -160,6 +160,8 @@ def test_planted_false_matches_are_found_where_the_date_rule_misses_them(spark,
         }
         pages.append(page(n, film_page(n, fields)))
         title, year, minutes, millions = film() if n in planted else facts
+        if n % 24 == 0:
+            title = facts[0]  # Half of the planted rows are namesakes of their page.
         cells = {"runtime": str(minutes), "budget": random.choice([f"{millions}000000", "0"])}
         catalogue.append(listing(n, n, title=title, release_date=f"{year}-05-05", **cells))
 
@@ -175,3 +177,12 @@ def test_odd_pairs_all_get_a_probability(spark, as_if_large, awkward_dir):
     rows = identity.score_match_plausibility(spark, awkward_dir).collect()
     assert len(rows) == len(sql_rows(awkward_dir, "join_film_sources"))
     assert all(0 <= row.match_probability <= 1 for row in rows)
+
+
+def test_the_learnt_score_finds_what_the_date_rule_does_and_spares_the_rest(spark, sample_dir):
+    rows = identity.score_match_plausibility(spark, sample_dir).collect()
+    by_rule, by_score = (
+        {row.row_no for row in rows if row[flag]} for flag in ("fails_date_rule", "is_false_match")
+    )
+    assert by_rule and by_rule < by_score
+    assert len(by_score) < 0.1 * len(rows)

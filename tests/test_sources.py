@@ -93,6 +93,19 @@ def test_raw_csv_takes_its_names_from_the_header(spark, tmp_path):
     assert table.drop("file").first().asDict() == {"No. of reels": "2", "title": "x"}
 
 
+def test_raw_csv_finds_columns_by_name(spark, tmp_path):
+    folder = write_files(tmp_path, {"f": "extra,b,a\n0,2,1\n"})
+    assert rows_of(read_csv_raw(spark, folder, ["a", "b"]).drop("file")) == [("1", "2")]
+    with pytest.raises(ValueError, match=r"lacks the columns \['c'\]"):
+        read_csv_raw(spark, folder, ["a", "c"])
+
+
+@pytest.mark.parametrize("files", [{}, {"blank": "\n"}])
+def test_raw_csv_without_any_line_has_no_rows(spark, tmp_path, files):
+    table = read_csv_raw(spark, write_files(tmp_path, files), ["a"])
+    assert (table.columns, table.count()) == (["file", "a"], 0)
+
+
 def test_typed_csv(spark, tmp_path):
     folder = write_files(tmp_path, {"a": "id,score\n1,2.5\n,\n", "b": "id,score\r\n3,\r\n"})
     assert_rows(read_csv_typed(spark, folder, TYPES), [(1, 2.5), (None, None), (3, None)])
