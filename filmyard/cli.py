@@ -12,7 +12,7 @@ from filmyard.jobs.registry import JOBS
 from filmyard.plans.warehouse import Landing, Warehouse, copy_ratings, run_etl
 from filmyard.session import build_session
 from filmyard.sinks.bulk_load import PIECE_BYTES
-from filmyard.sinks.sql_table import Database
+from filmyard.sinks.database import Database
 from filmyard.streaming.pages import StreamedFilms
 from filmyard.streaming.ratings import DailyActivity, DistinctRatings, RatingCounts
 from filmyard.streaming.sittings import Sittings
@@ -54,7 +54,8 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> int:
 def _load(spark: SparkSession, args: argparse.Namespace) -> int:
     landing = Landing(args.pages, args.catalogue, args.ratings, args.json_lines)
     on_error = "continue" if args.continue_on_error else "raise"
-    audit = run_etl(spark, landing, _warehouse(spark, args), args.load_id, on_error)
+    warehouse = _warehouse(spark, args)
+    audit = run_etl(spark, landing, warehouse, args.load_id, on_error, args.rating_counts)
     audit.select(*_AUDIT_COLUMNS).show(truncate=100)
     return 0 if audit.where(F.col("status") == "failed").isEmpty() else 1
 
@@ -113,6 +114,7 @@ def build_parser() -> argparse.ArgumentParser:
     load.add_argument("--ratings", required=True, help="CSV file or folder of ratings")
     load.add_argument("--warehouse", required=True, help="folder of tables, audit and quarantine")
     load.add_argument("--json-lines", action="store_true", help="pages come one per line")
+    load.add_argument("--rating-counts", action="store_true", help="also load movies_with_ratings")
     load.add_argument("--load-id", help="name of this load; repeat it to finish a stopped one")
     load.add_argument("--continue-on-error", action="store_true", help="go on after a failed load")
 

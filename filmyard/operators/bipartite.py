@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,8 @@ from filmyard.workspace import cached
 
 # What a broadcast table takes for one node with a short key and one number.
 BYTES_PER_NODE = 48
+MIN_PARTITION_EDGES = 10_000
+MAX_PARTITION_EDGES = 5_000_000
 
 Attach = Callable[[DataFrame], DataFrame]
 
@@ -23,15 +25,22 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** " kmgtp".index(unit or " ")
 
 
-def _pin(edges: DataFrame, hot: HotKeys, stack: ExitStack) -> tuple[DataFrame, Attach]:
+def _partitions_for(spark: SparkSession, n_edges: int) -> int:
+    """A partition per core, unless they would then be too small or too large."""
+    fewest, most = (n_edges // size + 1 for size in (MAX_PARTITION_EDGES, MIN_PARTITION_EDGES))
+    return max(fewest, min(most, spark.sparkContext.defaultParallelism))
+
+
+@contextmanager
+def _pinned(edges: DataFrame, n_edges: int, hot: HotKeys) -> Iterator[tuple[DataFrame, Attach]]:
     """The edges cached in partitions by one of their ends, and a join that leaves them there."""
     keys = [hot.key, LANE] if hot.lanes else [hot.key]
-    n_partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_partitions = _partitions_for(edges.sparkSession, n_edges)
     placed = hot.deal(edges).repartition(n_partitions, *keys).sortWithinPartitions(*keys)
-    placed = stack.enter_context(cached(placed))
-    # The planner learns how a cached table is partitioned only once it has been computed.
-    placed.count()
-    return placed, lambda values: placed.join(hot.copy(values) if hot.lanes else values, keys)
+    with cached(placed):
+        # The planner learns how a cached table is partitioned only once it has been computed.
+        placed.count()
+        yield placed, lambda values: placed.join(hot.copy(values) if hot.lanes else values, keys)
 
 
 @contextmanager
@@ -44,10 +53,11 @@ def resident_edges(edges: DataFrame, many: str, few: str) -> Iterator[dict[str,
     which should be a stored table.
     """
     sizes = edges.groupBy(few).count()
-    with ExitStack() as stack:
-        placed, attach_many = _pin(edges, HotKeys.measure(edges, many, [few]), stack)
-        if sizes.count() * BYTES_PER_NODE <= _broadcast_limit(edges.sparkSession):
+    n_nodes, n_edges = sizes.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
+    with _pinned(edges, n_edges, HotKeys.measure(edges, many, [few])) as (placed, attach_many):
+        if n_nodes * BYTES_PER_NODE <= _broadcast_limit(edges.sparkSession):
             yield {many: attach_many, few: lambda values: placed.join(F.broadcast(values), few)}
-        else:
-            _, attach_few = _pin(edges, HotKeys.from_sizes(sizes, few, "count", [many]), stack)
+            return
+        hubs = HotKeys.from_sizes(sizes, few, "count", [many])
+        with _pinned(edges, n_edges, hubs) as (_, attach_few):
             yield {many: attach_many, few: attach_few}

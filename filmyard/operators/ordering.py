@@ -47,8 +47,8 @@ def top_per_group(
 ) -> DataFrame:
     """Each group's first ``n`` rows, numbered from 1 as ``place``.
 
-    Spark applies the limit before the shuffle too, so no task sends on more than ``n`` rows of a
-    group, however large the group is.
+    Spark applies a limit of up to 1,000 before the shuffle too, so no task sends on more than ``n``
+    rows of a group, however large the group is.
     """
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*order_by))
     return table.withColumn("place", place).where(F.col("place") <= n)

@@ -95,9 +95,9 @@ def distinct_films(movies: DataFrame, names: Sequence[str]) -> DataFrame:
     return dedupe_first(movies.select("imdb_id", "row_no", *names), ["imdb_id"], "row_no")
 
 
-def repeated_ids(catalogue: DataFrame) -> HotKeys:
+def repeated_ids(rows: DataFrame, name: str = "id") -> HotKeys:
     """The film ids that the catalogue, and so the movies table, repeats heavily."""
-    return HotKeys.measure(catalogue, "id", spread_by=["row_no"])
+    return HotKeys.measure(rows, name, spread_by=["row_no"])
 
 
 def with_film_counts(movies: DataFrame, counts: DataFrame, hot: HotKeys | None = None) -> DataFrame:
@@ -118,9 +118,9 @@ def movies_with_ratings(
 
 def with_stored_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Append ``stored_ratings``, a film's number of rows in a stored ratings table."""
+    if "row_no" not in movies.columns:
+        # Such movies may be exact copies of one another, so only their place can spread them.
+        numbered = movies.withColumn("row_no", F.monotonically_increasing_id())
+        return with_stored_ratings(numbered, ratings).drop("row_no")
     counts = ratings.groupBy("movie_id").agg(F.count("*").alias("stored_ratings"))
-    # Stored movies may be exact copies of one another, so only their place tells them apart.
-    placed = movies.withColumn("_place", F.monotonically_increasing_id())
-    spread_by = ["row_no"] if "row_no" in movies.columns else ["_place"]
-    repeated = HotKeys.measure(movies, "kaggle_id", spread_by)
-    return with_film_counts(placed, counts, repeated).drop("_place")
+    return with_film_counts(movies, counts, repeated_ids(movies, "kaggle_id"))

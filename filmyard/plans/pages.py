@@ -99,17 +99,13 @@ def with_film_columns(films: DataFrame) -> DataFrame:
     )
 
 
-def typed_film_records(pages: DataFrame) -> DataFrame:
-    """Every film page, copies included, as a row of ``FILM_COLUMNS``."""
-    return with_film_columns(film_records(pages)).select(*FILM_COLUMNS)
-
-
 def clean_wiki(pages: DataFrame) -> DataFrame:
     """One row of ``FILM_COLUMNS`` per film, from its first page.
 
     Columns are derived before the one shuffle, so it carries only those that the caller reads.
     """
-    return first_per_film(typed_film_records(pages)).drop("n_records")
+    films = with_film_columns(film_records(pages)).select(*FILM_COLUMNS)
+    return first_per_film(films).drop("n_records")
 
 
 def standard_records(pages: DataFrame, within: Sequence[str] = ()) -> DataFrame:

@@ -10,7 +10,7 @@ from filmyard.operators.joins import join_null_safe
 from filmyard.sinks.layout import StoredLayout
 from filmyard.sinks.target import check_load_id
 from filmyard.storage import Storage
-from filmyard.workspace import cached, small_table
+from filmyard.workspace import small_table
 
 DELETED = "is_deleted"
 _VERSION = "change_no"
@@ -79,19 +79,17 @@ class KeyedTable:
         combine: Callable[[DataFrame], DataFrame],
         deleted: Column | None = None,
     ) -> None:
-        """Fold ``incoming`` into the stored rows of the same keys.
+        """Fold ``incoming``, which is read twice, into the stored rows of the same keys.
 
         ``combine`` reduces rows to one per key and must not depend on how they are batched. It
         also sees deleted rows, so a late old row cannot undo a deletion.
         """
         if self.holds(step):
             return
-        if not self.exists():
-            self.apply(combine(incoming), step, deleted)
-            return
-        with cached(combine(incoming)) as arrivals:
-            stored = self.last_rows(arrivals.select(*self.keys)).drop(DELETED)
-            self.apply(combine(arrivals.unionByName(stored)), step, deleted)
+        if self.exists():
+            stored = self.last_rows(incoming.select(*self.keys).distinct())
+            incoming = incoming.unionByName(stored.drop(DELETED))
+        self.apply(combine(incoming), step, deleted)
 
     def compact(self) -> None:
         """Start a new generation that holds one row per key. Older generations are left alone."""

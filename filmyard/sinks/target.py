@@ -2,7 +2,7 @@
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 class LayoutMismatch(ValueError):
     """The offered columns do not fit an existing table."""
 
-    def __init__(self, missing: Sequence[str], mistyped: Sequence[str] = ()):
+    def __init__(self, missing: Iterable[str], mistyped: Iterable[str] = ()):
         self.missing, self.mistyped = sorted(missing), sorted(mistyped)
         faults = {"lacks the columns": self.missing, "has other types for": self.mistyped}
         reasons = (f"{fault} {names}" for fault, names in faults.items() if names)

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from filmyard.operators.aggregates import dedupe_first
-from filmyard.operators.filters import find_missing
+from filmyard.operators.filters import filter_not_null, find_missing
 from filmyard.operators.records import RECORD, parse_records
-from filmyard.plans.pages import typed_film_records
+from filmyard.plans.pages import FILM_COLUMNS, page_verdict, with_film_columns, with_film_id
 from filmyard.sinks.keyed_table import KeyedTable
 from filmyard.sinks.parquet_table import ParquetTable
 from filmyard.sinks.target import append_table
@@ -25,12 +25,18 @@ class StreamedFilms(StreamedTable):
         self.quarantine = ParquetTable(spark, f"{folder}/quarantine/pages")
 
     def source(self, reader: DataStreamReader, inbox: str) -> DataFrame:
-        return reader.schema(PAGES_SCHEMA).parquet(inbox)
+        pages = parse_records(reader.schema(PAGES_SCHEMA).parquet(inbox), "record_json")
+        judged = pages.withColumn("verdict", page_verdict())
+        wanted = judged.where(F.col("verdict").isin("film", "unreadable"))
+        bad_text = F.when(F.col(RECORD).isNull(), F.col("record_json")).alias("record_json")
+        return with_film_columns(with_film_id(wanted)).select(*FILM_COLUMNS, "delivery", bad_text)
 
     def store(self, batch: DataFrame, step: str) -> None:
-        with cached(parse_records(batch, "record_json")) as pages:
-            append_table(find_missing(pages, RECORD).drop(RECORD), self.quarantine, step)
-            films = typed_film_records(pages).withColumn("n_records", F.lit(1).cast("long"))
+        with cached(batch) as pages:
+            unreadable = filter_not_null(pages["rec_no", "delivery", "record_json"], "record_json")
+            append_table(unreadable, self.quarantine, step)
+            one_record = F.lit(1).cast("long").alias("n_records")
+            films = find_missing(pages, "record_json").select(*FILM_COLUMNS, one_record)
             self.table.merge(films, step, self._first_page)
 
     def read(self) -> DataFrame:

@@ -104,7 +104,8 @@ class DailyActivity(StreamedTable):
         )
         language = F.coalesce("original_language", F.lit("unknown"))
         days = film_days.join(self._languages, "movie_id", "left")
-        self.table.merge(days.withColumn("film_language", language), step, self._add_up)
+        with cached(self._add_up(days.withColumn("film_language", language))) as arrivals:
+            self.table.merge(arrivals, step, self._add_up)
 
     def read(self) -> DataFrame:
         mean = F.col("rating_sum") / F.col("n_ratings")

@@ -5,16 +5,17 @@ import os
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from filmyard.operators.aggregates import dedupe_last
-from filmyard.sinks import sql_table
 from filmyard.sinks.audit import AuditLog, Load, load_audit
 from filmyard.sinks.bulk_load import bulk_load_csv
 from filmyard.sinks.csv_export import current_export, write_csv
+from filmyard.sinks.database import PASSWORD_VARIABLE, URL_SETTING, USER_SETTING, Database
 from filmyard.sinks.keyed_table import KeyedTable
 from filmyard.sinks.parquet_table import ParquetTable
-from filmyard.sinks.sql_table import Database, SqlTable
+from filmyard.sinks.sql_table import SqlTable
 from filmyard.sinks.target import LayoutMismatch, append_table
 from filmyard.sources.csv_files import read_csv_raw
 from filmyard.workspace import small_table
@@ -63,6 +64,17 @@ def test_a_load_that_fails_halfway_leaves_nothing(spark, target):
     assert (target.holds("a"), target.count()) == (False, 1)
 
 
+def test_tasks_that_die_halfway_and_run_again_change_nothing(spark, target):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+
+    rows = spark.range(30_000, numPartitions=2).mapInArrow(die_on_first_attempt, "id bigint")
+    assert append_table(rows, target) == 30_000
+    assert target.count() == target.read().distinct().count() == 30_000
+
+
 def test_columns_go_by_name_and_must_exist(spark, target):
     append_table(small_table(spark, [(1, 2)], "a int, b int"), target)
     append_table(small_table(spark, [(4, 3)], "b int, a int"), target)
@@ -132,9 +144,9 @@ def test_the_login_comes_from_settings_and_is_never_shown(spark, monkeypatch):
     # The address and login are made up for the test.
     assert Database.from_settings(spark) is None
     session = spark.newSession()
-    session.conf.set(sql_table.URL_SETTING, "jdbc:postgresql://db.example/films")
-    session.conf.set(sql_table.USER_SETTING, "loader")
-    monkeypatch.setenv(sql_table.PASSWORD_VARIABLE, "not-a-real-password")
+    session.conf.set(URL_SETTING, "jdbc:postgresql://db.example/films")
+    session.conf.set(USER_SETTING, "loader")
+    monkeypatch.setenv(PASSWORD_VARIABLE, "not-a-real-password")
     database = Database.from_settings(session)
     assert database.properties == {"user": "loader", "password": "not-a-real-password"}
     assert "not-a-real-password" not in repr(database)

@@ -3,6 +3,7 @@
 import csv
 import io
 import json
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -11,7 +12,7 @@ from filmyard.cli import main
 from filmyard.plans.catalogue import CELLS
 from filmyard.plans.movies import MOVIE_COLUMNS
 from filmyard.plans.warehouse import Landing, Warehouse, run_etl
-from filmyard.sinks.sql_table import Database
+from filmyard.sinks.database import Database
 from tests.building import film_page, listing, write_files
 from tests.comparing import assert_rows, rows_of
 
@@ -65,6 +66,25 @@ def test_every_run_appends_everything(spark, landing, tmp_path, in_database):
         assert_loaded(warehouse, times)
 
 
+@pytest.mark.parametrize("in_database", [False, True])
+def test_the_rating_counts_can_be_loaded_too(spark, landing, tmp_path, in_database):
+    database = Database.embedded(spark, f"{tmp_path}/database") if in_database else None
+    warehouse = Warehouse.at(spark, f"{tmp_path}/warehouse", database)
+    run_etl(spark, landing, warehouse, with_rating_counts=True)
+    assert_loaded(warehouse)
+    counts = warehouse.movies_with_ratings.read().select("kaggle_id", "`rating_4.0`")
+    assert_rows(counts, [(1, 2), (1, 2), (None, 0)])
+
+
+def test_pages_may_come_one_per_line(spark, landing, tmp_path):
+    lines = [film_page(2), film_page(1, {"Budget": "$5 million"}), film_page(1)]
+    files = {"1.json": "\n".join(map(json.dumps, lines)), "3.json": '{"cut": "of'}
+    pages = write_files(tmp_path / "lines", files)
+    warehouse = Warehouse.at(spark, f"{tmp_path}/warehouse")
+    run_etl(spark, replace(landing, pages=pages, pages_as_json_lines=True), warehouse)
+    assert_loaded(warehouse)
+
+
 def test_a_stopped_load_is_finished_under_its_id(spark, landing, tmp_path, monkeypatch):
     warehouse = Warehouse.at(spark, f"{tmp_path}/warehouse")
 
