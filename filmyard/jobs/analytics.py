@@ -7,7 +7,6 @@ from filmyard.functions.list_text import entry_names
 from filmyard.functions.names import credited_names
 from filmyard.models.credit_network import rank_people
 from filmyard.operators import overlap
-from filmyard.operators.columns import stack
 from filmyard.operators.filters import filter_not_null
 from filmyard.operators.ordering import exact_quantiles, top_per_group
 from filmyard.plans import movies, pages
@@ -93,17 +92,8 @@ def similar_films(
 ) -> DataFrame:
     """Find for each film the films whose audiences overlap most with its own."""
     audiences = viewings(DataFolder(spark, data_dir).ratings).toDF("member", "item")
-    one, other = F.col("item"), F.col("other")
-    directions = {
-        "forth": {"movie_id": one, "other_movie_id": other},
-        "back": {"movie_id": other, "other_movie_id": one},
-    }
-    neighbours = overlap.pairs_sharing(audiences, min_common).select(
-        stack("direction", directions), "n_common", overlap.jaccard().alias("similarity")
-    )
-    closeness = [F.desc("similarity"), F.desc("n_common"), F.col("other_movie_id")]
-    closest = top_per_group(neighbours, ["movie_id"], closeness, n)
-    return closest.select("movie_id", "place", "other_movie_id", "n_common", "similarity")
+    nearest = overlap.nearest_items(audiences, n, min_common)
+    return nearest.withColumnsRenamed({"item": "movie_id", "other": "other_movie_id"})
 
 
 def similar_users(

@@ -37,10 +37,15 @@ def _pinned(edges: DataFrame, n_edges: int, hot: HotKeys) -> Iterator[tuple[Data
     keys = [hot.key, LANE] if hot.lanes else [hot.key]
     n_partitions = _partitions_for(edges.sparkSession, n_edges)
     placed = hot.deal(edges).repartition(n_partitions, *keys).sortWithinPartitions(*keys)
+
+    def attach(values: DataFrame) -> DataFrame:
+        copies = hot.copy(values) if hot.lanes else values
+        return placed.join(copies.repartition(n_partitions, *keys), keys)
+
     with cached(placed):
         # The planner learns how a cached table is partitioned only once it has been computed.
         placed.count()
-        yield placed, lambda values: placed.join(hot.copy(values) if hot.lanes else values, keys)
+        yield placed, attach
 
 
 @contextmanager

@@ -20,7 +20,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmyard.operators.columns import compute_once
+from filmyard.operators.columns import compute_once, stack
 from filmyard.operators.ordering import top_per_group
 from filmyard.operators.skew import LANE, HotKeys, join_both_skewed
 from filmyard.workspace import materialize
@@ -29,11 +29,20 @@ HOLDERS_PER_LIST = 512
 SHARED_PROBES = 2
 
 
-def jaccard() -> Column:
+def _jaccard() -> Column:
     """The members that both items of a pair have, as a share of those that either has."""
     return F.col("n_common") / (F.col("size") + F.col("other_size") - F.col("n_common"))
 
 
+def _fingerprints(memberships: DataFrame, min_size: int) -> DataFrame:
+    """Per item of at least ``min_size``: its ``size`` and a 128-bit ``fingerprint`` of its set."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "member")) for seed in (1, 2))
+    items = memberships.groupBy("item").agg(
+        F.count("*").alias("size"), F.concat_ws(":", F.count("*"), *halves).alias("fingerprint")
+    )
+    return materialize(items.where(F.col("size") >= min_size), "fingerprints")
+
+
 def _with_counts(memberships: DataFrame, sizes: DataFrame, large: HotKeys) -> DataFrame:
     """The rows of the items in ``sizes``, with that ``size`` and their member's ``spread``."""
     spreads = memberships.groupBy("member").agg(F.count("*").alias("spread"))
@@ -99,14 +108,8 @@ def _count_common(
     return sized.select("item", "other", "size", "other_size", "n_common")
 
 
-def pairs_sharing(memberships: DataFrame, min_common: int) -> DataFrame:
-    """Each pair of items with at least ``min_common`` members in common, once.
-
-    Gives ``item``, ``other``, their ``size`` and ``other_size``, and ``n_common``.
-    """
-    memberships = materialize(memberships, "memberships")
-    sizes = memberships.groupBy("item").agg(F.count("*").alias("size"))
-    sizes = materialize(sizes.where(F.col("size") >= min_common), "item-sizes")
+def _pairs_sharing(memberships: DataFrame, sizes: DataFrame, min_common: int) -> DataFrame:
+    """Each pair of the items in ``sizes`` with at least ``min_common`` members in common, once."""
     large = HotKeys.from_sizes(sizes, "item", "size", spread_by=["member"])
     rows = _with_counts(memberships, sizes, large)
 
@@ -126,6 +129,32 @@ def pairs_sharing(memberships: DataFrame, min_common: int) -> DataFrame:
     return _count_common(marked, sizes, large).where(F.col("n_common") >= min_common)
 
 
+def nearest_items(memberships: DataFrame, n: int, min_common: int) -> DataFrame:
+    """For each item, the ``n`` most similar among those that share ``min_common`` of its members.
+
+    Gives ``item``, ``place``, ``other``, ``n_common`` and their Jaccard ``similarity``. Ties go to
+    more members in common, then to the lower item. Of many items with the same members only the
+    lowest ``n`` + 1 can therefore be on any list, and only those are searched.
+    """
+    memberships = materialize(memberships, "memberships")
+    items = _fingerprints(memberships, min_common)
+    item, other = F.col("item"), F.col("other")
+    searched = materialize(top_per_group(items, ["fingerprint"], [item], n + 1), "searched-items")
+
+    ways = {"forth": {"item": item, "other": other}, "back": {"item": other, "other": item}}
+    pairs = _pairs_sharing(memberships, searched["item", "size"], min_common).select(
+        stack("way", ways), "n_common", _jaccard().alias("similarity")
+    )
+    nearest = top_per_group(pairs, ["item"], [F.desc("similarity"), F.desc("n_common"), other], n)
+
+    lowest = searched.where(F.col("place") <= n).select("fingerprint", "place", item.alias("other"))
+    copied = HotKeys.measure(items, "fingerprint", spread_by=["item"])
+    surplus = copied.join(items.join(searched, "item", "left_anti"), lowest)
+    return nearest.select(item, "place", other, "n_common", "similarity").union(
+        surplus.select(item, "place", other, "size", F.lit(1.0))
+    )
+
+
 def _mark_rarest(rows: DataFrame, large: HotKeys, n_wanted: Column) -> DataFrame:
     """Mark at least the ``n_wanted`` rarest members of each item as probes.
 
@@ -147,14 +176,8 @@ def _mark_rarest(rows: DataFrame, large: HotKeys, n_wanted: Column) -> DataFrame
     return marked.drop("level", "limit")
 
 
-def _originals(memberships: DataFrame, min_size: int) -> DataFrame:
-    """Per item of ``min_size``: its ``size``, and as ``original`` the lowest item equal to it."""
-    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "member")) for seed in (1, 2))
-    fingerprint = F.concat_ws(":", F.count("*"), *halves)
-    items = memberships.groupBy("item").agg(
-        F.count("*").alias("size"), fingerprint.alias("fingerprint")
-    )
-    items = materialize(items.where(F.col("size") >= min_size), "fingerprints")
+def _with_originals(items: DataFrame) -> DataFrame:
+    """Add the lowest item with the same fingerprint as ``original``, and their ``n_copies``."""
     groups = items.groupBy("fingerprint").agg(
         F.min("item").alias("original"), F.count("*").alias("n_copies")
     )
@@ -169,7 +192,8 @@ def _with_copies(pairs: DataFrame, items: DataFrame) -> DataFrame:
     pairs = pairs.union(copied.select(item, item, size, size, size))
     pairs = pairs.withColumn("same_set", item == F.col("other"))
     copies = items.select(item.alias("copy"), "original")
-    many = HotKeys.from_sizes(copied, "original", "n_copies", spread_by=["copy"])
+    outputs = copied.withColumn("n_pairs", F.col("n_copies") ** 2)
+    many = HotKeys.from_sizes(outputs, "original", "n_pairs", spread_by=["copy"])
     for end in ("item", "other"):
         pairs = many.join(copies, pairs.withColumnRenamed(end, "original"))
         pairs = pairs.drop("original").withColumnRenamed("copy", end)
@@ -179,14 +203,14 @@ def _with_copies(pairs: DataFrame, items: DataFrame) -> DataFrame:
 def similar_pairs(memberships: DataFrame, min_similarity: float, min_size: int = 1) -> DataFrame:
     """Each pair of items of at least ``min_size`` whose Jaccard similarity reaches the minimum.
 
-    Gives ``item`` < ``other``, ``n_common`` and ``similarity``. Items with the same members, told
-    by a 128-bit fingerprint, are searched as one.
+    Gives ``item`` < ``other``, ``n_common`` and ``similarity``. Items with the same members are
+    searched as one.
     """
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must lie above 0 and not above 1")
     share = Fraction(min_similarity).limit_denominator(10_000)
     memberships = materialize(memberships, "memberships")
-    items = _originals(memberships, min_size)
+    items = _with_originals(_fingerprints(memberships, min_size))
     sizes = items.where(F.col("item") == F.col("original")).select("item", "size")
     large = HotKeys.from_sizes(sizes, "item", "size", spread_by=["member"])
 
@@ -196,9 +220,9 @@ def similar_pairs(memberships: DataFrame, min_similarity: float, min_size: int =
     need = min(SHARED_PROBES, math.ceil(max(min_size, 1) * low / high))
     marked = _mark_rarest(_with_counts(memberships, sizes, large), large, n_dispensable + need)
     counted = _count_common(marked.withColumn("need", F.lit(need)), sizes, large, share)
-    return _with_copies(counted.where(jaccard() >= float(share)), items).select(
+    return _with_copies(counted.where(_jaccard() >= float(share)), items).select(
         F.least("item", "other").alias("item"),
         F.greatest("item", "other").alias("other"),
         "n_common",
-        jaccard().alias("similarity"),
+        _jaccard().alias("similarity"),
     )

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from filmyard.jobs import comparison, page_texts, pages
+from filmyard.operators.bipartite import resident_edges
 from filmyard.operators.ordering import top_per_group
 from filmyard.plans import movies, ratings
 from filmyard.sources.tables import DataFolder
@@ -67,3 +68,14 @@ def test_a_hot_film_id_is_joined_in_lanes(spark, awkward_dir):
 def test_a_top_list_is_cut_before_the_shuffle(spark, sample_dir):
     best = top_per_group(DataFolder(spark, sample_dir).ratings, ["movie_id"], [F.desc("rating")], 3)
     assert re.search(r"row_number\(\), 3, Partial", plan_of(best))
+
+
+@pytest.mark.parametrize("n_users", [2, 100])
+@pytest.mark.parametrize("end", ["user", "film"])
+def test_resident_edges_are_neither_shuffled_nor_sorted_again(spark, n_users, end):
+    edges = spark.range(100).select(
+        (F.col("id") % n_users).alias("user"), F.col("id").alias("film")
+    )
+    with resident_edges(edges, many="user", few="film") as attach:
+        plan = plan_of(attach[end](edges.groupBy(end).count()))
+    assert re.search(r"SortMergeJoin.*\n(.*(Project|Filter).*\n)*.*InMemoryTableScan", plan)

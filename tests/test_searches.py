@@ -9,6 +9,7 @@ import pytest
 from filmyard.operators import overlap
 from filmyard.operators.fuzzy import near_matches
 from filmyard.operators.graphs import connected_components
+from filmyard.operators.skew import ROWS_PER_LANE_SETTING
 from filmyard.workspace import small_table
 from tests.brute_force import components, edit_distance
 from tests.comparing import assert_rows
@@ -31,14 +32,25 @@ def memberships(spark, sets):
     return small_table(spark, rows, "item bigint, member bigint")
 
 
-@pytest.mark.parametrize("min_common", [1, 3, 6])
-def test_pairs_sharing(spark, sets, min_common):
-    expected = [
-        (a, b, len(sets[a]), len(sets[b]), len(sets[a] & sets[b]))
-        for a, b in combinations(sorted(sets, key=lambda item: (len(sets[item]), item)), 2)
-        if len(sets[a] & sets[b]) >= min_common
-    ]
-    assert_rows(overlap.pairs_sharing(memberships(spark, sets), min_common), expected)
+@pytest.mark.parametrize(("n", "min_common"), [(500, 1), (500, 3), (500, 6), (1, 1), (4, 3)])
+def test_nearest_items(spark, sets, n, min_common):
+    expected = []
+    for item, own in sets.items():
+        partners = [
+            (other, len(own & theirs), len(own & theirs) / len(own | theirs))
+            for other, theirs in sets.items()
+            if other != item and len(own & theirs) >= min_common
+        ]
+        partners.sort(key=lambda partner: (-partner[2], -partner[1], partner[0]))
+        expected += [(item, place, *partner) for place, partner in enumerate(partners[:n], start=1)]
+    assert_rows(overlap.nearest_items(memberships(spark, sets), n, min_common), expected)
+
+
+def test_a_flood_of_copies_is_not_paired(spark):
+    spark.conf.set(ROWS_PER_LANE_SETTING, "10000")
+    copies = spark.range(100_000).selectExpr("id AS item", "explode(sequence(1, 6)) AS member")
+    nearest = overlap.nearest_items(copies, n=2, min_common=5)
+    assert_rows(nearest.groupBy("other").count(), [(0, 99_999), (1, 99_999), (2, 2)])
 
 
 @pytest.mark.parametrize(("threshold", "min_size"), [("0.6", 10), ("0.5", 1), ("0.3", 4), ("1", 1)])
