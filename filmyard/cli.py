@@ -5,7 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmyard.jobs.registry import JOBS
@@ -32,6 +32,14 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse.at(spark, args.warehouse, Database.from_settings(spark))
 
 
+def _deliver(result: DataFrame, args: argparse.Namespace) -> int:
+    if args.save:
+        result.write.parquet(args.save)
+    else:
+        result.show(args.rows, truncate=40)
+    return 0
+
+
 def _list_jobs() -> int:
     width = max(map(len, JOBS))
     for name, job in JOBS.items():
@@ -44,11 +52,7 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> int:
     if args.out and "out_dir" not in inspect.signature(job).parameters:
         raise SystemExit(f"{args.job} writes no tables of its own; use --save to keep its result")
     result = job(spark, args.data, **({"out_dir": args.out} if args.out else {}))
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        result.show(args.rows, truncate=40)
-    return 0
+    return _deliver(result, args)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -73,7 +77,10 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
     static = [spark.read.parquet(args.catalogue)] if args.catalogue else []
     table = table_type(spark, args.folder, *static)
     table.start(args.inbox, args.every, args.max_files).awaitTermination()
-    return 0
+    if not table.exists():
+        print(f"nothing has landed in {args.inbox} yet")
+        return 0
+    return _deliver(table.read(), args)
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -105,8 +112,6 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("--data", required=True, help="folder of the three Parquet tables")
     run.add_argument("--out", help="folder for the tables that the job writes")
-    run.add_argument("--save", help="write the whole result here as Parquet instead of showing it")
-    run.add_argument("--rows", type=int, default=20, help="rows to show")
 
     load = command("load", _load, "clean landed files and append movies and ratings")
     load.add_argument("--pages", required=True, help="JSON file or folder of scraped pages")
@@ -130,6 +135,10 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--catalogue", help="Parquet table of the catalogue, for daily-activity")
     stream.add_argument("--every", help="interval such as '1 minute'; by default catch up and stop")
     stream.add_argument("--max-files", type=int, help="most files in one batch")
+
+    for with_result in (run, stream):
+        with_result.add_argument("--save", help="write the result here as Parquet, not to screen")
+        with_result.add_argument("--rows", type=int, default=20, help="rows to show")
     return parser
 
 

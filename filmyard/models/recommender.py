@@ -1,7 +1,9 @@
 """Recommendations of the kind 'people who rated this film like those best'.
 
 Each user is summed up by a few favourites and each film by the favourites of its audience. Both
-summaries have a fixed size, so the work grows in step with the number of ratings.
+summaries have a fixed size, so the work grows in step with the number of ratings. Every rating
+votes and every rating draws suggestions. A list that these leave short is completed from a ranking
+of all films, read as deep as that user needs.
 """
 
 from pyspark.sql import DataFrame, Window

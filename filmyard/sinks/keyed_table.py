@@ -53,12 +53,13 @@ class KeyedTable:
         empty = small_table(self._spark, [], schema)
         return self.read().select(*empty.columns) if self.exists() else empty
 
-    def last_rows(self, wanted: DataFrame) -> DataFrame:
+    def last_rows(self, wanted: DataFrame, where: Column | None = None) -> DataFrame:
         """The newest row of each key that matches ``wanted``, a table of some key columns.
 
-        Deleted rows are included and marked by ``is_deleted``.
+        Deleted rows are included and marked by ``is_deleted``. ``where`` narrows the scan, so once
+        it holds for a key's row it must hold for all later rows of that key.
         """
-        return self._newest(wanted)
+        return self._newest(wanted, where)
 
     def apply(self, changes: DataFrame, step: str, deleted: Column | None = None) -> None:
         """Store ``changes``, one row per key; those for which ``deleted`` holds leave the table."""
@@ -107,9 +108,11 @@ class KeyedTable:
         generation = self._generation()
         return [f"{generation}/{name}" for name in self._storage.names(generation)]
 
-    def _newest(self, wanted: DataFrame | None = None) -> DataFrame:
+    def _newest(self, wanted: DataFrame | None = None, where: Column | None = None) -> DataFrame:
         parts = self._parts()
         rows = self._spark.read.schema(self._layout.schema()).parquet(*parts)
+        if where is not None:
+            rows = rows.where(where)
         if wanted is not None:
             rows = join_null_safe(rows, wanted, wanted.columns, "left_semi")
         if len(parts) > 1:

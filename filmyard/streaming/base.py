@@ -5,6 +5,9 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from filmyard.sinks.keyed_table import KeyedTable
+from filmyard.sinks.parquet_table import ParquetTable
+
 
 class StreamedTable(ABC):
     """A table in ``folder`` that is kept up to date from files landing in an inbox.
@@ -14,6 +17,7 @@ class StreamedTable(ABC):
     lies in the same folder as the table because neither is valid without the other.
     """
 
+    table: KeyedTable | ParquetTable
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -32,6 +36,10 @@ class StreamedTable(ABC):
     def read(self) -> DataFrame:
         """The table as it stands after the last batch."""
 
+    def exists(self) -> bool:
+        """Whether some batch has been stored, so that there is a table to read."""
+        return self.table.exists()
+
     def start(
         self, inbox: str, every: str | None = None, max_files: int | None = None
     ) -> StreamingQuery:

@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from filmyard.functions.cells import SECONDS_PER_DAY
+from filmyard.operators.aggregates import distinct_values
 from filmyard.plans.ratings import valid_ratings
 from filmyard.sinks.keyed_table import DELETED, KeyedTable
 from filmyard.sources.tables import RATINGS_SCHEMA
@@ -11,6 +13,8 @@ from filmyard.streaming.base import StreamedTable
 from filmyard.workspace import cached
 
 MAX_PAUSE = 1800
+# Stored sittings are looked up by stretches of this many seconds, a multiple of the pause.
+PERIOD = 90 * SECONDS_PER_DAY
 
 
 def _slots(ratings: DataFrame) -> DataFrame:
@@ -29,6 +33,19 @@ def _slots(ratings: DataFrame) -> DataFrame:
     return spans.drop("slot")
 
 
+def _within_reach(spans: DataFrame) -> Column:
+    """Whether a stored sitting lies close enough to a period with new spans to be changed.
+
+    A sitting's end only ever moves later, so what is once within reach stays so.
+    """
+    start, end = F.col("started_at"), F.col("ended_at")
+    touched = distinct_values(spans.select(F.floor(start / PERIOD).alias("period")), "period")
+    reach = F.sequence(F.floor((start - MAX_PAUSE) / PERIOD), F.floor((end + MAX_PAUSE) / PERIOD))
+    # The first test follows from the second, but only it lets Parquet skip older files.
+    recent = end >= min(touched, default=0) * PERIOD - MAX_PAUSE
+    return recent & F.exists(reach, lambda period: period.isin(touched))
+
+
 def _changes(spans: DataFrame) -> DataFrame:
     """Join stored and new spans into sittings, and return what that changes in the table.
 
@@ -77,7 +94,8 @@ class Sittings(StreamedTable):
         with cached(_slots(batch)) as arrivals:
             spans = arrivals.withColumn("is_new", F.lit(True))
             if self.table.exists():
-                stored = self.table.last_rows(arrivals.select("user_id").distinct())
+                users = arrivals.select("user_id").distinct()
+                stored = self.table.last_rows(users, _within_reach(arrivals))
                 stored = stored.where(~F.col(DELETED)).drop(DELETED)
                 spans = spans.unionByName(stored.withColumn("is_new", F.lit(False)))
             self.table.apply(_changes(spans), step, deleted=F.col(DELETED))

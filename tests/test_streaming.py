@@ -4,11 +4,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from filmyard.cli import main
+from filmyard.plans.ratings import LATEST_TIME
 from filmyard.sources.tables import DataFolder
 from filmyard.statements import sql_for
 from filmyard.streaming.pages import StreamedFilms
 from filmyard.streaming.ratings import DailyActivity, DistinctRatings, RatingCounts
-from filmyard.streaming.sittings import Sittings
+from filmyard.streaming.sittings import PERIOD, Sittings
 from tests import awkward
 from tests.building import PAGE_LAYOUT, RATING_LAYOUT, rating, write_files, write_rows
 from tests.comparing import assert_matches_sql, assert_rows, connect
@@ -80,14 +81,35 @@ def test_distinct_ratings(spark, tmp_path):
     assert_rows(table.quarantine.read().drop("file"), [("bad_value", "guest,2,3,4")] * 2)
 
 
-def test_late_ratings_extend_and_join_sittings(spark, tmp_path):
-    def arrive(*times):
+@pytest.fixture
+def arrive(spark, tmp_path):
+    """A function that streams in one user's ratings at some times and returns the sittings."""
+
+    def stream_in(*times):
         rows = [rating(1, 1, rated_at=time) for time in times]
         write_rows(tmp_path / "inbox" / f"{times[0]}.parquet", rows, RATING_LAYOUT)
         main(["stream", "sittings", "--inbox", f"{tmp_path}/inbox", "--folder", f"{tmp_path}/out"])
         stored = Sittings(spark, f"{tmp_path}/out").read()
         return stored.select("started_at", "ended_at", "n_ratings")
 
+    return stream_in
+
+
+def test_late_ratings_extend_and_join_sittings(arrive):
     assert_rows(arrive(5000, 6800, 8601), [(5000, 6800, 2), (8601, 8601, 1)])
     assert_rows(arrive(3200), [(3200, 6800, 3), (8601, 8601, 1)])
     assert_rows(arrive(7000, 5000), [(3200, 8601, 6)])
+
+
+def test_sittings_are_found_across_the_edge_of_a_period(arrive):
+    arrive(PERIOD - 1800, 2 * PERIOD + 1799)
+    assert_rows(
+        arrive(PERIOD, 2 * PERIOD - 1),
+        [(PERIOD - 1800, PERIOD, 2), (2 * PERIOD - 1, 2 * PERIOD + 1799, 2)],
+    )
+
+
+def test_a_batch_may_touch_every_period(arrive):
+    starts = range(0, LATEST_TIME, PERIOD)
+    arrive(*starts)
+    assert_rows(arrive(*(start + 1 for start in starts)), [(at, at + 1, 2) for at in starts])
