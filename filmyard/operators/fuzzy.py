@@ -12,7 +12,7 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmyard.operators.columns import column
+from filmyard.operators.columns import column, compute_once
 from filmyard.operators.skew import HotKeys
 
 _PLACEMENT = ("first", "second", "first_shift", "second_shift", "growth")
@@ -74,4 +74,4 @@ def near_matches(
     common = HotKeys.measure(index, "_key", spread_by=right.columns)
     met = common.join(index, probes, also_on=equal).drop("_key")
     distance = F.levenshtein(column(left_text), column(right_text), max_edits)
-    return met.withColumn("distance", distance).where(F.col("distance") >= 0).distinct()
+    return compute_once(met, "distance", distance).where(F.col("distance") >= 0).distinct()

@@ -15,6 +15,7 @@ A pair is found by the smaller of its two items, so the largest items have the l
 """
 
 import math
+from collections.abc import Mapping
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -50,14 +51,15 @@ def _with_counts(memberships: DataFrame, sizes: DataFrame, large: HotKeys) -> Da
     return materialize(common.join(large.join(memberships, sizes), spreads), "counted-members")
 
 
-def _partner_lists(rows: DataFrame, min_size_ratio: Fraction) -> DataFrame:
-    """For each probe, the larger items of comparable size that hold it, as ``partners``."""
+def _partner_lists(
+    probes: DataFrame, listed: DataFrame, min_size_ratio: Fraction = Fraction(0)
+) -> DataFrame:
+    """For each probe, as ``partners``, the larger items of comparable size that list its member."""
     n_lists = F.ceil(F.col("spread") / HOLDERS_PER_LIST).cast("int")
     own = F.struct("size", "item")
-    holders = rows.groupBy("member", F.pmod(F.hash("item"), n_lists).alias("list_no")).agg(
+    holders = listed.groupBy("member", F.pmod(F.hash("item"), n_lists).alias("list_no")).agg(
         F.collect_list(own).alias("holders")
     )
-    probes = rows.where("is_probe")
     busy = HotKeys.measure(probes, "member", spread_by=["item"])
     requests = probes.withColumn("list_no", F.explode(F.sequence(F.lit(0), n_lists - 1)))
     fetched = busy.join(requests, holders, also_on=["list_no"])
@@ -73,7 +75,7 @@ def _partner_lists(rows: DataFrame, min_size_ratio: Fraction) -> DataFrame:
 def _candidates(partner_lists: DataFrame, large: HotKeys) -> DataFrame:
     """The partners whose ``n_hits`` meet an item's ``need``. A large item is tallied in lanes."""
     enough = F.col("n_hits") >= F.col("need")
-    return (
+    candidates = (
         large.deal(partner_lists)
         .repartition("item", LANE)
         .withColumn("other", F.explode("partners"))
@@ -84,18 +86,16 @@ def _candidates(partner_lists: DataFrame, large: HotKeys) -> DataFrame:
         .agg(F.sum("n_hits").alias("n_hits"))
         .where(enough)
     )
+    return materialize(candidates, "candidates")
 
 
 def _count_common(
-    marked: DataFrame, sizes: DataFrame, large: HotKeys, min_size_ratio: Fraction = Fraction(0)
+    candidates: DataFrame, uncounted: DataFrame, rows: DataFrame, sizes: DataFrame, large: HotKeys
 ) -> DataFrame:
-    """The exact ``n_common`` of all candidates, from rows marked with ``is_probe`` and ``need``."""
-    rows = materialize(marked, "probes")
-    candidates = materialize(_candidates(_partner_lists(rows, min_size_ratio), large), "candidates")
+    """Add to each candidate's ``n_hits`` the item's ``uncounted`` members that the other has."""
     sociable = HotKeys.measure(candidates, "item", spread_by=["other"])
-    set_aside = rows.where(~F.col("is_probe")).select("item", "member")
     found = (
-        join_both_skewed(candidates, sociable, set_aside, large)
+        join_both_skewed(candidates, sociable, uncounted.select("item", "member"), large)
         .join(rows.select(F.col("item").alias("other"), "member"), ["other", "member"], "left_semi")
         .groupBy("item", "other")
         .agg(F.count("*").alias("n_found"))
@@ -126,7 +126,10 @@ def _pairs_sharing(memberships: DataFrame, sizes: DataFrame, min_common: int) ->
         F.coalesce(commonness < F.col("limit"), F.lit(True)).alias("is_probe"),
         (min_common - F.coalesce("n_set_aside", F.lit(0))).alias("need"),
     )
-    return _count_common(marked, sizes, large).where(F.col("n_common") >= min_common)
+    marked = materialize(marked, "probes")
+    candidates = _candidates(_partner_lists(marked.where("is_probe"), marked), large)
+    counted = _count_common(candidates, marked.where(~F.col("is_probe")), marked, sizes, large)
+    return counted.where(F.col("n_common") >= min_common)
 
 
 def nearest_items(memberships: DataFrame, n: int, min_common: int) -> DataFrame:
@@ -142,7 +145,7 @@ def nearest_items(memberships: DataFrame, n: int, min_common: int) -> DataFrame:
     searched = materialize(top_per_group(items, ["fingerprint"], [item], n + 1), "searched-items")
 
     ways = {"forth": {"item": item, "other": other}, "back": {"item": other, "other": item}}
-    pairs = _pairs_sharing(memberships, searched["item", "size"], min_common).select(
+    pairs = _pairs_sharing(memberships, searched.select("item", "size"), min_common).select(
         stack("way", ways), "n_common", _jaccard().alias("similarity")
     )
     nearest = top_per_group(pairs, ["item"], [F.desc("similarity"), F.desc("n_common"), other], n)
@@ -155,25 +158,46 @@ def nearest_items(memberships: DataFrame, n: int, min_common: int) -> DataFrame:
     )
 
 
-def _mark_rarest(rows: DataFrame, large: HotKeys, n_wanted: Column) -> DataFrame:
-    """Mark at least the ``n_wanted`` rarest members of each item as probes.
+def _mark_rarest(rows: DataFrame, large: HotKeys, marks: Mapping[str, Column]) -> DataFrame:
+    """For each ``{flag: number}``, set the flag on at least that many of an item's rarest members.
 
     Members fall into a few thousand levels of rarity, and an item takes whole levels until it has
     enough. Only its counts per level are sorted, however many members it has.
     """
-    level = F.floor(F.log2("spread") * 8) * 16 + F.pmod(F.hash("member"), F.lit(16))
-    rows = rows.withColumn("level", level)
-    n_rarer = F.sum("n").over(Window.partitionBy("item").orderBy("level")) - F.col("n")
-    limits = (
-        rows.groupBy("item", "size", "level")
+    rarity = F.floor(F.log2("spread") * 8) * 16 + F.pmod(F.hash("member"), F.lit(16))
+    rows, level = rows.withColumn("level", rarity), F.col("level")
+    n_rarer = F.sum("n").over(Window.partitionBy("item").orderBy(level)) - F.col("n")
+    last_levels = (
+        rows.groupBy("item", "size", level)
         .agg(F.count("*").alias("n"))
         .withColumn("n_rarer", n_rarer)
-        .where(F.col("n_rarer") < n_wanted)
         .groupBy("item")
-        .agg(F.max("level").alias("limit"))
+        .agg(*(F.max(F.when(F.col("n_rarer") < n, level)).alias(flag) for flag, n in marks.items()))
     )
-    marked = large.join(rows, limits).withColumn("is_probe", F.col("level") <= F.col("limit"))
-    return marked.drop("level", "limit")
+    marked = large.join(rows, last_levels)
+    return materialize(marked.withColumns({flag: level <= F.col(flag) for flag in marks}), "probes")
+
+
+def _pairs_alike(
+    memberships: DataFrame, sizes: DataFrame, share: Fraction, min_size: int
+) -> DataFrame:
+    """Each pair of the items in ``sizes`` whose Jaccard similarity is at least ``share``, once."""
+    large = HotKeys.from_sizes(sizes, "item", "size", spread_by=["member"])
+    # Such a pair has ``share`` of its larger item in common, and this much of its smaller one.
+    share_of_smaller = 2 * share / (1 + share)
+    need = min(SHARED_PROBES, math.ceil(max(min_size, 1) * share_of_smaller))
+
+    def prefix_length(in_common: Fraction) -> Column:
+        size = F.col("size")
+        return size - F.ceil(size * in_common.numerator / in_common.denominator) + need
+
+    marks = {"is_probe": prefix_length(share_of_smaller), "is_listed": prefix_length(share)}
+    marked = _mark_rarest(_with_counts(memberships, sizes, large), large, marks)
+    probes = marked.where("is_probe").withColumn("need", F.lit(need))
+    candidates = _candidates(_partner_lists(probes, marked.where("is_listed"), share), large)
+    # Here both items have set members aside, so the count starts afresh.
+    counted = _count_common(candidates.withColumn("n_hits", F.lit(0)), marked, marked, sizes, large)
+    return counted.where(_jaccard() >= float(share))
 
 
 def _with_originals(items: DataFrame) -> DataFrame:
@@ -212,15 +236,7 @@ def similar_pairs(memberships: DataFrame, min_similarity: float, min_size: int =
     memberships = materialize(memberships, "memberships")
     items = _with_originals(_fingerprints(memberships, min_size))
     sizes = items.where(F.col("item") == F.col("original")).select("item", "size")
-    large = HotKeys.from_sizes(sizes, "item", "size", spread_by=["member"])
-
-    # The smaller item of a similar pair has at least this share of its members in the other.
-    low, high = (2 * share / (1 + share)).as_integer_ratio()
-    n_dispensable = F.col("size") - F.ceil(F.col("size") * low / high)
-    need = min(SHARED_PROBES, math.ceil(max(min_size, 1) * low / high))
-    marked = _mark_rarest(_with_counts(memberships, sizes, large), large, n_dispensable + need)
-    counted = _count_common(marked.withColumn("need", F.lit(need)), sizes, large, share)
-    return _with_copies(counted.where(_jaccard() >= float(share)), items).select(
+    return _with_copies(_pairs_alike(memberships, sizes, share, min_size), items).select(
         F.least("item", "other").alias("item"),
         F.greatest("item", "other").alias("other"),
         "n_common",

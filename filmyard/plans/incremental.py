@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from filmyard.operators.aggregates import dedupe_first, dedupe_last
 from filmyard.operators.casts import cast_or_null
-from filmyard.operators.filters import drop_rows_where, filter_not_null
+from filmyard.operators.filters import drop_rows_where, filter_equals, filter_not_null
 from filmyard.plans import catalogue as catalogue_rules
 from filmyard.plans import movies as movie_rules
 from filmyard.plans import ratings as rating_rules
@@ -91,8 +91,11 @@ class CurrentMovies:
     def _mentioned_pairs(self, delivery: int) -> DataFrame:
         """All pairs, old and new, of the films that a delivery mentions."""
         pages, catalogue = self._pages.read(), self._catalogue.read()
-        mentions = pages["imdb_id", "delivery"].union(catalogue["imdb_id", "delivery"])
-        mentioned = mentions.where(F.col("delivery") == delivery).select("imdb_id").distinct()
+        in_pages, in_catalogue = (
+            filter_equals(rows, "delivery", delivery).select("imdb_id")
+            for rows in (pages, catalogue)
+        )
+        mentioned = in_pages.union(in_catalogue).distinct()
         # A film has at most one stored page per delivery, so this join has no heavy key.
         candidates = pages.join(mentioned, "imdb_id", "left_semi").drop("delivery")
         first_pages = dedupe_first(candidates, ["imdb_id"], "rec_no")

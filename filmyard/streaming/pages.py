@@ -29,12 +29,12 @@ class StreamedFilms(StreamedTable):
         judged = pages.withColumn("verdict", page_verdict())
         wanted = judged.where(F.col("verdict").isin("film", "unreadable"))
         bad_text = F.when(F.col(RECORD).isNull(), F.col("record_json")).alias("record_json")
-        return with_film_columns(with_film_id(wanted)).select(*FILM_COLUMNS, "delivery", bad_text)
+        return with_film_columns(with_film_id(wanted)).select(*FILM_COLUMNS, bad_text)
 
     def store(self, batch: DataFrame, step: str) -> None:
         with cached(batch) as pages:
-            unreadable = filter_not_null(pages["rec_no", "delivery", "record_json"], "record_json")
-            append_table(unreadable, self.quarantine, step)
+            unreadable = filter_not_null(pages, "record_json")
+            append_table(unreadable.select("rec_no", "record_json"), self.quarantine, step)
             one_record = F.lit(1).cast("long").alias("n_records")
             films = find_missing(pages, "record_json").select(*FILM_COLUMNS, one_record)
             self.table.merge(films, step, self._first_page)

@@ -2,6 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from random import Random
 
 import pytest
 
@@ -79,3 +80,12 @@ def test_most_rated_films(spark, data_dir):
         assert total_rows == total
         assert counts[film] >= 0.004 * total
         assert abs(estimate - counts[film]) <= 0.001 * total
+
+
+def test_most_rated_films_among_more_films_than_the_sketch_tracks(spark, tmp_path):
+    counts = {-1: 30_000, -2: 500, -3: 399} | dict.fromkeys(range(69_101), 1)
+    rows = [rating(1, film) for film, n in counts.items() for _ in range(n)]
+    Random(0).shuffle(rows)
+    found = profiles.approx_most_rated_films(spark, write_folder(tmp_path, ratings=rows))
+    estimates = dict(rows_of(found.select("movie_id", "approx_rows")))
+    assert estimates == pytest.approx({-1: 30_000, -2: 500}, abs=30)
