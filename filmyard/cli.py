@@ -40,7 +40,10 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> int:
     return 0
 
 
-def _list_jobs() -> int:
+def _describe_jobs(chosen: str | None) -> int:
+    if chosen:
+        print(inspect.getdoc(JOBS[chosen]))
+        return 0
     width = max(map(len, JOBS))
     for name, job in JOBS.items():
         print(f"{name:{width}}  {inspect.getdoc(job).splitlines()[0]}")
@@ -106,7 +109,8 @@ def build_parser() -> argparse.ArgumentParser:
         subparser.set_defaults(handler=handler)
         return subparser
 
-    commands.add_parser("jobs", help="list the jobs")
+    jobs = commands.add_parser("jobs", help="list the jobs, or describe one")
+    jobs.add_argument("job", nargs="?", choices=JOBS, metavar="job")
 
     run = command("run", _run_job, "run one job on a data folder")
     run.add_argument("job", choices=JOBS, metavar="job")
@@ -146,7 +150,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     args = build_parser().parse_args(argv)
     if args.command == "jobs":
-        return _list_jobs()
+        return _describe_jobs(args.job)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("filmyard").setLevel(logging.INFO)
     spark = build_session(args.master, dict(args.conf))

@@ -22,7 +22,11 @@ PROFIT_MARGIN = 0.5
 def top_films_per_genre(
     spark: SparkSession, data_dir: str, n: int = 10, min_ratings: int = 20
 ) -> DataFrame:
-    """Rank the best-rated films of every genre among those with enough ratings."""
+    """Rank the best-rated films of every genre among those with enough ratings.
+
+    Only each user's latest valid rating counts. A film competes in all genres of its first
+    catalogue row; ties go to more ratings, then to the lower id.
+    """
     data = DataFolder(spark, data_dir)
     n_ratings = F.col("n_ratings")
     rated = film_totals(current_ratings(data.ratings)).where(n_ratings >= min_ratings)
@@ -38,7 +42,11 @@ def top_films_per_genre(
 
 
 def director_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each director's films, active years, takings and audience rating."""
+    """Give each director's films, active years, takings and audience rating.
+
+    A film counts once however often the catalogue repeats it, and in full for each of its
+    directors. ``mean_rating`` pools each user's latest valid rating of those films.
+    """
     data = DataFolder(spark, data_dir)
     facts = ["kaggle_id", "director", "release_date", "revenue"]
     films = movies.distinct_films(movies.movies_of(data), facts)
@@ -60,7 +68,11 @@ def director_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def yearly_film_finances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the budgets, takings and returns of the reconciled films by release year."""
+    """Summarise the budgets, takings and returns of the reconciled films by release year.
+
+    A film counts once however often the catalogue repeats it. The money columns cover only films
+    with both a budget and a revenue; a return is revenue divided by budget.
+    """
     all_movies = movies.movies_of(DataFolder(spark, data_dir))
     films = movies.distinct_films(all_movies, ["release_date", "budget", "revenue"])
     budget, revenue = F.col("budget"), F.col("revenue")
@@ -90,7 +102,11 @@ def yearly_film_finances(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_films(
     spark: SparkSession, data_dir: str, n: int = 10, min_common: int = 5
 ) -> DataFrame:
-    """Find for each film the films whose audiences overlap most with its own."""
+    """Find for each film the films whose audiences overlap most with its own.
+
+    A film's audience is everyone who rated it. ``similarity`` is the users of both films as a share
+    of the users of either, and pairs with fewer than ``min_common`` of them are left out.
+    """
     audiences = viewings(DataFolder(spark, data_dir).ratings).toDF("member", "item")
     nearest = overlap.nearest_items(audiences, n, min_common)
     return nearest.withColumnsRenamed({"item": "movie_id", "other": "other_movie_id"})
@@ -99,12 +115,18 @@ def similar_films(
 def similar_users(
     spark: SparkSession, data_dir: str, min_similarity: float = 0.6, min_films: int = 10
 ) -> DataFrame:
-    """Find all pairs of users who rated nearly the same films, such as second accounts."""
+    """Find all pairs of users who rated nearly the same films, such as second accounts.
+
+    ``similarity`` is the films of both users as a share of the films of either. No pair is missed.
+    """
     films = viewings(DataFolder(spark, data_dir).ratings).toDF("item", "member")
     pairs = overlap.similar_pairs(films, min_similarity, min_films)
     return pairs.withColumnsRenamed({"item": "user_a", "other": "user_b"})
 
 
 def credit_network_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score how central each person is in the network of films and their credits."""
+    """Score how central each person is in the network of films and their credits.
+
+    ``score`` is PageRank after ten iterations; over all people and films it averages 1.
+    """
     return rank_people(pages.film_credits(pages.clean_wiki(DataFolder(spark, data_dir).pages)))

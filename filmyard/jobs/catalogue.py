@@ -2,14 +2,14 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmyard.functions.cells import typed_cell
 from filmyard.functions.list_text import entry_names
 from filmyard.operators.casts import CastError, cast_flag, cast_or_keep, cast_or_null, cast_strict
 from filmyard.operators.columns import drop_sparse_columns, labelled_union, stack
-from filmyard.operators.filters import find_out_of_domain
+from filmyard.operators.filters import filter_not_null, find_out_of_domain
 from filmyard.operators.ordering import number_rows
 from filmyard.operators.profile import null_profile, value_counts
 from filmyard.plans import catalogue as rules
@@ -27,14 +27,20 @@ REQUIRED = ("budget",)
 
 
 def clean_catalogue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the catalogue without adult and corrupt rows, and with typed cells."""
+    """Write the catalogue without adult and corrupt rows, and with typed cells.
+
+    Writes ``catalogue``. A cell that does not fit its type becomes null; repeated rows stay.
+    """
     out_dir = out_dir or new_folder(spark, "clean-catalogue")
     cleaned = rules.clean_catalogue(DataFolder(spark, data_dir).catalogue)
     return write_table(cleaned, f"{out_dir}/catalogue")
 
 
 def catalogue_corrupt_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the rows whose adult flag is neither 'True' nor 'False', the sign of a torn record."""
+    """Find the rows whose adult flag is neither 'True' nor 'False', the sign of a torn record.
+
+    Cells are shown unchanged, so that shifted ones can be recognised.
+    """
     corrupt = find_out_of_domain(DataFolder(spark, data_dir).catalogue, "adult", rules.FLAG_VALUES)
     n_null = sum(F.isnull(name).cast("int") for name in rules.CELLS)
     shown = ("row_no", "delivery", "adult", "imdb_id", "budget", "release_date", "title")
@@ -42,7 +48,11 @@ def catalogue_corrupt_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalogue_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the values of the adult and video flags, and of video once it is a boolean."""
+    """Count the values of the adult and video flags, and of video once it is a boolean.
+
+    'adult' is counted over all rows, 'video' and 'video_flag' over those that cleaning keeps.
+    ``place`` numbers a field's values from the most frequent.
+    """
     catalogue = DataFolder(spark, data_dir).catalogue
     listed = rules.listed_rows(catalogue)
     tables = {
@@ -57,6 +67,31 @@ def catalogue_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select("field", F.col("place").cast("int"), "field_value", "n")
 
 
+def catalogue_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell the films that the catalogue merely repeats from those that it revises.
+
+    One row per ``id`` with several listed rows, all of which go on to be reconciled.
+    ``revised`` names the cells in which those rows differ, null differing from any text.
+    """
+
+    def varies(name: str) -> Column:
+        partly_null = F.count(name).between(1, F.count("*") - 1)
+        return F.when(partly_null | (F.min(name) != F.max(name)), name)
+
+    listed = rules.listed_rows(DataFolder(spark, data_dir).catalogue)
+    return (
+        filter_not_null(listed, "id")
+        .groupBy("id")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.min("delivery").alias("first_delivery"),
+            F.max("delivery").alias("last_delivery"),
+            F.array_compact(F.array(*map(varies, rules.CELLS))).alias("revised"),
+        )
+        .where(F.col("n_rows") > 1)
+    )
+
+
 def uncastable_catalogue_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the cell texts that cleaning turns into null, how often they occur and since when."""
     cells = {
@@ -84,7 +119,10 @@ def drop_sparse_catalogue_columns(
 
 
 def unpack_catalogue_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unpack the genre, company, country and language lists into rows."""
+    """Unpack the genre, company, country and language lists into rows.
+
+    One row per catalogue row, list and entry, with the entry's ``pos`` from 1.
+    """
     cells = stack("field", {name: {"cell": F.col(name)} for name in rules.LIST_CELLS})
     entries = F.posexplode(entry_names(F.col("cell"))).alias("pos", "entry_name")
     return (
@@ -98,7 +136,11 @@ def unpack_catalogue_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 def cast_catalogue_or_keep(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Write each delivery with the columns cast in which every cell converts, and report on all."""
+    """Write each delivery with the columns cast in which every cell converts, and report on all.
+
+    One row per delivery and checked column. Column types may differ between deliveries, so each is
+    written to a folder of its own.
+    """
     out_dir = out_dir or new_folder(spark, "cast-or-keep")
     report = []
     for delivery, rows in each_delivery(rules.listed_rows(DataFolder(spark, data_dir).catalogue)):
@@ -120,7 +162,11 @@ def cast_catalogue_or_keep(
 def cast_catalogue_strict(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Append only the deliveries in which all typed cells convert, naming a bad cell otherwise."""
+    """Append only the deliveries in which all typed cells convert, naming a bad cell otherwise.
+
+    One row per delivery. A refused delivery adds nothing to ``typed_catalogue`` and does not stop
+    the next.
+    """
     out_dir = out_dir or new_folder(spark, "cast-strict")
     table = ParquetTable(spark, f"{out_dir}/typed_catalogue")
     listed = rules.listed_rows(DataFolder(spark, data_dir).catalogue)

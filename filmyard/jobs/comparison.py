@@ -29,7 +29,11 @@ def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_film_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match pages to catalogue rows by film id, and show their seven competing column pairs."""
+    """Match pages to catalogue rows by film id, and show their seven competing column pairs.
+
+    One row per catalogue row that has a page. False matches stay and no zero is filled; the other
+    jobs of this module start from the same pairs.
+    """
     return _pairs(spark, data_dir).select(
         "row_no",
         "rec_no",
@@ -51,12 +55,18 @@ def join_film_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def title_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the matched films whose page title and catalogue title disagree."""
+    """List the matched films whose page title and catalogue title disagree.
+
+    Titles are compared exactly, and a missing title disagrees with anything.
+    """
     return find_mismatches(_pairs(spark, data_dir), *TITLES).select("row_no", "imdb_id", *TITLES)
 
 
 def missing_titles_and_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the matched films that lack a title or date, and whether the other source has it."""
+    """List the matched films that lack a title or date, and whether the other source has it.
+
+    One row per pair and missing column. An empty title and a date that did not parse are missing.
+    """
     gaps = {
         name: {
             "missing": is_missing(F.col(name), blank=True),
@@ -70,7 +80,11 @@ def missing_titles_and_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_numeric_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far the two sources agree on runtime, budget and revenue, as density grids."""
+    """Show how far the two sources agree on runtime, budget and revenue, as density grids.
+
+    One row per grid of ``GRIDS`` and occupied cell. Agreement lies on the diagonal, and what one
+    source does not know lies in its cell 0.
+    """
     points = {
         name: {
             "x": F.col(x),
@@ -88,19 +102,28 @@ def compare_numeric_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_release_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-tabulate the two sources' release years, so that wrongly matched films stand out."""
+    """Cross-tabulate the two sources' release years, so that wrongly matched films stand out.
+
+    Pairs that lack either date are left out.
+    """
     years = profile.compare_dates(_pairs(spark, data_dir), *DATES)
     return rename_columns(years, {"x_year": "wiki_year", "y_year": "catalogue_year"})
 
 
 def find_false_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the pairs in which a recent film's page met an old film's catalogue row."""
+    """List the pairs in which a recent film's page met an old film's catalogue row.
+
+    These are exactly the pairs that the movies table leaves out.
+    """
     false_matches = filter_range(_pairs(spark, data_dir), movies.FALSE_MATCH_BOUNDS)
     return false_matches.select("row_no", "rec_no", "imdb_id", *TITLES, *DATES)
 
 
 def language_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the language values of matched films in both sources, a whole list being one value."""
+    """Count the language values of matched films in both sources, a whole list being one value.
+
+    One row per source and value. Equally frequent values share a ``place``.
+    """
     data = DataFolder(spark, data_dir)
     films = pages.film_records(data.pages)
     films = films.select("rec_no", "imdb_id", pages.field_value("Language").alias("language"))
@@ -116,7 +139,12 @@ def language_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gap_fill_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report how often pages fill the catalogue's zeros, and how many gaps remain."""
+    """Report how often pages fill the catalogue's zeros, and how many gaps remain.
+
+    One row per figure and ``outcome``. A catalogue value is 'catalogue_kept' or 'catalogue_null',
+    and a zero is 'filled_from_wiki', 'stayed_zero' or 'became_null'. ``total`` sums the final
+    values.
+    """
     figures = {
         field: {"figure": F.col(catalogue_column).cast("double"), "wiki": F.col(page_column)}
         for field, (catalogue_column, page_column) in movies.GAP_FILLS.items()
@@ -144,7 +172,10 @@ def gap_fill_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which sources have each film id and how often: what the join loses or multiplies."""
+    """Show which sources have each film id and how often: what the join loses or multiplies.
+
+    One row per ``imdb_id``, malformed ones included. Pages are counted before deduplication.
+    """
     data = DataFolder(spark, data_dir)
     in_wiki = (
         filter_not_null(pages.film_records(data.pages), "imdb_id")

@@ -13,24 +13,40 @@ from filmyard.sources.tables import DataFolder
 
 
 def link_unmatched_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover film pages without a usable id by matching them on similar title and year."""
+    """Recover film pages without a usable id by matching them on similar title and year.
+
+    A candidate's title is at most two edits away, case and a closing remark aside, and its year at
+    most one. One row per page, with the closest candidate or nulls.
+    """
     data = DataFolder(spark, data_dir)
     return identity.link_by_title(data.pages, data.catalogue)
 
 
 def film_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the pages and catalogue rows that shared ids or addresses tie together."""
+    """Group the pages and catalogue rows that shared ids or addresses tie together.
+
+    Links are a shared film id, page address or catalogue id, followed through chains of any length.
+    One row per page or catalogue row. A cluster with several film ids points to a wrong link.
+    """
     data = DataFolder(spark, data_dir)
     return identity.identity_clusters(data.pages, data.catalogue)
 
 
 def resolve_person_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the spellings of one person's name across all credits into one identity."""
+    """Merge the spellings of one person's name across all credits into one identity.
+
+    One row per ``person`` as ``film_credits`` spells it, with the identity's ``person_key``, its
+    ``canonical_name`` and the credits under this spelling and under all of them.
+    """
     return identity.resolve_people(film_credits(clean_wiki(DataFolder(spark, data_dir).pages)))
 
 
 def reconcile_production_companies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Translate the production company names on pages into the catalogue's company ids."""
+    """Translate the production company names on pages into the catalogue's company ids.
+
+    One row per ``page_name``, with its ``company_id`` and the ``method`` that found it, both null
+    if no company clearly fits. ``n_shared_films`` says how often the two meet on one film.
+    """
     data = DataFolder(spark, data_dir)
     return match_companies(clean_wiki(data.pages), clean_catalogue(data.catalogue))
 

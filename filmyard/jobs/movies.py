@@ -31,7 +31,11 @@ def reconcile_movies(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def movies_with_ratings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Write the movies table with each film's number of ratings at the ten rating values."""
+    """Write the movies table with each film's number of ratings at the ten rating values.
+
+    Repeated ratings all count, and an unrated film has zeros. The stored counts are named like
+    'rating_4.5' and the returned ones like 'rating_4_5'.
+    """
     out_dir = out_dir or new_folder(spark, "movies-with-ratings")
     data = DataFolder(spark, data_dir)
     repeated = rules.repeated_ids(data.catalogue)
@@ -52,7 +56,10 @@ def describe_movie_figures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def low_cardinality_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the columns of the movies table that hold only one or two values and so tell little."""
+    """Find the columns of the movies table that hold only one or two values and so tell little.
+
+    One row per column, and one for the dropped ``video`` flag. Null counts as a value.
+    """
     data = DataFolder(spark, data_dir)
     catalogue = cast_flag(clean_catalogue(data.catalogue, keep=["video"]), "video")
     movies = rules.reconcile_movies(pages.clean_wiki(data.pages), catalogue, keep=["video"])
@@ -91,7 +98,10 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which rated films never reach the movies table, why, and how many ratings that loses."""
+    """Show which rated films never reach the movies table, why, and how many ratings that loses.
+
+    ``reason`` is 'not_in_catalogue', 'adult_or_corrupt', 'no_page' or 'false_match'.
+    """
     data = DataFolder(spark, data_dir)
     catalogue = clean_catalogue(data.catalogue)
     pairs = rules.pair_sources(pages.clean_wiki(data.pages), catalogue)

@@ -32,7 +32,11 @@ def _field_texts(records: DataFrame, keys: Collection[str], keep: Sequence[str])
 
 
 def find_non_text_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the amount, date and time cells that are not plain text, and flatten the lists."""
+    """Find the amount, date and time cells that are not plain text, and flatten the lists.
+
+    One row per page and such field. ``flat_text`` is what the parsers get to read, and is null
+    where they get nothing.
+    """
     all_pages = DataFolder(spark, data_dir).pages
     entries = record_entries(all_pages, page_keys.PARSED_FIELDS.values(), keep=["rec_no"])
     value = F.col("value")
@@ -46,13 +50,20 @@ def find_non_text_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_money_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn every page's box office and budget text into dollars."""
+    """Turn every page's box office and budget text into dollars.
+
+    A range counts as its last bound. A text without an amount after a '$' gives null.
+    """
     texts = pages.with_texts(DataFolder(spark, data_dir).pages, ["box_office", "budget"])
     return pages.parse_amounts(texts).select("rec_no", "box_office", "budget")
 
 
 def parse_release_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn every page's release text into a date, showing what matched and in which form."""
+    """Turn every page's release text into a date, showing what matched and in which form.
+
+    ``form`` is 1 for 'July 11, 1990', 2 for '1990-07-11', 3 for 'July 1990' and 4 for '1990'. A
+    missing month or day is 1.
+    """
     texts = pages.with_texts(DataFolder(spark, data_dir).pages, ["release_date"])
     found = normalize.extract_first_match(
         texts, "release_date", dates.DATE_FORMS.values(), into="matched"
@@ -62,14 +73,20 @@ def parse_release_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_running_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn every page's running time text into minutes."""
+    """Turn every page's running time text into minutes.
+
+    A text that names no time gives 0, and a page without a text gives null.
+    """
     texts = pages.with_texts(DataFolder(spark, data_dir).pages, ["running_time"])
     texts = texts.select("rec_no", F.col("running_time").alias("time_text"))
     return normalize.normalize_duration(texts, "time_text", into="running_time")
 
 
 def pattern_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how many amount and running time texts each candidate pattern matches."""
+    """Measure how many amount and running time texts each candidate pattern matches.
+
+    One row per field and pattern, on the texts as they were scraped.
+    """
     patterns = {**dict.fromkeys(AMOUNT_KEYS, money.AMOUNT_FORMS), TIME_KEY: MINUTE_PATTERNS}
     values = (F.col(RECORD)[key].alias(key) for key in patterns)
     texts = normalize.flatten_lists(DataFolder(spark, data_dir).pages.select(*values), patterns)
@@ -77,7 +94,10 @@ def pattern_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_field_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the amount and running time texts that no pattern reads, with how often each occurs."""
+    """List the amount and running time texts that no pattern reads, with how often each occurs.
+
+    One row per field and distinct text. The frequent ones show how to widen the patterns.
+    """
     texts = _field_texts(DataFolder(spark, data_dir).pages, [*AMOUNT_KEYS, TIME_KEY], ["rec_no"])
     texts = normalize.collapse_ranges(texts.withColumn("amount", F.col("text")), ["amount"])
     is_time = contains(F.col("text"), MINUTE_PATTERNS["leading_minutes"], ignore_case=True)
@@ -106,7 +126,10 @@ def coarse_release_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def currency_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check per delivery that amounts are in dollars, and count the foreign ones parsed anyway."""
+    """Check per delivery that amounts are in dollars, and count the foreign ones parsed anyway.
+
+    One row per delivery, field and ``currency``, which is the first sign in a text or 'none'.
+    """
     text = F.col("text")
     texts = _field_texts(DataFolder(spark, data_dir).pages, AMOUNT_KEYS, ["delivery"])
     is_budget = F.col("field") == page_keys.PARSED_FIELDS["budget"]

@@ -17,7 +17,11 @@ from filmyard.workspace import materialize, new_folder, small_table, write_table
 def preview_wiki_records(
     spark: SparkSession, data_dir: str, n: int = 5, middle: int = 3600
 ) -> DataFrame:
-    """Show the first, the last and some middle pages of the scrape, with their places."""
+    """Show the first, the last and some middle pages of the scrape, with their places.
+
+    Each ``section`` has up to ``n`` pages. ``pos`` counts from 0 without the gaps of ``rec_no``,
+    and the middle section starts at ``pos`` = ``middle``.
+    """
     texts = DataFolder(spark, data_dir).page_texts
     numbers = texts.select("rec_no")
     sections = {
@@ -31,19 +35,29 @@ def preview_wiki_records(
 
 
 def wiki_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every key of the pages, how often it occurs and which kinds of value it holds."""
+    """List every key of the pages, how often it occurs and which kinds of value it holds.
+
+    One row per key, over all readable pages. This is where new synonyms first show.
+    """
     return records.key_census(DataFolder(spark, data_dir).pages, "rec_no")
 
 
 def filter_film_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell film pages from series, people and stubs, with the reason for each rejection."""
+    """Tell film pages from series, people and stubs, with the reason for each rejection.
+
+    One row per page. ``verdict`` is 'unreadable', 'no_director', 'no_link', 'series' or 'film', and
+    depends only on which keys the page has.
+    """
     return DataFolder(spark, data_dir).pages.select(
         "rec_no", pages.page_verdict().alias("verdict"), pages.field_string("url").alias("url")
     )
 
 
 def gather_alt_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collect the alternate titles that pages scatter over language and script keys."""
+    """Collect the alternate titles that pages scatter over language and script keys.
+
+    One row per page and such key, with its value as a list of ``titles``.
+    """
     gathered = DataFolder(spark, data_dir).pages.select(
         "rec_no",
         records.pick_keys(page_keys.ALT_TITLE_KEYS).alias("gathered"),
@@ -59,7 +73,10 @@ def gather_alt_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_field_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for each page which synonym supplied each standard field, and how many lost."""
+    """Show for each page which synonym supplied each standard field, and how many lost.
+
+    One row per page and standard field that it has under some name, with the value as a list.
+    """
 
     def contest(field: str) -> dict[str, Column]:
         strongest_first = F.lit(records.alias_order(page_keys.ALIASES, field))
@@ -78,14 +95,29 @@ def merge_field_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_wiki_films(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the first page per film id in scrape order, and count the pages with that id."""
+    """Keep the first page per film id in scrape order, and count the pages with that id.
+
+    Film pages whose link holds no id count as one film, with a null ``imdb_id``.
+    """
     links = (pages.field_string(key).alias(key) for key in ("imdb_link", "url"))
     films = pages.film_records(DataFolder(spark, data_dir).pages)
     return pages.first_per_film(films.select("rec_no", "imdb_id", *links))
 
 
+def discarded_page_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what keeping only each film's first page throws away.
+
+    One row per later page with a film id. ``conflicts`` names the cleaned columns in which it
+    contradicts the kept page, the sign of a wrong link, and ``extras`` those that only it fills.
+    """
+    return pages.discarded_pages(DataFolder(spark, data_dir).pages)
+
+
 def drop_sparse_fields(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the films with only the fields that are under 90% null, and report on every field."""
+    """Write the films with only the fields that are under 90% null, and report on every field.
+
+    Fields are counted on each film's first page, after synonyms are merged. Writes ``dense_films``.
+    """
     out_dir = out_dir or new_folder(spark, "dense-fields")
     standard = pages.standard_records(DataFolder(spark, data_dir).pages).select("rec_no", RECORD)
     standard = materialize(standard, "standard-records")
@@ -96,7 +128,11 @@ def drop_sparse_fields(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def widen_wiki_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the pages as one table with a column per key, and list each row's filled cells."""
+    """Write the pages as one table with a column per key, and list each row's filled cells.
+
+    Writes ``wide_pages``, whose cells are JSON values, and ``wide_page_columns``, which maps each
+    key to its column. The result is read from the stored table.
+    """
     out_dir = out_dir or new_folder(spark, "wide-pages")
     wide = records.records_to_table(DataFolder(spark, data_dir).pages.select("rec_no", RECORD))
     wide = write_table(wide, f"{out_dir}/wide_pages")
@@ -117,17 +153,29 @@ def widen_wiki_records(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def wiki_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Warn when a delivery brings new page fields or changes which of them are kept."""
+    """Warn when a delivery brings new page fields or changes which of them are kept.
+
+    Each delivery is judged alone by the 90% rule. ``drift`` is 'first', 'same', 'gained' or 'lost'
+    against the delivery before; the last two would change the columns of a loaded table.
+    """
     return pages.schema_drift(DataFolder(spark, data_dir).pages)
 
 
 def clean_wiki_films(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write one typed row per film, with merged synonyms and parsed amounts, dates and times."""
+    """Write one typed row per film, with merged synonyms and parsed amounts, dates and times.
+
+    Writes ``wiki_films``. Its standard columns, which are returned, are there however sparse they
+    are; any other field is stored only if it is under 90% null.
+    """
     out_dir = out_dir or new_folder(spark, "clean-pages")
     films = pages.clean_wiki_with_extras(DataFolder(spark, data_dir).pages)
     return write_table(films, f"{out_dir}/wiki_films").select(*pages.FILM_COLUMNS)
 
 
 def film_credits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unpack the films' credit lists into one row per film, role and person."""
+    """Unpack the films' credit lists into one row per film, role and person.
+
+    Footnote marks and surrounding spaces are removed from names, and nothing else. ``billing`` is a
+    person's place in the list.
+    """
     return pages.film_credits(pages.clean_wiki(DataFolder(spark, data_dir).pages))

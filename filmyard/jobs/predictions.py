@@ -24,7 +24,11 @@ def _stored_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_bias_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correct each film's mean rating for how harsh or generous its raters are."""
+    """Correct each film's mean rating for how harsh or generous its raters are.
+
+    ``adjusted_rating`` is what an average user would give. It is drawn towards the overall mean
+    where a film has few ratings.
+    """
     current = _stored_current_ratings(spark, data_dir)
     model = BiasModel.fit(current, passes=10, damping=5)
     return (
@@ -40,7 +44,10 @@ def rating_bias_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from earlier deliveries how users rate films, and predict the newest ratings."""
+    """Learn from earlier deliveries how users rate films, and predict the newest ratings.
+
+    One row per current rating of the newest delivery, beside its prediction.
+    """
     training, test = split_newest_delivery(_stored_current_ratings(spark, data_dir))
     return BiasModel.fit(training, passes=3, damping=3).predict(test.drop("delivery"))
 
@@ -52,7 +59,10 @@ def recommend_films(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impute_missing_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate revenue where the catalogue has none, and where the newest delivery can check it."""
+    """Estimate revenue where the catalogue has none, and where the newest delivery can check it.
+
+    ``split`` is 'missing' or 'test'. The model learns only from the earlier deliveries.
+    """
     films = clean_catalogue(DataFolder(spark, data_dir).catalogue, keep=["delivery"])
     films = films.withColumn("revenue", F.when(F.col("revenue") > 0, F.col("revenue")))
     training, test = split_newest_delivery(filter_not_null(films, "revenue"))
@@ -62,7 +72,10 @@ def impute_missing_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_missing_genres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Supply a main genre from the overview where none is listed, and where it can be checked."""
+    """Supply a main genre from the overview where none is listed, and where it can be checked.
+
+    ``split`` is 'missing' or 'test'. The model learns only from the earlier deliveries.
+    """
     films = (
         listed_rows(DataFolder(spark, data_dir).catalogue)
         .where(F.trim("overview") != "")
@@ -74,7 +87,10 @@ def predict_missing_genres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_users_by_taste(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group users into audience segments by the mix of genres that they rate."""
+    """Group users into audience segments by the mix of genres that they rate.
+
+    One row per user with at least ten films of known genre, with a ``segment`` from 1 to 8.
+    """
     data = DataFolder(spark, data_dir)
     genre = first_entry_name(F.col("genres")).alias("genre")
     film_genres = catalogue_films(data.catalogue, ["genres"]).select("movie_id", genre)

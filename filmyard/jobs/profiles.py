@@ -27,7 +27,11 @@ LARGE_SHARE = 0.0045
 
 
 def profile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many rows each raw source has and how complete every field is."""
+    """Show how many rows each raw source has and how complete every field is.
+
+    One row per source and field. A page field is any key that occurs, and is null where a page
+    lacks it or holds JSON null. Unreadable pages count as rows without fields.
+    """
     data = DataFolder(spark, data_dir)
     text = F.col("value").cast("string")
     n_pages = data.page_texts.groupBy().count().scalar()
@@ -48,7 +52,11 @@ def profile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct values of every raw column, to find keys and near-constant columns."""
+    """Estimate the distinct values of every raw column, to find keys and near-constant columns.
+
+    One row per catalogue cell and ratings column, from one pass over each table. ``n_filled`` is
+    exact.
+    """
 
     def cardinalities(table: DataFrame, names: Sequence[str]) -> DataFrame:
         fields = {}
@@ -68,7 +76,11 @@ def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_numeric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate quartiles and tails of the big numeric columns, to spot outliers and unit errors."""
+    """Estimate quartiles and tails of the big numeric columns, to spot outliers and unit errors.
+
+    One row per field and percentile. An ``estimate`` is a value that occurs; zeros, repeats and
+    impossible values are left in, since they are what the job is meant to show.
+    """
     shares = [pct / 100 for pct in PERCENTILES]
 
     def quantiles(table: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -15,13 +15,19 @@ from filmyard.workspace import new_folder, write_table
 
 
 def convert_rating_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the ratings' epoch seconds into UTC times; impossible values become null."""
+    """Turn the ratings' epoch seconds into UTC times; impossible values become null.
+
+    Every row stays. Times that were sent in milliseconds are not guessed at.
+    """
     ratings = DataFolder(spark, data_dir).ratings.select(*rules.RATING_COLUMNS)
     return cast_epoch_seconds(ratings, "rated_at", into="rated_time")
 
 
 def describe_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the centre and spread of all ratings exactly, to spot glaring errors."""
+    """Summarise the centre and spread of all ratings exactly, to spot glaring errors.
+
+    One row, over all finite ratings, with the sample deviation and interpolated quartiles.
+    """
     summary = describe_numeric(DataFolder(spark, data_dir).ratings, ["rating"])
     summary = drop_columns(summary, ["column_name"])
     return rename_columns(summary, {"min": "min_rating", "max": "max_rating"})
@@ -48,7 +54,11 @@ def validate_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def export_rating_counts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Export one CSV line per film with a count per rating value, and list the cells read back."""
+    """Export one CSV line per film with a count per rating value, and list the cells read back.
+
+    Every value that occurs gets a column, on the scale or not. The export goes to ``rating_counts``
+    and supersedes any earlier one there.
+    """
     out_dir = out_dir or new_folder(spark, "rating-export")
     pivot = rules.rating_pivot(DataFolder(spark, data_dir).ratings)
     pivot = rename_columns(pivot, {"movie_id": "movieId"})
@@ -65,10 +75,17 @@ def export_rating_counts(
 
 
 def film_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each film's rating level, spread and time span."""
+    """Give each film's rating level, spread and time span.
+
+    Only each user's latest valid rating of the film counts. The median is exact.
+    """
     return rules.film_summaries(rules.current_ratings(DataFolder(spark, data_dir).ratings))
 
 
 def user_rating_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare how much and how high each user rates with what others give the same films."""
+    """Compare how much and how high each user rates with what others give the same films.
+
+    Only each user's latest valid rating of a film counts. ``crowd_mean`` averages, over the user's
+    films that others rated too, the mean rating by those others.
+    """
     return rules.user_profiles(rules.current_ratings(DataFolder(spark, data_dir).ratings))

@@ -43,9 +43,9 @@ def cast_or_null(table: DataFrame, types: Types) -> DataFrame:
     return table.withColumns({name: typed_cell(column(name), kind) for name, kind in types.items()})
 
 
-def coerce_numeric(table: DataFrame, names: Collection[str]) -> DataFrame:
-    """Cast text columns to finite numbers, or null."""
-    return cast_or_null(table, dict.fromkeys(names, "double"))
+def coerce_numeric(table: DataFrame, names: Collection[str], whole: bool = False) -> DataFrame:
+    """Cast text columns to finite numbers, with ``whole`` to whole ones, or else to null."""
+    return cast_or_null(table, dict.fromkeys(names, "bigint" if whole else "double"))
 
 
 def cast_iso_date(table: DataFrame, name: str) -> DataFrame:

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from filmyard.operators.aggregates import dedupe_first
-from filmyard.operators.casts import cast_or_null
+from filmyard.operators.casts import cast_iso_date, coerce_numeric
+from filmyard.operators.columns import drop_columns
 from filmyard.operators.filters import filter_equals, filter_not_null
 
 # The cells of a catalogue record, in file order.
@@ -15,14 +16,13 @@ CELLS = (
     "production_companies", "production_countries", "release_date", "revenue", "runtime",
     "spoken_languages", "status", "tagline", "title", "video", "vote_average", "vote_count",
 )
+WHOLE_CELLS = ("budget", "vote_count")
+DECIMAL_CELLS = ("popularity", "revenue", "runtime", "vote_average")
+DATE_CELL = "release_date"
 CELL_TYPES = {
-    "budget": "bigint",
-    "popularity": "double",
-    "release_date": "date",
-    "revenue": "double",
-    "runtime": "double",
-    "vote_average": "double",
-    "vote_count": "bigint",
+    **dict.fromkeys(WHOLE_CELLS, "bigint"),
+    **dict.fromkeys(DECIMAL_CELLS, "double"),
+    DATE_CELL: "date",
 }
 LIST_CELLS = ("genres", "production_companies", "production_countries", "spoken_languages")
 FLAGS = ("adult", "video")
@@ -34,13 +34,23 @@ def listed_rows(catalogue: DataFrame) -> DataFrame:
     return filter_equals(catalogue, "adult", "False")
 
 
-def clean_catalogue(catalogue: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The listed rows with typed cells, without the two flags, plus any ``keep`` columns.
+def typed_cells(catalogue: DataFrame) -> DataFrame:
+    """The rows with their numbers and date typed.
 
     A cell that does not fit becomes null, so the column types never depend on the data.
     """
-    cells = [name for name in CELLS if name not in FLAGS]
-    return cast_or_null(listed_rows(catalogue), CELL_TYPES).select("row_no", *cells, *keep)
+    return (
+        catalogue.transform(coerce_numeric, WHOLE_CELLS, whole=True)
+        .transform(coerce_numeric, DECIMAL_CELLS)
+        .transform(cast_iso_date, DATE_CELL)
+    )
+
+
+def clean_catalogue(catalogue: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The listed rows with typed cells; the flags and other columns stay only if in ``keep``."""
+    extras = [name for name in keep if name not in CELLS]
+    rows = listed_rows(catalogue).select("row_no", *CELLS, *extras)
+    return drop_columns(typed_cells(rows), [flag for flag in FLAGS if flag not in keep])
 
 
 def catalogue_films(catalogue: DataFrame, names: Sequence[str]) -> DataFrame:

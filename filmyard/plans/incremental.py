@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmyard.operators.aggregates import dedupe_first, dedupe_last
-from filmyard.operators.casts import cast_or_null
 from filmyard.operators.filters import drop_rows_where, filter_equals, filter_not_null
 from filmyard.plans import catalogue as catalogue_rules
 from filmyard.plans import movies as movie_rules
@@ -52,7 +51,7 @@ class CurrentCatalogue:
         set_aside = drop_rows_where(catalogue, usable).withColumn("verdict", reason)
         append_table(set_aside, self.quarantine, step)
 
-        typed = cast_or_null(catalogue.where(usable), catalogue_rules.CELL_TYPES)
+        typed = catalogue_rules.typed_cells(catalogue.where(usable))
         versions = typed.withColumn("n_versions", F.lit(1).cast("long"))
         self.table.merge(versions, step, self._latest_version, deleted=F.col("adult") == "True")
 

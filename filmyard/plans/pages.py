@@ -3,7 +3,7 @@
 ``pages`` is always a record table whose ``rec_no`` sorts in scrape order.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from filmyard.operators.aggregates import dedupe_first, distinct_values
 from filmyard.operators.columns import is_dense, stack
 from filmyard.operators.filters import filter_not_null
 from filmyard.operators.records import RECORD
+from filmyard.operators.skew import HotKeys
 from filmyard.plans import page_keys as keys
 from filmyard.workspace import materialize
 
@@ -108,6 +109,28 @@ def clean_wiki(pages: DataFrame) -> DataFrame:
     return first_per_film(films).drop("n_records")
 
 
+def discarded_pages(pages: DataFrame) -> DataFrame:
+    """Each later page of a film, with the columns in which it departs from the first page."""
+    films = with_film_columns(filter_not_null(film_records(pages), "imdb_id"))
+    facts = F.struct(*keys.FILM_FIELDS).alias("facts")
+    films = materialize(films.select("rec_no", "imdb_id", facts), "film-pages")
+    first = dedupe_first(films, ["imdb_id"], "rec_no").toDF("kept_rec_no", "imdb_id", "kept")
+    pairs = HotKeys.measure(films, "imdb_id", spread_by=["rec_no"]).join(films, first)
+
+    def columns_where(test: Callable[[Column, Column], Column]) -> Column:
+        own, kept = F.col("facts"), F.col("kept")
+        names = (F.when(test(own[name], kept[name]), name) for name in keys.FILM_FIELDS)
+        return F.array_compact(F.array(*names))
+
+    return pairs.where(F.col("rec_no") != F.col("kept_rec_no")).select(
+        "rec_no",
+        "imdb_id",
+        "kept_rec_no",
+        columns_where(lambda own, kept: own != kept).alias("conflicts"),
+        columns_where(lambda own, kept: own.isNotNull() & kept.isNull()).alias("extras"),
+    )
+
+
 def standard_records(pages: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Each film's first page with alternate titles gathered, synonyms merged and its id added."""
     film_id = F.coalesce(F.col("imdb_id").cast("variant"), F.parse_json(F.lit("null")))

@@ -47,7 +47,7 @@ class Target(ABC):
 
 def new_load_id() -> str:
     """An id that no earlier load has."""
-    return uuid4().hex
+    return f"run-{uuid4().hex}"
 
 
 def check_load_id(load_id: str) -> str:

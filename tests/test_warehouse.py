@@ -133,3 +133,5 @@ def test_the_run_command(spark, awkward_dir, tmp_path):
 def test_the_jobs_command(capsys):
     assert main(["jobs"]) == 0
     assert "reconcile_movies " in capsys.readouterr().out
+    assert main(["jobs", "reconcile_movies"]) == 0
+    assert "``row_no``" in capsys.readouterr().out
