@@ -138,7 +138,7 @@ def widen_wiki_records(spark: SparkSession, data_dir: str, out_dir: str | None =
     wide = write_table(wide, f"{out_dir}/wide_pages")
     names = records.key_columns(wide)
     mapping = small_table(spark, names.items(), "key string, column_name string")
-    write_table(mapping.coalesce(1), f"{out_dir}/wide_page_columns")
+    write_table(mapping, f"{out_dir}/wide_page_columns")
 
     keys = F.lit(list(names)).cast("array<string>")
     cells = F.map_from_arrays(keys, F.array(*names.values()).cast("array<variant>"))

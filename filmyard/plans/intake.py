@@ -12,8 +12,8 @@ from filmyard.plans.pages import field_string
 from filmyard.plans.ratings import FILE_NAMES, FILE_TYPES
 from filmyard.sinks.target import Target, append_table
 from filmyard.sources.csv_files import read_csv_checked, read_csv_raw
+from filmyard.sources.files import is_ok
 from filmyard.sources.json_files import read_json_lines, read_json_records
-from filmyard.sources.status import is_ok
 from filmyard.workspace import materialize
 
 

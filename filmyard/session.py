@@ -15,7 +15,9 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A repeated key inside a nested value must not make a whole page unreadable.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # Recording a call site for every column expression doubles the time to build wide plans.
+    # Jobs that go by delivery or by iteration run the same generated code again and again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording a call site for every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

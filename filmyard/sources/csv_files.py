@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from filmyard.functions.cells import typed_cell
 from filmyard.operators.columns import compute_once, quoted
-from filmyard.sources.status import BAD_SHAPE, BAD_VALUE, OK, is_ok, source_file
+from filmyard.sources.files import BAD_SHAPE, BAD_VALUE, OK, file_reader, is_ok, source_file
 
 # The cell texts that data tools write for 'no value'.
 MISSING_TOKENS = (
@@ -17,11 +17,13 @@ MISSING_TOKENS = (
     "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
+_QUOTED_CSV = {"header": True, "multiLine": True, "escape": '"'}
+
 
 def _header(spark: SparkSession, path: str) -> list[str]:
     """The names in the first line of one of the files; none if there is no such line."""
     try:
-        return spark.read.csv(path, header=True, multiLine=True, escape='"').columns
+        return file_reader(spark).csv(path, **_QUOTED_CSV).columns
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
@@ -42,7 +44,7 @@ def read_csv_raw(spark: SparkSession, path: str, names: Sequence[str] = ()) -> D
     schema = StructType([StructField(name, StringType()) for name in header])
     # Left to detect line ends, the reader would rewrite those inside cells and lose records where
     # LF and CRLF are mixed. So records end at LF, and a CR before it is taken off afterwards.
-    scan = spark.read.csv(path, schema, header=True, multiLine=True, escape='"', lineSep="\n")
+    scan = file_reader(spark).csv(path, schema, lineSep="\n", **_QUOTED_CSV)
     records = scan.select(source_file(), F.array(*map(quoted, header)).alias("cells"))
 
     def cleaned(cell: Column, index: Column) -> Column:
@@ -65,12 +67,12 @@ def read_csv_typed(
     A header with other names, or a cell that does not fit, fails the read.
     """
     schema = ", ".join(f"`{name}` {kind}" for name, kind in types.items())
-    return spark.read.csv(path, schema, header=True, enforceSchema=False, mode="FAILFAST")
+    return file_reader(spark).csv(path, schema, header=True, enforceSchema=False, mode="FAILFAST")
 
 
 def read_csv_checked(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
     """Read unquoted CSV files of any size and judge each line with ``check_lines``."""
-    return check_lines(spark.read.text(path, lineSep="\n"), types)
+    return check_lines(file_reader(spark).text(path, lineSep="\n"), types)
 
 
 def check_lines(scan: DataFrame, types: Mapping[str, str]) -> DataFrame:

@@ -1,6 +1,6 @@
-"""What a file reader says about each row that it returns."""
+"""What all file readers share: where they look, and what they say about each row."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 OK = "ok"
@@ -10,6 +10,11 @@ BAD_SHAPE = "bad_shape"
 BAD_VALUE = "bad_value"
 
 
+def file_reader(spark: SparkSession) -> DataFrameReader:
+    """A reader that also takes the files in subfolders, which Spark would silently pass over."""
+    return spark.read.option("recursiveFileLookup", True)
+
+
 def is_ok() -> Column:
     """Whether the row was read without fault."""
     return F.col("status") == OK

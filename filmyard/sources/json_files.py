@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from filmyard.functions.json_values import RECORD_TYPE, parse_document
 from filmyard.operators.columns import compute_once
 from filmyard.operators.records import RECORD, parse_records, settle_repeated_keys
-from filmyard.sources.status import BAD_FILE, BAD_LINE, OK, source_file
+from filmyard.sources.files import BAD_FILE, BAD_LINE, OK, file_reader, source_file
 
 
 def read_json_records(spark: SparkSession, path: str) -> DataFrame:
@@ -20,7 +20,7 @@ def read_json_records(spark: SparkSession, path: str) -> DataFrame:
     one 'bad_file' row at ``pos`` -1 and none of its records. An array cannot be split, so the work
     spreads by file; use ``read_json_lines`` for files too large for one task.
     """
-    files = spark.read.text(path, wholetext=True).select(source_file(), "value")
+    files = file_reader(spark).text(path, wholetext=True).select(source_file(), "value")
     parsed = compute_once(files, "items", parse_document(F.col("value"), f"array<{RECORD_TYPE}>"))
     intact = F.forall("items", lambda item: item.isNotNull())
     items = F.when(intact, F.col("items")).otherwise(F.array(F.lit(None).cast(RECORD_TYPE)))
@@ -41,7 +41,7 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     sorts in line order. A line that is no object has status 'bad_line'.
     """
     pos = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line"))
-    lines = spark.read.text(path).select(source_file(), pos.alias("pos"), "value")
+    lines = file_reader(spark).text(path).select(source_file(), pos.alias("pos"), "value")
     records = parse_records(lines.where(F.trim("value") != ""), "value")
     status = F.when(F.col(RECORD).isNull(), BAD_LINE).otherwise(OK)
     return records.select("file", "pos", status.alias("status"), RECORD)

@@ -47,7 +47,8 @@ class StreamedTable(ABC):
 
         ``max_files`` limits the files in one batch; the rest wait for the next.
         """
-        reader = self.spark.readStream.option("recursiveFileLookup", True)
+        # By default Spark passes over any file that is a week older than the newest one.
+        reader = self.spark.readStream.options(recursiveFileLookup=True, maxFileAge="100000d")
         if max_files is not None:
             reader = reader.option("maxFilesPerTrigger", max_files)
         trigger = {"availableNow": True} if every is None else {"processingTime": every}

@@ -15,7 +15,7 @@ from filmyard.sinks.keyed_table import KeyedTable
 from filmyard.sinks.parquet_table import ParquetTable
 from filmyard.sinks.target import append_table
 from filmyard.sources.csv_files import check_lines
-from filmyard.sources.status import is_ok
+from filmyard.sources.files import is_ok
 from filmyard.sources.tables import RATINGS_SCHEMA
 from filmyard.streaming.base import StreamedTable
 from filmyard.workspace import cached, materialize

@@ -3,6 +3,7 @@
 import csv
 import io
 import json
+from functools import partial
 from random import Random
 
 import pytest
@@ -106,6 +107,21 @@ def test_raw_csv_without_any_line_has_no_rows(spark, tmp_path, files):
     assert (table.columns, table.count()) == (["file", "a"], 0)
 
 
+@pytest.mark.parametrize(
+    ("reader", "text"),
+    [
+        (read_json_records, "[{}]"),
+        (read_json_lines, "{}"),
+        (read_csv_raw, "id,score\n1,2"),
+        (partial(read_csv_typed, types=TYPES), "id,score\n1,2"),
+        (partial(read_csv_checked, types=TYPES), "id,score\n1,2"),
+    ],
+)
+def test_files_in_subfolders_are_read_too(spark, tmp_path, reader, text):
+    write_files(tmp_path / "later", {"b": text})
+    assert reader(spark, write_files(tmp_path, {"a": text})).count() == 2
+
+
 def test_typed_csv(spark, tmp_path):
     folder = write_files(tmp_path, {"a": "id,score\n1,2.5\n,\n", "b": "id,score\r\n3,\r\n"})
     assert_rows(read_csv_typed(spark, folder, TYPES), [(1, 2.5), (None, None), (3, None)])

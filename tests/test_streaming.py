@@ -1,5 +1,7 @@
 """Streamed tables end up as a batch over all rows would, despite late rows and a replayed batch."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -113,3 +115,12 @@ def test_a_batch_may_touch_every_period(arrive):
     starts = range(0, LATEST_TIME, PERIOD)
     arrive(*starts)
     assert_rows(arrive(*(start + 1 for start in starts)), [(at, at + 1, 2) for at in starts])
+
+
+def test_a_file_that_was_written_years_ago_is_still_taken_in(spark, tmp_path):
+    table, inbox = DistinctRatings(spark, f"{tmp_path}/out"), tmp_path / "inbox"
+    table.catch_up(write_files(inbox, {"new.csv": "1,1,1,1\n"}))
+    write_files(inbox, {"old.csv": "2,2,2,2\n"})
+    os.utime(inbox / "old.csv", (1e9, 1e9))
+    table.catch_up(str(inbox))
+    assert table.read().count() == 2
