@@ -27,6 +27,11 @@ def is_finite(number: Column) -> Column:
     return F.abs(number.cast("double")) < math.inf
 
 
+def without_noise(estimate: Column) -> Column:
+    """An estimate without the last digits, which depend on the order in which rows were summed."""
+    return F.round(estimate, 5)
+
+
 def whole_number(text: Column) -> Column:
     """An optional sign and ASCII digits, within 64 bits."""
     return F.when(_has_shape(text, WHOLE_NUMBER), text.try_cast("bigint"))

@@ -6,6 +6,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filmyard.functions.cells import without_noise
 from filmyard.operators.bipartite import resident_edges
 from filmyard.operators.skew import HotKeys
 from filmyard.plans.ratings import SCALE
@@ -49,4 +50,4 @@ class BiasModel:
             rows = busy.join(rows, offsets.withColumnRenamed("offset", f"{key}_offset"), "left")
             estimate += F.coalesce(f"{key}_offset", F.lit(0.0))
         on_scale = F.least(F.greatest(estimate, F.lit(SCALE[0])), F.lit(SCALE[-1]))
-        return rows.select(*pairs.columns, on_scale.alias("predicted_rating"))
+        return rows.select(*pairs.columns, without_noise(on_scale).alias("predicted_rating"))

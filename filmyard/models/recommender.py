@@ -19,6 +19,9 @@ NEIGHBOURS_PER_FILM = 10
 # A film's neighbours weigh as if it had this many more raters who have no favourites.
 AUDIENCE_DAMPING = 10
 PLACES_PER_BLOCK = 1024
+# Scores are whole numbers, so that their sums and ties do not depend on the order of rows.
+FULL_VOTE = 10**9
+VETO = -(2**62)
 
 
 def _film_appeal(ratings: DataFrame) -> DataFrame:
@@ -38,20 +41,20 @@ def _neighbours(rated: DataFrame, busy_users: HotKeys) -> DataFrame:
     favourites = top_per_group(rated, ["user_id"], taste, FAVOURITES_PER_USER).select(
         "user_id",
         F.col("movie_id").alias("neighbour"),
-        (F.col("appeal") / n_favourites).alias("vote"),
+        F.ceil(FULL_VOTE * F.col("appeal") / n_favourites).alias("vote"),
     )
     votes = (
         busy_users.join(rated.select("user_id", "movie_id", "n_raters"), favourites)
         .where(F.col("movie_id") != F.col("neighbour"))
         .groupBy("movie_id", "neighbour")
-        .agg(F.sum(F.col("vote") / (F.col("n_raters") + AUDIENCE_DAMPING)).alias("score"))
+        .agg(F.ceil(F.sum("vote") / (F.max("n_raters") + AUDIENCE_DAMPING)).alias("score"))
     )
     order = [F.desc("score"), F.col("neighbour")]
     return top_per_group(votes, ["movie_id"], order, NEIGHBOURS_PER_FILM).drop("place")
 
 
-def _best_liked(ratings: DataFrame, films: DataFrame, users: DataFrame, n: int) -> DataFrame:
-    """For ``users``, enough of the best-liked films that ``n`` are unseen, if that many exist.
+def _best_liked(ratings: DataFrame, films: DataFrame, served: DataFrame, n: int) -> DataFrame:
+    """For each user not yet ``served``, at least ``n`` well-liked unseen films, if so many exist.
 
     Their scores are negative, so they only fill the places that neighbours leave open.
     """
@@ -60,14 +63,34 @@ def _best_liked(ratings: DataFrame, films: DataFrame, users: DataFrame, n: int)
     starts = F.sequence(F.lit(1), "depth", F.lit(PLACES_PER_BLOCK))
     block = F.sequence("start", F.least("depth", F.col("start") + PLACES_PER_BLOCK - 1))
     places = (
-        depths.join(users, "user_id", "left_semi")
+        depths.join(served, "user_id", "left_anti")
         .withColumn("start", F.explode(starts))
         .repartition("user_id", "start")
         .select("user_id", F.explode(block).alias("place"))
     )
     places = materialize(places, "chart-places")
     offers = HotKeys.measure(places, "place", ["user_id"]).join(places, chart)
-    return offers.select("user_id", "movie_id", (-F.col("place")).cast("double").alias("score"))
+    unseen = offers.join(ratings, ["user_id", "movie_id"], "left_anti")
+    return unseen.select("user_id", "movie_id", (-F.col("place")).alias("score"))
+
+
+def _best(offers: DataFrame, n: int) -> DataFrame:
+    return top_per_group(offers, ["user_id"], [F.desc("score"), F.col("movie_id")], n)
+
+
+def _personal_lists(ratings: DataFrame, films: DataFrame, n: int) -> DataFrame:
+    """Per user, up to ``n`` unseen neighbours of their films, by summed score."""
+    busy_films = HotKeys.from_sizes(films, "movie_id", "n_raters", spread_by=["user_id"])
+    busy_users = HotKeys.measure(ratings, "user_id", spread_by=["movie_id"])
+    neighbours = _neighbours(busy_films.join(ratings, films), busy_users)
+    # Each film vetoes itself, which rules out what a user has seen without another join.
+    vetoes = films.select("movie_id", "movie_id", F.lit(VETO))
+    scores = (
+        busy_films.join(ratings, materialize(neighbours.union(vetoes), "neighbours"))
+        .groupBy("user_id", F.col("neighbour").alias("movie_id"))
+        .agg(F.sum("score").alias("score"))
+    )
+    return materialize(_best(scores.where(F.col("score") > 0), n), "personal-lists")
 
 
 def recommend(ratings: DataFrame, n: int = 10) -> DataFrame:
@@ -77,24 +100,14 @@ def recommend(ratings: DataFrame, n: int = 10) -> DataFrame:
     only if no more are left.
     """
     films = materialize(_film_appeal(ratings), "film-appeal")
-    busy_films = HotKeys.from_sizes(films, "movie_id", "n_raters", spread_by=["user_id"])
-    busy_users = HotKeys.measure(ratings, "user_id", spread_by=["movie_id"])
-    neighbours = materialize(_neighbours(busy_films.join(ratings, films), busy_users), "neighbours")
-    seen = ratings.select("user_id", "movie_id")
-
-    def best_unseen(offers: DataFrame) -> DataFrame:
-        unseen = offers.join(seen, ["user_id", "movie_id"], "left_anti")
-        return top_per_group(unseen, ["user_id"], [F.desc("score"), F.col("movie_id")], n)
-
-    suggested = busy_films.join(seen, neighbours).groupBy(
-        "user_id", F.col("neighbour").alias("movie_id")
-    )
-    personal = materialize(best_unseen(suggested.agg(F.sum("score").alias("score"))), "personal")
-
+    personal = _personal_lists(ratings, films, n)
     served = personal.where(F.col("place") == n).select("user_id")
-    short = seen.select("user_id").distinct().join(served, "user_id", "left_anti")
-    offers = personal.join(served, "user_id", "left_anti").drop("place")
-    offers = offers.unionByName(_best_liked(ratings, films, short, n))
-    filled = best_unseen(offers.groupBy("user_id", "movie_id").agg(F.max("score").alias("score")))
+    offers = (
+        personal.join(served, "user_id", "left_anti")
+        .drop("place")
+        .unionByName(_best_liked(ratings, films, served, n))
+        .groupBy("user_id", "movie_id")
+        .agg(F.max("score").alias("score"))
+    )
     complete = personal.join(served, "user_id", "left_semi")
-    return complete.unionByName(filled).select("user_id", "place", "movie_id")
+    return complete.unionByName(_best(offers, n)).select("user_id", "place", "movie_id")

@@ -5,6 +5,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from filmyard.functions.cells import without_noise
+
 RIDGE = 0.002
 AUDIENCE_MEASURES = ("vote_count", "popularity")
 
@@ -59,6 +61,6 @@ def predict_revenue(training: DataFrame, films: DataFrame) -> DataFrame:
     features = _features(spans).alias("features")
     regression = LinearRegression(regParam=RIDGE, solver="normal")
     model = regression.fit(training.select(features, label.alias("label")))
-    estimate = F.exp(_clamped(F.col("prediction"), spans.label))
+    estimate = F.exp(_clamped(without_noise(F.col("prediction")), spans.label))
     scored = model.transform(films.select("*", features))
     return scored.select(*films.columns, estimate.alias("predicted_revenue"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from filmyard.operators.columns import column
@@ -62,6 +62,7 @@ def running_totals(
     The table is cut into sorted ranges. Each range sums its own rows and starts from the subtotal
     of the ranges before it, so a group may be as large as the table.
     """
+    # The constant ``_whole`` gives the windows below a key even when there is no group.
     ranges = table.repartitionByRange(*group, *order_by).withColumns(
         {"_range": F.spark_partition_id(), "_weight": weight, "_whole": F.lit(0)}
     )
@@ -69,7 +70,7 @@ def running_totals(
     ranges = materialize(ranges, "ranges")
     keys = ["_whole", *group, "_range"]
 
-    def earlier(window: Window) -> Column:
+    def earlier(window: WindowSpec) -> Column:
         rows = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return F.sum("_weight").over(rows) - F.col("_weight")
 

@@ -167,3 +167,28 @@ def ratings() -> list[dict]:
         for film in range(10, 10 + n_films)
     ]
     return rows + resent + look_alikes + [rating(2, 2, delivery=2)] * 300
+
+
+def scrambled_pages() -> list[dict]:
+    """Pages whose free texts are random strings of the pieces that the patterns look for."""
+    random = Random(7)
+    spaces = [" ", " ", "\xa0", "\n", "\r", " "]
+    amount = [
+        "$", "$", "1", "25", ",000", ".500", ".", "-", "–", "a", "A", "[1]", "million", "Billon",
+    ]
+    when = ["July", "may", "11", "31", "04", ",", "-", "1990", "0000", "2", "é"]
+    duration = ["1", "42", "0", "h", "hours", "hr", "m", "minutes", "M", ",", "."]
+    pieces = {
+        "Box office": amount,
+        "Budget": amount,
+        "Release date": when,
+        "Running time": duration,
+    }
+
+    def record() -> dict:
+        return {
+            key: "".join(random.choices(own + spaces, k=random.randrange(12)))
+            for key, own in pieces.items()
+        }
+
+    return [page(number, record()) for number in range(20_000)]

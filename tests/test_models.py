@@ -8,6 +8,9 @@ import numpy as np
 import pytest
 
 from filmyard.jobs import analytics, predictions
+from filmyard.models.recommender import recommend
+from filmyard.plans.ratings import current_ratings
+from filmyard.sources.tables import DataFolder
 from tests import awkward
 from tests.building import listing, rating, write_folder
 from tests.comparing import assert_rows, rows_of, sql_rows
@@ -144,6 +147,11 @@ def test_users_who_rated_nearly_everything_get_what_is_left(spark, as_if_large,
     assert [len(offered[user]) for user in rated] == [0, 3, 10, 10, 10]
 
 
+def test_recommendations_do_not_depend_on_how_rows_are_partitioned(spark, sample_dir):
+    current = current_ratings(DataFolder(spark, sample_dir).ratings)
+    assert_rows(recommend(current.repartition(3)), rows_of(recommend(current.repartition(7))))
+
+
 def test_recommendations_on_odd_rows(spark, as_if_large, awkward_dir):
     checked_recommendations(spark, awkward_dir)
 
@@ -170,6 +178,15 @@ def test_predicted_revenue_beats_the_mean(spark, sample_dir):
     assert error <= 0.7 * root_mean_square(math.log(row.revenue) - mean for row in test)
 
 
+def test_held_out_revenue_does_not_reach_the_predictions(spark, tmp_path):
+    def predicted(revenue):
+        held_out = listing(9000, 1, delivery=99, budget="100", revenue=revenue)
+        folder = write_folder(tmp_path / revenue, catalogue=[*awkward.catalogue(), held_out])
+        return sorted(rows_of(predictions.impute_missing_revenue(spark, folder).drop("revenue")))
+
+    assert predicted("1") == predicted("1e12")
+
+
 def test_revenue_on_odd_rows(spark, awkward_dir):
     checked_revenues(spark, awkward_dir)
 
