@@ -145,7 +145,9 @@ def cast_catalogue_or_keep(
     report = []
     for delivery, rows in each_delivery(rules.listed_rows(DataFolder(spark, data_dir).catalogue)):
         typed, checks = cast_or_keep(rows, CHECKED_TYPES, "row_no", REQUIRED)
-        types = dict(write_table(typed, f"{out_dir}/{delivery_id(delivery)}").dtypes)
+        table = ParquetTable(spark, f"{out_dir}/{delivery_id(delivery)}")
+        append_table(typed, table, delivery_id(delivery))
+        types = dict(table.read().dtypes)
         for check in checks:
             if check.n_bad:
                 logger.warning("delivery %s keeps a column as text: %s", delivery, check)

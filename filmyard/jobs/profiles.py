@@ -12,9 +12,12 @@ from filmyard.operators.filters import filter_not_null
 from filmyard.operators.profile import null_profile
 from filmyard.operators.records import record_entries
 from filmyard.plans.catalogue import CELLS, clean_catalogue
+from filmyard.plans.deliveries import deliveries_in
 from filmyard.plans.ratings import RATING_COLUMNS
+from filmyard.sinks.parquet_table import ParquetTable
+from filmyard.sinks.target import append_table
 from filmyard.sources.tables import DataFolder
-from filmyard.workspace import new_folder, write_table
+from filmyard.workspace import new_folder
 
 # Distinct-count sketches hold 2^14 entries, for a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -118,16 +121,21 @@ def approx_distinct_raters(
     """Estimate each film's distinct raters from stored sketches that merge across deliveries.
 
     A theta sketch keeps the smallest hashes of its users, so its estimate depends on neither their
-    order nor their repeats, and is exact for a film with few of them.
+    order nor their repeats, and is exact for a film with few of them. Run again with the same
+    ``out_dir``, the job sketches only the deliveries that are new.
     """
     out_dir = out_dir or new_folder(spark, "rater-sketches")
+    stored = ParquetTable(spark, f"{out_dir}/rater_sketches")
     ratings = filter_not_null(DataFolder(spark, data_dir).ratings, "user_id", "movie_id")
+    if stored.exists():
+        ratings = ratings.where(~F.col("delivery").isin(deliveries_in(stored.read())))
     sketches = ratings.groupBy("movie_id", "delivery").agg(
         F.count("*").alias("n_rows"), F.theta_sketch_agg("user_id", SKETCH_BITS).alias("raters")
     )
+    append_table(sketches, stored)
     raters = F.theta_sketch_estimate(F.theta_union_agg("raters", SKETCH_BITS))
     return (
-        write_table(sketches, f"{out_dir}/rater_sketches")
+        stored.read()
         .groupBy("movie_id")
         .agg(
             F.sum("n_rows").alias("n_rows"),

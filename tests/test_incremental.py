@@ -3,13 +3,14 @@
 import pytest
 
 from filmyard.jobs import loads
+from filmyard.jobs.catalogue import cast_catalogue_or_keep, cast_catalogue_strict
 from filmyard.jobs.ratings import validate_ratings
 from filmyard.plans.deliveries import each_delivery
 from filmyard.plans.incremental import CurrentCatalogue, CurrentMovies, CurrentRatings
 from filmyard.sinks.keyed_table import KeyedTable
 from filmyard.sources.tables import DataFolder
 from filmyard.statements import sql_for
-from tests.building import film_page, listing, page, write_folder
+from tests.building import film_page, listing, page, rating, write_folder
 from tests.comparing import assert_matches_sql, assert_rows, connect, sql_rows
 
 
@@ -34,6 +35,24 @@ def test_a_job_stopped_within_a_delivery_can_be_run_again(
         assert_matches_sql(result, connect(awkward_dir), sql_for(job.__name__))
 
 
+@pytest.mark.parametrize("job", [cast_catalogue_or_keep, cast_catalogue_strict])
+def test_a_cast_by_delivery_can_be_run_again(spark, awkward_dir, tmp_path, job):
+    job(spark, awkward_dir, str(tmp_path))
+    again = job(spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(again, connect(awkward_dir), sql_for(job.__name__))
+
+
+def test_only_new_deliveries_are_appended(spark, tmp_path):
+    ratings = [rating(1, 1), rating(1, 1), rating(2, 2, delivery=2)]
+    for name, rows in (("early", ratings[:2]), ("later", ratings)):
+        folder = write_folder(tmp_path / name, ratings=rows)
+        audit = loads.append_each_delivery(spark, folder, f"{tmp_path}/out")
+    assert_rows(
+        audit.where("target = 'ratings'").drop("target", "seconds"),
+        [(1, 0, 2, "skipped"), (2, 1, 3, "ok")],
+    )
+
+
 def test_rating_deliveries_may_come_in_any_order(spark, awkward_dir, tmp_path):
     ratings, current = DataFolder(spark, awkward_dir).ratings, CurrentRatings(spark, str(tmp_path))
     for delivery, rows in list(each_delivery(ratings))[::-1] * 2:

@@ -42,6 +42,14 @@ def test_repeats_and_order_do_not_move_the_rater_estimate(spark, tmp_path):
     assert once.approx_users == again.approx_users
 
 
+def test_a_later_delivery_is_merged_into_the_stored_sketches(spark, tmp_path):
+    first, second = [rating(1, 9), rating(2, 9)], [rating(user, 9, delivery=2) for user in (2, 3)]
+    for name, rows in (("first", first), ("second alone", second), ("both again", first + second)):
+        folder = write_folder(tmp_path / name, ratings=rows)
+        estimates = profiles.approx_distinct_raters(spark, folder, f"{tmp_path}/out")
+    assert rows_of(estimates) == [(9, 4, 2, 3)]
+
+
 def test_column_cardinality(spark, data_dir):
     rows = profiles.approx_column_cardinality(spark, data_dir).collect()
     assert len(rows) == 28
