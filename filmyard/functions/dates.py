@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from filmyard.functions.patterns import contains
 
+# The English month names, in calendar order.
 MONTHS = "January|February|March|April|May|June|July|August|September|October|November|December"
 
 # The four ways to write a date: 'July 11, 1990', '1990-07-11', 'July 1990' and '1990'.

@@ -3,10 +3,11 @@ WITH found AS (
     SELECT rec_no, regexp_extract(
         text,
         replace(replace(
+            -- The four ways to write a date, and the month names that they may use.
             '(MONTH\s[123]\d,\s\d{4})|(\d{4}.[01]\d.[123]\d)|(MONTH\s\d{4})|(\d{4})',
-            '\s', '[\s\v\x85\p{Z}]'),
-            'MONTH', '(?:January|February|March|April|May|June|July|August|September|October'
-                || '|November|December)'),
+            '\s', '[\s\v\x85\p{Z}]'), 'MONTH',
+        '(?:January|February|March|April|May|June|July|August|September|October|November|December)'
+        ),
         ['one', 'two', 'three', 'four']
     ) AS forms
     FROM standard_entries
