@@ -1,6 +1,5 @@
 """Edges between two kinds of node, kept in place while values pass back and forth over them."""
 
-import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -8,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmyard.operators.skew import LANE, HotKeys
+from filmyard.session import bytes_setting
 from filmyard.workspace import cached
 
+BROADCAST_LIMIT_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 # What a broadcast table takes for one node with a short key and one number.
 BYTES_PER_NODE = 48
 MIN_PARTITION_EDGES = 10_000
@@ -18,13 +19,6 @@ MAX_PARTITION_EDGES = 5_000_000
 Attach = Callable[[DataFrame], DataFrame]
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
-    """The session's limit for broadcast tables, in bytes; negative if it allows none."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** " kmgtp".index(unit or " ")
-
-
 def _partitions_for(spark: SparkSession, n_edges: int) -> int:
     """A partition per core, unless they would then be too small or too large."""
     fewest, most = (n_edges // size + 1 for size in (MAX_PARTITION_EDGES, MIN_PARTITION_EDGES))
@@ -60,7 +54,7 @@ def resident_edges(edges: DataFrame, many: str, few: str) -> Iterator[dict[str,
     sizes = edges.groupBy(few).count()
     n_nodes, n_edges = sizes.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
     with _pinned(edges, n_edges, HotKeys.measure(edges, many, [few])) as (placed, attach_many):
-        if n_nodes * BYTES_PER_NODE <= _broadcast_limit(edges.sparkSession):
+        if n_nodes * BYTES_PER_NODE <= bytes_setting(edges.sparkSession, BROADCAST_LIMIT_SETTING):
             yield {many: attach_many, few: lambda values: placed.join(F.broadcast(values), few)}
             return
         hubs = HotKeys.from_sizes(sizes, few, "count", [many])

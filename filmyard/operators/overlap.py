@@ -15,9 +15,11 @@ A pair is found by the smaller of its two items, so the largest items have the l
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -62,29 +64,58 @@ def _partner_lists(
     )
     busy = HotKeys.measure(probes, "member", spread_by=["item"])
     requests = probes.withColumn("list_no", F.explode(F.sequence(F.lit(0), n_lists - 1)))
-    fetched = busy.join(requests, holders, also_on=["list_no"])
+    fetched = busy.join(requests.withColumn("own", own), holders, also_on=["list_no"])
 
     def is_partner(holder: Column) -> Column:
         low, high = min_size_ratio.as_integer_ratio()
-        return (holder > own) & (holder["size"] * low <= F.col("size") * high)
+        larger = holder > F.col("own")
+        return larger & (holder["size"] * low <= F.col("size") * high) if low else larger
 
     lists = compute_once(fetched, "partners", F.filter("holders", is_partner)["item"])
     return lists.where(F.size("partners") > 0).select("item", "member", "need", "partners")
 
 
+def _tallies(lists: DataFrame) -> DataFrame:
+    """Count the hits per item and partner in partner lists that each task has in item order.
+
+    Nearly all partners are hit once, so a ``groupBy`` would hold every pair in its hash table.
+    Sorting one batch at a time takes little memory and is several times faster. Where all of an
+    item's lists are in the batch, its partners with too few hits are dropped at once.
+    """
+
+    # Nested, so that it is sent along with the job and executors need not have this package.
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            items = batch["item"].dictionary_encode().indices.to_numpy()
+            first_row = np.searchsorted(items, items)
+            partners = batch["partners"].flatten().dictionary_encode()
+            width, lengths = len(partners.dictionary), batch["partners"].value_lengths().to_numpy()
+            hits = np.repeat(first_row * width, lengths) + partners.indices.to_numpy()
+            pairs, n_hits = np.unique(hits, return_counts=True)
+            rows, others = np.divmod(pairs, width)
+
+            whole = (batch["n_lanes"].to_numpy() == 1) & (items > 0) & (items < items[-1])
+            kept = n_hits >= np.where(whole, batch["need"].to_numpy(), 1)[rows]
+            counted = batch.select(["item", "need"]).take(rows[kept])
+            counted = counted.append_column("other", partners.dictionary.take(others[kept]))
+            yield counted.append_column("n_hits", pa.array(n_hits[kept]))
+
+    types = dict(lists.dtypes)
+    layout = f"item {types['item']}, need {types['need']}, other {types['item']}, n_hits bigint"
+    return lists.mapInArrow(tally, layout)
+
+
 def _candidates(partner_lists: DataFrame, large: HotKeys) -> DataFrame:
     """The partners whose ``n_hits`` meet an item's ``need``. A large item is tallied in lanes."""
-    enough = F.col("n_hits") >= F.col("need")
     candidates = (
         large.deal(partner_lists)
         .repartition("item", LANE)
-        .withColumn("other", F.explode("partners"))
-        .groupBy("item", LANE, "other", "need")
-        .agg(F.count("*").alias("n_hits"))
-        .where(enough | (large.lane_count() > 1))
+        .sortWithinPartitions("item")
+        .select("item", "need", "partners", large.lane_count().alias("n_lanes"))
+        .transform(_tallies)
         .groupBy("item", "other", "need")
         .agg(F.sum("n_hits").alias("n_hits"))
-        .where(enough)
+        .where(F.col("n_hits") >= F.col("need"))
     )
     return materialize(candidates, "candidates")
 

@@ -14,7 +14,7 @@ from filmyard.plans import movies as movie_rules
 from filmyard.plans import ratings as rating_rules
 from filmyard.plans.deliveries import delivery_id
 from filmyard.plans.pages import clean_wiki
-from filmyard.sinks.keyed_table import DELETED, KeyedTable
+from filmyard.sinks.keyed_table import DELETED, FoldedTable, KeyedTable
 from filmyard.sinks.parquet_table import ParquetTable
 from filmyard.sinks.target import append_table
 
@@ -23,7 +23,7 @@ class CurrentRatings:
     """Each user's latest valid rating of each film; the order of deliveries does not matter."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = KeyedTable(spark, f"{folder}/current_ratings", rating_rules.RATING_KEY)
+        self.table = FoldedTable(spark, f"{folder}/current_ratings", rating_rules.latest_ratings)
         self.quarantine = ParquetTable(spark, f"{folder}/quarantine/invalid_ratings")
 
     def merge(self, delivery: int, ratings: DataFrame) -> None:
@@ -32,14 +32,16 @@ class CurrentRatings:
         judged = ratings.withColumn("verdict", rating_rules.rating_fault())
         append_table(filter_not_null(judged, "verdict"), self.quarantine, step)
         valid = rating_rules.valid_ratings(ratings).select(*rating_rules.RATING_COLUMNS, "delivery")
-        self.table.merge(valid, step, rating_rules.latest_ratings)
+        self.table.merge(valid, step)
 
 
 class CurrentCatalogue:
     """The latest catalogue row of each film id; a film that turns adult leaves the table."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = KeyedTable(spark, f"{folder}/current_catalogue", ["id"])
+        self.table = FoldedTable(
+            spark, f"{folder}/current_catalogue", self._latest_version, F.col("adult") == "True"
+        )
         self.quarantine = ParquetTable(spark, f"{folder}/quarantine/catalogue_rows")
 
     def merge(self, delivery: int, catalogue: DataFrame) -> None:
@@ -53,7 +55,7 @@ class CurrentCatalogue:
 
         typed = catalogue_rules.typed_cells(catalogue.where(usable))
         versions = typed.withColumn("n_versions", F.lit(1).cast("long"))
-        self.table.merge(versions, step, self._latest_version, deleted=F.col("adult") == "True")
+        self.table.merge(versions, step)
 
     @staticmethod
     def _latest_version(versions: DataFrame) -> DataFrame:

@@ -87,13 +87,15 @@ def parse_amounts(texts: DataFrame) -> DataFrame:
 
 def with_film_columns(films: DataFrame) -> DataFrame:
     """Add the typed columns of ``FILM_FIELDS`` to each record."""
-    plain = {name: field_string(field) for name, field in keys.STRING_FIELDS.items()}
-    lists = {
-        name: json_values.list_value(field_value(field)) for name, field in keys.LIST_FIELDS.items()
-    }
+    # Looking the values up in a step of their own keeps the generated code under the 8,000 bytes
+    # beyond which the JVM would only interpret it.
+    values = {name: field_value(field) for name, field in keys.FILM_FIELDS.items()}
+    plain = {name: json_values.string_value(F.col(name)) for name in keys.STRING_FIELDS}
+    lists = {name: json_values.list_value(F.col(name)) for name in keys.LIST_FIELDS}
     return (
-        films.withColumns(plain | lists)
-        .transform(with_texts, list(keys.PARSED_FIELDS))
+        films.withColumns(values)
+        .withColumns(plain | lists)
+        .transform(normalize.flatten_lists, keys.PARSED_FIELDS)
         .transform(parse_amounts)
         .transform(normalize.normalize_date, "release_date", into="release_date")
         .transform(normalize.normalize_duration, "running_time", into="running_time")

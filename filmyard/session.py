@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit this library."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -17,6 +18,8 @@ SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Jobs that go by delivery or by iteration run the same generated code again and again.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # The JVM only interprets longer methods, so a stage that needs one is better off without it.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a call site for every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -35,6 +38,13 @@ def build_session(
     return builder.getOrCreate()
 
 
+def bytes_setting(spark: SparkSession, name: str) -> int:
+    """A size that the session sets, such as '10MB', as a number of bytes."""
+    setting = spark.conf.get(name).strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit or " ")
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside this application's own JVM."""
     master = spark.sparkContext.master

@@ -1,5 +1,6 @@
-"""A Parquet table with inserts, updates and deletes by key."""
+"""Parquet tables with inserts, updates and deletes by key."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,29 +14,36 @@ from filmyard.storage import Storage
 from filmyard.workspace import small_table
 
 DELETED = "is_deleted"
+COMPACT_EVERY = 32
+
 _VERSION = "change_no"
 
 
-class KeyedTable:
+def _flagged(rows: DataFrame, deleted: Column | None) -> DataFrame:
+    return rows.withColumn(DELETED, F.lit(False) if deleted is None else deleted.eqNullSafe(True))
+
+
+class SteppedTable(ABC):
     """One current row per key, changed in named steps by one writer at a time.
 
     A step writes only the rows that it changes, as one more folder, so its cost in writes follows
-    the change and not the table. A reader takes the newest row of each key. After
-    ``compact_every`` steps these rows are written out as the start of a new generation, which
-    bounds what a reader has to merge. A step is published by one rename under its own name, so
-    repeating it changes nothing.
+    the change and not the table. A reader reduces each key's rows to one. After ``compact_every``
+    steps these rows are written out as the start of a new generation, which bounds what a reader
+    has to merge. A step is published by one rename under its own name, so repeating it changes
+    nothing.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], compact_every: int = 32
-    ):
+    def __init__(self, spark: SparkSession, path: str, compact_every: int):
         self.path = path.rstrip("/")
-        self.keys = list(keys)
         self._spark = spark
         self._compact_every = compact_every
         self._storage = Storage(spark)
         self._layout = StoredLayout(self._storage, self.path)
 
+    @abstractmethod
+    def _reduce(self, rows: DataFrame) -> DataFrame:
+        """One row per key from the stored rows of several steps."""
+
     def exists(self) -> bool:
         """Whether some step has been applied."""
         return bool(self._parts())
@@ -46,58 +54,29 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._newest().where(~F.col(DELETED)).drop(DELETED)
+        return self._current().where(~F.col(DELETED)).drop(DELETED)
 
     def read_as(self, schema: str) -> DataFrame:
         """Those columns of the current rows; before the first step, no rows."""
         empty = small_table(self._spark, [], schema)
         return self.read().select(*empty.columns) if self.exists() else empty
 
-    def last_rows(self, wanted: DataFrame, where: Column | None = None) -> DataFrame:
-        """The newest row of each key that matches ``wanted``, a table of some key columns.
-
-        Deleted rows are included and marked by ``is_deleted``. ``where`` narrows the scan, so once
-        it holds for a key's row it must hold for all later rows of that key.
-        """
-        return self._newest(wanted, where)
+    def compact(self) -> None:
+        """Start a new generation that holds one row per key. Older generations are left alone."""
+        rows = self._current().withColumn(_VERSION, F.lit(0))
+        with self._storage.publishing(self._generation(ahead=1)) as draft:
+            rows.write.parquet(f"{draft}/000000")
 
-    def apply(self, changes: DataFrame, step: str, deleted: Column | None = None) -> None:
-        """Store ``changes``, one row per key; those for which ``deleted`` holds leave the table."""
+    def _write_step(self, rows: DataFrame, step: str) -> None:
         if self.holds(step):
             return
         if len(self._parts()) > self._compact_every:
             self.compact()
         number = len(self._parts())
-        flag = F.lit(False) if deleted is None else deleted.eqNullSafe(True)
-        rows = self._layout.admit(changes.withColumns({DELETED: flag, _VERSION: F.lit(number)}))
+        rows = self._layout.admit(rows.withColumn(_VERSION, F.lit(number)))
         with self._storage.publishing(f"{self._generation()}/{number:06}-{step}") as draft:
             rows.write.parquet(draft)
 
-    def merge(
-        self,
-        incoming: DataFrame,
-        step: str,
-        combine: Callable[[DataFrame], DataFrame],
-        deleted: Column | None = None,
-    ) -> None:
-        """Fold ``incoming``, which is read twice, into the stored rows of the same keys.
-
-        ``combine`` reduces rows to one per key and must not depend on how they are batched. It
-        also sees deleted rows, so a late old row cannot undo a deletion.
-        """
-        if self.holds(step):
-            return
-        if self.exists():
-            stored = self.last_rows(incoming.select(*self.keys).distinct())
-            incoming = incoming.unionByName(stored.drop(DELETED))
-        self.apply(combine(incoming), step, deleted)
-
-    def compact(self) -> None:
-        """Start a new generation that holds one row per key. Older generations are left alone."""
-        rows = self._newest().withColumn(_VERSION, F.lit(0))
-        with self._storage.publishing(self._generation(ahead=1)) as draft:
-            rows.write.parquet(f"{draft}/000000")
-
     def _generation(self, ahead: int = 0) -> str:
         numbers = [int(name.rpartition("-")[2]) for name in self._storage.names(self.path)]
         return f"{self.path}/generation-{max(numbers, default=0) + ahead:06}"
@@ -108,13 +87,72 @@ class KeyedTable:
         generation = self._generation()
         return [f"{generation}/{name}" for name in self._storage.names(generation)]
 
-    def _newest(self, wanted: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+    def _current(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         parts = self._parts()
         rows = self._spark.read.schema(self._layout.schema()).parquet(*parts)
-        if where is not None:
-            rows = rows.where(where)
-        if wanted is not None:
-            rows = join_null_safe(rows, wanted, wanted.columns, "left_semi")
-        if len(parts) > 1:
-            rows = dedupe_last(rows, self.keys, [_VERSION])
-        return rows.drop(_VERSION)
+        if narrow is not None:
+            rows = narrow(rows)
+        return (self._reduce(rows) if len(parts) > 1 else rows).drop(_VERSION)
+
+
+class KeyedTable(SteppedTable):
+    """A table in which a step's row replaces the stored row of the same ``keys``."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        compact_every: int = COMPACT_EVERY,
+    ):
+        super().__init__(spark, path, compact_every)
+        self.keys = list(keys)
+
+    def apply(self, changes: DataFrame, step: str, deleted: Column | None = None) -> None:
+        """Store ``changes``, one row per key; those for which ``deleted`` holds leave the table."""
+        self._write_step(_flagged(changes, deleted), step)
+
+    def last_rows(self, wanted: DataFrame, where: Column | None = None) -> DataFrame:
+        """The newest row of each key that matches ``wanted``, a table of some key columns.
+
+        Deleted rows are included and marked by ``is_deleted``. ``where`` narrows the scan, so once
+        it holds for a key's row it must hold for all later rows of that key.
+        """
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            scanned = rows if where is None else rows.where(where)
+            return join_null_safe(scanned, wanted, wanted.columns, "left_semi")
+
+        return self._current(narrow)
+
+    def _reduce(self, rows: DataFrame) -> DataFrame:
+        return dedupe_last(rows, self.keys, [_VERSION])
+
+
+class FoldedTable(SteppedTable):
+    """A table in which each key's row is what ``combine`` makes of all rows sent for that key.
+
+    ``combine`` reduces rows to one per key and must not depend on how they are batched. A step can
+    then be stored without looking at the table, so it costs the same however large that has grown.
+    A key is absent while ``deleted`` holds for its row. That row is kept, so that a late old row
+    cannot undo the deletion.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        combine: Callable[[DataFrame], DataFrame],
+        deleted: Column | None = None,
+        compact_every: int = COMPACT_EVERY,
+    ):
+        super().__init__(spark, path, compact_every)
+        self._combine = combine
+        self._deleted = deleted
+
+    def merge(self, incoming: DataFrame, step: str) -> None:
+        """Fold ``incoming`` into the rows of the same keys."""
+        self._write_step(self._reduce(incoming), step)
+
+    def _reduce(self, rows: DataFrame) -> DataFrame:
+        return _flagged(self._combine(rows.drop(DELETED, _VERSION)), self._deleted)

@@ -5,11 +5,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from filmyard.functions.cells import typed_cell
 from filmyard.operators.columns import compute_once, quoted
 from filmyard.sources.files import BAD_SHAPE, BAD_VALUE, OK, file_reader, is_ok, source_file
+from filmyard.sources.large_files import csv_records, has_large_files, is_large
 
 # The cell texts that data tools write for 'no value'.
 MISSING_TOKENS = (
@@ -17,7 +17,8 @@ MISSING_TOKENS = (
     "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
-_QUOTED_CSV = {"header": True, "multiLine": True, "escape": '"'}
+_QUOTING = {"escape": '"'}
+_QUOTED_CSV = {"header": True, "multiLine": True, **_QUOTING}
 
 
 def _header(spark: SparkSession, path: str) -> list[str]:
@@ -30,22 +31,33 @@ def _header(spark: SparkSession, path: str) -> list[str]:
         return []
 
 
+def _cells(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
+    """Each record after its file's header, as ``file`` and one of ``cells`` per header name."""
+    schema = ", ".join(f"{quoted(name)} string" for name in header)
+    # Left to detect line ends, the reader would rewrite those inside cells and lose records where
+    # LF and CRLF are mixed. So records end at LF, and a CR before it is taken off afterwards.
+    scan = file_reader(spark).csv(path, schema, lineSep="\n", **_QUOTED_CSV)
+    cells = F.array(*map(quoted, header)).alias("cells")
+    records = scan.where(~is_large(spark)).select(source_file(), cells)
+    if not has_large_files(spark, path):
+        return records
+    texts = csv_records(spark, path).where(F.col("pos") > 0)
+    parsed = compute_once(texts, "row", F.from_csv("text", schema, _QUOTING))
+    return records.union(parsed.select("file", F.array("row.*")))
+
+
 def read_csv_raw(spark: SparkSession, path: str, names: Sequence[str] = ()) -> DataFrame:
     """Read the ``file`` and the columns ``names``, by default all, as untrimmed text.
 
     Quoted cells may hold commas, doubled quotes and line breaks. Short records are padded with
     nulls and surplus cells ignored, so corrupt records survive for later checks. ``MISSING_TOKENS``
-    become null. The files must share one header, and a name that it lacks is an error. A file with
-    line breaks in its cells cannot be split, so the work spreads by file.
+    become null. The files must share one header, and a name that it lacks is an error. A file too
+    large for one task is cut into its records first.
     """
     header = _header(spark, path) or list(names)
     if absent := [name for name in names if name not in header]:
         raise ValueError(f"the header of {path} lacks the columns {absent}")
-    schema = StructType([StructField(name, StringType()) for name in header])
-    # Left to detect line ends, the reader would rewrite those inside cells and lose records where
-    # LF and CRLF are mixed. So records end at LF, and a CR before it is taken off afterwards.
-    scan = file_reader(spark).csv(path, schema, lineSep="\n", **_QUOTED_CSV)
-    records = scan.select(source_file(), F.array(*map(quoted, header)).alias("cells"))
+    records = _cells(spark, path, header)
 
     def cleaned(cell: Column, index: Column) -> Column:
         rest = F.slice("cells", index + 2, len(header))

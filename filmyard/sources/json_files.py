@@ -11,24 +11,57 @@ from filmyard.functions.json_values import RECORD_TYPE, parse_document
 from filmyard.operators.columns import compute_once
 from filmyard.operators.records import RECORD, parse_records, settle_repeated_keys
 from filmyard.sources.files import BAD_FILE, BAD_LINE, OK, file_reader, source_file
+from filmyard.sources.large_files import has_large_files, is_large, json_segments
+from filmyard.workspace import materialize
 
+_SPACE = r"[ \t\r\n]*+"
 
-def read_json_records(spark: SparkSession, path: str) -> DataFrame:
-    """Read files that each hold one JSON array of objects.
 
-    Gives ``file``, ``pos`` (from 0), ``status`` and ``record``. A file that is anything else gives
-    one 'bad_file' row at ``pos`` -1 and none of its records. An array cannot be split, so the work
-    spreads by file; use ``read_json_lines`` for files too large for one task.
-    """
-    files = file_reader(spark).text(path, wholetext=True).select(source_file(), "value")
+def _small_arrays(spark: SparkSession, path: str) -> DataFrame:
+    """The elements of files that are parsed whole; a broken file gives one null record."""
+    scan = file_reader(spark).text(path, wholetext=True).where(~is_large(spark))
+    files = scan.select(source_file(), "value")
     parsed = compute_once(files, "items", parse_document(F.col("value"), f"array<{RECORD_TYPE}>"))
     intact = F.forall("items", lambda item: item.isNotNull())
     items = F.when(intact, F.col("items")).otherwise(F.array(F.lit(None).cast(RECORD_TYPE)))
-    records = settle_repeated_keys(parsed.select("file", F.posexplode(items).alias("pos", RECORD)))
+    return settle_repeated_keys(parsed.select("file", F.posexplode(items).alias("pos", RECORD)))
+
+
+def _large_arrays(spark: SparkSession, path: str) -> DataFrame:
+    """The same for files that are parsed element by element."""
+    text, is_first = F.col("text"), F.col("pos") == 0
+    lead = F.when(is_first, text.rlike(rf"\A{_SPACE}\[")).otherwise(text.rlike(rf"\A{_SPACE},"))
+    after_lead = F.regexp_replace(text, rf"\A{_SPACE}.", "")
+    ending = F.when(~is_first, text).when(lead, after_lead)
+    segments = json_segments(spark, path).select(
+        "file",
+        "pos",
+        F.when(lead, after_lead).alias("element"),
+        ending.rlike(rf"\A{_SPACE}\]{_SPACE}\z").alias("closes"),
+    )
+    segments = materialize(parse_records(segments, "element").drop("element"), "json-segments")
+    # In an intact file every segment is a record but the last, which closes the array.
+    intact = (F.count(RECORD) == F.max("pos")) & F.max_by("closes", "pos").eqNullSafe(True)
+    verdicts = segments.groupBy("file").agg(intact.alias("intact"))
+    broken = materialize(verdicts.where(~F.col("intact")).select("file"), "broken-files")
+    records = segments.where(F.col(RECORD).isNotNull()).join(broken, "file", "left_anti")
+    return records.drop("closes").unionByName(broken, allowMissingColumns=True)
+
+
+def read_json_records(spark: SparkSession, path: str) -> DataFrame:
+    """Read files of any size that each hold one JSON array of objects.
+
+    Gives ``file``, ``pos`` (from 0), ``status`` and ``record``. A file that is anything else gives
+    one 'bad_file' row at ``pos`` -1 and none of its records. A file too large for one task is cut
+    into its records first, which ``read_json_lines`` has no need of.
+    """
+    records = _small_arrays(spark, path)
+    if has_large_files(spark, path):
+        records = records.unionByName(_large_arrays(spark, path))
     broken = F.col(RECORD).isNull()
     return records.select(
         "file",
-        F.when(broken, -1).otherwise(F.col("pos")).alias("pos"),
+        F.when(broken, -1).otherwise(F.col("pos")).cast("long").alias("pos"),
         F.when(broken, BAD_FILE).otherwise(OK).alias("status"),
         RECORD,
     )

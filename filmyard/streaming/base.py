@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from filmyard.sinks.keyed_table import KeyedTable
+from filmyard.sinks.keyed_table import SteppedTable
 from filmyard.sinks.parquet_table import ParquetTable
 
 
@@ -17,7 +17,7 @@ class StreamedTable(ABC):
     lies in the same folder as the table because neither is valid without the other.
     """
 
-    table: KeyedTable | ParquetTable
+    table: SteppedTable | ParquetTable
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):

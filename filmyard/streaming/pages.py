@@ -8,7 +8,7 @@ from filmyard.operators.aggregates import dedupe_first
 from filmyard.operators.filters import filter_not_null, find_missing
 from filmyard.operators.records import RECORD, parse_records
 from filmyard.plans.pages import FILM_COLUMNS, page_verdict, with_film_columns, with_film_id
-from filmyard.sinks.keyed_table import KeyedTable
+from filmyard.sinks.keyed_table import FoldedTable
 from filmyard.sinks.parquet_table import ParquetTable
 from filmyard.sinks.target import append_table
 from filmyard.sources.tables import PAGES_SCHEMA
@@ -21,7 +21,7 @@ class StreamedFilms(StreamedTable):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = KeyedTable(spark, f"{folder}/films", ["imdb_id"])
+        self.table = FoldedTable(spark, f"{folder}/films", self._first_page)
         self.quarantine = ParquetTable(spark, f"{folder}/quarantine/pages")
 
     def source(self, reader: DataStreamReader, inbox: str) -> DataFrame:
@@ -37,7 +37,7 @@ class StreamedFilms(StreamedTable):
             append_table(unreadable.select("rec_no", "record_json"), self.quarantine, step)
             one_record = F.lit(1).cast("long").alias("n_records")
             films = find_missing(pages, "record_json").select(*FILM_COLUMNS, one_record)
-            self.table.merge(films, step, self._first_page)
+            self.table.merge(films, step)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -11,7 +11,7 @@ from filmyard.operators.joins import join_null_safe
 from filmyard.plans import ratings as rules
 from filmyard.plans.catalogue import catalogue_films
 from filmyard.plans.intake import quarantine_lines
-from filmyard.sinks.keyed_table import KeyedTable
+from filmyard.sinks.keyed_table import FoldedTable, KeyedTable
 from filmyard.sinks.parquet_table import ParquetTable
 from filmyard.sinks.target import append_table
 from filmyard.sources.csv_files import check_lines
@@ -90,7 +90,7 @@ class DailyActivity(StreamedTable):
 
     def __init__(self, spark: SparkSession, folder: str, catalogue: DataFrame):
         super().__init__(spark, folder)
-        self.table = KeyedTable(spark, f"{folder}/daily_activity", self.KEYS)
+        self.table = FoldedTable(spark, f"{folder}/daily_activity", self._add_up)
         languages = catalogue_films(catalogue, ["original_language"])
         self._languages = materialize(languages, "film-languages")
 
@@ -104,8 +104,7 @@ class DailyActivity(StreamedTable):
         )
         language = F.coalesce("original_language", F.lit("unknown"))
         days = film_days.join(self._languages, "movie_id", "left")
-        with cached(self._add_up(days.withColumn("film_language", language))) as arrivals:
-            self.table.merge(arrivals, step, self._add_up)
+        self.table.merge(days.withColumn("film_language", language), step)
 
     def read(self) -> DataFrame:
         mean = F.col("rating_sum") / F.col("n_ratings")

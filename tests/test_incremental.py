@@ -7,9 +7,9 @@ from filmyard.jobs.catalogue import cast_catalogue_or_keep, cast_catalogue_stric
 from filmyard.jobs.ratings import validate_ratings
 from filmyard.plans.deliveries import each_delivery
 from filmyard.plans.incremental import CurrentCatalogue, CurrentMovies, CurrentRatings
-from filmyard.sinks.keyed_table import KeyedTable
 from filmyard.sources.tables import DataFolder
 from filmyard.statements import sql_for
+from filmyard.storage import Storage
 from tests.building import film_page, listing, page, rating, write_folder
 from tests.comparing import assert_matches_sql, assert_rows, connect, sql_rows
 
@@ -20,15 +20,15 @@ from tests.comparing import assert_matches_sql, assert_rows, connect, sql_rows
 def test_a_job_stopped_within_a_delivery_can_be_run_again(
     spark, awkward_dir, tmp_path, monkeypatch, job
 ):
-    apply = KeyedTable.apply
+    rename = Storage.rename
 
-    def stop_in_second_delivery(self, changes, step, deleted=None):
-        if step == "delivery-2":
+    def stop_in_second_delivery(self, source, target):
+        if "/generation-" in target and target.endswith("delivery-2"):
             raise KeyboardInterrupt
-        apply(self, changes, step, deleted)
+        rename(self, source, target)
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(KeyedTable, "apply", stop_in_second_delivery)
+        patch.setattr(Storage, "rename", stop_in_second_delivery)
         job(spark, awkward_dir, str(tmp_path))
     for _ in range(2):
         result = job(spark, awkward_dir, str(tmp_path))

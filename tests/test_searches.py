@@ -32,8 +32,7 @@ def memberships(spark, sets):
     return small_table(spark, rows, "item bigint, member bigint")
 
 
-@pytest.mark.parametrize(("n", "min_common"), [(500, 1), (500, 3), (500, 6), (1, 1), (4, 3)])
-def test_nearest_items(spark, sets, n, min_common):
+def nearest_by_brute_force(sets, n, min_common):
     expected = []
     for item, own in sets.items():
         partners = [
@@ -43,7 +42,22 @@ def test_nearest_items(spark, sets, n, min_common):
         ]
         partners.sort(key=lambda partner: (-partner[2], -partner[1], partner[0]))
         expected += [(item, place, *partner) for place, partner in enumerate(partners[:n], start=1)]
-    assert_rows(overlap.nearest_items(memberships(spark, sets), n, min_common), expected)
+    return expected
+
+
+@pytest.mark.parametrize(("n", "min_common"), [(500, 1), (500, 3), (500, 6), (1, 1), (4, 3)])
+def test_nearest_items(spark, sets, n, min_common):
+    nearest = overlap.nearest_items(memberships(spark, sets), n, min_common)
+    assert_rows(nearest, nearest_by_brute_force(sets, n, min_common))
+
+
+def test_hits_add_up_when_an_item_spans_batches(spark, sets, request):
+    batch_setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    request.addfinalizer(lambda: spark.conf.unset(batch_setting))
+    spark.conf.set(batch_setting, "37")
+    spark.conf.set(ROWS_PER_LANE_SETTING, "100")
+    nearest = overlap.nearest_items(memberships(spark, sets), 500, 4)
+    assert_rows(nearest, nearest_by_brute_force(sets, 500, 4))
 
 
 def test_a_flood_of_copies_is_not_paired(spark):

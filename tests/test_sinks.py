@@ -13,7 +13,7 @@ from filmyard.sinks.audit import AuditLog, Load, load_audit
 from filmyard.sinks.bulk_load import bulk_load_csv
 from filmyard.sinks.csv_export import current_export, write_csv
 from filmyard.sinks.database import PASSWORD_VARIABLE, URL_SETTING, USER_SETTING, Database
-from filmyard.sinks.keyed_table import KeyedTable
+from filmyard.sinks.keyed_table import FoldedTable, KeyedTable
 from filmyard.sinks.parquet_table import ParquetTable
 from filmyard.sinks.sql_table import SqlTable
 from filmyard.sinks.target import LayoutMismatch, append_table
@@ -204,14 +204,14 @@ def test_an_export_replaces_the_earlier_one_only_once_it_is_whole(spark, tmp_pat
     assert rows_of(exported.select("text", "list")) == [(' a,"b"\n', '["x"]')]
 
 
-def test_a_keyed_table_through_updates_deletes_and_compaction(spark, tmp_path):
-    table = KeyedTable(spark, f"{tmp_path}/table", ["key"], compact_every=2)
+def test_a_folded_table_through_updates_deletes_and_compaction(spark, tmp_path):
+    def latest(rows):
+        return dedupe_last(rows, ["key"], ["version"])
+
+    table = FoldedTable(spark, f"{tmp_path}/table", latest, F.col("gone"), compact_every=2)
 
     def merge(step, *rows):
-        incoming = small_table(spark, rows, "key string, version int, gone boolean")
-        table.merge(
-            incoming, step, lambda both: dedupe_last(both, ["key"], ["version"]), F.col("gone")
-        )
+        table.merge(small_table(spark, rows, "key string, version int, gone boolean"), step)
         return dict(rows_of(table.read().select("key", "version")))
 
     assert merge("s1", ("a", 1, False), (None, 1, False), ("a", 2, False)) == {"a": 2, None: 1}
@@ -221,3 +221,27 @@ def test_a_keyed_table_through_updates_deletes_and_compaction(spark, tmp_path):
     assert merge("s1", ("c", 1, False)) == {None: 2, "b": 1}
     assert merge("1", ("a", 6, False)) == {"a": 6, None: 2, "b": 1}
     assert spark.read.parquet(f"{table.path}/generation-000001/000002-1").count() == 1
+
+
+def test_a_folded_table_counts_each_step_once_across_compactions(spark, tmp_path):
+    def add_up(rows):
+        return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
+    table = FoldedTable(spark, f"{tmp_path}/table", add_up, compact_every=1)
+    for step in ["s1", "s2", "s1", "s3", "s2", "s4"]:
+        table.merge(small_table(spark, [("a", 1), ("a", 2), (step, 1)], "key string, n long"), step)
+    assert dict(rows_of(table.read())) == {"a": 12, "s1": 1, "s2": 1, "s3": 1, "s4": 1}
+
+
+def test_a_keyed_table_keeps_the_last_step_of_each_key(spark, tmp_path):
+    table = KeyedTable(spark, f"{tmp_path}/table", ["key"], compact_every=2)
+
+    def apply(step, *rows):
+        table.apply(small_table(spark, rows, "key string, n int"), step, F.col("n") < 0)
+        return dict(rows_of(table.read()))
+
+    assert apply("s1", ("a", 9), (None, 9)) == {"a": 9, None: 9}
+    assert apply("s2", ("a", -1), (None, None)) == {None: None}
+    assert apply("s3", ("b", 1)) == {None: None, "b": 1}
+    assert apply("s4", ("a", 2)) == {"a": 2, None: None, "b": 1}
+    assert apply("s2", ("a", -1)) == {"a": 2, None: None, "b": 1}
