@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from filmyard.functions.patterns import spark_pattern
+from filmyard.functions.patterns import contains, spark_pattern
 
 # The two ways to write a running time: '1 hour 42 minutes' and '102 minutes'.
 DURATION_FORMS = (r"(\d+)\s*ho?u?r?s?\s*(\d*)", r"(\d+)\s*m")
@@ -17,3 +17,18 @@ def minutes_in(text: Column) -> Column:
         for group in (1, 2, 3)
     )
     return hours * 60 + extra_minutes + plain_minutes
+
+
+def duration_pitfall(text: Column, minutes: Column) -> Column:
+    """Why ``minutes`` is probably not what the text means, or null.
+
+    'read_as_zero' is for texts like '102 Minutes', 'decimal_hours' for '1.5 hours', and
+    'minutes_dropped' for '1 hour, 42 minutes'.
+    """
+    whole_hours = minutes % 60 == 0
+    minutes_set_off = contains(text, r"\d\s*ho?u?r?s?(?:[,.]|\sand)\s*\d")
+    return (
+        F.when((minutes == 0) & contains(text, "[1-9]"), "read_as_zero")
+        .when(whole_hours & contains(text, r"\d[.,]\d+\s*h"), "decimal_hours")
+        .when(whole_hours & minutes_set_off, "minutes_dropped")
+    )

@@ -90,8 +90,8 @@ def whole_number_value(value: Column) -> Column:
 
 def list_value(value: Column) -> Column:
     """A list as it is, any other value as a list of its text, and null for JSON null."""
-    text = value.cast("string")
-    return F.coalesce(value.try_cast("array<string>"), F.when(text.isNotNull(), F.array(text)))
+    items = F.coalesce(value.try_cast("array<string>"), F.array(value.cast("string")))
+    return F.when(value.isNotNull() & ~F.is_variant_null(value), items)
 
 
 def flat_text(value: Column, separator: str = " ") -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from filmyard.functions.patterns import first_match
+from filmyard.functions.patterns import contains, first_match
 
 # The two ways to write an amount: '$21.5 million' and '$21,500,000'.
 AMOUNT_FORMS = {
@@ -28,3 +28,20 @@ def dollar_value(amount: Column) -> Column:
 def currency_of(text: Column) -> Column:
     """The first currency that the text names, such as '$', 'HK$' or '£'; else null."""
     return first_match(text, CURRENCY)
+
+
+def amount_pitfall(text: Column, value: Column) -> Column:
+    """Why ``value`` is probably not what the text means, or null.
+
+    'lost_to_dash' is for texts like '$5 million (1990–1991)', 'dot_for_thousands' for '$1.234',
+    and 'foreign_dollars' for 'HK$3 million'.
+    """
+    dash_follows = contains(text, r"\$\s*\d[\d.]*(?:\s*[mb]illi?on|,\d{3}).*[-—–]")
+    dotted = contains(text, r"\$\s*\d{1,3}\.\d{3}")
+    currency = currency_of(text)
+    foreign = currency.endswith("$") & ~currency.isin("$", "US$", "USD$")
+    return (
+        F.when(value.isNull() & dash_follows, "lost_to_dash")
+        .when((value.isNull() | (value < 1000)) & dotted, "dot_for_thousands")
+        .when(value.isNotNull() & foreign, "foreign_dollars")
+    )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filmyard.functions.cells import without_noise
 from filmyard.operators import profile
 from filmyard.operators.columns import fill_from_fallback, rename_columns, stack
 from filmyard.operators.filters import filter_not_null, filter_range, find_mismatches, is_missing
@@ -23,6 +24,9 @@ GRIDS = {
     "revenue_under_1bn": ("box_office", "revenue", 10**7, 10**9),
 }
 
+# Two figures conflict if one is more than this many times the other.
+CONFLICT_FACTOR = 3
+
 
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return movies.pairs_of(DataFolder(spark, data_dir))
@@ -101,6 +105,29 @@ def compare_numeric_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return rename_columns(grids, {"x_cell": "wiki_cell", "y_cell": "catalogue_cell"})
 
 
+def conflicting_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the runtimes and amounts of the movies table that the film's page flatly contradicts.
+
+    The catalogue wins wherever it has a figure, so its errors pass unseen. One row per movie and
+    figure on which the sources differ over threefold. ``unit_slip`` marks those that would agree
+    if one were read in thousands, millions and so on, such as a budget of 30 for $30 million.
+    """
+    figures = {
+        field: {"in_catalogue": F.col(own).cast("double"), "on_page": F.col(from_page)}
+        for field, (own, from_page) in movies.GAP_FILLS.items()
+    }
+    # In powers of ten; null unless both figures are positive.
+    gap = without_noise(F.abs(F.log10("on_page") - F.log10("in_catalogue")))
+    tolerance = without_noise(F.log10(F.lit(CONFLICT_FACTOR)))
+    beyond_thousands = without_noise(F.abs(gap - 3 * F.round(gap / 3)))
+    return (
+        movies.true_pairs(_pairs(spark, data_dir))
+        .select("row_no", "rec_no", "imdb_id", stack("field", figures))
+        .where(gap > tolerance)
+        .withColumn("unit_slip", beyond_thousands <= tolerance)
+    )
+
+
 def compare_release_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-tabulate the two sources' release years, so that wrongly matched films stand out.
 

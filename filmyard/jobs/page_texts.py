@@ -2,13 +2,13 @@
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from filmyard.functions import dates, json_values, money
+from filmyard.functions import dates, durations, json_values, money
 from filmyard.functions.patterns import contains, replace_all
 from filmyard.operators import normalize, profile
-from filmyard.operators.columns import compute_once, derive_columns
+from filmyard.operators.columns import compute_once, derive_columns, stack
 from filmyard.operators.filters import filter_not_null, find_non_strings, find_unmatched
 from filmyard.operators.records import RECORD, record_entries
 from filmyard.plans import page_keys, pages
@@ -109,6 +109,32 @@ def unmatched_field_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def misread_field_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the amounts and running times that the simple parsing rules are known to get wrong.
+
+    One row per page and such column, with its text, the ``value`` that it is read as, and the
+    ``pitfall``. These are the cells to correct by hand, or the reasons to refine a rule.
+    """
+    pitfalls = {
+        "box_office": money.amount_pitfall,
+        "budget": money.amount_pitfall,
+        "running_time": durations.duration_pitfall,
+    }
+    texts = pages.with_texts(DataFolder(spark, data_dir).pages, list(pitfalls))
+    parsed = (
+        texts.withColumns({f"raw_{name}": F.col(name) for name in pitfalls})
+        .transform(pages.parse_amounts)
+        .transform(normalize.normalize_duration, "running_time", into="running_time")
+    )
+
+    def reading(name: str) -> dict[str, Column]:
+        text, value = F.col(f"raw_{name}"), F.col(name)
+        return {"raw_text": text, "value": value, "pitfall": pitfalls[name](text, value)}
+
+    readings = stack("column_name", {name: reading(name) for name in pitfalls})
+    return filter_not_null(parsed.select("rec_no", readings), "pitfall")
+
+
 def coarse_release_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the release texts that yield no exact day by their shape, to show which forms to add.
 

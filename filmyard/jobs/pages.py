@@ -42,6 +42,15 @@ def wiki_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.key_census(DataFolder(spark, data_dir).pages, "rec_no")
 
 
+def near_miss_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the keys that cleaning passes over only because of case, punctuation or a plural.
+
+    One row per such key, with the ``known_key`` that it resembles. ``n_pages_without`` counts its
+    pages that have no known key for that field, and so would gain from a new synonym.
+    """
+    return pages.near_miss_keys(DataFolder(spark, data_dir).pages)
+
+
 def filter_film_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell film pages from series, people and stubs, with the reason for each rejection.
 

@@ -1,11 +1,6 @@
--- uses: page_entries, judged_pages
+-- uses: page_entries, judged_pages, alt_title_keys
 SELECT
     rec_no, field AS title_key, items AS titles,
     (count(*) OVER (PARTITION BY rec_no))::INT AS n_alt_keys, url
 FROM page_entries JOIN judged_pages USING (rec_no)
--- The keys under which pages give a title in another language or script.
-WHERE field IN (
-    'Also known as', 'Arabic', 'Cantonese', 'Chinese', 'French', 'Hangul', 'Hebrew', 'Hepburn',
-    'Japanese', 'Literally', 'Mandarin', 'McCune-Reischauer', 'Original title', 'Polish',
-    'Revised Romanization', 'Romanized', 'Russian', 'Simplified', 'Traditional', 'Yiddish'
-)
+WHERE field IN (FROM alt_title_keys)

@@ -1,24 +1,9 @@
 -- One row per page and standard field, from the strongest key present; other keys pass through.
--- uses: page_entries
-WITH rules(standard, keys) AS (VALUES
-    ('Writer(s)', ['Written by', 'Story by', 'Screenplay by', 'Screen story by', 'Adaptation by']),
-    ('Release date', ['Released', 'Release Date', 'Original release']),
-    ('Composer(s)', ['Theme music composer', 'Music by']),
-    ('Producer(s)', ['Producer', 'Produced by']),
-    ('Production company(s)', ['Productioncompany ', 'Productioncompanies ']),
-    ('Country', ['Country of origin']),
-    ('Director', ['Directed by']),
-    ('Distributor', ['Distributed by']),
-    ('Editor(s)', ['Edited by']),
-    ('Running time', ['Length'])
-), ranks AS (
-    SELECT standard, unnest(keys || [standard]) AS field, unnest(range(len(keys) + 1)) AS rank
-    FROM rules
-)
+-- uses: page_entries, synonym_ranks
 SELECT
     rec_no, delivery, coalesce(standard, e.field) AS field, e.field AS source_key,
     standard IS NOT NULL AS has_rule, kind, string, items, text,
     (count(*) OVER rivals - 1)::INT AS n_discarded
-FROM page_entries e LEFT JOIN ranks USING (field)
+FROM page_entries e LEFT JOIN synonym_ranks USING (field)
 WINDOW rivals AS (PARTITION BY rec_no, coalesce(standard, e.field))
 QUALIFY row_number() OVER (rivals ORDER BY rank) = 1

@@ -40,7 +40,7 @@ def require_columns(table: DataFrame, names: Iterable[str]) -> None:
 def select_columns(table: DataFrame, names: Sequence[str]) -> DataFrame:
     """Keep ``names``, in that order."""
     require_columns(table, names)
-    return table.select(*map(quoted, names))
+    return table.selectExpr(*map(quoted, names))
 
 
 def drop_columns(table: DataFrame, names: Collection[str]) -> DataFrame:

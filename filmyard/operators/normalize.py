@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from filmyard.functions import dates, durations, json_values, money
 from filmyard.functions.patterns import Patterns, first_match, replace_all
-from filmyard.operators.columns import column, derive_columns
+from filmyard.operators.columns import column, compute_once, derive_columns
 
 
 def flatten_lists(table: DataFrame, names: Collection[str], separator: str = " ") -> DataFrame:
@@ -39,8 +39,11 @@ def extract_first_match(
 
 
 def extract_key(table: DataFrame, name: str, pattern: str, into: str) -> DataFrame:
-    """Put the first id of the given shape that a link or text holds, or null, into ``into``."""
-    return extract_first_match(table, name, pattern, into)
+    """Put the first id of the given shape that a link or text holds, or null, into ``into``.
+
+    It is extracted once, however many filters and joins go on to test it.
+    """
+    return compute_once(table, into, first_match(column(name), pattern))
 
 
 def normalize_money(table: DataFrame, name: str, into: str) -> DataFrame:

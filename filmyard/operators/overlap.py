@@ -46,15 +46,18 @@ def _fingerprints(memberships: DataFrame, min_size: int) -> DataFrame:
     return materialize(items.where(F.col("size") >= min_size), "fingerprints")
 
 
-def _with_counts(memberships: DataFrame, sizes: DataFrame, large: HotKeys) -> DataFrame:
-    """The rows of the items in ``sizes``, with that ``size`` and their member's ``spread``."""
+def _with_counts(
+    memberships: DataFrame, sizes: DataFrame, large: HotKeys
+) -> tuple[DataFrame, HotKeys]:
+    """The rows of the items in ``sizes`` with their ``size`` and ``spread``; the heavy members."""
     spreads = memberships.groupBy("member").agg(F.count("*").alias("spread"))
     common = HotKeys.from_sizes(spreads, "member", "spread", spread_by=["item"])
-    return materialize(common.join(large.join(memberships, sizes), spreads), "counted-members")
+    rows = common.join(large.join(memberships, sizes), spreads)
+    return materialize(rows, "counted-members"), common
 
 
 def _partner_lists(
-    probes: DataFrame, listed: DataFrame, min_size_ratio: Fraction = Fraction(0)
+    probes: DataFrame, listed: DataFrame, common: HotKeys, min_size_ratio: Fraction = Fraction(0)
 ) -> DataFrame:
     """For each probe, as ``partners``, the larger items of comparable size that list its member."""
     n_lists = F.ceil(F.col("spread") / HOLDERS_PER_LIST).cast("int")
@@ -62,9 +65,8 @@ def _partner_lists(
     holders = listed.groupBy("member", F.pmod(F.hash("item"), n_lists).alias("list_no")).agg(
         F.collect_list(own).alias("holders")
     )
-    busy = HotKeys.measure(probes, "member", spread_by=["item"])
     requests = probes.withColumn("list_no", F.explode(F.sequence(F.lit(0), n_lists - 1)))
-    fetched = busy.join(requests.withColumn("own", own), holders, also_on=["list_no"])
+    fetched = common.join(requests.withColumn("own", own), holders, also_on=["list_no"])
 
     def is_partner(holder: Column) -> Column:
         low, high = min_size_ratio.as_integer_ratio()
@@ -142,24 +144,23 @@ def _count_common(
 def _pairs_sharing(memberships: DataFrame, sizes: DataFrame, min_common: int) -> DataFrame:
     """Each pair of the items in ``sizes`` with at least ``min_common`` members in common, once."""
     large = HotKeys.from_sizes(sizes, "item", "size", spread_by=["member"])
-    rows = _with_counts(memberships, sizes, large)
+    rows, common = _with_counts(memberships, sizes, large)
 
     # A member whose holders fit into one list is cheaper to probe than to look up afterwards.
     widespread = rows.where(F.col("spread") > HOLDERS_PER_LIST)
     commonness = F.struct("spread", "member")
-    set_aside = (
-        top_per_group(widespread, ["item"], [commonness.desc()], min_common - SHARED_PROBES)
-        .groupBy("item")
-        .agg(F.min(commonness).alias("limit"), F.count("*").alias("n_set_aside"))
+    set_aside = top_per_group(widespread, ["item"], [commonness.desc()], min_common - SHARED_PROBES)
+    set_aside = materialize(set_aside, "set-aside")
+    limits = set_aside.groupBy("item").agg(
+        F.min(commonness).alias("limit"), F.count("*").alias("n_set_aside")
     )
-    marked = large.join(rows, set_aside, "left").select(
-        *rows.columns,
-        F.coalesce(commonness < F.col("limit"), F.lit(True)).alias("is_probe"),
-        (min_common - F.coalesce("n_set_aside", F.lit(0))).alias("need"),
+    probes = (
+        large.join(rows, limits, "left")
+        .where(F.col("limit").isNull() | (commonness < F.col("limit")))
+        .select(*rows.columns, (min_common - F.coalesce("n_set_aside", F.lit(0))).alias("need"))
     )
-    marked = materialize(marked, "probes")
-    candidates = _candidates(_partner_lists(marked.where("is_probe"), marked), large)
-    counted = _count_common(candidates, marked.where(~F.col("is_probe")), marked, sizes, large)
+    candidates = _candidates(_partner_lists(probes, rows, common), large)
+    counted = _count_common(candidates, set_aside, widespread, sizes, large)
     return counted.where(F.col("n_common") >= min_common)
 
 
@@ -223,9 +224,11 @@ def _pairs_alike(
         return size - F.ceil(size * in_common.numerator / in_common.denominator) + need
 
     marks = {"is_probe": prefix_length(share_of_smaller), "is_listed": prefix_length(share)}
-    marked = _mark_rarest(_with_counts(memberships, sizes, large), large, marks)
+    rows, common = _with_counts(memberships, sizes, large)
+    marked = _mark_rarest(rows, large, marks)
     probes = marked.where("is_probe").withColumn("need", F.lit(need))
-    candidates = _candidates(_partner_lists(probes, marked.where("is_listed"), share), large)
+    partner_lists = _partner_lists(probes, marked.where("is_listed"), common, share)
+    candidates = _candidates(partner_lists, large)
     # Here both items have set members aside, so the count starts afresh.
     counted = _count_common(candidates.withColumn("n_hits", F.lit(0)), marked, marked, sizes, large)
     return counted.where(_jaccard() >= float(share))

@@ -52,6 +52,9 @@ LIST_FIELDS = {
 }
 FILM_FIELDS = STRING_FIELDS | PARSED_FIELDS | LIST_FIELDS
 
+# What keys may differ in and still look alike: all but letters and digits, and a plural ending.
+KEY_NOISE = r"s[^\p{L}\p{N}]*\z|[^\p{L}\p{N}]"
+
 # The list columns that name people.
 CREDIT_ROLES = (
     "director", "producers", "writers", "starring", "cinematography", "editors", "composers"

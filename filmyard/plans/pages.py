@@ -5,7 +5,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmyard.functions import json_values
@@ -17,7 +17,7 @@ from filmyard.operators.filters import filter_not_null
 from filmyard.operators.records import RECORD
 from filmyard.operators.skew import HotKeys
 from filmyard.plans import page_keys as keys
-from filmyard.workspace import materialize
+from filmyard.workspace import materialize, small_table
 
 FILM_COLUMNS = ("rec_no", "imdb_id", *keys.FILM_FIELDS)
 
@@ -133,6 +133,37 @@ def discarded_pages(pages: DataFrame) -> DataFrame:
     )
 
 
+def _known_keys(spark: SparkSession) -> DataFrame:
+    """Each ``known_key`` that the rules read, with all ``synonyms`` of its field."""
+    groups = [records.alias_order(keys.ALIASES, field) for field in keys.FILM_FIELDS.values()]
+    groups += [[key] for key in (keys.SERIES_KEY, *keys.ALT_TITLE_KEYS)]
+    rows = [(key, group) for group in groups for key in group]
+    return small_table(spark, rows, "known_key string, synonyms array<string>")
+
+
+def near_miss_keys(pages: DataFrame) -> DataFrame:
+    """The keys that no rule reads though they look like one that is read, and what that loses."""
+
+    def look(key: str) -> Column:
+        return F.regexp_replace(F.lower(key), keys.KEY_NOISE, "").alias("look")
+
+    known = _known_keys(pages.sparkSession).select("*", look("known_key"))
+    known = dedupe_first(known, ["look"], "known_key")
+    used = pages.select("delivery", F.map_keys(RECORD).alias("page_keys"))
+    return (
+        used.withColumn("field", F.explode("page_keys"))
+        .select("*", look("field"))
+        .join(F.broadcast(known), "look")  # At most one row per key of the rules.
+        .where(~F.array_contains("synonyms", F.col("field")))
+        .groupBy("field", "known_key")
+        .agg(
+            F.count("*").alias("n_pages"),
+            F.count_if(~F.arrays_overlap("page_keys", "synonyms")).alias("n_pages_without"),
+            F.min("delivery").alias("first_delivery"),
+        )
+    )
+
+
 def standard_records(pages: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Each film's first page with alternate titles gathered, synonyms merged and its id added."""
     film_id = F.coalesce(F.col("imdb_id").cast("variant"), F.parse_json(F.lit("null")))

@@ -17,7 +17,7 @@ from tests.comparing import assert_rows
 
 BLOCK_BYTES = 200
 # All texts here, the broken ones too, are made up for the test.
-FRAGMENTS = ["{", "}", "},{", "[", "]", '"', '""', "\\", '\\"', ",", "\n", "\r\n", " ", "é영", "x" * 90]
+FRAGMENTS = [*'{}[]"\\,\n ', "},{", '""', '\\"', "\r\n", "é영", "x" * 90]
 FILLER = json.dumps({"plot": "x" * BLOCK_BYTES})
 
 

@@ -16,12 +16,16 @@ from filmyard.sources.tables import DataFolder
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
 
-def plan_of(table):
+def plan_of(table, mode="formatted"):
     with redirect_stdout(io.StringIO()) as text:
-        table.explain("formatted")
+        table.explain(mode)
     return text.getvalue()
 
 
+def movies_table(spark, data_dir):
+    return movies.movies_of(DataFolder(spark, data_dir))
+
+
 def count_nodes(plan, name):
     return len(re.findall(rf"^\(\d+\) {name}", plan, re.MULTILINE))
 
@@ -61,6 +65,16 @@ def test_ratings_are_counted_before_their_one_shuffle(spark, sample_dir):
     assert "rated_at" not in plan
 
 
+@pytest.mark.parametrize(
+    "job", [pages.film_credits, pages.dedupe_wiki_films, comparison.join_film_sources, movies_table]
+)
+def test_page_cleaning_generates_no_method_too_long_to_compile(spark, sample_dir, request, job):
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.adaptive.enabled"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    code = plan_of(job(spark, sample_dir), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) <= 8000
+
+
 def test_a_hot_film_id_is_joined_in_lanes(spark, awkward_dir):
     assert "_lane" in plan_of(movies.pairs_of(DataFolder(spark, awkward_dir)))
 

@@ -204,6 +204,30 @@ def test_an_export_replaces_the_earlier_one_only_once_it_is_whole(spark, tmp_pat
     assert rows_of(exported.select("text", "list")) == [(' a,"b"\n', '["x"]')]
 
 
+def test_a_bulk_load_goes_on_from_the_middle_of_a_large_file(spark, tmp_path, request, monkeypatch):
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.files.maxPartitionBytes"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    rows = [(number % 90, None if number % 7 == 0 else f" {number % 9} ") for number in range(300)]
+    text = "id,note\n" + "".join(f"{number},{note or ''}\n" for number, note in rows)
+    inbox, types = write_files(tmp_path / "in", {"all.csv": text}), {"id": "int", "note": "string"}
+    table = ParquetTable(spark, f"{tmp_path}/table")
+    store = table.store
+
+    def stop_after_one_piece(piece, load_id):
+        if table.exists():
+            raise KeyboardInterrupt
+        return store(piece, load_id)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(table, "store", stop_after_one_piece)
+        bulk_load_csv(
+            spark, inbox, types, table, f"{tmp_path}/journal", piece_bytes=600, cut_large_files=True
+        )
+    assert 0 < table.count() < len(rows)
+    bulk_load_csv(spark, inbox, types, table, f"{tmp_path}/journal")
+    assert_rows(table.read(), rows)
+
+
 def test_a_folded_table_through_updates_deletes_and_compaction(spark, tmp_path):
     def latest(rows):
         return dedupe_last(rows, ["key"], ["version"])
