@@ -16,6 +16,8 @@ from filmyard.sources.files import file_reader, source_file
 from filmyard.workspace import materialize
 
 TASK_BYTES_SETTING = "spark.sql.files.maxPartitionBytes"
+# However small a task's share is set, a smaller file than this is faster to read whole.
+MIN_LARGE_BYTES = 32 * 2**20
 # A quote or brace that is never closed would make one record of all the rest of its file.
 MAX_RECORD_BYTES = 128 * 2**20
 
@@ -26,7 +28,8 @@ _ENDS_IN_QUOTES = rf'\A(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
 
 def is_large(spark: SparkSession) -> Column:
     """Whether a scan's file holds more than one task's share; a filter on it skips whole files."""
-    return F.col("_metadata.file_size") > bytes_setting(spark, TASK_BYTES_SETTING)
+    limit = max(bytes_setting(spark, TASK_BYTES_SETTING), MIN_LARGE_BYTES)
+    return F.col("_metadata.file_size") > limit
 
 
 def has_large_files(spark: SparkSession, path: str) -> bool:

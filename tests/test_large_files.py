@@ -6,6 +6,7 @@ import io
 import json
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from filmyard.sources import large_files
 from filmyard.sources.csv_files import MISSING_TOKENS, read_csv_raw
 from filmyard.sources.json_files import read_json_records
 from tests.building import write_files
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, rows_of
 
 BLOCK_BYTES = 200
 # All texts here, the broken ones too, are made up for the test.
@@ -22,7 +23,8 @@ FILLER = json.dumps({"plot": "x" * BLOCK_BYTES})
 
 
 @pytest.fixture(autouse=True)
-def small_blocks(spark):
+def small_blocks(spark, monkeypatch):
+    monkeypatch.setattr(large_files, "MIN_LARGE_BYTES", 0)
     spark.conf.set(large_files.TASK_BYTES_SETTING, BLOCK_BYTES)
     yield
     spark.conf.unset(large_files.TASK_BYTES_SETTING)
@@ -92,6 +94,21 @@ def test_csv_records_may_span_lines_and_blocks(spark, as_if_large, tmp_path):
     assert_rows(records.withColumn("file", file_name()), expected)
 
 
+def test_the_sample_files_read_alike_both_ways(spark, large_sample_dir, tmp_path):
+    def land(table):
+        files = pq.read_table(f"{large_sample_dir}/{table}.parquet").to_pylist()
+        texts = {str(file["file_no"]): file["file_text"] for file in files}
+        return write_files(tmp_path / table, texts)
+
+    pages, catalogue = land("wiki_files"), land("catalogue_files")
+    spark.conf.set(large_files.TASK_BYTES_SETTING, "6kb")
+    assert all(large_files.has_large_files(spark, folder) for folder in (pages, catalogue))
+    cut_pages, cut_records = pages_read(spark, pages), rows_of(read_csv_raw(spark, catalogue))
+    spark.conf.unset(large_files.TASK_BYTES_SETTING)
+    assert pages_read(spark, pages) == cut_pages
+    assert_rows(read_csv_raw(spark, catalogue), cut_records)
+
+
 def test_a_record_that_never_ends_is_not_gathered(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(large_files, "MAX_RECORD_BYTES", 2 * BLOCK_BYTES)
     wrapped = write_files(tmp_path / "json", {"a.json": f'[{{"all": [{FILLER},{FILLER}]}}]'})
