@@ -85,16 +85,12 @@ def parse_amounts(texts: DataFrame) -> DataFrame:
     )
 
 
-def with_film_columns(films: DataFrame) -> DataFrame:
-    """Add the typed columns of ``FILM_FIELDS`` to each record."""
-    # Looking the values up in a step of their own keeps the generated code under the 8,000 bytes
-    # beyond which the JVM would only interpret it.
-    values = {name: field_value(field) for name, field in keys.FILM_FIELDS.items()}
+def _type_values(values: DataFrame) -> DataFrame:
+    """Turn the JSON values in the columns of ``FILM_FIELDS`` into typed ones."""
     plain = {name: json_values.string_value(F.col(name)) for name in keys.STRING_FIELDS}
     lists = {name: json_values.list_value(F.col(name)) for name in keys.LIST_FIELDS}
     return (
-        films.withColumns(values)
-        .withColumns(plain | lists)
+        values.withColumns(plain | lists)
         .transform(normalize.flatten_lists, keys.PARSED_FIELDS)
         .transform(parse_amounts)
         .transform(normalize.normalize_date, "release_date", into="release_date")
@@ -102,6 +98,14 @@ def with_film_columns(films: DataFrame) -> DataFrame:
     )
 
 
+def with_film_columns(films: DataFrame) -> DataFrame:
+    """Add the typed columns of ``FILM_FIELDS`` to each record."""
+    # Looking the values up in a step of their own keeps the generated code under the 8,000 bytes
+    # beyond which the JVM would only interpret it.
+    values = {name: field_value(field) for name, field in keys.FILM_FIELDS.items()}
+    return _type_values(films.withColumns(values))
+
+
 def clean_wiki(pages: DataFrame) -> DataFrame:
     """One row of ``FILM_COLUMNS`` per film, from its first page.
 
@@ -213,8 +217,9 @@ def clean_wiki_with_extras(pages: DataFrame) -> DataFrame:
     standard = materialize(standard_records(pages), "standard-records")
     used = {"imdb_id", *keys.FILM_FIELDS.values()}
     extras = [field for field in kept_fields(field_sparsity(standard)) if field not in used]
-    films = with_film_columns(standard).select(*FILM_COLUMNS, RECORD)
-    return records.records_to_table(films, extras)
+    values = {name: F.col(RECORD)[field] for name, field in keys.FILM_FIELDS.items()}
+    films = standard.withColumns(values).select(*FILM_COLUMNS, RECORD)
+    return _type_values(records.records_to_table(films, extras))
 
 
 def schema_drift(pages: DataFrame) -> DataFrame:
