@@ -1,7 +1,8 @@
 """A Spark session with the settings that suit this library."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -38,10 +39,24 @@ def build_session(
     return builder.getOrCreate()
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a SQL setting a value while a block runs."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def bytes_setting(spark: SparkSession, name: str) -> int:
     """A size that the session sets, such as '10MB', as a number of bytes."""
-    setting = spark.conf.get(name).strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    size = spark.conf.get(name).strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", size).groups()
     return int(number) * 1024 ** " kmgtp".index(unit or " ")
 
 

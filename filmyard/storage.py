@@ -34,6 +34,11 @@ class Storage:
         location = self._path(path)
         return location.getFileSystem(self._configuration), location
 
+    def qualified(self, path: str) -> str:
+        """The absolute path with the scheme of its file system."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toString()
+
     def exists(self, path: str) -> bool:
         """Whether a file or folder is there."""
         system, location = self._locate(path)
@@ -82,11 +87,15 @@ class Storage:
 
     def write_text(self, path: str, text: str) -> None:
         """Create a small UTF-8 file, whole or not at all."""
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Create a small file, whole or not at all."""
         with self.publishing(path) as draft:
             system, location = self._locate(draft)
             stream = system.create(location, False)
             try:
-                stream.write(text.encode())
+                stream.write(content)
             finally:
                 stream.close()
 
@@ -112,7 +121,7 @@ class Storage:
             yield draft
             self.rename(draft, path)
         except BaseException:
-            self._remove(draft)
+            self.remove_own(draft)
             raise
 
     @contextmanager
@@ -122,8 +131,9 @@ class Storage:
         try:
             yield folder
         finally:
-            self._remove(folder)
+            self.remove_own(folder)
 
-    def _remove(self, own_path: str) -> None:
+    def remove_own(self, own_path: str) -> None:
+        """Remove a path whose random name this run of the library chose itself."""
         system, location = self._locate(own_path)
         system.delete(location, True)

@@ -1,22 +1,30 @@
 """Intermediate tables, kept where every executor can reach them."""
 
+import io
 import tempfile
+import zipfile
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 from uuid import uuid4
+from weakref import WeakKeyDictionary, WeakSet
 
 import pyarrow as pa
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from filmyard.session import runs_in_one_process
+from filmyard.session import runs_in_one_process, setting
 from filmyard.storage import Storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+_materialized: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_supplied: WeakSet[SparkContext] = WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -59,10 +67,41 @@ def materialize(rows: DataFrame, label: str, **options: object) -> DataFrame:
     """Compute ``rows`` once and cut their lineage.
 
     The result is a table in the shared folder, so it outlives any executor, later steps read
-    only the columns they need, and the planner sees its true size when it chooses a join.
+    only the columns they need, and the planner sees its true size when it chooses a join. The
+    shuffle files behind it are of no further use and are dropped at once.
     """
-    parent = _scratch_folder.get() or _application_folder(rows.sparkSession)
-    return write_table(rows, _unused_path(parent, label), **options)
+    spark = rows.sparkSession
+    path = _unused_path(_scratch_folder.get() or _application_folder(spark), label)
+    with setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
+        table = write_table(rows, path, **options)
+    _materialized[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned and that nothing will read again.
+
+    Any other DataFrame is left alone.
+    """
+    for table in tables:
+        if path := _materialized.pop(table, None):
+            Storage(table.sparkSession).remove_own(path)
+
+
+def supply_package(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this package, even where it is not installed."""
+    if spark.sparkContext in _supplied:
+        return
+    package = Path(__file__).parent
+    if package.is_dir():
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+            for module in sorted(package.rglob("*.py")):
+                archive.write(module, module.relative_to(package.parent))
+        storage, path = Storage(spark), f"{new_folder(spark, package.name)}.zip"
+        storage.write_bytes(path, content.getvalue())
+        spark.sparkContext.addPyFile(storage.qualified(path))
+    _supplied.add(spark.sparkContext)
 
 
 @contextmanager
