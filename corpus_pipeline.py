@@ -25,17 +25,25 @@ def _beside_row(docs: DataFrame, *columns: str) -> DataFrame:
     return docs.select(*columns, F.struct("*").withField("text", F.lit("")).alias("row"))
 
 
+def _rewritten(result: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` with an operator's new text, and ``n_chars`` kept in step with it."""
+    changes = {"text": F.col("text")}
+    if "n_chars" in docs.columns:
+        changes["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return disclose(result, **changes)
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Strip each source's boilerplate. Short, repetitive and depleted documents go, as do nulls."""
     judged = apply_quality_rules(_beside_row(docs, "doc_id", "text", "source"))
-    return disclose(judged.where("kept"), text=F.col("text"))
+    return _rewritten(judged.where("kept"), docs)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that match earlier ones. A document goes if this takes its last word."""
     deduplicated = dedupe_lines(_beside_row(docs, "doc_id", "text"))
     stays = (F.col("n_removed_lines") == 0) | F.col("text").rlike(r"\S")
-    return disclose(deduplicated.where(stays), text=F.col("text"))
+    return _rewritten(deduplicated.where(stays), docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
