@@ -57,7 +57,7 @@ def export_rating_counts(
     """Export one CSV line per film with a count per rating value, and list the cells read back.
 
     Every value that occurs gets a column, on the scale or not. The export goes to ``rating_counts``
-    and supersedes any earlier one there.
+    and replaces any earlier one there.
     """
     out_dir = out_dir or new_folder(spark, "rating-export")
     pivot = rules.rating_pivot(DataFolder(spark, data_dir).ratings)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmyard.operators.bipartite import resident_edges
-from filmyard.workspace import materialize
+from filmyard.workspace import materialize, materialize_instead
 
 DAMPING = 0.85
 
@@ -21,7 +21,7 @@ def rank_people(credits: DataFrame, iterations: int = 10) -> DataFrame:
     score = ((1 - DAMPING) + DAMPING * F.sum("share")).alias("score")
 
     side = "imdb_id" if iterations % 2 else "person"
-    nodes = edges.groupBy(side).agg(degree, F.lit(1.0).alias("score"))
+    stored = nodes = edges.groupBy(side).agg(degree, F.lit(1.0).alias("score"))
     with resident_edges(edges, many="person", few="imdb_id") as attach:
         for _ in range(iterations):
             shares = nodes.select(side, (F.col("score") / F.col("degree")).alias("share"))
@@ -29,5 +29,5 @@ def rank_people(credits: DataFrame, iterations: int = 10) -> DataFrame:
             side = other_side[side]
             nodes = received.groupBy(side).agg(degree, score)
             if side == "person":
-                nodes = materialize(nodes, "scores")
+                stored = nodes = materialize_instead(nodes, "scores", stored)
     return nodes.withColumnRenamed("degree", "n_films")

@@ -10,7 +10,7 @@ from filmyard.functions.cells import without_noise
 from filmyard.operators.bipartite import resident_edges
 from filmyard.operators.skew import HotKeys
 from filmyard.plans.ratings import SCALE
-from filmyard.workspace import materialize
+from filmyard.workspace import materialize, materialize_instead
 
 
 @dataclass(frozen=True)
@@ -33,11 +33,11 @@ class BiasModel:
             mean = (SCALE[0] + SCALE[-1]) / 2
         offset = F.sum(F.col("rating") - mean - F.col("offset")) / (F.count("*") + damping)
         ratings = ratings.select("user_id", "movie_id", "rating")
-        rows = ratings.withColumn("offset", F.lit(0.0))
+        films = rows = ratings.withColumn("offset", F.lit(0.0))
         with resident_edges(ratings, many="user_id", few="movie_id") as attach:
             for _ in range(passes):
-                films = rows.groupBy("movie_id").agg(offset.alias("offset"))
-                films = materialize(films, "film-offsets")
+                refitted = rows.groupBy("movie_id").agg(offset.alias("offset"))
+                films = materialize_instead(refitted, "film-offsets", films)
                 users = attach["movie_id"](films).groupBy("user_id").agg(offset.alias("offset"))
                 rows = attach["user_id"](users)
             return cls(mean, films, materialize(users, "user-offsets"))

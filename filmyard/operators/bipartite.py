@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmyard.operators.skew import LANE, HotKeys
-from filmyard.session import bytes_setting
+from filmyard.session import BROADCAST_LIMIT_SETTING, bytes_setting
 from filmyard.workspace import cached
 
-BROADCAST_LIMIT_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 # What a broadcast table takes for one node with a short key and one number.
 BYTES_PER_NODE = 48
 MIN_PARTITION_EDGES = 10_000

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmyard.operators.skew import HotKeys
-from filmyard.workspace import materialize
+from filmyard.workspace import materialize, materialize_instead
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -49,5 +49,5 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     edges = materialize(edges.distinct(), "edges")
     steps = cycle((_small_star, _large_star))
     while not _forms_stars(edges):
-        edges = materialize(next(steps)(edges), "edges")
+        edges = materialize_instead(next(steps)(edges), "edges", edges)
     return edges.toDF("node", "component")

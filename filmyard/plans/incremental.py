@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from filmyard.operators.aggregates import dedupe_first, dedupe_last
 from filmyard.operators.filters import drop_rows_where, filter_equals, filter_not_null
+from filmyard.operators.lookups import WantedKeys, in_buckets
 from filmyard.plans import catalogue as catalogue_rules
 from filmyard.plans import movies as movie_rules
 from filmyard.plans import ratings as rating_rules
 from filmyard.plans.deliveries import delivery_id
 from filmyard.plans.pages import clean_wiki
 from filmyard.sinks.keyed_table import DELETED, FoldedTable, KeyedTable
-from filmyard.sinks.parquet_table import ParquetTable
+from filmyard.sinks.parquet_table import LOAD_COLUMN, ParquetTable
 from filmyard.sinks.target import append_table
 
 
@@ -67,11 +68,11 @@ class CurrentMovies:
     """The movies table as a full rebuild over all deliveries so far would give it.
 
     Cleaned pages and catalogue rows are kept, matched or not, because a partner may come in a
-    later delivery. Only the films that a delivery mentions are reconciled again.
+    later delivery. Only the films that a delivery mentions are read and reconciled again.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = KeyedTable(spark, f"{folder}/current_movies", ["row_no"])
+        self.table = KeyedTable(spark, f"{folder}/current_movies", ["imdb_id", "row_no"])
         self._pages = ParquetTable(spark, f"{folder}/clean_pages")
         self._catalogue = ParquetTable(spark, f"{folder}/clean_catalogue")
 
@@ -85,32 +86,31 @@ class CurrentMovies:
             self._catalogue: catalogue_rules.clean_catalogue(catalogue),
         }
         for table, rows in cleaned.items():
-            identified = filter_not_null(rows, "imdb_id")
-            append_table(identified.withColumn("delivery", F.lit(delivery)), table, step)
+            append_table(in_buckets(filter_not_null(rows, "imdb_id"), "imdb_id"), table, step)
         self.table.apply(self._changes(delivery), step, deleted=F.col(DELETED))
 
-    def _mentioned_pairs(self, delivery: int) -> DataFrame:
-        """All pairs, old and new, of the films that a delivery mentions."""
-        pages, catalogue = self._pages.read(), self._catalogue.read()
+    def _mentioned_films(self, step: str) -> WantedKeys:
         in_pages, in_catalogue = (
-            filter_equals(rows, "delivery", delivery).select("imdb_id")
-            for rows in (pages, catalogue)
+            filter_equals(table.read_with_loads(), LOAD_COLUMN, step).select("imdb_id")
+            for table in (self._pages, self._catalogue)
         )
-        mentioned = in_pages.union(in_catalogue).distinct()
-        # A film has at most one stored page per delivery, so this join has no heavy key.
-        candidates = pages.join(mentioned, "imdb_id", "left_semi").drop("delivery")
-        first_pages = dedupe_first(candidates, ["imdb_id"], "rec_no")
-        return movie_rules.pair_sources(first_pages, catalogue.drop("delivery"))
+        return WantedKeys(in_pages.union(in_catalogue), "imdb_id")
+
+    def _pairs_of(self, films: WantedKeys) -> DataFrame:
+        """All pairs, old and new, of some films."""
+        first_pages = dedupe_first(films.pick(self._pages.read()), ["imdb_id"], "rec_no")
+        return movie_rules.pair_sources(first_pages, films.pick(self._catalogue.read()))
 
     def _changes(self, delivery: int) -> DataFrame:
         """The rows that are new or now come from another page; false matches are deletions."""
         false_match = movie_rules.is_false_match().eqNullSafe(True)
-        pairs = self._mentioned_pairs(delivery).withColumn(DELETED, false_match)
+        mentioned = self._mentioned_films(delivery_id(delivery))
+        pairs = self._pairs_of(mentioned).withColumn(DELETED, false_match)
         rows = movie_rules.settle_pairs(pairs, keep=["row_no", "rec_no", DELETED])
         enters_now = F.when(~F.col(DELETED), delivery)
         if not self.table.exists():
             return rows.withColumn("first_delivery", enters_now)
-        stored = self.table.last_rows(rows.select("row_no")).select(
+        stored = self.table.last_rows(mentioned).select(
             "row_no", F.col("rec_no").alias("stored_rec_no"), "first_delivery"
         )
         return (

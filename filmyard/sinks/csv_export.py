@@ -1,12 +1,11 @@
-"""CSV exports that replace one another without a moment in which there is none."""
+"""CSV exports to a fixed path."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmyard.operators.columns import column, is_nested
 from filmyard.storage import Storage
 
-_EDITION = "edition-"
 _FORMAT = {
     "header": True,
     "escape": '"',
@@ -15,29 +14,14 @@ _FORMAT = {
 }
 
 
-def _editions(spark: SparkSession, folder: str) -> list[int]:
-    names = Storage(spark).names(folder)
-    return [int(name.removeprefix(_EDITION)) for name in names if name.startswith(_EDITION)]
-
-
-def current_export(spark: SparkSession, folder: str) -> str:
-    """The path of the export in force, which is the folder's highest edition."""
-    editions = _editions(spark, folder)
-    if not editions:
-        raise FileNotFoundError(f"there is no export in {folder}")
-    return f"{folder}/{_EDITION}{max(editions):06}"
-
-
 def write_csv(table: DataFrame, folder: str) -> str:
-    """Export headed CSV files in place of any earlier export, and return their path.
+    """Export headed CSV files in place of any earlier export, and return their folder.
 
-    The files become the folder's next edition once all are written, so a failed export leaves the
-    earlier one in force. Superseded editions are not deleted. Nested values become JSON text.
+    The folder holds exactly one export, and a failed run leaves the earlier one in force. The one
+    that is replaced is kept in ``_superseded`` beside it. Nested values become JSON text.
     """
-    spark = table.sparkSession
     nested = [field.name for field in table.schema if is_nested(field.dataType)]
     flat = table.withColumns({name: F.to_json(column(name)) for name in nested})
-    path = f"{folder}/{_EDITION}{max(_editions(spark, folder), default=0) + 1:06}"
-    with Storage(spark).publishing(path) as draft:
+    with Storage(table.sparkSession).replacing(folder) as draft:
         flat.write.options(**_FORMAT).csv(draft)
-    return path
+    return folder

@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmyard.operators.aggregates import dedupe_last
-from filmyard.operators.joins import join_null_safe
+from filmyard.operators.lookups import BUCKET, WantedKeys, in_buckets
 from filmyard.sinks.layout import StoredLayout
 from filmyard.sinks.target import check_load_id
-from filmyard.storage import Storage
+from filmyard.storage import COMMIT_MARKER, Storage
 from filmyard.workspace import small_table
 
 DELETED = "is_deleted"
@@ -29,8 +29,8 @@ class SteppedTable(ABC):
     A step writes only the rows that it changes, as one more folder, so its cost in writes follows
     the change and not the table. A reader reduces each key's rows to one. After ``compact_every``
     steps these rows are written out as the start of a new generation, which bounds what a reader
-    has to merge. A step is published by one rename under its own name, so repeating it changes
-    nothing.
+    has to merge. A step counts once its folder, which bears its name, is marked as whole, so
+    repeating it changes nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str, compact_every: int):
@@ -44,13 +44,18 @@ class SteppedTable(ABC):
     def _reduce(self, rows: DataFrame) -> DataFrame:
         """One row per key from the stored rows of several steps."""
 
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        """The rows as they are to lie in a step's files."""
+        return rows
+
     def exists(self) -> bool:
         """Whether some step has been applied."""
         return bool(self._parts())
 
     def holds(self, step: str) -> bool:
         """Whether that step has been applied."""
-        return self._storage.matches(self.path, f"generation-*/??????-{check_load_id(step)}")
+        marker = f"generation-*/??????-{check_load_id(step)}/{COMMIT_MARKER}"
+        return self._storage.matches(self.path, marker)
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -64,8 +69,8 @@ class SteppedTable(ABC):
     def compact(self) -> None:
         """Start a new generation that holds one row per key. Older generations are left alone."""
         rows = self._current().withColumn(_VERSION, F.lit(0))
-        with self._storage.publishing(self._generation(ahead=1)) as draft:
-            rows.write.parquet(f"{draft}/000000")
+        with self._storage.committing(f"{self._generation(ahead=1)}/000000") as draft:
+            self._arrange(rows).write.parquet(draft)
 
     def _write_step(self, rows: DataFrame, step: str) -> None:
         if self.holds(step):
@@ -73,30 +78,35 @@ class SteppedTable(ABC):
         if len(self._parts()) > self._compact_every:
             self.compact()
         number = len(self._parts())
-        rows = self._layout.admit(rows.withColumn(_VERSION, F.lit(number)))
-        with self._storage.publishing(f"{self._generation()}/{number:06}-{step}") as draft:
+        rows = self._layout.admit(self._arrange(rows.withColumn(_VERSION, F.lit(number))))
+        with self._storage.committing(f"{self._generation()}/{number:06}-{step}") as draft:
             rows.write.parquet(draft)
 
     def _generation(self, ahead: int = 0) -> str:
-        numbers = [int(name.rpartition("-")[2]) for name in self._storage.names(self.path)]
-        return f"{self.path}/generation-{max(numbers, default=0) + ahead:06}"
+        """The newest generation that has a whole part, or one that follows it."""
+        newest_first = reversed(self._storage.names(self.path))
+        begun = f"000000*/{COMMIT_MARKER}"
+        whole = (it for it in newest_first if self._storage.matches(self.path, f"{it}/{begun}"))
+        return f"{self.path}/generation-{int(next(whole, '0').rpartition('-')[2]) + ahead:06}"
 
     def _parts(self) -> list[str]:
         if not self._layout.exists():
             return []
         generation = self._generation()
-        return [f"{generation}/{name}" for name in self._storage.names(generation)]
+        return [f"{generation}/{name}" for name in self._storage.committed_names(generation)]
 
     def _current(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         parts = self._parts()
         rows = self._spark.read.schema(self._layout.schema()).parquet(*parts)
-        if narrow is not None:
-            rows = narrow(rows)
+        rows = (narrow(rows) if narrow else rows).drop(BUCKET)
         return (self._reduce(rows) if len(parts) > 1 else rows).drop(_VERSION)
 
 
 class KeyedTable(SteppedTable):
-    """A table in which a step's row replaces the stored row of the same ``keys``."""
+    """A table in which a step's row replaces the stored row of the same ``keys``.
+
+    Rows lie in buckets of the first key, so a lookup reads only those that it asks for.
+    """
 
     def __init__(
         self,
@@ -112,19 +122,21 @@ class KeyedTable(SteppedTable):
         """Store ``changes``, one row per key; those for which ``deleted`` holds leave the table."""
         self._write_step(_flagged(changes, deleted), step)
 
-    def last_rows(self, wanted: DataFrame, where: Column | None = None) -> DataFrame:
-        """The newest row of each key that matches ``wanted``, a table of some key columns.
+    def last_rows(self, wanted: WantedKeys, where: Column | None = None) -> DataFrame:
+        """The newest row of each key whose first column has a value that ``wanted`` lists.
 
         Deleted rows are included and marked by ``is_deleted``. ``where`` narrows the scan, so once
         it holds for a key's row it must hold for all later rows of that key.
         """
 
         def narrow(rows: DataFrame) -> DataFrame:
-            scanned = rows if where is None else rows.where(where)
-            return join_null_safe(scanned, wanted, wanted.columns, "left_semi")
+            return wanted.pick(rows if where is None else rows.where(where))
 
         return self._current(narrow)
 
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        return in_buckets(rows, self.keys[0])
+
     def _reduce(self, rows: DataFrame) -> DataFrame:
         return dedupe_last(rows, self.keys, [_VERSION])
 

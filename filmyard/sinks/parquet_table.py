@@ -1,30 +1,31 @@
 """A Parquet table that grows by one folder per load."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from filmyard.operators.columns import select_columns
 from filmyard.sinks.layout import StoredLayout
 from filmyard.sinks.target import Target, check_load_id
-from filmyard.storage import Storage
+from filmyard.storage import COMMIT_MARKER, SUPERSEDED, Storage
 
 LOAD_COLUMN = "stored_by"
 
+_REPLACEMENTS = "_replacements"
+
 
 class ParquetTable(Target):
     """A plain partitioned Parquet table, ``<path>/stored_by=<load id>/``, that any tool can read.
 
-    A load is written to a hidden folder and renamed into place. That one step both publishes its
-    rows and records that it is done, so no stop can come between the two.
+    A load is written to a hidden folder, renamed into place, and then marked. Only marked loads are
+    read or count as done, so a stop leaves nothing half loaded even where a rename is a copy.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
         self._spark = spark
-        self._partition_by = list(partition_by)
         self._storage = Storage(spark)
         self._layout = StoredLayout(self._storage, self.path)
 
@@ -39,15 +40,44 @@ class ParquetTable(Target):
         return self._layout.exists()
 
     def holds(self, load_id: str) -> bool:
-        return self._storage.exists(self._load_folder(load_id))
+        replaced = f"{SUPERSEDED}/{LOAD_COLUMN}={check_load_id(load_id)}/*/{COMMIT_MARKER}"
+        in_place = self._storage.is_committed(self._load_folder(load_id))
+        return in_place or self._storage.matches(self.path, replaced)
 
     def store(self, rows: DataFrame, load_id: str) -> int:
         written = Observation()
         rows = self._layout.admit(rows).observe(written, F.count("*").alias("rows"))
-        with self._storage.publishing(self._load_folder(load_id)) as draft:
-            rows.write.partitionBy(self._partition_by).parquet(draft)
+        with self._storage.committing(self._load_folder(load_id)) as draft:
+            rows.write.parquet(draft)
         return written.get["rows"]
 
+    def replace_loads(self, replaced: Sequence[str], rows: DataFrame, load_id: str) -> None:
+        """Store ``rows`` as a load that takes the place of others, which still count as done.
+
+        The intent is written first, so the new load's marker ends the old ones in the same step.
+        """
+        intent = f"{self.path}/{_REPLACEMENTS}/{check_load_id(load_id)}"
+        self._storage.write_text(intent, json.dumps(list(replaced)))
+        self.store(rows, load_id)
+        for folder in map(self._load_folder, self._replaced_loads()):
+            if self._storage.exists(folder):
+                self._storage.set_aside(folder)
+
+    def _replaced_loads(self) -> set[str]:
+        intents = f"{self.path}/{_REPLACEMENTS}"
+        done = filter(self.holds, self._storage.names(intents))
+        lists = (json.loads(self._storage.read_text(f"{intents}/{name}")) for name in done)
+        return set().union(*lists)
+
+    def read_with_loads(self) -> DataFrame:
+        """All stored rows, each with the id of its load as ``stored_by``."""
+        schema = self._layout.schema().add(LOAD_COLUMN, "string")
+        rows = self._spark.read.schema(schema).parquet(self.path)
+        void = self._replaced_loads()
+        for name in self._storage.names(self.path):
+            if not self._storage.is_committed(f"{self.path}/{name}"):
+                void.add(name.removeprefix(f"{LOAD_COLUMN}="))
+        return rows.where(~F.col(LOAD_COLUMN).isin(void)) if void else rows
+
     def read(self) -> DataFrame:
-        schema = self._layout.schema()
-        return select_columns(self._spark.read.schema(schema).parquet(self.path), schema.names)
+        return self.read_with_loads().drop(LOAD_COLUMN)

@@ -3,19 +3,16 @@
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import NamedTuple
+from urllib.parse import quote
 from uuid import uuid4
 
+import pyarrow.fs
 from pyspark.sql import SparkSession
 
 HIDDEN_PREFIXES = ("_", ".")
-
-
-class DataFile(NamedTuple):
-    """A file's full path and its size in bytes."""
-
-    path: str
-    size: int
+# The empty file that is put into a folder after all else, and the place of folders that made way.
+COMMIT_MARKER = "_COMMITTED"
+SUPERSEDED = "_superseded"
 
 
 def literal_path(path: str) -> str:
@@ -23,6 +20,15 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def arrow_location(qualified_path: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system and path by which a Python task reaches a ``Storage.qualified`` path."""
+    scheme, _, rest = qualified_path.partition(":")
+    if scheme == "file":
+        return pyarrow.fs.LocalFileSystem(), rest
+    scheme = "s3" if scheme == "s3a" else scheme
+    return pyarrow.fs.FileSystem.from_uri(f"{scheme}:{quote(rest, '/:@')}")
+
+
 class Storage:
     """Lists, reads and publishes paths through the session's Hadoop configuration."""
 
@@ -57,20 +63,6 @@ class Storage:
         names = (entry.getPath().getName() for entry in system.listStatus(location))
         return sorted(name for name in names if not name.startswith(HIDDEN_PREFIXES))
 
-    def files(self, path: str) -> list[DataFile]:
-        """All visible files at or below ``path``, sorted by path."""
-        system, location = self._locate(path)
-        found = []
-        for entry in system.listStatus(location):
-            child = entry.getPath()
-            if child.getName().startswith(HIDDEN_PREFIXES):
-                continue
-            if entry.isDirectory():
-                found += self.files(child.toString())
-            else:
-                found.append(DataFile(child.toString(), entry.getLen()))
-        return sorted(found)
-
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files below a folder."""
         system, location = self._locate(path)
@@ -124,6 +116,51 @@ class Storage:
             self.remove_own(draft)
             raise
 
+    def is_committed(self, folder: str) -> bool:
+        """Whether ``committing`` has completed this folder."""
+        return self.exists(f"{folder}/{COMMIT_MARKER}")
+
+    def committed_names(self, parent: str) -> list[str]:
+        """The sorted names of the committed folders in ``parent``."""
+        return [name for name in self.names(parent) if self.is_committed(f"{parent}/{name}")]
+
+    def set_aside(self, folder: str) -> None:
+        """Keep a folder out of readers' sight, in the hidden ``_superseded`` beside it."""
+        parent, separator, name = folder.rstrip("/").rpartition("/")
+        self.rename(folder, f"{parent}{separator}{SUPERSEDED}/{name}/{uuid4().hex}")
+
+    @contextmanager
+    def committing(self, folder: str) -> Iterator[str]:
+        """Like ``publishing``, but mark the folder once it is in place.
+
+        Where a rename is a copy, a stop can leave part of a folder. That has no marker, so it
+        counts for nothing and is set aside by the next attempt.
+        """
+        if self.exists(folder) and not self.is_committed(folder):
+            self.set_aside(folder)
+        with self.publishing(folder) as draft:
+            yield draft
+        self._touch(f"{folder}/{COMMIT_MARKER}")
+
+    @contextmanager
+    def replacing(self, folder: str) -> Iterator[str]:
+        """Like ``publishing``, for an output that takes the place of the one from an earlier run.
+
+        That one stays in force until the new one is whole, and is then set aside but not deleted.
+        A folder that was not written this way is left alone, and is an error.
+        """
+        if self.exists(folder) and not self.is_committed(folder):
+            raise FileExistsError(f"{folder} is no earlier output of this library")
+        with self.publishing(folder) as draft:
+            yield draft
+            self._touch(f"{draft}/{COMMIT_MARKER}")
+            if self.exists(folder):
+                self.set_aside(folder)
+
+    def _touch(self, path: str) -> None:
+        system, location = self._locate(path)
+        system.create(location, False).close()
+
     @contextmanager
     def temporary(self, parent: str) -> Iterator[str]:
         """Yield a new folder inside ``parent``, and remove that folder after the block."""

@@ -1,11 +1,14 @@
 """Sittings: runs of one user's ratings without a long pause between them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from filmyard.functions.cells import SECONDS_PER_DAY
 from filmyard.operators.aggregates import distinct_values
+from filmyard.operators.lookups import WantedKeys
 from filmyard.plans.ratings import valid_ratings
 from filmyard.sinks.keyed_table import DELETED, KeyedTable
 from filmyard.sources.tables import RATINGS_SCHEMA
@@ -40,10 +43,17 @@ def _within_reach(spans: DataFrame) -> Column:
     """
     start, end = F.col("started_at"), F.col("ended_at")
     touched = distinct_values(spans.select(F.floor(start / PERIOD).alias("period")), "period")
-    reach = F.sequence(F.floor((start - MAX_PAUSE) / PERIOD), F.floor((end + MAX_PAUSE) / PERIOD))
-    # The first test follows from the second, but only it lets Parquet skip older files.
-    recent = end >= min(touched, default=0) * PERIOD - MAX_PAUSE
-    return recent & F.exists(reach, lambda period: period.isin(touched))
+    tests = [
+        (end >= period * PERIOD - MAX_PAUSE) & (start < (period + 1) * PERIOD + MAX_PAUSE)
+        for period in touched
+    ]
+    return _any_of(tests) if tests else F.lit(False)
+
+
+def _any_of(tests: Sequence[Column]) -> Column:
+    """A balanced 'or', which a Parquet scan can apply however many tests there are."""
+    half = len(tests) // 2
+    return _any_of(tests[:half]) | _any_of(tests[half:]) if half else tests[0]
 
 
 def _changes(spans: DataFrame) -> DataFrame:
@@ -94,7 +104,7 @@ class Sittings(StreamedTable):
         with cached(_slots(batch)) as arrivals:
             spans = arrivals.withColumn("is_new", F.lit(True))
             if self.table.exists():
-                users = arrivals.select("user_id").distinct()
+                users = WantedKeys(arrivals, "user_id")
                 stored = self.table.last_rows(users, _within_reach(arrivals))
                 stored = stored.where(~F.col(DELETED)).drop(DELETED)
                 spans = spans.unionByName(stored.withColumn("is_new", F.lit(False)))

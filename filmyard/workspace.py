@@ -55,11 +55,10 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return _unused_path(_application_folder(spark), label)
 
 
-def write_table(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: object
-) -> DataFrame:
-    """Write ``rows`` as a new Parquet table with any writer ``options``, and read it back."""
-    rows.write.partitionBy(*partition_by).options(**options).parquet(path)
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``rows`` as a Parquet table in place of an earlier run's, and read it back."""
+    with Storage(rows.sparkSession).replacing(path) as draft:
+        rows.write.partitionBy(*partition_by).parquet(draft)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -73,7 +72,8 @@ def materialize(rows: DataFrame, label: str, **options: object) -> DataFrame:
     spark = rows.sparkSession
     path = _unused_path(_scratch_folder.get() or _application_folder(spark), label)
     with setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
-        table = write_table(rows, path, **options)
+        rows.write.options(**options).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
     _materialized[table] = path
     return table
 
@@ -88,6 +88,13 @@ def release(*tables: DataFrame) -> None:
             Storage(table.sparkSession).remove_own(path)
 
 
+def materialize_instead(rows: DataFrame, label: str, earlier: DataFrame) -> DataFrame:
+    """Materialize one pass of a loop, and release the table of the pass before."""
+    table = materialize(rows, label)
+    release(earlier)
+    return table
+
+
 def supply_package(spark: SparkSession) -> None:
     """Let the executors' Python workers import this package, even where it is not installed."""
     if spark.sparkContext in _supplied:

@@ -5,7 +5,15 @@ from types import SimpleNamespace
 import pytest
 
 from filmyard.storage import Storage
-from filmyard.workspace import materialize, new_folder, scratch_space, shared_folder, write_table
+from filmyard.workspace import (
+    materialize,
+    materialize_instead,
+    new_folder,
+    release,
+    scratch_space,
+    shared_folder,
+    write_table,
+)
 
 
 def session_like(master, setting=None):
@@ -38,6 +46,15 @@ def test_a_materialized_table_is_read_from_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in table.inputFiles())
 
 
+def test_only_materialized_tables_are_released(spark):
+    first = materialize(spark.range(3), "first")
+    files, output = first.inputFiles(), write_table(first, new_folder(spark, "output"))
+    second = materialize_instead(first.where("id > 0"), "second", first)
+    release(output, second.select("id"))
+    assert not any(map(Storage(spark).exists, files))
+    assert (second.count(), output.count()) == (2, 3)
+
+
 def test_a_scratch_space_removes_only_its_own_tables(spark):
     before = materialize(spark.range(3), "before")
     with scratch_space(spark):
