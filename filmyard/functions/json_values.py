@@ -6,7 +6,7 @@ holds JSON null gives a variant null, so the presence of a key can always be tol
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 RECORD_TYPE = "map<string,variant>"
@@ -18,21 +18,31 @@ _STRICT_JSON = {
 }
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the session parse nested values that repeat a key, which are valid JSON."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_document(text: Column, data_type: str) -> Column:
     """The text as one JSON value of ``data_type``, or null if it is anything else.
 
     ``from_json`` alone ignores whatever follows the first value and salvages parts of a broken
-    one. Parsing the text inside an envelope makes both show.
+    one. Parsing the text inside an envelope makes both show. The envelope's keys hold the text's
+    own hash, so the text can neither close it early nor add to it unseen.
     """
+    seal = F.xxhash64(text).cast("string")
+    opening = F.concat(F.lit('{"sealed":{"'), seal, F.lit('":['))
+    closing = F.concat(F.lit('],"end'), seal, F.lit('":[]}}'))
     envelope = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}')),
-        f"values array<{data_type}>, complete boolean, broken string",
+        F.concat(opening, text, closing),
+        f"sealed map<string,array<{data_type}>>, broken string",
         _STRICT_JSON,
     )
 
     def unwrap(parsed: Column) -> Column:
-        intact = parsed["complete"] & parsed["broken"].isNull() & (F.size(parsed["values"]) == 1)
-        return F.when(intact, parsed["values"][0])
+        values = parsed["sealed"][seal]
+        sealed = F.map_keys(parsed["sealed"]) == F.array(seal, F.concat(F.lit("end"), seal))
+        return F.when(sealed & parsed["broken"].isNull() & (F.size(values) == 1), values[0])
 
     return F.transform(F.array(envelope), unwrap)[0]
 

@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmyard.functions.cells import is_finite
-from filmyard.operators.aggregates import group_count
 from filmyard.operators.casts import cast_flag
 from filmyard.operators.columns import rename_columns, select_columns
 from filmyard.operators.filters import filter_not_null
 from filmyard.operators.profile import describe_numeric, distinct_counts, null_profile, stage_counts
 from filmyard.plans import pages
 from filmyard.plans import movies as rules
-from filmyard.plans.catalogue import clean_catalogue
+from filmyard.plans.catalogue import clean_catalogue, is_listed
 from filmyard.plans.ratings import PLAIN_COUNT_NAMES
 from filmyard.sources.tables import DataFolder
 from filmyard.workspace import materialize, new_folder, write_table
@@ -77,22 +76,22 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "rec_no", "imdb_id", "release_date", pages.page_verdict().alias("verdict")
     )
     judged = materialize(judged, "judged-pages")
-    films = judged.where(F.col("verdict") == "film")
-    wiki, catalogue = pages.first_per_film(films), clean_catalogue(data.catalogue)
-    pairs = rules.pair_sources(wiki, catalogue)
-    finite_ratings = data.ratings.where(is_finite(F.col("rating")))
+    verdict, identified = F.col("verdict"), F.struct("imdb_id")
+    wiki = pages.first_per_film(judged.where(verdict == "film"))
+    pairs = rules.pair_sources(wiki, clean_catalogue(data.catalogue))
+    rated_film = F.when(is_finite(F.col("rating")), F.col("movie_id"))
     return stage_counts(
         {
             "wiki_raw": judged,
-            "wiki_director_and_link": judged.where(F.col("verdict").isin("film", "series")),
-            "wiki_films": films,
-            "wiki_deduped": wiki,
+            "wiki_director_and_link": (judged, F.count_if(verdict.isin("film", "series"))),
+            "wiki_films": (judged, F.count_if(verdict == "film")),
+            "wiki_deduped": (judged, F.count_distinct(F.when(verdict == "film", identified))),
             "catalogue_raw": data.catalogue,
-            "catalogue_clean": catalogue,
+            "catalogue_clean": (data.catalogue, F.count_if(is_listed())),
             "joined": pairs,
-            "movies": rules.true_pairs(pairs),
+            "movies": (pairs, F.count_if(~rules.is_false_match().eqNullSafe(True))),
             "ratings_raw": data.ratings,
-            "rated_films": group_count(finite_ratings, ["movie_id"], ["rating"]),
+            "rated_films": (data.ratings, F.count_distinct(rated_film)),
         }
     )
 

@@ -1,7 +1,5 @@
 """Jobs that parse the pages' free-text fields and show where the patterns fall short."""
 
-from collections.abc import Collection, Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,11 +8,11 @@ from filmyard.functions.patterns import contains, replace_all
 from filmyard.operators import normalize, profile
 from filmyard.operators.columns import compute_once, derive_columns, stack
 from filmyard.operators.filters import filter_not_null, find_non_strings, find_unmatched
-from filmyard.operators.records import RECORD, record_entries
+from filmyard.operators.records import RECORD, field_texts, record_entries
 from filmyard.plans import page_keys, pages
+from filmyard.plans.page_keys import AMOUNT_KEYS
 from filmyard.sources.tables import DataFolder
 
-AMOUNT_KEYS = ("Box office", "Budget")
 TIME_KEY = "Running time"
 # Ever looser ways to recognise a running time given in minutes.
 MINUTE_PATTERNS = {
@@ -24,13 +22,6 @@ MINUTE_PATTERNS = {
 }
 
 
-def _field_texts(records: DataFrame, keys: Collection[str], keep: Sequence[str]) -> DataFrame:
-    """One row per page and ``field`` among ``keys`` that has a ``text``."""
-    entries = record_entries(records, keys, keep)
-    texts = compute_once(entries, "text", json_values.flat_text(F.col("value")))
-    return filter_not_null(texts, "text")
-
-
 def find_non_text_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the amount, date and time cells that are not plain text, and flatten the lists.
 
@@ -98,7 +89,7 @@ def unmatched_field_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per field and distinct text. The frequent ones show how to widen the patterns.
     """
-    texts = _field_texts(DataFolder(spark, data_dir).pages, [*AMOUNT_KEYS, TIME_KEY], ["rec_no"])
+    texts = field_texts(DataFolder(spark, data_dir).pages, [*AMOUNT_KEYS, TIME_KEY], ["rec_no"])
     texts = normalize.collapse_ranges(texts.withColumn("amount", F.col("text")), ["amount"])
     is_time = contains(F.col("text"), MINUTE_PATTERNS["leading_minutes"], ignore_case=True)
     is_amount = contains(F.col("amount"), money.AMOUNT_FORMS.values(), ignore_case=True)
@@ -157,7 +148,7 @@ def currency_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per delivery, field and ``currency``, which is the first sign in a text or 'none'.
     """
     text = F.col("text")
-    texts = _field_texts(DataFolder(spark, data_dir).pages, AMOUNT_KEYS, ["delivery"])
+    texts = field_texts(DataFolder(spark, data_dir).pages, AMOUNT_KEYS, ["delivery"])
     is_budget = F.col("field") == page_keys.PARSED_FIELDS["budget"]
     by_rule = {"budget": F.when(is_budget, text), "box_office": F.when(~is_budget, text)}
     currency = F.coalesce(money.currency_of(text), F.lit("none"))

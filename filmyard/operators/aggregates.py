@@ -12,18 +12,27 @@ from pyspark.sql import functions as F
 
 from filmyard.operators.columns import column, quoted, select_columns
 from filmyard.operators.filters import filter_not_null
+from filmyard.workspace import materialize
 
-MAX_DISTINCT_VALUES = 10_000
+MAX_COLUMNS_SETTING = "spark.filmyard.maxColumns"
+DEFAULT_MAX_COLUMNS = 10_000
 
 
-def distinct_values(table: DataFrame, name: str, at_most: int = MAX_DISTINCT_VALUES) -> list:
-    """The sorted non-null values of a column whose values each become a column or a run.
+def distinct_values(table: DataFrame, name: str) -> list:
+    """The sorted non-null values of a column whose values each become a run or a dimension."""
+    found = filter_not_null(table, name).select(column(name)).distinct()
+    return sorted(value for (value,) in found.collect())
 
-    More than ``at_most`` of them is an error; the list is never cut short.
+
+def column_values(table: DataFrame, name: str) -> list:
+    """The same for values that each become a column.
+
+    More of them than the session's setting allows is an error; the list is never cut short.
     """
+    at_most = int(table.sparkSession.conf.get(MAX_COLUMNS_SETTING, str(DEFAULT_MAX_COLUMNS)))
     found = filter_not_null(table, name).select(column(name)).distinct().take(at_most + 1)
     if len(found) > at_most:
-        raise ValueError(f"column {name!r} has more than {at_most} distinct values")
+        raise ValueError(f"{name!r} has more than {at_most} values; raise {MAX_COLUMNS_SETTING}")
     return sorted(value for (value,) in found)
 
 
@@ -89,15 +98,22 @@ def pivot_counts(
 ) -> DataFrame:
     """One row per ``index`` and one column per value of ``pivot``, counting ``counted``.
 
-    A cell is null if no row has that pair, and 0 if only rows without ``counted`` do. Declared
-    ``values`` save a pass over the table; by default all are found and sorted. The counting takes
-    one shuffle, where ``GroupedData.pivot`` takes two.
+    A cell is null if no row has that pair, and 0 if only rows without ``counted`` do. A few
+    declared ``values`` are counted side by side in one shuffle. By default all values are found and
+    sorted; the pairs are then counted first, so the work per row does not grow with their number.
     """
     rows = filter_not_null(table, index, pivot)
     if values is None:
-        values = distinct_values(rows, pivot)
+        pairs = group_count(table, [index, pivot], [counted])
+        return _widened(materialize(pairs.toDF("row", "value", "n"), "pair-counts"), index)
     if not values:
         return rows.select(column(index)).distinct()
     key, weight = column(pivot), column(counted).isNotNull().cast("long")
     cells = (F.sum(F.when(key == value, weight)).alias(value_label(value)) for value in values)
     return rows.groupBy(column(index)).agg(*cells)
+
+
+def _widened(pairs: DataFrame, index: str) -> DataFrame:
+    counts = F.map_from_entries(F.collect_list(F.struct("value", "n"))).alias("counts")
+    cells = (F.col("counts")[it].alias(value_label(it)) for it in column_values(pairs, "value"))
+    return pairs.groupBy("row").agg(counts).select(F.col("row").alias(index), *cells)

@@ -1,6 +1,7 @@
 """Profiles of a table: completeness, frequencies, distributions and agreement."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql.types import DoubleType, FloatType, StringType, StructField
 from filmyard.functions import json_values
 from filmyard.functions.cells import is_finite
 from filmyard.functions.patterns import contains
-from filmyard.operators.columns import column, is_nested, labelled_union, stack
+from filmyard.operators.columns import column, is_nested, stack
 from filmyard.operators.filters import filter_not_null
 from filmyard.operators.ordering import exact_quantiles
 from filmyard.workspace import materialize, small_table
@@ -20,13 +21,18 @@ OUTERMOST_CELL = 1_000_000
 _FLOATING = (DoubleType, FloatType)
 
 
-def stage_counts(stages: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per named table, in the order given: ``stage_no``, ``stage`` and ``n_rows``."""
-    counts = {
-        name: table.select(F.lit(number).alias("stage_no"), F.count("*").alias("n_rows"))
-        for number, (name, table) in enumerate(stages.items(), start=1)
-    }
-    return labelled_union("stage", counts).select("stage_no", "stage", "n_rows")
+def stage_counts(stages: Mapping[str, DataFrame | tuple[DataFrame, Column]]) -> DataFrame:
+    """One row per named stage, in the order given: ``stage_no``, ``stage`` and ``n_rows``.
+
+    A stage is a table, or a table and an aggregate that counts some of it. The stages of one table
+    are counted in one pass.
+    """
+    by_table: dict[DataFrame, dict[str, dict[str, Column]]] = {}
+    for number, (name, stage) in enumerate(stages.items(), start=1):
+        table, n_rows = stage if isinstance(stage, tuple) else (stage, F.count("*"))
+        by_table.setdefault(table, {})[name] = {"stage_no": F.lit(number), "n_rows": n_rows}
+    counts = (table.select(stack("stage", rows)) for table, rows in by_table.items())
+    return reduce(DataFrame.union, counts).select("stage_no", "stage", "n_rows")
 
 
 def null_profile(table: DataFrame) -> DataFrame:

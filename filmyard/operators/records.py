@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from filmyard.functions import json_values
 from filmyard.functions.json_values import RECORD_TYPE, first_present, has_any_key
-from filmyard.operators.aggregates import distinct_values
+from filmyard.operators.aggregates import column_values
 from filmyard.operators.columns import column, compute_once
 
 RECORD = "record"
@@ -24,6 +24,7 @@ AliasRules = Mapping[str, Sequence[str]]
 
 def parse_records(table: DataFrame, text: str) -> DataFrame:
     """Add the ``record`` that column ``text`` holds as a JSON object."""
+    json_values.allow_repeated_keys(table.sparkSession)
     parsed = compute_once(table, RECORD, json_values.parse_document(column(text), RECORD_TYPE))
     return settle_repeated_keys(parsed)
 
@@ -98,6 +99,13 @@ def record_entries(
     return records.select(*keep, F.explode(entries).alias("field", "value"))
 
 
+def field_texts(records: DataFrame, keys: Collection[str], keep: Sequence[str] = ()) -> DataFrame:
+    """One row per record and ``field`` among ``keys`` that has a ``text``."""
+    entries = record_entries(records, keys, keep)
+    texts = compute_once(entries, "text", json_values.flat_text(F.col("value")))
+    return texts.where(F.col("text").isNotNull())
+
+
 def key_census(records: DataFrame, position: str) -> DataFrame:
     """Per key: the records that have it, split by kind of value, and where it first occurs."""
     kinds = record_entries(records, keep=[position]).withColumn(
@@ -112,7 +120,7 @@ def key_census(records: DataFrame, position: str) -> DataFrame:
 
 def discover_keys(records: DataFrame) -> list[str]:
     """All keys that occur, sorted."""
-    return distinct_values(record_entries(records), "field")
+    return column_values(record_entries(records), "field")
 
 
 def name_columns(keys: Iterable[str], taken: Iterable[str] = ()) -> dict[str, str]:

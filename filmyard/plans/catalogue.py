@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from filmyard.operators.aggregates import dedupe_first
 from filmyard.operators.casts import cast_iso_date, coerce_numeric
@@ -29,8 +30,13 @@ FLAGS = ("adult", "video")
 FLAG_VALUES = ("True", "False")
 
 
+def is_listed() -> Column:
+    """Whether a row's ``adult`` is exactly 'False'. Torn records fail this test too."""
+    return F.col("adult") == "False"
+
+
 def listed_rows(catalogue: DataFrame) -> DataFrame:
-    """The rows whose ``adult`` is exactly 'False'. Torn records fail this test too."""
+    """The rows for which ``is_listed`` holds."""
     return filter_equals(catalogue, "adult", "False")
 
 

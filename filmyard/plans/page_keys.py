@@ -59,3 +59,4 @@ KEY_NOISE = r"s[^\p{L}\p{N}]*\z|[^\p{L}\p{N}]"
 CREDIT_ROLES = (
     "director", "producers", "writers", "starring", "cinematography", "editors", "composers"
 )
+AMOUNT_KEYS = (PARSED_FIELDS["box_office"], PARSED_FIELDS["budget"])

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmyard.functions.cells import is_finite, utc_date
-from filmyard.operators.aggregates import dedupe_last, pivot_counts, value_label
+from filmyard.operators.aggregates import pivot_counts, value_label
 from filmyard.operators.columns import fill_nulls, prefix_columns, stack
 from filmyard.operators.filters import filter_not_null
 from filmyard.operators.skew import HotKeys
@@ -25,6 +25,10 @@ COUNT_COLUMNS = tuple(COUNT_PREFIX + value_label(value) for value in SCALE)
 # 'rating_4.5' needs quoting in SQL, so query results spell it 'rating_4_5'.
 PLAIN_COUNT_NAMES = {name: name.replace(".", "_") for name in COUNT_COLUMNS}
 
+_RATING_SPAN = 16
+_DELIVERY_OFFSET = 2**31
+_TIE_BREAK_SPAN = 2**32 * _RATING_SPAN
+
 
 def _is_complete() -> Column:
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in RATING_COLUMNS))
@@ -55,8 +59,20 @@ def valid_ratings(ratings: DataFrame) -> DataFrame:
 
 
 def latest_ratings(valid: DataFrame) -> DataFrame:
-    """Per user and film the row with the highest time, then delivery, then rating."""
-    return dedupe_last(valid, RATING_KEY, ["rated_at", "delivery", "rating"])
+    """Per user and film the row with the highest time, then delivery, then rating.
+
+    The three are packed into one number, whose maximum Spark finds by hashing and without a sort.
+    """
+    halves = (2 * F.col("rating")).cast("long")
+    tie_break = (F.col("delivery").cast("long") + _DELIVERY_OFFSET) * _RATING_SPAN + halves
+    time = F.col("rated_at").cast("decimal(10,0)") * _TIE_BREAK_SPAN
+    latest = valid.groupBy(*RATING_KEY).agg(
+        F.max("rated_at").alias("rated_at"), F.max(time + tie_break).alias("packed")
+    )
+    winner = (F.col("packed") - time).cast("long")
+    delivery = (F.floor(winner / _RATING_SPAN) - _DELIVERY_OFFSET).cast("int")
+    rating = (winner % _RATING_SPAN / 2).alias("rating")
+    return latest.select(*RATING_KEY, rating, "rated_at", delivery.alias("delivery"))
 
 
 def current_ratings(ratings: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from filmyard.operators import aggregates
 from filmyard.operators.joins import join_lookup, join_sources
 from filmyard.operators.skew import LANE, HotKeys, join_both_skewed
+from filmyard.session import setting
 from filmyard.workspace import small_table
 from tests.comparing import assert_rows, rows_of
 
@@ -109,5 +110,7 @@ def test_labels_are_plain_decimals():
 
 
 def test_too_many_distinct_values_are_an_error_not_a_shorter_list(spark):
-    with pytest.raises(ValueError, match="more than 3"):
-        aggregates.distinct_values(spark.range(4), "id", at_most=3)
+    with setting(spark, aggregates.MAX_COLUMNS_SETTING, "3"):
+        assert aggregates.distinct_values(spark.range(4), "id") == [0, 1, 2, 3]
+        with pytest.raises(ValueError, match="more than 3"):
+            aggregates.column_values(spark.range(4), "id")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from filmyard.jobs import comparison, page_texts, pages
+from filmyard.jobs.movies import stage_row_counts
 from filmyard.operators.bipartite import resident_edges
 from filmyard.operators.ordering import top_per_group
 from filmyard.plans import movies, ratings
@@ -75,6 +76,20 @@ def test_page_cleaning_generates_no_method_too_long_to_compile(spark, sample_dir
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) <= 8000
 
 
+def test_the_latest_ratings_are_found_without_a_sort(spark, sample_dir):
+    plan = plan_of(ratings.current_ratings(DataFolder(spark, sample_dir).ratings))
+    assert (count_nodes(plan, "Sort"), count_nodes(plan, "Exchange")) == (0, 1)
+
+
+def test_the_stage_counts_scan_the_ratings_once(spark, sample_dir):
+    assert plan_of(stage_row_counts(spark, sample_dir)).count("ratings.parquet") == 1
+
+
+def test_the_pivot_of_all_values_is_widened_from_counts_not_from_ratings(spark, sample_dir):
+    plan = plan_of(ratings.rating_pivot(DataFolder(spark, sample_dir).ratings))
+    assert "ratings.parquet" not in plan and "CASE WHEN" not in plan
+
+
 def test_a_hot_film_id_is_joined_in_lanes(spark, awkward_dir):
     assert "_lane" in plan_of(movies.pairs_of(DataFolder(spark, awkward_dir)))
 
