@@ -2,14 +2,15 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmyard.functions.cells import typed_cell
-from filmyard.operators.columns import compute_once, quoted
+from filmyard.operators.columns import compute_once
+from filmyard.operators.skew import HotKeys
 from filmyard.sources.files import BAD_SHAPE, BAD_VALUE, OK, file_reader, is_ok, source_file
-from filmyard.sources.large_files import csv_records, has_large_files, is_large
+from filmyard.sources.large_files import QUOTED, csv_records, has_large_files, small_files
+from filmyard.workspace import materialize
 
 # The cell texts that data tools write for 'no value'.
 MISSING_TOKENS = (
@@ -17,58 +18,64 @@ MISSING_TOKENS = (
     "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
-_QUOTING = {"escape": '"'}
-_QUOTED_CSV = {"header": True, "multiLine": True, **_QUOTING}
+_CELL_IN_FILE = rf'(?:{QUOTED}"?)?+[^,\n]*+'
+# The next record of a whole file, after any empty lines.
+_RECORD = rf"\G(?:\r?\n)*+(?!\r?\z)((?:{_CELL_IN_FILE},)*+{_CELL_IN_FILE})"
+# The next cell of a record. Outside quotes, a last carriage return belongs to the line end.
+_CELL = rf'\G,((?:{QUOTED}"?)?+(?:[^,\r]++|\r(?!\z))*+)'
 
 
-def _header(spark: SparkSession, path: str) -> list[str]:
-    """The names in the first line of one of the files; none if there is no such line."""
-    try:
-        return file_reader(spark).csv(path, **_QUOTED_CSV).columns
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        return []
+def _cells_of(record: Column) -> Column:
+    """The texts of a record's cells. What follows a closing quote is taken as it stands."""
 
+    def unquoted(cell: Column) -> Column:
+        inner = F.regexp_substr(cell, F.lit(QUOTED))
+        doubled, rest = F.substr(inner, F.lit(2)), F.substr(cell, F.length(inner) + 2)
+        text = F.concat(F.replace(doubled, F.lit('""'), F.lit('"')), rest)
+        return F.when(cell.startswith('"'), text).otherwise(cell)
 
-def _cells(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
-    """Each record after its file's header, as ``file`` and one of ``cells`` per header name."""
-    schema = ", ".join(f"{quoted(name)} string" for name in header)
-    # Left to detect line ends, the reader would rewrite those inside cells and lose records where
-    # LF and CRLF are mixed. So records end at LF, and a CR before it is taken off afterwards.
-    scan = file_reader(spark).csv(path, schema, lineSep="\n", **_QUOTED_CSV)
-    cells = F.array(*map(quoted, header)).alias("cells")
-    records = scan.where(~is_large(spark)).select(source_file(), cells)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_CELL)), unquoted)
+
+
+def _headed_records(spark: SparkSession, path: str) -> DataFrame:
+    """The ``text`` of each ``file``'s records beside its ``header``; one null if it has none."""
+    cut = F.regexp_extract_all("text", F.lit(_RECORD))
+    files = compute_once(small_files(spark, path), "records", cut).where(F.size("records") > 0)
+    later = F.explode_outer(F.slice("records", 2, F.size("records"))).alias("text")
+    headed = compute_once(files, "header", _cells_of(F.get("records", 0)))
+    small = headed.select("file", "header", later)
     if not has_large_files(spark, path):
-        return records
-    texts = csv_records(spark, path).where(F.col("pos") > 0)
-    parsed = compute_once(texts, "row", F.from_csv("text", schema, _QUOTING))
-    return records.union(parsed.select("file", F.array("row.*")))
+        return small
+    records = materialize(csv_records(spark, path), "csv-records")
+    headers = records.where("pos = 0").select("file", _cells_of(F.col("text")).alias("header"))
+    large = HotKeys.measure(records, "file", spread_by=["pos"]).join(records, headers)
+    return small.union(large.select("file", "header", F.when(F.col("pos") > 0, F.col("text"))))
 
 
 def read_csv_raw(spark: SparkSession, path: str, names: Sequence[str] = ()) -> DataFrame:
-    """Read the ``file`` and the columns ``names``, by default all, as untrimmed text.
+    """Read the ``file`` and the columns ``names``, by default one file's all, as untrimmed text.
 
     Quoted cells may hold commas, doubled quotes and line breaks. Short records are padded with
     nulls and surplus cells ignored, so corrupt records survive for later checks. ``MISSING_TOKENS``
-    become null. The files must share one header, and a name that it lacks is an error. A file too
-    large for one task is cut into its records first.
+    become null. Each file's own header says where the columns are, and a name that it lacks is an
+    error. A file too large for one task is cut into its records by many.
     """
-    header = _header(spark, path) or list(names)
-    if absent := [name for name in names if name not in header]:
-        raise ValueError(f"the header of {path} lacks the columns {absent}")
-    records = _cells(spark, path, header)
-
-    def cleaned(cell: Column, index: Column) -> Column:
-        rest = F.slice("cells", index + 2, len(header))
-        ends_record = cell.endswith("\r") & F.forall(rest, lambda later: later.isNull())
-        text = F.when(ends_record, F.left(cell, F.length(cell) - 1)).otherwise(cell)
+    records = _headed_records(spark, path)
+    (some_header,) = records.select("header").first() or (names,)
+    if absent := [name for name in names if name not in some_header]:
+        raise ValueError(f"a header in {path} lacks the columns {absent}")
+    names = list(names or some_header)
+
+    def value_of(name: Column) -> Column:
+        lacking = F.raise_error(F.format_string("the header of %s lacks '%s'", "file", name))
+        place = F.coalesce(F.nullifzero(F.array_position("header", name)), lacking)
+        text = F.get("cells", place.cast("int") - 1)
         return F.when(~text.isin(*MISSING_TOKENS), text)
 
-    empty_line = F.col("cells")[0].eqNullSafe("\r") & (F.size(F.array_compact("cells")) == 1)
-    records = compute_once(records.where(~empty_line), "cells", F.transform("cells", cleaned))
-    wanted = (F.get("cells", header.index(name)).alias(name) for name in names or header)
-    return records.select("file", *wanted)
+    records = compute_once(records.where("text IS NOT NULL"), "cells", _cells_of(F.col("text")))
+    wanted = F.transform(F.lit(names).cast("array<string>"), value_of)
+    values = (F.get("values", place).alias(name) for place, name in enumerate(names))
+    return compute_once(records, "values", wanted).select("file", *values)
 
 
 def read_csv_typed(
@@ -82,25 +89,60 @@ def read_csv_typed(
     return file_reader(spark).csv(path, schema, header=True, enforceSchema=False, mode="FAILFAST")
 
 
+def lines_of(scan: DataFrame) -> DataFrame:
+    """The ``file`` and the text, as ``value``, of each line of a batch or streaming text scan."""
+    return scan.select(source_file(), "value")
+
+
 def read_csv_checked(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
     """Read unquoted CSV files of any size and judge each line with ``check_lines``."""
-    return check_lines(file_reader(spark).text(path, lineSep="\n"), types)
+    return check_lines(lines_of(file_reader(spark).text(path, lineSep="\n")), types)
+
+
+def _data_lines(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """The lines that are neither empty nor the header, as ``line`` without a carriage return."""
+    header, value = ",".join(types), F.col("value")
+    line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+    return lines.where(~value.isin("", "\r", header, f"{header}\r")).withColumn("line", line)
+
+
+def _with_verdict(lines: DataFrame, status: Column, types: Mapping[str, str]) -> DataFrame:
+    ok = is_ok()
+    return lines.withColumn("status", status).select(
+        "file",
+        "status",
+        *(F.when(ok, F.col("typed")[name]).alias(name) for name in types),
+        F.when(~ok, F.col("line")).alias("raw_line"),
+    )
+
 
+def parse_lines(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Like ``check_lines``, but taking whatever Spark's CSV writer writes, such as quotes and NaN.
 
-def check_lines(scan: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Judge the lines of a text scan, batch or streaming, by ``{header name: type}``.
+    A header with the names in another order fails the read, since its rows would be misread.
+    """
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in {**types, "_misfit": "string"}.items())
+    parsed = F.from_csv("line", schema, {"columnNameOfCorruptRecord": "_misfit"})
+    cells = F.split("line", ",")
+    reordered = F.sort_array(cells) == F.lit(sorted(types))
+    status = (
+        F.when(reordered, F.raise_error(F.format_string("%s has the header %s", "file", "line")))
+        .when(F.size(cells) != len(types), BAD_SHAPE)
+        .otherwise(BAD_VALUE)
+    )
+    typed = compute_once(_data_lines(lines, types), "typed", parsed)
+    return _with_verdict(typed, F.when(F.isnull("typed._misfit"), OK).otherwise(status), types)
+
+
+def check_lines(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Judge the rows of ``lines_of`` by ``{header name: type}``.
 
     Gives ``file``, ``status``, the typed cells and ``raw_line``. Empty lines and headers are
     skipped wherever they stand. A line with the wrong number of cells is 'bad_shape' and one with
     a cell that does not fit is 'bad_value'; both keep their text in place of their cells.
     """
-    lines = scan.select(source_file(), "value")
-    header = ",".join(types)
-    lines = lines.where(~F.col("value").isin("", "\r", header, f"{header}\r"))
-    value, cells, typed = F.col("value"), F.col("cells"), F.col("typed")
-    line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
-    lines = compute_once(lines.withColumn("line", line), "cells", F.split("line", ","))
-
+    cells, typed = F.col("cells"), F.col("typed")
+    lines = compute_once(_data_lines(lines, types), "cells", F.split("line", ","))
     texts = {name: F.get(cells, index) for index, name in enumerate(types)}
     values = (typed_cell(texts[name], kind).alias(name) for name, kind in types.items())
     lines = compute_once(lines, "typed", F.struct(*values))
@@ -108,10 +150,4 @@ def check_lines(scan: DataFrame, types: Mapping[str, str]) -> DataFrame:
     status = F.when(F.size(cells) != len(types), BAD_SHAPE)
     for name, text in texts.items():
         status = status.when(typed[name].isNull() & (F.trim(text) != ""), BAD_VALUE)
-    ok = is_ok()
-    return lines.withColumn("status", status.otherwise(OK)).select(
-        "file",
-        "status",
-        *(F.when(ok, typed[name]).alias(name) for name in types),
-        F.when(~ok, F.col("line")).alias("raw_line"),
-    )
+    return _with_verdict(lines, status.otherwise(OK), types)

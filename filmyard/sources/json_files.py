@@ -7,11 +7,11 @@ case, and cannot tell an absent key from a null one, so records are read as maps
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmyard.functions.json_values import RECORD_TYPE, parse_document
+from filmyard.functions.json_values import RECORD_TYPE, allow_repeated_keys, parse_document
 from filmyard.operators.columns import compute_once
 from filmyard.operators.records import RECORD, parse_records, settle_repeated_keys
 from filmyard.sources.files import BAD_FILE, BAD_LINE, OK, file_reader, source_file
-from filmyard.sources.large_files import has_large_files, is_large, json_segments
+from filmyard.sources.large_files import has_large_files, json_segments, small_files, too_long
 from filmyard.workspace import materialize
 
 _SPACE = r"[ \t\r\n]*+"
@@ -19,9 +19,8 @@ _SPACE = r"[ \t\r\n]*+"
 
 def _small_arrays(spark: SparkSession, path: str) -> DataFrame:
     """The elements of files that are parsed whole; a broken file gives one null record."""
-    scan = file_reader(spark).text(path, wholetext=True).where(~is_large(spark))
-    files = scan.select(source_file(), "value")
-    parsed = compute_once(files, "items", parse_document(F.col("value"), f"array<{RECORD_TYPE}>"))
+    document = parse_document(F.col("text"), f"array<{RECORD_TYPE}>")
+    parsed = compute_once(small_files(spark, path), "items", document)
     intact = F.forall("items", lambda item: item.isNotNull())
     items = F.when(intact, F.col("items")).otherwise(F.array(F.lit(None).cast(RECORD_TYPE)))
     return settle_repeated_keys(parsed.select("file", F.posexplode(items).alias("pos", RECORD)))
@@ -38,14 +37,17 @@ def _large_arrays(spark: SparkSession, path: str) -> DataFrame:
         "pos",
         F.when(lead, after_lead).alias("element"),
         ending.rlike(rf"\A{_SPACE}\]{_SPACE}\z").alias("closes"),
+        F.when(text.isNull(), F.col("pos")).alias("overlong"),
     )
     segments = materialize(parse_records(segments, "element").drop("element"), "json-segments")
     # In an intact file every segment is a record but the last, which closes the array.
     intact = (F.count(RECORD) == F.max("pos")) & F.max_by("closes", "pos").eqNullSafe(True)
+    # An overlong last segment is an object that is never closed; any other may be a valid record.
+    intact = F.when(F.min("overlong") < F.max("pos"), too_long(F.min("overlong"))).otherwise(intact)
     verdicts = segments.groupBy("file").agg(intact.alias("intact"))
     broken = materialize(verdicts.where(~F.col("intact")).select("file"), "broken-files")
     records = segments.where(F.col(RECORD).isNotNull()).join(broken, "file", "left_anti")
-    return records.drop("closes").unionByName(broken, allowMissingColumns=True)
+    return records.drop("closes", "overlong").unionByName(broken, allowMissingColumns=True)
 
 
 def read_json_records(spark: SparkSession, path: str) -> DataFrame:
@@ -55,6 +57,7 @@ def read_json_records(spark: SparkSession, path: str) -> DataFrame:
     one 'bad_file' row at ``pos`` -1 and none of its records. A file too large for one task is cut
     into its records first, which ``read_json_lines`` has no need of.
     """
+    allow_repeated_keys(spark)
     records = _small_arrays(spark, path)
     if has_large_files(spark, path):
         records = records.unionByName(_large_arrays(spark, path))

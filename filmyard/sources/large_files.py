@@ -3,7 +3,8 @@
 In a JSON array, and in CSV with line breaks in its cells, no character marks the end of a record:
 that depends on all quotes and braces before it. So the file is read in parallel as pieces, each
 block of pieces is summed up, and a block starts from the summaries of the blocks before it (Ge et
-al. 2019). This shuffles the text, so it is kept for the files that need it.
+al. 2019). This shuffles the text, so it is kept for the files that need it. A file's size decides
+only how it is cut, never which records it gives.
 """
 
 from collections.abc import Mapping
@@ -18,12 +19,14 @@ from filmyard.workspace import materialize
 TASK_BYTES_SETTING = "spark.sql.files.maxPartitionBytes"
 # However small a task's share is set, a smaller file than this is faster to read whole.
 MIN_LARGE_BYTES = 32 * 2**20
-# A quote or brace that is never closed would make one record of all the rest of its file.
-MAX_RECORD_BYTES = 128 * 2**20
+# About the longest text that one row can hold. A longer record fails the read.
+MAX_RECORD_BYTES = 2**30
+BYTE_ORDER_MARK = "\ufeff"
+# A CSV cell's opening quote and what follows it, up to but without the closing quote.
+QUOTED = r'"(?:[^"]++|"")*+'
 
 _BLOCK = ["file", "block"]
-_QUOTED = r'"(?:[^"]++|"")*+'
-_ENDS_IN_QUOTES = rf'\A(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
+_ENDS_IN_QUOTES = rf'\A(?:(?:{QUOTED}"|(?!"))[^,]*+,)*+{QUOTED}\z'
 
 
 def is_large(spark: SparkSession) -> Column:
@@ -37,6 +40,19 @@ def has_large_files(spark: SparkSession, path: str) -> bool:
     return not file_reader(spark).format("binaryFile").load(path).where(is_large(spark)).isEmpty()
 
 
+def small_files(spark: SparkSession, path: str) -> DataFrame:
+    """Each other ``file`` with its whole ``text``, less any byte order mark."""
+    scan, value = file_reader(spark).text(path, wholetext=True), F.col("value")
+    text = F.when(value.startswith(BYTE_ORDER_MARK), F.substr(value, F.lit(2))).otherwise(value)
+    return scan.where(~is_large(spark)).select(source_file(), text.alias("text"))
+
+
+def too_long(pos: Column | str) -> Column:
+    """An error that names a record of ``file`` which no row can hold."""
+    message = f"record %s of %s is longer than {MAX_RECORD_BYTES} bytes"
+    return F.raise_error(F.format_string(message, pos, "file"))
+
+
 def _pieces(
     spark: SparkSession, path: str, separator: str, measures: Mapping[str, Column]
 ) -> DataFrame:
@@ -103,6 +119,11 @@ def _without_separator(text: Column) -> Column:
     return F.left(text, F.length(text) - 1)
 
 
+def _ends_file() -> Column:
+    """Whether a record's last separator is the file's last byte, and so was not added to it."""
+    return (F.col("file_size") - F.col("end")).isin(0, len(BYTE_ORDER_MARK.encode()))
+
+
 def json_segments(spark: SparkSession, path: str) -> DataFrame:
     """The large files cut after each outermost JSON object, as ``file``, ``pos`` and ``text``."""
 
@@ -122,7 +143,7 @@ def json_segments(spark: SparkSession, path: str) -> DataFrame:
     in_string, unquoted = F.col("earlier_quotes") % 2 == 1, F.col("opened_unquoted")
     rise = F.when(in_string, F.col("opened") - unquoted).otherwise(unquoted)
     segments = _records(_before(pieces, {"depth": rise}), F.col("depth") == 0)
-    brace_was_added = ~text.contains("{") & (F.col("end") != F.col("file_size"))
+    brace_was_added = ~text.contains("{") & ~_ends_file()
     exact = F.when(brace_was_added, _without_separator(text)).otherwise(text)
     return segments.select("file", "pos", exact.alias("text"))
 
@@ -142,7 +163,7 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
     settled = F.struct("offset", (n_flips + opens.cast("int")).alias("shift"))
     lines = _before(lines, maxima={"settled": F.when(opens == leaves_open, settled)})
     in_quotes = (n_flips + F.zeroifnull("settled.shift")) % 2 == 1
-    records = _records(lines.where(in_quotes | (F.col("n_bytes") > 1)), ~in_quotes)
-    overlong = F.raise_error(F.format_string("record %s of %s never ends", "pos", "file"))
-    whole = F.coalesce(_without_separator(text), overlong)
-    return records.select("file", "pos", whole.alias("text"))
+    records = _records(lines.where(in_quotes | ~text.isin("\n", "\r\n")), ~in_quotes)
+    break_is_quoted = _ends_file() & text.rlike(_ENDS_IN_QUOTES)
+    whole = F.when(break_is_quoted, text).otherwise(_without_separator(text))
+    return records.select("file", "pos", F.coalesce(whole, too_long("pos")).alias("text"))

@@ -12,6 +12,12 @@ from filmyard.operators.records import parse_records
 from filmyard.plans.catalogue import CELLS
 from filmyard.workspace import small_table
 
+# The cell texts that mean 'no value', written out so that the readers are not their own measure.
+MISSING_TOKENS = (
+    "", "NA", "N/A", "n/a", "NaN", "nan", "-NaN", "-nan", "NULL", "null", "<NA>",
+    "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
+)
+
 PAGE_LAYOUT = pa.schema({"rec_no": pa.int64(), "delivery": pa.int32(), "record_json": pa.string()})
 CATALOGUE_LAYOUT = pa.schema(
     {"row_no": pa.int64(), "delivery": pa.int32()}

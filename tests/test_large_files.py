@@ -11,9 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from filmyard.sources import large_files
-from filmyard.sources.csv_files import MISSING_TOKENS, read_csv_raw
+from filmyard.sources.csv_files import read_csv_raw
 from filmyard.sources.json_files import read_json_records
-from tests.building import write_files
+from tests.building import MISSING_TOKENS, write_files
 from tests.comparing import assert_rows, rows_of
 
 BLOCK_BYTES = 200
@@ -109,10 +109,32 @@ def test_the_sample_files_read_alike_both_ways(spark, large_sample_dir, tmp_path
     assert_rows(read_csv_raw(spark, catalogue), cut_records)
 
 
-def test_a_record_that_never_ends_is_not_gathered(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("task_bytes", ["100", "1mb"])
+def test_the_edges_of_a_file_are_read_alike_at_any_split_size(spark, tmp_path, task_bytes):
+    spark.conf.set(large_files.TASK_BYTES_SETTING, task_bytes)
+    arrays = {"intact": f"\ufeff[{FILLER}]", "stray": f"\ufeff[{FILLER}]}}"}
+    expected = [("intact", 0, json.loads(FILLER)), ("stray", -1, None)]
+    assert pages_read(spark, write_files(tmp_path / "json", arrays)) == expected
+
+    starts = ["", "\ufeff", "\r\n", "\n\r\n"]
+    cut_off = ['"cut\n', '"cut', '"cut\r\n\n', '"cut\r', '"x""\n']
+    ends = [*cut_off, *cut_off, '"x\r"\r\n', '"x\r"', '"x"y\r\n\r\n']
+    texts = {f"{n}": f"{starts[n % 4]}a,b\r\n{'x' * 99},{end}" for n, end in enumerate(ends)}
+    expected = [
+        (name, *list(filter(None, csv.reader(io.StringIO(text, newline=""))))[1])
+        for name, text in texts.items()
+    ]
+    records = read_csv_raw(spark, write_files(tmp_path / "csv", texts), ["a", "b"])
+    assert_rows(records.withColumn("file", file_name()), expected)
+
+
+def test_a_record_too_long_to_hold_is_an_error_and_no_bad_file(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(large_files, "MAX_RECORD_BYTES", 2 * BLOCK_BYTES)
-    wrapped = write_files(tmp_path / "json", {"a.json": f'[{{"all": [{FILLER},{FILLER}]}}]'})
-    assert pages_read(spark, wrapped) == [("a.json", -1, None)]
+    text = f'[{{}}, {{"all": [{FILLER},{FILLER}]}}]'
+    with pytest.raises(Exception, match="record 1 of .*a.json is longer than 400 bytes"):
+        pages_read(spark, write_files(tmp_path / "valid", {"a.json": text}))
+    never_closed = write_files(tmp_path / "cut", {"a.json": text[:-3]})
+    assert pages_read(spark, never_closed) == [("a.json", -1, None)]
     unclosed = write_files(tmp_path / "csv", {"a.csv": 'a,b\n1,"2\n' + "3,4\n" * BLOCK_BYTES})
-    with pytest.raises(Exception, match="record 1 of .*a.csv never ends"):
+    with pytest.raises(Exception, match="record 1 of .*a.csv is longer than 400 bytes"):
         read_csv_raw(spark, unclosed).collect()

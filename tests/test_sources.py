@@ -11,14 +11,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from filmyard.sources.csv_files import (
-    MISSING_TOKENS,
-    read_csv_checked,
-    read_csv_raw,
-    read_csv_typed,
-)
+from filmyard.sources import stretches
+from filmyard.sources.csv_files import read_csv_checked, read_csv_raw, read_csv_typed
 from filmyard.sources.json_files import read_json_lines, read_json_records
-from tests.building import write_files
+from tests.building import MISSING_TOKENS, record_table, write_files
 from tests.comparing import assert_rows, rows_of
 
 TYPES = {"id": "bigint", "score": "double"}
@@ -51,6 +47,20 @@ def test_json_files_keep_their_order_and_broken_ones_are_reported(spark, tmp_pat
     )
 
 
+def test_nested_keys_may_repeat_on_a_session_with_default_settings(spark, tmp_path):
+    text = '{"x": {"k": 1, "k": 2}}'
+    folder = write_files(tmp_path, {"a.json": f"[{text}]"})
+    for reader, source in ((record_table, text), (read_json_records, folder)):
+        table = reader(spark.newSession(), source)
+        assert rows_of(table.select(F.to_json("record"))) == [('{"x":{"k":2}}',)]
+
+
+def test_a_text_cannot_close_the_envelope_that_it_is_parsed_in(spark):
+    tails = ['],"complete":true}', '],"end":[]}}', "]}}", '],"more":[', ']},"sealed":{"0":[{}']
+    records = record_table(spark, *(f'{{"a":1}}{tail}' for tail in tails))
+    assert records.where("record IS NOT NULL").collect() == []
+
+
 def test_json_lines_keep_their_order_across_splits(spark, tmp_path):
     lines = [json.dumps({"n": n}) for n in range(2000)] + ["", "cut {"]
     folder = write_files(tmp_path, {"pages.jsonl": "\n".join(lines)})
@@ -67,7 +77,7 @@ def test_raw_csv_reads_back_what_a_csv_writer_wrote(spark, tmp_path):
     random = Random(6)
     cells = [
         "plain", "a,b", 'say "hi"', '"', "two\nlines", "two\r\nlines", "\n", "ends\\", '\\"', " ",
-        " padded ", "#note", "None", "ü😀", "long " * 3000, *MISSING_TOKENS[:4],
+        " padded ", "#note", "None", "ü😀", "long " * 3000, *MISSING_TOKENS,
     ]
     files, expected = {}, []
     for name, line_ends in {"lf": ["\n"], "crlf": ["\r\n"], "mixed": ["\n", "\r\n"]}.items():
@@ -101,6 +111,25 @@ def test_raw_csv_finds_columns_by_name(spark, tmp_path):
         read_csv_raw(spark, folder, ["a", "c"])
 
 
+def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):
+    folder = write_files(tmp_path, {"f": "a,b,c\n1,2,3\n", "g": "c,extra,a,b\n6,0,4,5\n"})
+    assert_rows(read_csv_raw(spark, folder, "abc").drop("file"), ["123", "456"])
+    write_files(tmp_path, {"h": "a,b\n7,8"})
+    with pytest.raises(Exception, match="header .* lacks"):
+        read_csv_raw(spark, folder, "abc").collect()
+
+
+@pytest.mark.parametrize("piece_bytes", [7, 50])
+def test_the_pieces_of_a_file_hold_each_line_once(spark, tmp_path, monkeypatch, piece_bytes):
+    monkeypatch.setattr(stretches, "TASK_BYTES", 16)
+    lines = ["first", "", "é영😀" * 4, "a\r", "123456", "b", "", "", "no line end"]
+    files = {"a b+c%": "\ufeff" + "\n".join(lines), "z": "z"}
+    folder = write_files(tmp_path / "a %20 folder", files)
+    pieces = stretches.cut_into_pieces(stretches.file_sizes(spark, folder), piece_bytes)
+    rows = [row for piece in pieces for row in stretches.read_piece(spark, folder, piece).collect()]
+    assert [row.value for row in rows if row.value] == [*filter(None, lines), "z"]
+
+
 @pytest.mark.parametrize("files", [{}, {"blank": "\n"}])
 def test_raw_csv_without_any_line_has_no_rows(spark, tmp_path, files):
     table = read_csv_raw(spark, write_files(tmp_path, files), ["a"])
