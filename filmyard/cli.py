@@ -1,4 +1,4 @@
-"""The command line: load landed files, follow a stream, or run any job by name."""
+"""The command line: check and load landed files, follow a stream, or run any job by name."""
 
 import argparse
 import inspect
@@ -9,10 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmyard.jobs.registry import JOBS
-from filmyard.plans.warehouse import Landing, Warehouse, copy_ratings, run_etl
+from filmyard.plans.delivery_check import check_delivery
+from filmyard.plans.movies import movies_of
+from filmyard.plans.repair import repair_warehouse
+from filmyard.plans.warehouse import Landing, Warehouse, append_ratings, copy_ratings, run_etl
 from filmyard.session import build_session
-from filmyard.sinks.bulk_load import PIECE_BYTES
+from filmyard.sinks.bulk_load import PIECE_BYTES, PIECE_ROWS
 from filmyard.sinks.database import Database
+from filmyard.sources.tables import DataFolder
 from filmyard.streaming.pages import StreamedFilms
 from filmyard.streaming.ratings import DailyActivity, DistinctRatings, RatingCounts
 from filmyard.streaming.sittings import Sittings
@@ -40,6 +44,11 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> int:
     return 0
 
 
+def _report(audit: DataFrame) -> int:
+    audit.select(*_AUDIT_COLUMNS).show(audit.count(), truncate=100)
+    return 0 if audit.where(F.col("status") == "failed").isEmpty() else 1
+
+
 def _describe_jobs(chosen: str | None) -> int:
     if chosen:
         print(inspect.getdoc(JOBS[chosen]))
@@ -62,15 +71,29 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> int:
     landing = Landing(args.pages, args.catalogue, args.ratings, args.json_lines)
     on_error = "continue" if args.continue_on_error else "raise"
     warehouse = _warehouse(spark, args)
-    audit = run_etl(spark, landing, warehouse, args.load_id, on_error, args.rating_counts)
-    audit.select(*_AUDIT_COLUMNS).show(truncate=100)
-    return 0 if audit.where(F.col("status") == "failed").isEmpty() else 1
+    options = args.load_id, on_error, args.rating_counts, args.piece_bytes
+    return _report(run_etl(spark, landing, warehouse, *options))
 
 
 def _bulk_load(spark: SparkSession, args: argparse.Namespace) -> int:
-    audit = copy_ratings(spark, args.csv, _warehouse(spark, args), args.piece_bytes)
-    audit.select(*_AUDIT_COLUMNS).show(audit.count(), truncate=100)
-    return 0
+    return _report(copy_ratings(spark, args.csv, _warehouse(spark, args), args.piece_bytes))
+
+
+def _append_ratings(spark: SparkSession, args: argparse.Namespace) -> int:
+    ratings = spark.read.parquet(args.table)
+    return _report(append_ratings(ratings, _warehouse(spark, args), args.load_id, args.piece_rows))
+
+
+def _check(spark: SparkSession, args: argparse.Namespace) -> int:
+    landing = Landing(args.pages, args.catalogue, args.ratings, args.json_lines)
+    report = check_delivery(spark, landing, DataFolder(spark, args.data).pages, args.report)
+    report.show()
+    return 0 if report.where(~F.col("holds")).isEmpty() else 1
+
+
+def _repair(spark: SparkSession, args: argparse.Namespace) -> int:
+    data, warehouse = DataFolder(spark, args.data), Warehouse.at(spark, args.warehouse)
+    return _deliver(repair_warehouse(warehouse, movies_of(data), data.ratings), args)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -118,11 +141,15 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("--out", help="folder for the tables that the job writes")
 
     load = command("load", _load, "clean landed files and append movies and ratings")
-    load.add_argument("--pages", required=True, help="JSON file or folder of scraped pages")
-    load.add_argument("--catalogue", required=True, help="CSV file or folder of the catalogue")
-    load.add_argument("--ratings", required=True, help="CSV file or folder of ratings")
+    check = command("check", _check, "test landed files against the job's assumptions")
+    for landed in (load, check):
+        landed.add_argument("--pages", required=True, help="JSON file or folder of scraped pages")
+        landed.add_argument("--catalogue", required=True, help="CSV file or folder of films")
+        landed.add_argument("--ratings", required=True, help="CSV file or folder of ratings")
+        landed.add_argument("--json-lines", action="store_true", help="pages come one per line")
+    check.add_argument("--data", required=True, help="data folder with the earlier pages")
+    check.add_argument("--report", required=True, help="folder for the report")
     load.add_argument("--warehouse", required=True, help="folder of tables, audit and quarantine")
-    load.add_argument("--json-lines", action="store_true", help="pages come one per line")
     load.add_argument("--rating-counts", action="store_true", help="also load movies_with_ratings")
     load.add_argument("--load-id", help="name of this load; repeat it to finish a stopped one")
     load.add_argument("--continue-on-error", action="store_true", help="go on after a failed load")
@@ -130,7 +157,18 @@ def build_parser() -> argparse.ArgumentParser:
     bulk = command("bulk-load", _bulk_load, "copy large rating CSV files in resumable pieces")
     bulk.add_argument("--csv", required=True, help="CSV file or folder of ratings")
     bulk.add_argument("--warehouse", required=True, help="folder of the ratings table and journal")
-    bulk.add_argument("--piece-bytes", type=int, default=PIECE_BYTES, help="size of one piece")
+    for in_pieces in (load, bulk):
+        in_pieces.add_argument("--piece-bytes", type=int, default=PIECE_BYTES, help="piece size")
+
+    append = command("append-ratings", _append_ratings, "append a table of ratings in pieces")
+    append.add_argument("--table", required=True, help="Parquet table of ratings")
+    append.add_argument("--warehouse", required=True, help="folder of the table and journal")
+    append.add_argument("--load-id", required=True, help="name of this load; repeat it to go on")
+    append.add_argument("--piece-rows", type=int, default=PIECE_ROWS, help="most rows in a piece")
+
+    repair = command("repair", _repair, "mend a Parquet warehouse so that it equals its sources")
+    repair.add_argument("--data", required=True, help="folder of the three Parquet tables")
+    repair.add_argument("--warehouse", required=True, help="folder of the stored tables")
 
     stream = command("stream", _stream, "keep a table up to date from an inbox")
     stream.add_argument("table", choices=STREAMS)
@@ -140,7 +178,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="interval such as '1 minute'; by default catch up and stop")
     stream.add_argument("--max-files", type=int, help="most files in one batch")
 
-    for with_result in (run, stream):
+    for with_result in (run, stream, repair):
         with_result.add_argument("--save", help="write the result here as Parquet, not to screen")
         with_result.add_argument("--rows", type=int, default=20, help="rows to show")
     return parser

@@ -1,4 +1,4 @@
-"""Reading the three kinds of landed files. Each is parsed once, however often it is used."""
+"""Reading the three kinds of landed files."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +10,24 @@ from filmyard.operators.records import RECORD
 from filmyard.plans.catalogue import CELLS
 from filmyard.plans.pages import field_string
 from filmyard.plans.ratings import FILE_NAMES, FILE_TYPES
+from filmyard.sinks.bulk_load import quarantine_lines
 from filmyard.sinks.target import Target, append_table
-from filmyard.sources.csv_files import read_csv_checked, read_csv_raw
+from filmyard.sources.csv_files import check_lines, read_csv_checked, read_csv_raw
 from filmyard.sources.files import is_ok
 from filmyard.sources.json_files import read_json_lines, read_json_records
 from filmyard.workspace import materialize
 
 
+def landed_pages(spark: SparkSession, path: str, json_lines: bool = False) -> DataFrame:
+    """All pages with their ``status``, parsed once however often they are used.
+
+    ``rec_no`` sorts by the path of a page's file, then by its place in that file.
+    """
+    reader = read_json_lines if json_lines else read_json_records
+    pages = materialize(reader(spark, path), "landed-pages")
+    return pages.withColumn("rec_no", F.struct("file", "pos"))
+
+
 def read_pages(
     spark: SparkSession,
     path: str,
@@ -24,14 +35,10 @@ def read_pages(
     load_id: str | None = None,
     json_lines: bool = False,
 ) -> DataFrame:
-    """All pages with their ``status``; files with unreadable content are listed in quarantine.
-
-    ``rec_no`` sorts by the path of a page's file, then by its place in that file.
-    """
-    reader = read_json_lines if json_lines else read_json_records
-    pages = materialize(reader(spark, path), "landed-pages")
+    """The ``landed_pages``; files with unreadable content are listed in quarantine."""
+    pages = landed_pages(spark, path, json_lines)
     append_table(pages.where(~is_ok()).groupBy("file", "status").count(), quarantine, load_id)
-    return pages.withColumn("rec_no", F.struct("file", "pos"))
+    return pages
 
 
 def describe_pages(pages: DataFrame) -> DataFrame:
@@ -49,23 +56,27 @@ def describe_pages(pages: DataFrame) -> DataFrame:
     )
 
 
+def catalogue_cells(spark: SparkSession, path: str) -> DataFrame:
+    """All catalogue records as text, each with a ``row_no`` of its own."""
+    row_no = F.monotonically_increasing_id().alias("row_no")
+    return materialize(read_csv_raw(spark, path, CELLS).select(row_no, *CELLS), "landed-catalogue")
+
+
 def read_catalogue(spark: SparkSession, path: str) -> DataFrame:
-    """All catalogue records as text but for ``id``, each with a ``row_no`` of its own."""
-    records = cast_or_null(read_csv_raw(spark, path, CELLS), {"id": "bigint"})
-    numbered = records.select(F.monotonically_increasing_id().alias("row_no"), *CELLS)
-    return materialize(numbered, "landed-catalogue")
+    """The ``catalogue_cells`` with ``id`` as a number, as a data folder has them."""
+    return cast_or_null(catalogue_cells(spark, path), {"id": "bigint"})
 
 
-def quarantine_lines(lines: DataFrame, quarantine: Target, load_id: str | None = None) -> None:
-    """Store the malformed ones among judged lines, with their file and the reason."""
-    append_table(lines.where(~is_ok()).select("file", "status", "raw_line"), quarantine, load_id)
+def judge_rating_lines(lines: DataFrame) -> DataFrame:
+    """Lines of rating files with their ``status``, and the cells of those that are 'ok'."""
+    return rename_columns(check_lines(lines, FILE_TYPES), FILE_NAMES)
 
 
 def read_rating_lines(
-    spark: SparkSession, path: str, quarantine: Target, load_id: str | None = None
+    spark: SparkSession, path: str, quarantine: Target | None = None
 ) -> DataFrame:
-    """All rating lines with their ``status``; the malformed ones are also put in quarantine."""
-    checked = rename_columns(read_csv_checked(spark, path, FILE_TYPES), FILE_NAMES)
-    lines = materialize(checked, "landed-ratings")
-    quarantine_lines(lines, quarantine, load_id)
+    """All rating lines, judged; the malformed ones are also put in any ``quarantine``."""
+    lines = rename_columns(read_csv_checked(spark, path, FILE_TYPES), FILE_NAMES)
+    if quarantine is not None:
+        quarantine_lines(lines, quarantine)
     return lines

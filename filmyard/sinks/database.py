@@ -15,6 +15,8 @@ from filmyard.session import runs_in_one_process
 
 URL_SETTING = "spark.filmyard.jdbc.url"
 USER_SETTING = "spark.filmyard.jdbc.user"
+DRIVER_SETTING = "spark.filmyard.jdbc.driver"
+COLUMNS_SETTING = "spark.filmyard.jdbc.columns"
 CONNECTIONS_SETTING = "spark.filmyard.jdbc.connections"
 PASSWORD_VARIABLE = "FILMYARD_JDBC_PASSWORD"
 
@@ -24,12 +26,16 @@ _NO_SUCH_TABLE = ("42X05", "42Y07", "42P01", "42S02")
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC address, how to log in there, and how much load the database may be given."""
+    """A JDBC address, how to log in there, and how much load the database may be given.
+
+    ``properties`` may name the JDBC class as 'driver'. ``column_names`` says what the database's
+    tables call the columns that they do not know under the library's names.
+    """
 
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_connections: int = 8
-    transaction_rows: int = 250_000
+    column_names: Mapping[str, str] = field(default_factory=dict)
     batch_rows: int = 10_000
 
     @classmethod
@@ -41,9 +47,12 @@ class Database:
         login = {
             "user": spark.conf.get(USER_SETTING, None),
             "password": os.getenv(PASSWORD_VARIABLE),
+            "driver": spark.conf.get(DRIVER_SETTING, None),
         }
         connections = int(spark.conf.get(CONNECTIONS_SETTING, str(cls.max_connections)))
-        return cls(url, {name: value for name, value in login.items() if value}, connections)
+        pairs = (pair.split("=") for pair in spark.conf.get(COLUMNS_SETTING, "").split(",") if pair)
+        names = {ours.strip(): theirs.strip() for ours, theirs in pairs}
+        return cls(url, {name: value for name, value in login.items() if value}, connections, names)
 
     @classmethod
     def embedded(cls, spark: SparkSession, folder: str) -> Self:
@@ -104,6 +113,9 @@ class DatabaseClient:
         self._jvm = spark._jvm
         self._gateway = spark.sparkContext._gateway
         self._database = database
+        if driver_class := database.properties.get("driver"):
+            sources = self._jvm.org.apache.spark.sql.execution.datasources
+            sources.jdbc.DriverRegistry.register(driver_class)
 
     def quote(self, name: str) -> str:
         """A column name quoted as Spark quotes it for this database."""

@@ -5,53 +5,48 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from filmyard.functions.cells import utc_date
-from filmyard.operators.aggregates import distinct_values
 from filmyard.operators.columns import rename_columns
-from filmyard.operators.joins import join_null_safe
 from filmyard.plans import ratings as rules
 from filmyard.plans.catalogue import catalogue_films
-from filmyard.plans.intake import quarantine_lines
+from filmyard.sinks.bulk_load import quarantine_lines
 from filmyard.sinks.keyed_table import FoldedTable, KeyedTable
 from filmyard.sinks.parquet_table import ParquetTable
 from filmyard.sinks.target import append_table
-from filmyard.sources.csv_files import check_lines
+from filmyard.sources.csv_files import check_lines, lines_of
 from filmyard.sources.files import is_ok
 from filmyard.sources.tables import RATINGS_SCHEMA
 from filmyard.streaming.base import StreamedTable
-from filmyard.workspace import cached, materialize
+from filmyard.workspace import materialize, release
 
 
 class DistinctRatings(StreamedTable):
     """Each distinct rating in a stream of CSV files, stored once however late its copies come.
 
-    The table itself is the memory of what has been seen. It is partitioned by the month of the
-    rating, which copies share, so a batch is checked only against the months that it touches.
+    What has been seen is kept in Spark's state store, without a watermark. A batch therefore costs
+    one lookup per line, and never reads the table.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = ParquetTable(spark, f"{folder}/ratings", partition_by=["month"])
+        self.table = ParquetTable(spark, f"{folder}/ratings")
         self.quarantine = ParquetTable(spark, f"{folder}/quarantine/ratings")
 
     def source(self, reader: DataStreamReader, inbox: str) -> DataFrame:
-        lines = check_lines(reader.text(inbox, lineSep="\n"), rules.FILE_TYPES)
-        return rename_columns(lines, rules.FILE_NAMES)
+        lines = check_lines(lines_of(reader.text(inbox, lineSep="\n")), rules.FILE_TYPES)
+        # Adding zero turns -0.0 into 0.0, which the state store would else tell apart.
+        lines = rename_columns(lines, rules.FILE_NAMES).withColumn("rating", F.col("rating") + 0.0)
+        unseen = lines.where(is_ok()).dropDuplicates(list(rules.RATING_COLUMNS))
+        return unseen.union(lines.where(~is_ok()))
 
     def store(self, batch: DataFrame, step: str) -> None:
-        day = utc_date(F.col("rated_at"))
-        month = F.when(rules.has_possible_time(), F.year(day) * 100 + F.month(day)).otherwise(0)
-        with cached(batch) as lines:
-            quarantine_lines(lines, self.quarantine, step)
-            rows = lines.where(is_ok()).select(*rules.RATING_COLUMNS, month.alias("month"))
-            unseen = rows.distinct()
-            if self.table.exists():
-                touched = distinct_values(rows, "month")
-                stored = self.table.read().where(F.col("month").isin(touched))
-                unseen = join_null_safe(unseen, stored, rows.columns, "left_anti")
-            append_table(unseen.hint("rebalance", "month"), self.table, step)
+        # Even a replayed batch must be read once and to its end, or its state would not be saved.
+        lines = materialize(batch, "streamed-lines")
+        quarantine_lines(lines, self.quarantine, step)
+        append_table(lines.where(is_ok()).select(*rules.RATING_COLUMNS), self.table, step)
+        release(lines)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("month")
+        return self.table.read()
 
 
 class RatingCounts(StreamedTable):

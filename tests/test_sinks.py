@@ -2,7 +2,9 @@
 
 import math
 import os
+from contextlib import contextmanager
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark import TaskContext
@@ -10,15 +12,24 @@ from pyspark.sql import functions as F
 
 from filmyard.operators.aggregates import dedupe_last
 from filmyard.sinks.audit import AuditLog, Load, load_audit
-from filmyard.sinks.bulk_load import bulk_load_csv
-from filmyard.sinks.csv_export import current_export, write_csv
-from filmyard.sinks.database import PASSWORD_VARIABLE, URL_SETTING, USER_SETTING, Database
+from filmyard.sinks.bulk_load import append_in_pieces, bulk_load_csv
+from filmyard.sinks.csv_export import write_csv
+from filmyard.sinks.database import (
+    COLUMNS_SETTING,
+    DRIVER_SETTING,
+    PASSWORD_VARIABLE,
+    URL_SETTING,
+    USER_SETTING,
+    Database,
+    DatabaseClient,
+)
 from filmyard.sinks.keyed_table import FoldedTable, KeyedTable
 from filmyard.sinks.parquet_table import ParquetTable
 from filmyard.sinks.sql_table import SqlTable
 from filmyard.sinks.target import LayoutMismatch, append_table
 from filmyard.sources.csv_files import read_csv_raw
-from filmyard.workspace import small_table
+from filmyard.storage import Storage
+from filmyard.workspace import small_table, write_table
 from tests.building import write_files
 from tests.comparing import assert_rows, rows_of
 
@@ -186,7 +197,7 @@ def test_a_bulk_load_resumes_with_other_pieces_and_more_files(spark, tmp_path, p
         audit = bulk_load_csv(spark, inbox, types, parquet_table, journal, piece_bytes=piece_bytes)
         return rows_of(audit.select("status", "rows_loaded"))
 
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(Exception, match="malformed line 'xxx'"):
         load(piece_bytes=14)
     assert parquet_table.count() == 4
     write_files(tmp_path / "inbox", files | {"0 late.csv": "id\n9\n"})
@@ -195,37 +206,93 @@ def test_a_bulk_load_resumes_with_other_pieces_and_more_files(spark, tmp_path, p
 
 
 def test_an_export_replaces_the_earlier_one_only_once_it_is_whole(spark, tmp_path):
-    folder = str(tmp_path)
+    folder = f"{tmp_path}/export"
     write_csv(spark.range(9), folder)
     write_csv(small_table(spark, [(' a,"b"\n', ["x"])], "text string, list array<string>"), folder)
     with pytest.raises(Exception, match="broken row"):
         write_csv(failing_rows(spark), folder)
-    exported = read_csv_raw(spark, current_export(spark, folder))
+    exported = read_csv_raw(spark, str(tmp_path))
     assert rows_of(exported.select("text", "list")) == [(' a,"b"\n', '["x"]')]
 
 
-def test_a_bulk_load_goes_on_from_the_middle_of_a_large_file(spark, tmp_path, request, monkeypatch):
-    request.addfinalizer(lambda: spark.conf.unset("spark.sql.files.maxPartitionBytes"))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
-    rows = [(number % 90, None if number % 7 == 0 else f" {number % 9} ") for number in range(300)]
-    text = "id,note\n" + "".join(f"{number},{note or ''}\n" for number, note in rows)
-    inbox, types = write_files(tmp_path / "in", {"all.csv": text}), {"id": "int", "note": "string"}
-    table = ParquetTable(spark, f"{tmp_path}/table")
-    store = table.store
+def test_an_output_replaces_only_what_the_library_wrote(spark, tmp_path):
+    assert [write_table(spark.range(n), f"{tmp_path}/out").count() for n in (3, 2)] == [3, 2]
+    with pytest.raises(FileExistsError):
+        write_table(spark.range(1), write_files(tmp_path / "mine", {"notes.txt": "mine"}))
+    assert os.listdir(tmp_path / "mine") == ["notes.txt"]
+
 
-    def stop_after_one_piece(piece, load_id):
-        if table.exists():
+@contextmanager
+def stopped_after_one_load(table, monkeypatch):
+    store, stored = table.store, []
+
+    def store_once(piece, load_id):
+        if stored:
             raise KeyboardInterrupt
+        stored.append(load_id)
         return store(piece, load_id)
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(table, "store", stop_after_one_piece)
-        bulk_load_csv(
-            spark, inbox, types, table, f"{tmp_path}/journal", piece_bytes=600, cut_large_files=True
-        )
-    assert 0 < table.count() < len(rows)
-    bulk_load_csv(spark, inbox, types, table, f"{tmp_path}/journal")
-    assert_rows(table.read(), rows)
+        patch.setattr(table, "store", store_once)
+        yield
+
+
+def test_a_bulk_load_goes_on_from_the_middle_of_a_dirty_file(spark, tmp_path, target, monkeypatch):
+    rows = [(number % 90, None if number % 7 == 0 else f" {number % 9} ") for number in range(300)]
+    text = "id,note\nx,1\n" + "".join(f"{number},{note or ''}\n" for number, note in rows) + "1,2,3"
+    inbox, types = write_files(tmp_path / "in", {"all.csv": text}), {"id": "int", "note": "string"}
+    quarantine = ParquetTable(spark, f"{tmp_path}/quarantine")
+    load = partial(bulk_load_csv, spark, inbox, types, target, f"{tmp_path}/journal")
+    with stopped_after_one_load(target, monkeypatch):
+        load(piece_bytes=700, quarantine=quarantine)
+    assert 0 < target.count() < len(rows)
+    assert [row.status for row in load(quarantine=quarantine).collect()] == ["skipped", "ok", "ok"]
+    assert_rows(target.read(), rows)
+    assert_rows(quarantine.read().drop("file"), [("bad_value", "x,1"), ("bad_shape", "1,2,3")])
+
+
+def test_a_bulk_load_refuses_a_header_in_another_order(spark, tmp_path, parquet_table):
+    inbox, types = write_files(tmp_path / "in", {"a.csv": "b,a\n1,2\n"}), {"a": "int", "b": "int"}
+    with pytest.raises(Exception, match="has the header b,a"):
+        bulk_load_csv(spark, inbox, types, parquet_table, f"{tmp_path}/journal")
+
+
+def test_an_existing_sql_table_is_filled_in_pieces_by_its_names(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set(URL_SETTING, Database.embedded(spark, str(tmp_path)).url)
+    session.conf.set(DRIVER_SETTING, "org.apache.derby.jdbc.EmbeddedDriver")
+    session.conf.set(COLUMNS_SETTING, "user_id=userId, movie_id=movieId")
+    database = Database.from_settings(session)
+    with DatabaseClient(spark, database).transaction() as transaction:
+        transaction.run("CREATE TABLE ratings (rating DOUBLE, movieId BIGINT, userId BIGINT)")
+        transaction.run("INSERT INTO ratings VALUES (0.5, 8, 9)")
+    table, rows = SqlTable(spark, database, "ratings"), [(n % 5, None, n / 2) for n in range(40)]
+    offered = small_table(spark, rows, "user_id bigint, movie_id bigint, rating double").coalesce(1)
+    load = partial(append_in_pieces, offered, table, f"{tmp_path}/journal", "monday")
+    with stopped_after_one_load(table, monkeypatch):
+        load(piece_rows=16)
+    assert [row.rows_loaded for row in load().collect()] == [0, 16, 8]
+    assert_rows(table.read(split_by="user_id").select(offered.columns), [(9, 8, 0.5), *rows])
+
+
+def test_a_half_copied_folder_is_neither_read_nor_skipped(
+    spark, tmp_path, parquet_table, monkeypatch
+):
+    keyed, rename = KeyedTable(spark, f"{tmp_path}/keyed", ["id"]), Storage.rename
+
+    def stop_while_copying(self, source, target):
+        rename(self, source, target)
+        os.truncate(f"{target}/{self.names(target)[0]}", 10)
+        raise KeyboardInterrupt
+
+    for table, add in ((parquet_table, parquet_table.store), (keyed, keyed.apply)):
+        add(spark.range(2), "a")
+        with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+            patch.setattr(Storage, "rename", stop_while_copying)
+            add(spark.range(2, 9), "b")
+        assert (table.holds("b"), table.read().count()) == (False, 2)
+        add(spark.range(2, 9), "b")
+        assert (table.holds("b"), table.read().count()) == (True, 9)
 
 
 def test_a_folded_table_through_updates_deletes_and_compaction(spark, tmp_path):

@@ -3,17 +3,23 @@
 import csv
 import io
 import json
+import math
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 import pytest
 
 from filmyard.cli import main
 from filmyard.plans.catalogue import CELLS
 from filmyard.plans.movies import MOVIE_COLUMNS
+from filmyard.plans.repair import repair_table
 from filmyard.plans.warehouse import Landing, Warehouse, run_etl
 from filmyard.sinks.database import Database
-from tests.building import film_page, listing, write_files
+from filmyard.sinks.parquet_table import ParquetTable
+from filmyard.storage import Storage
+from filmyard.workspace import small_table
+from tests.building import film_page, listing, page, write_files, write_folder
 from tests.comparing import assert_rows, rows_of
 
 SHOWN = ("kaggle_id", "title", "budget", "release_date")
@@ -101,6 +107,68 @@ def test_a_stopped_load_is_finished_under_its_id(spark, landing, tmp_path, monke
     assert_loaded(warehouse)
 
 
+def test_one_ratings_file_is_loaded_in_pieces_and_resumed_in_its_middle(
+    spark, landing, tmp_path, monkeypatch
+):
+    warehouse = Warehouse.at(spark, f"{tmp_path}/warehouse")
+    store = warehouse.ratings.store
+
+    def stop_after_one_piece(rows, load_id):
+        if warehouse.ratings.exists():
+            raise KeyboardInterrupt
+        return store(rows, load_id)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(warehouse.ratings, "store", stop_after_one_piece)
+        run_etl(spark, landing, warehouse, "monday", piece_bytes=41)
+    audit = run_etl(spark, landing, warehouse, "monday").select("status", "rows_loaded")
+    assert rows_of(audit) == [("skipped", 0), ("skipped", 0), ("ok", 2)]
+    assert_loaded(warehouse)
+
+
+def test_the_check_command_tests_every_assumption(spark, landing, tmp_path):
+    earlier = write_folder(tmp_path / "data", [page(1, film_page(1, {"Starring": "Ben Example"}))])
+    sources = load_command(landing, "")[1:-2]
+    assert main(["check", *sources, "--data", earlier, "--report", f"{tmp_path}/report"]) == 1
+    assert_rows(
+        spark.read.parquet(f"{tmp_path}/report"),
+        [
+            ("page_format", 3, 1, False),
+            ("rating_format", 4, 1, False),
+            ("catalogue_types", 5, 1, False),
+            ("dollars", 2, 0, True),
+            ("film_ids", 5, 0, True),
+            ("catalogue_fuller", 3, 1, False),
+            ("same_fields", 6, 3, False),
+        ],
+    )
+
+
+def test_a_repair_rewrites_only_faulty_loads_and_survives_a_stop(spark, tmp_path, monkeypatch):
+    def rows(*values):
+        return small_table(spark, values, "id bigint, x double, names array<string>")
+
+    doubled, lost, sound = (None, math.nan, None), (1, 1.0, ["a", "b"]), (2, None, [])
+    table, due = ParquetTable(spark, f"{tmp_path}/table"), rows(doubled, doubled, lost, sound)
+    loads = {"a": [doubled, doubled], "b": [doubled, (1, 1.0, ["b", "a"])], "c": [sound]}
+    for load_id, stored in loads.items():
+        table.store(rows(*stored), load_id)
+    repair = partial(repair_table, table, due, "id")
+    assert_rows(repair(f"{tmp_path}/first"), [(None, 0, 1, 3, 2), (1, 1, 1, 1, 1)])
+    assert_rows(spark.read.parquet(table.path).drop("stored_by"), rows_of(due))
+    assert table.read_with_loads().where("id = 2").first().stored_by == "c"
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    table.store(rows(sound), "d")
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Storage, "set_aside", stop)
+        repair(f"{tmp_path}/second")
+    assert_rows(table.read(), rows_of(due))
+    assert repair(f"{tmp_path}/third").collect() == [] and all(map(table.holds, "abcd"))
+
+
 def load_command(landing, folder):
     sources = [
         "--pages", landing.pages, "--catalogue", landing.catalogue, "--ratings", landing.ratings,
