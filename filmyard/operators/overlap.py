@@ -12,6 +12,11 @@ a member would be quadratic in the commonest members, so both searches use a pre
 
 An item's size is its number of members, and a member's spread its number of items.
 A pair is found by the smaller of its two items, so the largest items have the least to do.
+
+A few members that nearly all items have would still make every pair qualify. For top lists, items
+with the same widespread members therefore form a crowd, of which only the smallest few can be on
+anyone's list on the strength of those members alone. The rest of a crowd are paired with one
+another only through members that are not widespread.
 """
 
 import math
@@ -37,12 +42,15 @@ def _jaccard() -> Column:
     return F.col("n_common") / (F.col("size") + F.col("other_size") - F.col("n_common"))
 
 
-def _fingerprints(memberships: DataFrame, min_size: int) -> DataFrame:
-    """Per item of at least ``min_size``: its ``size`` and a 128-bit ``fingerprint`` of its set."""
+def _fingerprint() -> Column:
+    """An aggregate of 128 bits that is equal for equal sets of members."""
     halves = (F.bit_xor(F.xxhash64(F.lit(seed), "member")) for seed in (1, 2))
-    items = memberships.groupBy("item").agg(
-        F.count("*").alias("size"), F.concat_ws(":", F.count("*"), *halves).alias("fingerprint")
-    )
+    return F.concat_ws(":", F.count("*"), *halves).alias("fingerprint")
+
+
+def _fingerprints(memberships: DataFrame, min_size: int) -> DataFrame:
+    """Per item of at least ``min_size``: its ``size`` and the ``fingerprint`` of its set."""
+    items = memberships.groupBy("item").agg(F.count("*").alias("size"), _fingerprint())
     return materialize(items.where(F.col("size") >= min_size), "fingerprints")
 
 
@@ -59,9 +67,12 @@ def _with_counts(
 def _partner_lists(
     probes: DataFrame, listed: DataFrame, common: HotKeys, min_size_ratio: Fraction = Fraction(0)
 ) -> DataFrame:
-    """For each probe, as ``partners``, the larger items of comparable size that list its member."""
+    """For each probe, as ``partners``, the later items of comparable size that list its member.
+
+    Items are in order of size, but those ``in_crowd`` come after all others.
+    """
     n_lists = F.ceil(F.col("spread") / HOLDERS_PER_LIST).cast("int")
-    own = F.struct("size", "item")
+    own = F.struct("in_crowd", "size", "item")
     holders = listed.groupBy("member", F.pmod(F.hash("item"), n_lists).alias("list_no")).agg(
         F.collect_list(own).alias("holders")
     )
@@ -141,23 +152,38 @@ def _count_common(
     return sized.select("item", "other", "size", "other_size", "n_common")
 
 
-def _pairs_sharing(memberships: DataFrame, sizes: DataFrame, min_common: int) -> DataFrame:
-    """Each pair of the items in ``sizes`` with at least ``min_common`` members in common, once."""
+def _crowded_items(widespread: DataFrame, n_spared: int, n: int) -> DataFrame:
+    """The items whose widespread members, over ``n_spared``, are those of ``n`` + 1 smaller."""
+    items = widespread.groupBy("item", "size").agg(_fingerprint(), F.count("*").alias("n_members"))
+    items = items.where(F.col("n_members") > n_spared)
+    smallest = top_per_group(items, ["fingerprint"], [F.col("size"), F.col("item")], n + 1)
+    crowded = items.join(smallest, "item", "left_anti")
+    return materialize(crowded.select("item", F.lit(True).alias("in_crowd")), "crowded-items")
+
+
+def _pairs_sharing(memberships: DataFrame, sizes: DataFrame, min_common: int, n: int) -> DataFrame:
+    """Pairs of the items in ``sizes`` with at least ``min_common`` members in common, each once.
+
+    Left out are only pairs of which neither item is among the ``n`` most similar to the other.
+    """
     large = HotKeys.from_sizes(sizes, "item", "size", spread_by=["member"])
     rows, common = _with_counts(memberships, sizes, large)
 
     # A member whose holders fit into one list is cheaper to probe than to look up afterwards.
-    widespread = rows.where(F.col("spread") > HOLDERS_PER_LIST)
-    commonness = F.struct("spread", "member")
-    set_aside = top_per_group(widespread, ["item"], [commonness.desc()], min_common - SHARED_PROBES)
-    set_aside = materialize(set_aside, "set-aside")
+    is_widespread, n_spared = F.col("spread") > HOLDERS_PER_LIST, min_common - SHARED_PROBES
+    widespread = rows.where(is_widespread)
+    rows = large.join(rows, _crowded_items(widespread, n_spared, n), "left").fillna(False)
+    commonness, marked = F.struct("spread", "member"), rows.where(is_widespread)
+    commonest = top_per_group(marked.where("NOT in_crowd"), ["item"], [commonness.desc()], n_spared)
+    set_aside = materialize(commonest.drop("place").union(marked.where("in_crowd")), "set-aside")
+    need = F.greatest(min_common - F.zeroifnull("n_set_aside"), F.lit(1))
     limits = set_aside.groupBy("item").agg(
         F.min(commonness).alias("limit"), F.count("*").alias("n_set_aside")
     )
     probes = (
         large.join(rows, limits, "left")
         .where(F.col("limit").isNull() | (commonness < F.col("limit")))
-        .select(*rows.columns, (min_common - F.coalesce("n_set_aside", F.lit(0))).alias("need"))
+        .select(*rows.columns, need.alias("need"))
     )
     candidates = _candidates(_partner_lists(probes, rows, common), large)
     counted = _count_common(candidates, set_aside, widespread, sizes, large)
@@ -177,7 +203,7 @@ def nearest_items(memberships: DataFrame, n: int, min_common: int) -> DataFrame:
     searched = materialize(top_per_group(items, ["fingerprint"], [item], n + 1), "searched-items")
 
     ways = {"forth": {"item": item, "other": other}, "back": {"item": other, "other": item}}
-    pairs = _pairs_sharing(memberships, searched.select("item", "size"), min_common).select(
+    pairs = _pairs_sharing(memberships, searched.select("item", "size"), min_common, n).select(
         stack("way", ways), "n_common", _jaccard().alias("similarity")
     )
     nearest = top_per_group(pairs, ["item"], [F.desc("similarity"), F.desc("n_common"), other], n)
@@ -225,7 +251,7 @@ def _pairs_alike(
 
     marks = {"is_probe": prefix_length(share_of_smaller), "is_listed": prefix_length(share)}
     rows, common = _with_counts(memberships, sizes, large)
-    marked = _mark_rarest(rows, large, marks)
+    marked = _mark_rarest(rows, large, marks).withColumn("in_crowd", F.lit(False))
     probes = marked.where("is_probe").withColumn("need", F.lit(need))
     partner_lists = _partner_lists(probes, marked.where("is_listed"), common, share)
     candidates = _candidates(partner_lists, large)

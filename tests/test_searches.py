@@ -67,6 +67,28 @@ def test_a_flood_of_copies_is_not_paired(spark):
     assert_rows(nearest.groupBy("other").count(), [(0, 99_999), (1, 99_999), (2, 2)])
 
 
+def test_members_that_all_items_have_do_not_pair_all_items(spark, monkeypatch):
+    monkeypatch.setattr(overlap, "HOLDERS_PER_LIST", 30)
+    spark.conf.set(ROWS_PER_LANE_SETTING, "10000")
+    n_stored, candidates = [], overlap._candidates
+
+    def counting(*arguments):
+        table = candidates(*arguments)
+        n_stored.append(table.count())
+        return table
+
+    monkeypatch.setattr(overlap, "_candidates", counting)
+    for n_items in (200, 400):
+        random = Random(n_items)
+        sets = {
+            item: {*range(-5 - item % 2, 0), *random.sample(range(3 * n_items), item % 7)}
+            for item in range(n_items)
+        }
+        nearest = overlap.nearest_items(memberships(spark, sets), 10, 5)
+        assert_rows(nearest, nearest_by_brute_force(sets, 10, 5))
+    assert n_stored[1] < 2.5 * n_stored[0]
+
+
 @pytest.mark.parametrize(("threshold", "min_size"), [("0.6", 10), ("0.5", 1), ("0.3", 4), ("1", 1)])
 def test_similar_pairs(spark, sets, threshold, min_size):
     large = [item for item, members in sets.items() if len(members) >= min_size]
