@@ -1,36 +1,64 @@
-"""A film's main genre from the words of its overview, by naive Bayes."""
+"""A film's main genre from the words of its overview, by naive Bayes.
+
+The model is a table with a row per word and genre that occur together, and is joined to the words
+of the overviews. Every word counts, and neither words nor genres are gathered in one place.
+"""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmyard.operators.aggregates import distinct_values
+from filmyard.operators.skew import HotKeys
+from filmyard.workspace import materialize
 
-# The model weighs the commonest words, which bounds its size whatever the size of the catalogue.
-VOCABULARY_SIZE = 2**17
 SMOOTHING = 0.3
+# Every overview has this word once, so its counts are those of the genres themselves.
+ANY_OVERVIEW = ""
+# Logarithms are kept as whole numbers, so that their sums do not depend on the order of rows.
+LOG_UNIT = 10**6
 
 
-def _words() -> Column:
-    """All words of the overview, and an empty one so that the vocabulary is never empty."""
+def _word() -> Column:
     words = F.regexp_extract_all(F.lower("overview"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    return F.array_append(words, "").alias("words")
+    return F.explode(F.array_append(words, ANY_OVERVIEW)).alias("word")
+
+
+def _log(value: Column) -> Column:
+    return F.round(F.log(value) * LOG_UNIT).cast("long")
+
+
+def _weights(training: DataFrame) -> DataFrame:
+    """Per ``word`` and genre, the ``gain`` over a word that the genre never had.
+
+    The rows of ``ANY_OVERVIEW`` have the genre's prior instead, and its ``cost`` of such a word.
+    """
+    counts = training.select("genre", _word()).groupBy("word", "genre").count()
+    counts = materialize(counts, "word-counts")
+    count, is_prior = F.col("count"), F.col("word") == ANY_OVERVIEW
+    n_words = counts.agg(F.count_distinct("word")).scalar()
+    genres = counts.groupBy("genre").agg(
+        F.sum(F.when(is_prior, count)).alias("n_films"), F.sum(count).alias("total")
+    )
+    cost = _log(F.col("total") / SMOOTHING + n_words)
+    priors = genres.select(F.lit(ANY_OVERVIEW), "genre", _log(F.col("n_films")), cost)
+    words = counts.where(~is_prior).select("word", "genre", _log(1 + count / SMOOTHING), F.lit(0))
+    return materialize(words.union(priors).toDF("word", "genre", "gain", "cost"), "word-weights")
 
 
 def predict_genres(training: DataFrame, films: DataFrame) -> DataFrame:
     """Add ``predicted_genre`` to rows with an ``overview``, learnt from rows with a ``genre``.
 
-    The prediction is a genre of the training rows, or null if there are none.
+    ``films`` are told apart by ``row_no``. The prediction is a genre of the training rows, the
+    first by name among equally likely ones, or null if there are none.
     """
-    genres = distinct_values(training, "genre")
-    if not genres:
-        return films.withColumn("predicted_genre", F.lit(None).cast("string"))
-    names = F.lit(genres)
-    label = (F.array_position(names, F.col("genre")) - 1).alias("label")
-    counting = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE)
-    learner = Pipeline(stages=[counting, NaiveBayes(smoothing=SMOOTHING)])
-    model = learner.fit(training.select(_words(), label))
-    predicted = names[F.col("prediction").cast("int")].alias("predicted_genre")
-    return model.transform(films.select("*", _words())).select(*films.columns, predicted)
+    weights = _weights(training)
+    words = films.select("row_no", _word()).groupBy("row_no", "word").count()
+    words, count = materialize(words, "overview-words"), F.col("count")
+    common = HotKeys.measure(words, "word", spread_by=["row_no"])
+    known = common.join(words, weights, "left_semi").groupBy("row_no").agg(F.sum(count).alias("n"))
+    sums = common.join(words, weights).groupBy("row_no", "genre").agg(
+        F.sum(count * F.col("gain")).alias("gain"), F.max("cost").alias("cost")
+    )
+    surprise = (F.col("n") - 1) * F.col("cost") - F.col("gain")
+    likeliest = F.min(F.struct(surprise, "genre"))["genre"].alias("predicted_genre")
+    predicted = sums.join(known, "row_no").groupBy("row_no").agg(likeliest)
+    return films.join(predicted, "row_no", "left").select(*films.columns, "predicted_genre")

@@ -1,96 +1,109 @@
-"""Recommendations of the kind 'people who rated this film like those best'.
+"""Recommendations from a mixture of audiences, fitted on every rating.
 
-Each user is summed up by a few favourites and each film by the favourites of its audience. Both
-summaries have a fixed size, so the work grows in step with the number of ratings. Every rating
-votes and every rating draws suggestions. A list that these leave short is completed from a ranking
-of all films, read as deep as that user needs.
+Users are sorted into audiences that choose films alike, by expectation maximisation with hard
+assignments. Each audience then ranks all films by the chance that a member picks and likes one, and
+a user reads that chart as deep as it takes to find enough unseen films. No rating is left out and
+users are never paired with all films, so the work grows in step with the number of ratings.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmyard.operators.ordering import number_rows, top_per_group
 from filmyard.operators.skew import HotKeys
-from filmyard.workspace import materialize
+from filmyard.workspace import materialize, materialize_instead, release
 
 LIKED = 4.0
-FAVOURITES_PER_USER = 5
-NEIGHBOURS_PER_FILM = 10
-# A film's neighbours weigh as if it had this many more raters who have no favourites.
-AUDIENCE_DAMPING = 10
+N_AUDIENCES = 64
+PASSES = 2
+# In choosing a user's audience, every film counts as having this many raters of no audience.
+NEUTRAL_RATERS = 40
+# In its chart, every audience counts as having this many ratings that are like everybody's.
+NEUTRAL_RATINGS = 3000
+# Logarithms are kept as whole numbers, so that their sums do not depend on the order of rows.
+LOG_UNIT = 10**6
 PLACES_PER_BLOCK = 1024
-# Scores are whole numbers, so that their sums and ties do not depend on the order of rows.
-FULL_VOTE = 10**9
-VETO = -(2**62)
 
 
 def _film_appeal(ratings: DataFrame) -> DataFrame:
-    """Per film: its raters, those who like it, and the smoothed chance that a rater does."""
+    """Per film: its raters, and the smoothed chance that a rater likes it."""
     n_raters, n_likes = F.count("*"), F.count_if(F.col("rating") >= LIKED)
-    return ratings.groupBy("movie_id").agg(
-        n_raters.alias("n_raters"),
-        n_likes.alias("n_likes"),
-        ((n_likes + 1) / (n_raters + 2)).alias("appeal"),
-    )
+    appeal = (n_likes + 1) / (n_raters + 2)
+    return ratings.groupBy("movie_id").agg(n_raters.alias("n_raters"), appeal.alias("appeal"))
 
 
-def _neighbours(rated: DataFrame, busy_users: HotKeys) -> DataFrame:
-    """Per film, the films that its audience most often counts among their favourites."""
-    taste = [F.desc("rating"), F.desc("n_raters"), F.col("movie_id")]
-    n_favourites = F.count("*").over(Window.partitionBy("user_id"))
-    favourites = top_per_group(rated, ["user_id"], taste, FAVOURITES_PER_USER).select(
-        "user_id",
-        F.col("movie_id").alias("neighbour"),
-        F.ceil(FULL_VOTE * F.col("appeal") / n_favourites).alias("vote"),
-    )
-    votes = (
-        busy_users.join(rated.select("user_id", "movie_id", "n_raters"), favourites)
-        .where(F.col("movie_id") != F.col("neighbour"))
-        .groupBy("movie_id", "neighbour")
-        .agg(F.ceil(F.sum("vote") / (F.max("n_raters") + AUDIENCE_DAMPING)).alias("score"))
-    )
-    order = [F.desc("score"), F.col("neighbour")]
-    return top_per_group(votes, ["movie_id"], order, NEIGHBOURS_PER_FILM).drop("place")
+def _first_audiences(ratings: DataFrame, films: DataFrame) -> DataFrame:
+    """The most rated films each seed an audience. A user starts with the most telling of theirs."""
+    most_rated = films.orderBy(F.desc("n_raters"), "movie_id").take(N_AUDIENCES)
+    seeds = F.lit([film.movie_id for film in most_rated[1:]]).cast("array<bigint>")
+    rarest = F.max(F.array_position(seeds, F.col("movie_id"))).cast("int")
+    return ratings.groupBy("user_id").agg(rarest.alias("audience"))
 
 
-def _best_liked(ratings: DataFrame, films: DataFrame, served: DataFrame, n: int) -> DataFrame:
-    """For each user not yet ``served``, at least ``n`` well-liked unseen films, if so many exist.
+def _raters_by_audience(assigned: DataFrame) -> DataFrame:
+    """Per film, an array with its number of ``raters`` in each audience."""
+    counted = assigned.groupBy("movie_id", "audience").count()
+    entries = F.map_from_entries(F.collect_list(F.struct("audience", "count"))).alias("entries")
+    audiences = F.sequence(F.lit(0), F.lit(N_AUDIENCES - 1))
+    raters = F.transform(audiences, lambda audience: F.zeroifnull(F.col("entries")[audience]))
+    return counted.groupBy("movie_id").agg(entries).select("movie_id", raters.alias("raters"))
 
-    Their scores are negative, so they only fill the places that neighbours leave open.
+
+def _evidence(assigned: DataFrame) -> DataFrame:
+    """Per film, how much the rating of an ``outsider`` or a ``member`` speaks for each audience.
+
+    A member's own rating is taken out of the count, or nobody would ever leave their audience.
     """
-    chart = number_rows(films, [], [F.desc("n_likes"), F.desc("n_raters"), F.col("movie_id")])
-    depths = ratings.groupBy("user_id").agg((F.count("*") + n).alias("depth"))
-    starts = F.sequence(F.lit(1), "depth", F.lit(PLACES_PER_BLOCK))
-    block = F.sequence("start", F.least("depth", F.col("start") + PLACES_PER_BLOCK - 1))
-    places = (
-        depths.join(served, "user_id", "left_anti")
-        .withColumn("start", F.explode(starts))
-        .repartition("user_id", "start")
-        .select("user_id", F.explode(block).alias("place"))
-    )
-    places = materialize(places, "chart-places")
-    offers = HotKeys.measure(places, "place", ["user_id"]).join(places, chart)
-    unseen = offers.join(ratings, ["user_id", "movie_id"], "left_anti")
-    return unseen.select("user_id", "movie_id", (-F.col("place")).alias("score"))
+    sizes = dict(assigned.groupBy("audience").count().collect())
+    total = max(sum(sizes.values()), 1)
+    shares = F.lit([sizes.get(audience, total) / total for audience in range(N_AUDIENCES)])
 
+    def evidence(own: int) -> Column:
+        def weight(raters: Column, audience: Column) -> Column:
+            others = F.greatest(raters - own, F.lit(0))
+            return (F.log(others / shares[audience] + NEUTRAL_RATERS) * LOG_UNIT).cast("int")
 
-def _best(offers: DataFrame, n: int) -> DataFrame:
-    return top_per_group(offers, ["user_id"], [F.desc("score"), F.col("movie_id")], n)
+        return F.transform("raters", weight)
 
+    films = _raters_by_audience(assigned)
+    return films.select("movie_id", evidence(0).alias("outsider"), evidence(1).alias("member"))
 
-def _personal_lists(ratings: DataFrame, films: DataFrame, n: int) -> DataFrame:
-    """Per user, up to ``n`` unseen neighbours of their films, by summed score."""
+
+def _likeliest_audiences(weighed: DataFrame) -> DataFrame:
+    """Per user, the audience with the most evidence over all their ratings."""
+    own = F.col("audience")
+    users = weighed.groupBy("user_id", own).agg(
+        F.array(*(F.sum(F.get("outsider", it)) for it in range(N_AUDIENCES))).alias("elsewhere"),
+        F.sum(F.get("member", own)).alias("at_home"),
+    )
+    at_home = F.col("at_home")
+    totals = F.transform("elsewhere", lambda total, i: F.when(i == own, at_home).otherwise(total))
+    best = F.array_position("totals", F.array_max("totals")).cast("int") - 1
+    return users.withColumn("totals", totals).select("user_id", best.alias("audience"))
+
+
+def _with_audiences(ratings: DataFrame, films: DataFrame) -> DataFrame:
+    """Each rating's user and film, with the user's ``audience``."""
     busy_films = HotKeys.from_sizes(films, "movie_id", "n_raters", spread_by=["user_id"])
     busy_users = HotKeys.measure(ratings, "user_id", spread_by=["movie_id"])
-    neighbours = _neighbours(busy_films.join(ratings, films), busy_users)
-    # Each film vetoes itself, which rules out what a user has seen without another join.
-    vetoes = films.select("movie_id", "movie_id", F.lit(VETO))
-    scores = (
-        busy_films.join(ratings, materialize(neighbours.union(vetoes), "neighbours"))
-        .groupBy("user_id", F.col("neighbour").alias("movie_id"))
-        .agg(F.sum("score").alias("score"))
-    )
-    return materialize(_best(scores.where(F.col("score") > 0), n), "personal-lists")
+    choices = ratings.select("user_id", "movie_id")
+    assigned = materialize(busy_users.join(choices, _first_audiences(ratings, films)), "audiences")
+    for _ in range(PASSES):
+        evidence = materialize(_evidence(assigned), "evidence")
+        users = _likeliest_audiences(busy_films.join(assigned, evidence))
+        assigned = materialize_instead(busy_users.join(choices, users), "audiences", assigned)
+        release(evidence)
+    return assigned
+
+
+def _charts(assigned: DataFrame, films: DataFrame) -> DataFrame:
+    """Per ``audience``, every film with its ``place``."""
+    counts = _raters_by_audience(assigned).join(films, "movie_id")
+    entries = counts.select(*films.columns, F.posexplode("raters").alias("audience", "count"))
+    usual_share = F.col("n_raters") / films.agg(F.sum("n_raters")).scalar()
+    score = (F.col("count") + NEUTRAL_RATINGS * usual_share) * F.col("appeal")
+    scored = entries.select("audience", "movie_id", score.alias("score"))
+    return number_rows(scored, ["audience"], [F.desc("score"), F.col("movie_id")])
 
 
 def recommend(ratings: DataFrame, n: int = 10) -> DataFrame:
@@ -100,14 +113,20 @@ def recommend(ratings: DataFrame, n: int = 10) -> DataFrame:
     only if no more are left.
     """
     films = materialize(_film_appeal(ratings), "film-appeal")
-    personal = _personal_lists(ratings, films, n)
-    served = personal.where(F.col("place") == n).select("user_id")
-    offers = (
-        personal.join(served, "user_id", "left_anti")
-        .drop("place")
-        .unionByName(_best_liked(ratings, films, served, n))
-        .groupBy("user_id", "movie_id")
-        .agg(F.max("score").alias("score"))
+    assigned = _with_audiences(ratings, films)
+    entry = (F.col("place") * N_AUDIENCES + F.col("audience")).alias("entry")
+    starts = F.sequence(F.lit(1), "depth", F.lit(PLACES_PER_BLOCK))
+    block = F.sequence("start", F.least("depth", F.col("start") + PLACES_PER_BLOCK - 1))
+    wanted = (
+        assigned.groupBy("user_id", "audience")
+        .agg((F.count("*") + n).alias("depth"))
+        .withColumn("start", F.explode(starts))
+        .repartition("user_id", "start")
+        .withColumn("place", F.explode(block))
     )
-    complete = personal.join(served, "user_id", "left_semi")
-    return complete.unionByName(_best(offers, n)).select("user_id", "place", "movie_id")
+    wanted = materialize(wanted.select("user_id", entry), "chart-entries")
+    charts = _charts(assigned, films).select(entry, "movie_id")
+    offers = HotKeys.measure(wanted, "entry", ["user_id"]).join(wanted, charts)
+    unseen = offers.join(ratings, ["user_id", "movie_id"], "left_anti")
+    best = top_per_group(unseen, ["user_id"], [F.col("entry")], n)
+    return best.select("user_id", "place", "movie_id")

@@ -8,9 +8,11 @@ import numpy as np
 import pytest
 
 from filmyard.jobs import analytics, predictions
+from filmyard.models.genres import predict_genres
 from filmyard.models.recommender import recommend
 from filmyard.plans.ratings import current_ratings
 from filmyard.sources.tables import DataFolder
+from filmyard.workspace import small_table
 from tests import awkward
 from tests.building import listing, rating, write_folder
 from tests.comparing import assert_rows, rows_of, sql_rows
@@ -205,6 +207,14 @@ def test_predicted_genres_beat_the_commonest(spark, sample_dir):
     assert sum(row.genre == row.predicted_genre for row in rows) - commonest >= 0.5 * len(rows)
 
 
+def test_the_rarest_word_of_a_huge_vocabulary_still_counts(spark):
+    common = " ".join(f"w{n} w{n}" for n in range(140_000))
+    examples = [(f"{common} laughter", "Comedy"), (f"{common} tears", "Drama")]
+    training = small_table(spark, examples, "overview string, genre string")
+    films = small_table(spark, [(1, "Tears!"), (2, "laughter")], "row_no bigint, overview string")
+    assert_rows(predict_genres(training, films).drop("overview"), [(1, "Drama"), (2, "Comedy")])
+
+
 def test_genres_on_odd_rows(spark, awkward_dir):
     genres = {
         row["row_no"]: row["entry_name"]
