@@ -20,7 +20,6 @@ from string import punctuation
 from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -29,7 +28,7 @@ from filmyard.llm.batches import byte_lengths, slices_of, valid_text
 from filmyard.llm.corpus import or_empty
 from filmyard.llm.seekable import SeekableReader, SeekableWriter
 from filmyard.operators.skew import HotKeys
-from filmyard.storage import Storage, literal_path
+from filmyard.storage import Storage, arrow_location, literal_path
 from filmyard.workspace import materialize, release, supply_package
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -69,15 +68,6 @@ class BundleLayout:
     compression_level: int = 3
 
 
-def _file_system(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """The Arrow file system and path of a fully qualified Hadoop path."""
-    scheme, _, rest = folder.partition(":")
-    if scheme == "file":
-        return pyarrow.fs.LocalFileSystem(), rest
-    scheme = "s3" if scheme == "s3a" else scheme
-    return pyarrow.fs.FileSystem.from_uri(f"{scheme}:{quote(rest, '/:@')}")
-
-
 def _record_id(page_id: int | None, digest: str) -> str:
     return uuid.uuid5(uuid.NAMESPACE_URL, f"page:{page_id}:{digest}").urn
 
@@ -142,7 +132,7 @@ def _write_bundles(
     pages: Iterator[dict], folder: str, date: str, layout: BundleLayout
 ) -> Iterator[pa.RecordBatch]:
     """Write one task's pages, and yield the index of each bundle once it is complete."""
-    system, path = _file_system(folder)
+    system, path = arrow_location(folder)
     for first in pages:
         name, entries = f"{uuid.uuid4().hex}.warc.zst", []
         system.create_dir(path)
@@ -162,7 +152,7 @@ def _write_bundles(
 
 def _read_frames(entries: Iterable[dict], folder: str) -> Iterator[pa.RecordBatch]:
     """The records of index entries that come in order of bundle and frame."""
-    system, path = _file_system(folder)
+    system, path = arrow_location(folder)
     for name, in_bundle in groupby(entries, itemgetter("bundle")):
         with system.open_input_file(f"{path}/{name}") as file:
             reader = SeekableReader(file)

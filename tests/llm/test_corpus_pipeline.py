@@ -21,7 +21,8 @@ def test_every_stage_has_its_effect(spark):
     texts |= {30: clean[1], 31: f"{prose(31, 60)}\n{prose(2, 10)} too"}
     texts |= {40: wrapped(words(3, 100), 25)}
     rows = [(n, text, None, "host", text and len(text) or 0) for n, text in texts.items()]
-    docs = with_clashes(documents(spark, rows + rows[:1], COLUMNS), "row", "kept", "n_removed_lines")
+    docs = documents(spark, rows + rows[:1], COLUMNS)
+    docs = with_clashes(docs, "row", "kept", "n_removed_lines")
 
     results = []
     for name, stage in corpus_pipeline.STAGES[:-1]:

@@ -59,7 +59,7 @@ def test_the_edits_are_the_paragraphs_that_the_other_text_lacks(spark):
 
 
 def test_edits_of_odd_rows(spark):
-    old = fingerprinted(spark, [(1, None), (2, "a\nb"), (2, "a\nb"), (3, None), (None, "x"), (4, "")])
+    old = fingerprinted(spark, [(1, None), *[(2, "a\nb")] * 2, (3, None), (None, "x"), (4, "")])
     new = fingerprinted(spark, [(1, ""), (2, "a\ncd"), (3, "abc"), (None, "y")])
     assert sorted(locate_edits(old, new).drop("likeness").collect()) == [
         (2, [(2, 1)], [(2, 2)]),

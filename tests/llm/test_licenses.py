@@ -36,7 +36,7 @@ def test_the_notices_of_the_sample_are_found_and_nothing_else(spark, sample_dir)
 
 def test_every_standard_notice_is_found_at_any_place_and_told_from_its_siblings(spark):
     cases = [
-        (name, f"{prose(n, n)}\n * {notice.upper().replace(' ', chr(10) + ' # ', 2)}. {prose(0, n)}")
+        (name, ". ".join((prose(n, n), notice.upper().replace(" ", "\n # ", 2), prose(0, n))))
         for name, notices in STANDARD_NOTICES.items()
         for notice in notices
         for n in range(0, 70, 3)
@@ -47,7 +47,8 @@ def test_every_standard_notice_is_found_at_any_place_and_told_from_its_siblings(
 
 @pytest.mark.parametrize("rows_per_band", [1, 2])
 def test_edited_quotations_match_as_in_a_comparison_of_all_windows(spark, rows_per_band):
-    chance, templates, texts = random.Random(10), {32: words("short", 25), 128: words("long", 90)}, []
+    chance, texts = random.Random(10), []
+    templates = {32: words("short", 25), 128: words("long", 90)}
     for n in range(150):
         quoted = list(chance.choice(list(templates.values())))
         for _ in range(chance.randrange(len(quoted) // 7)):

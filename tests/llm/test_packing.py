@@ -9,7 +9,14 @@ import pytest
 
 from filmyard.llm import jobs
 from filmyard.llm.packing import Packer, PackingPlan, Piece, assemble_sequences, pack_documents
-from tests.llm.texts import ODD_TEXTS, documents, library_tokenizer, prose, sample_texts, with_clashes
+from tests.llm.texts import (
+    ODD_TEXTS,
+    documents,
+    library_tokenizer,
+    prose,
+    sample_texts,
+    with_clashes,
+)
 
 LIBRARY = library_tokenizer(jobs.BYTE_TOKENIZER)
 
@@ -40,7 +47,8 @@ def test_a_piece_goes_to_the_tightest_window_and_the_fullest_makes_way():
 
 def test_space_and_padding_are_bounded_and_few_documents_are_cut():
     chance, plan, closed = random.Random(8), PackingPlan(), []
-    packer, lengths = Packer(plan), [min(int(chance.lognormvariate(6, 1)), 2048) for _ in range(9000)]
+    packer = Packer(plan)
+    lengths = [min(int(chance.lognormvariate(6, 1)), 2048) for _ in range(9000)]
     for length in lengths:
         closed += packer.place(document(length))
         assert len(packer.open) <= plan.open_windows

@@ -43,8 +43,9 @@ def test_odd_pages_and_revisits_make_the_round_trip(spark, as_if_large, tmp_path
     cases = [(n, large, 30) for n in (*range(20), 0, None)]
     cases += [(30, large, None), (30, large, None), (31, small, None), (32, small, None)]
     cases += [(33, None, None), (34, "", None), (35, forged, None), (35, "y" * 3 * 2**20, None)]
-    rows = [(n, {33: None, 35: "http://example.org/é \r\nX: y"}.get(n, "u"), it) for n, it, _ in cases]
-    write_archive(with_clashes(pages(spark, rows), "digest", "payload", "last"), str(tmp_path), SMALL)
+    urls = {33: None, 35: "http://example.org/é \r\nX: y"}
+    table = pages(spark, [(page_id, urls.get(page_id, "u"), html) for page_id, html, _ in cases])
+    write_archive(with_clashes(table, "digest", "payload", "last"), str(tmp_path), SMALL)
 
     records = read_archive(spark, str(tmp_path))
     expected = []
@@ -52,7 +53,8 @@ def test_odd_pages_and_revisits_make_the_round_trip(spark, as_if_large, tmp_path
         payload = (html or "").encode()
         url = {33: "about:blank", 35: "http://example.org/%C3%A9%20%0D%0AX:%20y"}.get(page_id, "u")
         kind, stored = ("revisit", None) if original else ("response", payload)
-        expected.append((page_id, url, kind, original, len(payload), sha1(payload).hexdigest(), stored))
+        digest = sha1(payload).hexdigest()
+        expected.append((page_id, url, kind, original, len(payload), digest, stored))
     assert_rows(records.drop("record_id", "refers_to_record"), expected)
     original = records.where("page_id = 30").first().record_id
     assert_rows(records.select("refers_to_record").distinct(), [(None,), (original,)])
@@ -75,7 +77,8 @@ def test_a_bundle_is_plain_zstandard_with_a_seek_table(archive):
             start += compressed
         assert struct.unpack_from("<II", data, start) == (0x184D2A5E, 8 * n_frames + 9)
         for entry in (it for it in entries if it.bundle == name):
-            head, _, rest = frames[entry.frame][entry.offset :][: entry.length].partition(b"\r\n\r\n")
+            record = frames[entry.frame][entry.offset :][: entry.length]
+            head, _, rest = record.partition(b"\r\n\r\n")
             assert f"WARC-Record-ID: <{entry.record_id}>".encode() in head
             assert rest[int(re.search(rb"Content-Length: (\d+)", head)[1]) :] == b"\r\n\r\n"
 
