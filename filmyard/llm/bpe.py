@@ -22,6 +22,7 @@ from tokenizers.pre_tokenizers import Split
 
 from filmyard.llm.batches import Ragged, binary_array, bytes_of, map_texts, slices_of
 from filmyard.llm.merges import MergeList, read_tokenizer
+from filmyard.operators.columns import compute_once
 from filmyard.workspace import supply_package
 
 # How byte-level tokenizers cut a text into the pieces that merges stay within.
@@ -271,7 +272,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     text has no ids. Rows are encoded one by one, so null ids, ties and repeated rows change
     nothing. An empty table gives no rows, and an input column ``ids`` is replaced.
     """
-    return docs.withColumn("ids", token_ids(docs.sparkSession, "text", tokenizer_file))
+    return compute_once(docs, "ids", token_ids(docs.sparkSession, "text", tokenizer_file))
 
 
 def decode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
