@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from filmyard.llm.bpe import decode_documents, encode_documents
 from filmyard.llm.corpus import or_empty
+from filmyard.llm.fingerprints import fingerprint_documents
 from filmyard.llm.language_model import score_documents, train_language_model
 from filmyard.llm.licenses import scan_licenses
 from filmyard.llm.line_dedup import dedupe_lines
@@ -81,6 +82,11 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's Merkle tree and root, to compare with those of a later crawl."""
+    return fingerprint_documents(_texts(spark, data_dir)).drop("text")
+
+
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard licenses that each document names or quotes, and where."""
     return scan_licenses(_texts(spark, data_dir)).select("doc_id", "licenses", "license_matches")

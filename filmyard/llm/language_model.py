@@ -121,7 +121,6 @@ def train_language_model(
     a repeated row counts again. Trained on an empty table, a model scores every text 0.
     ``block_tokens`` bounds the memory of a task and does not change any result.
     """
-    texts = ids_and_texts(docs)
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_shards = math.ceil((n_bytes + 1) / TEXT_BYTES_PER_TOKEN / block_tokens)
 
@@ -133,7 +132,7 @@ def train_language_model(
             yield pa.record_batch([shards, *packed], ["shard", "keys", "counts"])
 
     layout = "shard long, keys binary, counts binary"
-    parts = texts.mapInArrow(count, layout).groupBy("shard")
+    parts = ids_and_texts(docs).mapInArrow(count, layout).groupBy("shard")
     merged = parts.applyInArrow(_merged_shard, f"{layout}, n_tokens long, n_distinct long")
     shards = _stored(merged, "ngram-counts")
     n_tokens, n_distinct = shards.agg(F.sum("n_tokens"), F.sum("n_distinct")).first()

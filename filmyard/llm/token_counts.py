@@ -38,7 +38,7 @@ SYMBOL_BITS = 21
 CHUNK_SYMBOLS = 256
 LOOKBACK_SYMBOLS = 24
 SLICE_BYTES = 2 * 2**20
-MAX_KEPT_TRANSITIONS = 2**21
+MAX_KEPT_TRANSITIONS = 2**20
 
 
 class CountingRules:
@@ -219,7 +219,7 @@ def state_maps(transducer: Transducer, chunks: np.ndarray) -> tuple[np.ndarray,
 
 
 def prefix_counts(onward: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The tokens up to the end of each chunk. Every round doubles the chunks that a map spans."""
+    """The tokens up to the end of each chunk. Every step doubles the chunks that a map spans."""
     onward, counts, span = onward.copy(), counts.copy(), 1
     while span < len(onward):
         between = onward[:-span]
