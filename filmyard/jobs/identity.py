@@ -7,6 +7,7 @@ from filmyard.models.match_quality import score_pairs
 from filmyard.plans import identity
 from filmyard.plans.catalogue import clean_catalogue
 from filmyard.plans.companies import match_companies
+from filmyard.plans.credit_sheets import match_credits
 from filmyard.plans.movies import is_false_match, pairs_of
 from filmyard.plans.pages import clean_wiki, film_credits
 from filmyard.sources.tables import DataFolder
@@ -41,6 +42,16 @@ def resolve_person_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.resolve_people(film_credits(clean_wiki(DataFolder(spark, data_dir).pages)))
 
 
+def match_credit_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link each hand-typed credit to the person whom the film's page lists in that role.
+
+    ``method`` is 'same_name', 'initial' or 'misspelt' where there is a ``person``, and else
+    'ambiguous', 'not_listed', 'no_page' or 'no_name'.
+    """
+    data = DataFolder(spark, data_dir)
+    return match_credits(data.table("credit_sheets"), film_credits(clean_wiki(data.pages)))
+
+
 def reconcile_production_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Translate the production company names on pages into the catalogue's company ids.
 

@@ -32,6 +32,10 @@ RATING_LAYOUT = pa.schema(
         "delivery": pa.int32(),
     }
 )
+SHEET_LAYOUT = pa.schema(
+    {"credit_no": pa.int64()}
+    | dict.fromkeys(("imdb_id", "credit_role", "credited_as"), pa.string())
+)
 
 
 def film_id(number: int) -> str:
@@ -64,11 +68,12 @@ def write_rows(path: Path, rows: Sequence[Mapping], layout: pa.Schema) -> None:
     pq.write_table(pa.Table.from_pylist(list(rows), layout), path)
 
 
-def write_folder(folder: Path, pages=(), catalogue=(), ratings=()) -> str:
-    """Write the three tables of a data folder and return its path."""
+def write_folder(folder: Path, pages=(), catalogue=(), ratings=(), sheets=()) -> str:
+    """Write the tables of a data folder and return its path."""
     write_rows(folder / "wiki_records.parquet", pages, PAGE_LAYOUT)
     write_rows(folder / "film_catalogue.parquet", catalogue, CATALOGUE_LAYOUT)
     write_rows(folder / "ratings.parquet", ratings, RATING_LAYOUT)
+    write_rows(folder / "credit_sheets.parquet", sheets, SHEET_LAYOUT)
     return str(folder)
 
 
