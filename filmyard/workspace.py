@@ -1,6 +1,8 @@
 """Intermediate tables, kept where every executor can reach them."""
 
+import atexit
 import io
+import shutil
 import tempfile
 import zipfile
 from collections.abc import Iterable, Iterator, Sequence
@@ -30,7 +32,8 @@ _supplied: WeakSet[SparkContext] = WeakSet()
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
 
-    Only a single-process session may fall back on a temporary folder of its own machine.
+    Only a single-process session may fall back on a temporary folder of its own machine, which
+    lasts as long as the process.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -38,6 +41,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not runs_in_one_process(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="filmyard-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
