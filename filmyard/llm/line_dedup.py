@@ -5,18 +5,19 @@ functions. With all words in one order, rarest first, two similar lines must sha
 first few of each. Only lines that do are paired, cheap bounds discard most of those pairs inside
 the join, and the rest are verified on their words.
 
-One earlier match settles a line. Copies, and lines that match the first line of their crowd, are
-therefore settled beforehand and look for no partner, though others can still find them. A group of
-near copies thus costs about its size and not the square of it.
+One earlier match settles a line. Copies, and lines that match one of the first lines of their
+crowd, are therefore settled beforehand and look for no partner, though others can still find them.
+A group of near copies thus costs about its size and not the square of it.
 """
 
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmyard.llm.corpus import WHITESPACE, disclose, enclose, let, without_lines, words_of
+from filmyard.llm.corpus import disclose, enclose, let, without_lines
+from filmyard.operators.columns import compute_once
 from filmyard.operators.skew import HotKeys
 from filmyard.workspace import materialize, release
 
@@ -26,24 +27,45 @@ RARITY_SLOTS = 2**20
 # A token is a word's rarity in the top byte and its hash below; the join uses the lowest bits.
 HASH_BITS = 56
 JOIN_KEY_BITS = 40
-# Sets above this size would saturate one 64-bit bitmap, and get one for each quarter of the words.
-NARROW_SET_SIZE = 72
+# Sets above this size would blur in one 64-bit bitmap, and get one for each quarter of the words.
+NARROW_SET_SIZE = 40
 QUARTERS = ("quarter_1", "quarter_2", "quarter_3")
 BOUNDS = ("size", "bitmap", *QUARTERS)
+# Two tokens that end so many prefixes mark a crowd, whose lines first try its earliest ones.
 MIN_CROWD = 8
+ANCHORS_PER_CROWD = 8
+MAX_BROADCAST_CROWDS = 2**19
+# Hashes hardly repeat, so Parquet would build its dictionaries of them in vain.
+NO_DICTIONARY = {"parquet.enable.dictionary": False}
 
 
 def _low_bits(value: Column, n_values: int) -> Column:
     return value.bitwiseAND(n_values - 1)
 
 
+def _runs(text: Column, also_between: str = "\t\r") -> Column:
+    """The words of a line, and an empty run between adjacent blanks.
+
+    Splitting at one plain character takes half the time of splitting at a pattern.
+    """
+    for blank in also_between:
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    return F.split(text, " ")
+
+
+def _word_set(line: Column) -> Column:
+    """The distinct hashes of a line's words."""
+    hashes = F.array_distinct(F.transform(_runs(line), _word_hash))
+    return F.array_remove(hashes, _word_hash(F.lit("")))
+
+
 def _word_hash(word: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(word), 64 - HASH_BITS)
 
 
 def _rarities(docs: DataFrame) -> bytes:
     """One byte per slot that grows with the logarithm of its words' count in all documents."""
-    words = docs.select(F.explode(F.split("text", WHITESPACE)).alias("word"))
+    words = docs.select(F.explode(_runs(F.col("text"), "\t\r\n")).alias("word"))
     slots = words.select(_low_bits(_word_hash(F.col("word")), RARITY_SLOTS).alias("slot"))
     level = F.least(F.floor(3 * F.log2("count")), F.lit(127))
     listed = F.concat_ws(" ", F.collect_list("slot").cast("array<string>"))
@@ -69,6 +91,11 @@ def _quarter_bitmap(tokens: Column, quarter: int) -> Column:
     return F.when(F.size(tokens) > NARROW_SET_SIZE, _bitmap(own))
 
 
+def _prefix_length(size: Column, shared: Fraction) -> Column:
+    """So many first tokens must include one of a partner that has this share of the set."""
+    return F.floor(size * (1 - shared).numerator / (1 - shared).denominator).cast("int") + 1
+
+
 def _profiled_lines(docs: DataFrame, threshold: Fraction) -> DataFrame:
     """Per line with a word: its ``place``, a ``digest`` of its set, its ``prefix`` and bounds."""
     rarities = F.lit(_rarities(docs))
@@ -79,19 +106,15 @@ def _profiled_lines(docs: DataFrame, threshold: Fraction) -> DataFrame:
         return F.shiftleft(level.cast("long"), HASH_BITS).bitwiseOR(word_hash)
 
     lines = docs.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    hashes = F.transform(words_of(F.col("line")), _word_hash)
     ordered = lines.where(F.col("line").rlike(r"\S")).select(
         F.struct("doc", "line_no").alias("place"),
-        F.sort_array(F.array_distinct(F.transform(hashes, token_of))).alias("tokens"),
+        F.sort_array(F.transform(_word_set(F.col("line")), token_of)).alias("tokens"),
     )
     tokens, size = F.col("tokens"), F.size("tokens").cast("long")
-    may_lack = F.floor(size * (1 - threshold).numerator / (1 - threshold).denominator)
-    prefix = F.slice(tokens, 1, may_lack.cast("int") + 1)
     return ordered.select(
-        F.monotonically_increasing_id().alias("line_id"),
         "place",
         F.xxhash64(tokens).alias("digest"),
-        F.transform(prefix, lambda token: _low_bits(token, 2**JOIN_KEY_BITS)).alias("prefix"),
+        F.slice(tokens, 1, _prefix_length(size, threshold)).alias("prefix"),
         size.alias("size"),
         _bitmap(tokens).alias("bitmap"),
         *(_quarter_bitmap(tokens, n).alias(name) for n, name in enumerate(QUARTERS, 1)),
@@ -108,81 +131,109 @@ def _is_enough(overlap: Column, threshold: Fraction) -> Column:
     return overlap * threshold.denominator >= union * threshold.numerator
 
 
-def _may_match(threshold: Fraction) -> Column:
-    """The length filter, and the bitmap filter of Sandes et al. (2020)."""
-    sizes = F.col("size") + F.col("other_size")
-    slack = (1 - threshold) / (1 + threshold)
-
-    def is_few(differences: Column) -> Column:
-        return differences.cast("long") * slack.denominator <= sizes * slack.numerator
-
+def _bitmap_distances() -> tuple[Column, Column]:
+    """Lower bounds on the words that only one of two sets has; the second may be null."""
     whole, *quarters = (F.col(name).bitwiseXOR(F.col(f"other_{name}")) for name in BOUNDS[1:])
     quarters.append(reduce(lambda rest, quarter: rest.bitwiseXOR(quarter), quarters, whole))
-    return (
-        _is_enough(F.least("size", "other_size"), threshold)
-        & is_few(F.bit_count(whole))
-        & is_few(F.coalesce(sum(map(F.bit_count, quarters)), F.lit(0)))
+    return F.bit_count(whole), sum(map(F.bit_count, quarters))
+
+
+def _may_match(threshold: Fraction) -> Column:
+    """The length filter, and the bitmap filter of Sandes et al. (2020)."""
+    sizes, slack = F.col("size") + F.col("other_size"), (1 - threshold) / (1 + threshold)
+    coarse, fine = (
+        F.zeroifnull(distance).cast("long") * slack.denominator <= sizes * slack.numerator
+        for distance in _bitmap_distances()
     )
+    return coarse & _is_enough(F.least("size", "other_size"), threshold) & fine
 
 
-def _with_first_of_group(lines: DataFrame, key: str, min_size: int) -> DataFrame:
-    """The later lines of all groups of ``min_size`` or more, each beside its group's first."""
-    first = F.min(F.struct("place", "line_id", *BOUNDS)).alias("first")
-    groups = lines.groupBy(key).agg(F.count("*").alias("n_lines"), first)
-    groups = groups.where(F.col("n_lines") >= min_size).select(key, "n_lines", "first.*")
-    groups = materialize(groups, "line-groups")
-    hot = HotKeys.from_sizes(groups, key, "n_lines", spread_by=["line_id"])
-    return hot.join(lines, _as_other(groups, key)).where("line_id != other_line_id")
+def _distinct_sets(lines: DataFrame) -> DataFrame:
+    """One row per set of words, with its first ``place``. The bitmap backs up the digest."""
+    first = F.min(F.struct("place", "prefix", "size", *QUARTERS)).alias("first")
+    sets = lines.groupBy("digest", "bitmap").agg(first, F.count("*").alias("n_lines"))
+    set_id = F.monotonically_increasing_id().alias("set_id")
+    numbered = sets.select(set_id, "digest", "bitmap", "n_lines", "first.*")
+    return materialize(numbered, "sets", **NO_DICTIONARY)
 
 
-def _copies(lines: DataFrame) -> DataFrame:
-    """Lines with the same set of words as an earlier one. The bounds back up the digest."""
-    pairs = _with_first_of_group(lines, "digest", 2)
-    equal = pairs.where("size = other_size AND bitmap = other_bitmap")
-    return equal.select("line_id", "place", "other_place", F.lit(1.0).alias("similarity"))
+def _copies(lines: DataFrame, sets: DataFrame) -> DataFrame:
+    """The lines with the same set of words as an earlier one."""
+    copied = sets.where("n_lines > 1")
+    firsts = copied.select("digest", "bitmap", F.col("place").alias("other_place"))
+    hot = HotKeys.from_sizes(copied, "digest", "n_lines", spread_by=["place"])
+    later = hot.join(lines, firsts, also_on=["bitmap"]).where("place != other_place")
+    return materialize(later.selectExpr("place", "other_place", "1D AS similarity"), "copies")
 
 
-def _crowd_candidates(lines: DataFrame, threshold: Fraction) -> DataFrame:
-    """Near copies mostly agree on the lowest hash of their prefixes, which names their crowd."""
-    crowds = lines.withColumn("crowd", F.array_min("prefix"))
-    pairs = _with_first_of_group(crowds, "crowd", MIN_CROWD)
-    return pairs.where(_may_match(threshold)).select("line_id", "place", "other_place")
+def _entries(sets: DataFrame, tokens: Column) -> DataFrame:
+    """One row per set and ``token``, with the token's ``rank`` in the set."""
+    entries = sets.select("set_id", *BOUNDS, F.posexplode(tokens).alias("rank", "token"))
+    return entries.withColumn("token", _low_bits(F.col("token"), 2**JOIN_KEY_BITS))
 
 
-def _prefix_pairs(
-    seekers: DataFrame, lines: DataFrame, threshold: Fraction, wanted: Column
-) -> DataFrame:
-    """The pairs that share a ``wanted`` token in their prefixes and pass all filters."""
+def _crowd_members(sets: DataFrame) -> DataFrame:
+    """Each set with the ``mark`` and ``count`` of every crowd whose two tokens its prefix has.
 
-    def entries(side: DataFrame) -> DataFrame:
-        exploded = side.select("line_id", *BOUNDS, F.posexplode("prefix").alias("rank", "token"))
-        return exploded.where(wanted)
+    Near copies differ in their rarest words, so it is at the end of the prefix that they agree.
+    """
 
+    def mark_at(rank: Column) -> Column:
+        return F.xxhash64(F.get("prefix", rank), F.get("prefix", rank - 1)).alias("mark")
+
+    last = F.size("prefix") - 1
+    crowds = sets.groupBy(mark_at(last)).count().where(F.col("count") >= MIN_CROWD)
+    crowds = materialize(crowds, "crowds")
+    if crowds.count() <= MAX_BROADCAST_CROWDS:
+        crowds = F.broadcast(crowds)
+    ranks = sets.withColumn("rank", F.explode(F.sequence(F.lit(0), last)))
+    marks = ranks.select("set_id", "place", *BOUNDS, mark_at(F.col("rank")))
+    return materialize(marks.join(crowds, "mark"), "crowd-members")
+
+
+def _crowd_candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """For each set in a crowd, the most promising of the earliest sets of its largest crowd."""
+    members = _crowd_members(sets)
+    nth = F.row_number().over(Window.partitionBy("mark").orderBy("place"))
+    anchors = members.withColumn("nth", nth).where(F.col("nth") <= ANCHORS_PER_CROWD)
+    largest = F.max(F.struct("count", "mark"))["mark"].alias("mark")
+    seekers = members.groupBy("set_id", "place", *BOUNDS).agg(largest)
+    pairs = HotKeys.measure(members, "mark", ["set_id"]).join(seekers, _as_other(anchors, "mark"))
+    closest = F.min(F.struct(F.greatest(*_bitmap_distances()), "other_place"))["other_place"]
+    promising = pairs.where(_may_match(threshold)).where("other_place < place")
+    return promising.groupBy("set_id", "place").agg(closest.alias("other_place"))
+
+
+def _prefix_pairs(sets: DataFrame, threshold: Fraction, wanted: Column) -> DataFrame:
+    """The pairs, not both settled, that share a ``wanted`` token and pass all filters.
+
+    The larger set of a pair finds the smaller, which has more of its words in common and so needs a
+    shorter prefix. A settled set finds nothing, and keeps its whole prefix to be found by all.
+    """
+    shorter = F.slice("prefix", 1, _prefix_length(F.col("size"), 2 * threshold / (1 + threshold)))
+    listed = _entries(sets, F.when(F.col("settled"), F.col("prefix")).otherwise(shorter))
+    probes = _entries(sets.where("NOT settled"), F.col("prefix"))
     # At their first common token, two sets can share no more than what is left of either.
     tokens_left = F.least(F.expr("size - rank"), F.expr("other_size - other_rank"))
+    ids = "set_id", "other_set_id"
     return (
-        entries(seekers)
-        .join(_as_other(entries(lines), "token"), "token")
-        .where(_is_enough(tokens_left, threshold) & _may_match(threshold))
-        .where("line_id != other_line_id")
-        .select("line_id", "other_line_id")
+        probes.where(wanted)
+        .join(_as_other(listed.where(wanted), "token"), "token")
+        .where(_may_match(threshold) & _is_enough(tokens_left, threshold))
+        .where("set_id != other_set_id")
+        .select(F.least(*ids), F.greatest(*ids))
+        .toDF(*ids)
         .distinct()
     )
 
 
-def _prefix_candidates(
-    seekers: DataFrame, lines: DataFrame, threshold: Fraction, passes: int
-) -> DataFrame:
+def _prefix_candidates(sets: DataFrame, threshold: Fraction, passes: int) -> DataFrame:
     shares = (F.col("token") % passes == share for share in range(passes))
-    found = [materialize(_prefix_pairs(seekers, lines, threshold, it), "pairs") for it in shares]
-    places = lines.select("line_id", "place")
-    return (
-        reduce(DataFrame.union, found)
-        .distinct()
-        .join(places, "line_id")
-        .join(_as_other(places), "other_line_id")
-        .where("other_place < place")
-    )
+    found = [materialize(_prefix_pairs(sets, threshold, share), "pairs") for share in shares]
+    places, ends = sets.select("set_id", "place"), ("place", "other_place")
+    pairs = reduce(DataFrame.union, found).distinct()
+    placed = pairs.join(places, "set_id").join(_as_other(places), "other_set_id")
+    return placed.select(F.greatest(*ends), F.least(*ends)).toDF(*ends)
 
 
 def _verified(candidates: DataFrame, docs: DataFrame, threshold: Fraction) -> DataFrame:
@@ -196,40 +247,41 @@ def _verified(candidates: DataFrame, docs: DataFrame, threshold: Fraction) -> Da
             "numbers", lambda number: F.struct(number.alias("line_no"), lines[number].alias("line"))
         )
 
-    picked = docs.join(wanted, "doc").select("doc", F.inline(let(F.split("text", "\n"), pick)))
-    texts = picked.select(F.struct("doc", "line_no").alias("place"), "line").distinct()
-    texts = materialize(texts, "candidate-lines")
-    sets = texts.select("place", F.array_distinct(words_of(F.col("line"))).alias("words"))
-    sets = sets.withColumn("size", F.size("words").cast("long"))
-    compared = pairs.join(_as_other(sets), "other_place").join(sets, "place")
+    holders = docs.join(wanted, "doc").dropDuplicates(["doc"])
+    picked = holders.select("doc", F.inline(let(F.split("text", "\n"), pick)))
+    words = _word_set(F.col("line")).alias("words")
+    sets = materialize(picked.select(F.struct("doc", "line_no").alias("place"), words), "word-sets")
+    sized = sets.withColumn("size", F.size("words").cast("long"))
     overlap = F.size(F.array_intersect("words", "other_words")).cast("long")
-    similarity = overlap / (F.col("size") + F.col("other_size") - overlap)
-    matches = compared.where(_is_enough(overlap, threshold)).select(
-        "line_id", "place", "other_place", similarity.alias("similarity")
-    )
-    matches = materialize(matches, "matches")
-    release(pairs, texts)
+    compared = pairs.join(_as_other(sized), "other_place").join(sized, "place")
+    compared = compute_once(compared, "overlap", overlap)
+    matches = compared.where(_is_enough(F.col("overlap"), threshold))
+    similarity = F.expr("overlap / (size + other_size - overlap)").alias("similarity")
+    matches = materialize(matches.select(*pairs.columns, similarity), "matches")
+    release(pairs, sets)
     return matches
 
 
 def _later_matches(docs: DataFrame, threshold: Fraction, passes: int) -> DataFrame:
     """At least one row for every line that matches an earlier one."""
-    lines = materialize(_profiled_lines(docs, threshold), "lines")
-    copies = materialize(_copies(lines), "copies")
-    distinct = materialize(lines.drop("digest").join(copies, "line_id", "left_anti"), "sets")
+    lines = materialize(_profiled_lines(docs, threshold), "lines", **NO_DICTIONARY)
+    sets = _distinct_sets(lines)
+    copies = _copies(lines, sets)
     release(lines)
-    crowded = _verified(_crowd_candidates(distinct, threshold), docs, threshold)
-    seekers = distinct.drop("place").join(crowded, "line_id", "left_anti")
-    seekers = materialize(seekers, "seekers")
-    others = _verified(_prefix_candidates(seekers, distinct, threshold, passes), docs, threshold)
-    release(distinct, seekers)
-    return copies.union(crowded).union(others)
+    crowded = _verified(_crowd_candidates(sets, threshold), docs, threshold)
+    flagged = sets.join(crowded.select("set_id", F.lit(True).alias("settled")), "set_id", "left")
+    flagged = materialize(flagged.drop("digest", "n_lines").fillna(False), "sets", **NO_DICTIONARY)
+    release(sets)
+    others = _verified(_prefix_candidates(flagged, threshold, passes), docs, threshold)
+    release(flagged)
+    return copies.union(crowded.drop("set_id")).union(others)
 
 
-def dedupe_lines(docs: DataFrame, threshold: float = 0.8, passes: int = 3) -> DataFrame:
+def dedupe_lines(docs: DataFrame, threshold: float = 0.8, passes: int = 2) -> DataFrame:
     """Every document with its ``text`` less the lines that match an earlier line of the corpus.
 
-    Two lines match if the Jaccard similarity of their sets of words, taken as written, is at least
+    Words lie between spaces, tabs and carriage returns, and are compared as written, by 56-bit
+    hashes. Two lines match if the Jaccard similarity of their sets of words is at least
     ``threshold``. Lines are in order of ``doc_id`` and then of their place in the text, and a
     removed line still counts as an earlier one. Added are ``n_removed_lines`` and, per such line,
     an entry of ``removed_lines``: its zero-based ``line_no`` and one earlier match as
