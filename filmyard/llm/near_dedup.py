@@ -4,13 +4,14 @@ A document is its word shingles, each weighted by how often it occurs. Two docum
 their probability Jaccard similarity reaches a threshold; without repeated shingles that is the
 ordinary Jaccard similarity. Classes are the connected components of the links.
 
-No bucket is expanded into all its pairs. Its texts are first compared with its leader. After that
-only the texts outside its largest class are paired, so every link that could join two classes is
-still found, and a large group of near copies costs about its size.
+Pairs are never listed. The buckets that have the same first text, their leader, form a circle,
+which is cut into blocks of bounded size. A task verifies the candidates of a block and returns only
+which texts they connect. Across blocks, only the texts outside a circle's largest class are
+compared with the rest, so every link that could join two classes is still found, and a large group
+of near copies costs about its size.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,15 +21,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filmyard.llm.batches import (
-    byte_lengths,
+    bytes_of,
     map_texts,
+    offsets_of,
     scramble,
     shingle_hashes,
-    slices_of,
     valid_text,
     word_hashes,
 )
 from filmyard.llm.corpus import disclose, enclose
+from filmyard.operators.columns import stack
 from filmyard.operators.graphs import connected_components
 from filmyard.operators.skew import HotKeys
 from filmyard.workspace import materialize, release
@@ -38,25 +40,34 @@ Weighted = tuple[np.ndarray, np.ndarray]
 
 # The increment of the SplitMix64 generator.
 RANDOM_STEP = np.uint64(0x9E3779B97F4A7C15)
-# A sketch keeps two bits of each register. It rules out a pair that lies this many standard
+# A sketch keeps one byte of each register. It rules out a pair that lies this many standard
 # deviations below the threshold, which happens to about one in a million pairs at the threshold.
 SKETCH_DEVIATIONS = 5
+# In filling a block, a text counts once for each of these that it begins.
+BYTES_PER_TEXT = 2**14
 
 
 @dataclass(frozen=True)
 class NearDuplicateSettings:
-    """What counts as a near duplicate, and the bands that find one."""
+    """What counts as a near duplicate, the bands that find one, and the texts in a block."""
 
     threshold: float = 0.8
     shingle_words: int = 5
     bands: int = 32
     rows_per_band: int = 6
+    block_texts: int = 256
 
     @property
     def registers(self) -> int:
         """The length of a signature."""
         return self.bands * self.rows_per_band
 
+    @property
+    def min_agreeing(self) -> float:
+        """The registers in which a candidate pair must agree to be worth verifying."""
+        expected = self.registers * self.threshold
+        return expected - SKETCH_DEVIATIONS * math.sqrt(expected * (1 - self.threshold))
+
     @property
     def miss_probability(self) -> float:
         """The chance that a pair right at the threshold shares no band."""
@@ -110,101 +121,131 @@ def probability_jaccard(one: Weighted, other: Weighted) -> float:
     return round(float(np.sum(1 / (x_after / x + y_up_to / y))), 12)
 
 
-def _rows_as_lists(table: np.ndarray) -> pa.Array:
-    offsets = np.arange(len(table) + 1, dtype=np.int32) * table.shape[1]
-    return pa.ListArray.from_arrays(offsets, table.ravel().view(np.int64))
+def similarity_bounds(one: Weighted, others: list[Weighted]) -> np.ndarray:
+    """Upper bounds on ``probability_jaccard`` with many sets; exact where shared weights agree."""
+    elements, weights = map(np.concatenate, zip(*others))
+    starts = offsets_of(np.array([len(members) for members, _ in others]))[:-1]
+    places = one[0].searchsorted(elements, "right") - 1
+    own = np.where(one[0][places] == elements, one[1][places], 0)
+    larger = np.maximum(own, weights)
+    union = one[1].sum() + np.add.reduceat(larger - own, starts)
+    return np.add.reduceat(larger * (own > 0), starts) / union
 
 
 def _signature(spark: SparkSession, settings: NearDuplicateSettings) -> Column:
-    """A struct of one hash per band, and of the sketch as pairs of 64-bit planes."""
+    """A struct of the ``buckets``, one hash per band, and the ``sketch``."""
 
     def sign(texts: pa.Array) -> pa.Array:
         winners = prob_minhash(weighted_shingles(texts, settings.shingle_words), settings.registers)
         salted = scramble(winners + np.arange(settings.registers, dtype=np.uint64))
-        buckets = salted.reshape(len(texts), settings.bands, -1).sum(axis=2)
-        blocks = np.pad(salted, ((0, 0), (0, -settings.registers % 64))).reshape(len(texts), -1, 64)
-        bits = np.concatenate((blocks & 1, blocks & 2), axis=2) > 0
-        sketch = np.packbits(bits.reshape(len(texts), -1), axis=1).view(np.uint64)
-        fields = _rows_as_lists(buckets), _rows_as_lists(sketch)
+        hashes = salted.reshape(-1, settings.rows_per_band).sum(axis=1).view(np.int64)
+        offsets = np.arange(len(texts) + 1, dtype=np.int32) * settings.bands
+        sketches = pa.array(map(bytes, salted.astype(np.uint8)), pa.binary())
+        fields = pa.ListArray.from_arrays(offsets, hashes), sketches
         return pa.StructArray.from_arrays(fields, ["buckets", "sketch"])
 
-    return map_texts(spark, sign, "text", "struct<buckets: array<long>, sketch: array<long>>")
+    return map_texts(spark, sign, "text", "struct<buckets: array<long>, sketch: binary>")
 
 
-def _sketches_agree(settings: NearDuplicateSettings) -> Column:
-    one, other = F.col("sketch"), F.col("other_sketch")
-    differing = sum(
-        F.bit_count(one[at].bitwiseXOR(other[at]).bitwiseOR(one[at + 1].bitwiseXOR(other[at + 1])))
-        for at in range(0, 2 * math.ceil(settings.registers / 64), 2)
-    )
-    chance = 0.75 * (1 - settings.threshold)
-    expected = settings.registers * chance
-    return differing <= math.ceil(expected + SKETCH_DEVIATIONS * math.sqrt(expected * (1 - chance)))
+def _connect(tile: pa.Table, settings: NearDuplicateSettings) -> pa.Table:
+    """Compare the texts that ``seek`` with those ``offered``; which components does that join?"""
+    before = tile["component"].to_numpy()
+    labels, offered = before.copy(), tile["offered"].to_numpy().copy()
+    sketches = bytes_of(tile["sketch"].combine_chunks()).values
+    sketches = sketches.reshape(-1, settings.bands, settings.rows_per_band)
+    sets = weighted_shingles(tile["text"].combine_chunks(), settings.shingle_words)
+    for one in np.flatnonzero(tile["seek"].to_numpy()):
+        offered[one] = False
+        others = np.flatnonzero(offered & (labels != labels[one]))
+        agreeing = sketches[others] == sketches[one]
+        is_close = agreeing.sum(axis=(1, 2)) >= settings.min_agreeing
+        others = others[is_close][agreeing[is_close].all(axis=2).any(axis=1)]
+        if not len(others):
+            continue
+        bounds = similarity_bounds(sets[one], [sets[other] for other in others])
+        for other in others[bounds >= settings.threshold]:
+            low, high = sorted((labels[one], labels[other]))
+            if low != high and probability_jaccard(sets[one], sets[other]) >= settings.threshold:
+                labels[labels == high] = low
+    return pa.table({"node": before, "component": labels}).filter(before != labels)
 
 
-def _verified(pairs: DataFrame, bodies: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
-    """The pairs of ``node`` and ``other_node`` whose whole texts are similar enough."""
+def _links(tiles: DataFrame, bodies: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    """What the tasks find; each gets the rows of one ``tile`` of one ``leader``."""
 
-    def keep_similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = byte_lengths(batch["text"]) + byte_lengths(batch["other"])
-            for part in slices_of(batch, sizes):
-                ones = weighted_shingles(part["text"], settings.shingle_words)
-                others = weighted_shingles(part["other"], settings.shingle_words)
-                similarity = np.array(list(map(probability_jaccard, ones, others)))
-                yield part.select(["node", "other_node"]).filter(similarity >= settings.threshold)
+    def connect(tile: pa.Table) -> pa.Table:
+        return _connect(tile, settings)
 
-    texts = bodies.select("node", "text")
-    hot = HotKeys.measure(pairs, "other_node", spread_by=["node"])
-    compared = hot.join(pairs, texts.toDF("other_node", "other")).join(texts, "node")
-    return materialize(compared.mapInArrow(keep_similar, "node long, other_node long"), "links")
+    filled = tiles.join(bodies, "node").withColumn("tile", F.explode("tiles")).drop("tiles")
+    found = filled.groupBy("leader", "tile").applyInArrow(connect, "node long, component long")
+    return materialize(found, "links")
 
 
 def _distinct_texts(docs: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     """One ``node`` per distinct text, with its first document, its copies and its signature."""
     signed = docs.withColumn("signature", _signature(docs.sparkSession, settings))
-    grouped = signed.groupBy("digest").agg(
+    bulk = (F.floor(F.octet_length("text") / BYTES_PER_TEXT) + 1).alias("bulk")
+    grouped = signed.groupBy("digest", bulk).agg(
         F.min("doc").alias("doc"), F.count("*").alias("n_rows"), F.first("signature").alias("it")
     )
     node = F.monotonically_increasing_id().alias("node")
-    return materialize(grouped.select(node, "digest", "doc", "n_rows", "it.*"), "texts")
+    return materialize(grouped.select(node, "digest", "doc", "n_rows", "bulk", "it.*"), "texts")
 
 
-def _shared_buckets(texts: DataFrame) -> DataFrame:
-    """Each ``node`` of each ``bucket`` that has several, with the bucket's ``leader``."""
-    entries = texts.select("node", F.explode("buckets").alias("bucket"), "doc.doc_id")
+def _circles(texts: DataFrame) -> DataFrame:
+    """Each ``node`` once per ``leader`` of the buckets that it shares with others."""
+    entries = texts.select("node", "bulk", F.explode("buckets").alias("bucket"), "doc.doc_id")
     leader = F.coalesce(F.min_by("node", "doc_id"), F.min("node")).alias("leader")
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), leader)
     buckets = materialize(buckets.where("size > 1"), "buckets")
-    hot = HotKeys.from_sizes(buckets, "bucket", "size", spread_by=["node"])
-    return materialize(hot.join(entries, buckets).select("bucket", "node", "leader"), "members")
+    members = HotKeys.from_sizes(buckets, "bucket", "size", ["node"]).join(entries, buckets)
+    return materialize(members.select("leader", "node", "bulk").distinct(), "circles")
 
 
-def _pairs_across_classes(members: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
-    """The pairs that share a bucket but no ``component``, and whose sketches allow a link.
+def _n_blocks(bulk: Column, settings: NearDuplicateSettings) -> Column:
+    return F.ceil(bulk / settings.block_texts)
 
-    Of any such pair, one at least lies outside the bucket's largest component.
-    """
-    parts = members.groupBy("bucket", "component").count()
-    buckets = parts.groupBy("bucket").agg(
-        F.max(F.struct("count", "component"))["component"].alias("largest"),
-        F.sum("count").alias("size"),
-        F.count("*").alias("n_components"),
-    )
-    mixed = materialize(buckets.where("n_components > 1"), "mixed-buckets")
-    hot = HotKeys.from_sizes(mixed, "bucket", "size", spread_by=["node"])
-    members = materialize(hot.join(members, mixed.select("bucket", "largest")), "mixed-members")
-    outsiders = members.where("component != largest").select(
-        "bucket", *(F.col(name).alias(f"other_{name}") for name in ("node", "component", "sketch"))
+
+def _block_among(n_blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("leader", "node"), n_blocks)
+
+
+def _all_of(n_blocks: Column) -> Column:
+    return F.sequence(F.lit(0), n_blocks - 1)
+
+
+def _tiles_within_blocks(members: DataFrame) -> DataFrame:
+    """Each block is a tile, and the leader is in all of them."""
+    n_blocks = F.coalesce("n_blocks", F.lit(1))
+    tiles = F.when(F.expr("node = leader"), _all_of(n_blocks))
+    everyone = F.lit(True)
+    return members.withColumns(
+        {
+            "tiles": tiles.otherwise(F.array(_block_among(n_blocks))),
+            "component": F.col("node"),
+            "seek": everyone,
+            "offered": everyone,
+        }
     )
-    return (
-        hot.join(members, outsiders)
-        .where("component = largest OR component < other_component")
-        .where(_sketches_agree(settings))
-        .select(F.greatest("node", "other_node"), F.least("node", "other_node"))
-        .toDF("node", "other_node")
-        .distinct()
+
+
+def _tiles_across_blocks(
+    members: DataFrame, hot: HotKeys, settings: NearDuplicateSettings
+) -> DataFrame:
+    """A tile for each block of a circle and each block of those outside its largest component."""
+    parts = members.groupBy("leader", "component").agg(F.sum("bulk").alias("bulk"))
+    circles = parts.groupBy("leader").agg(
+        F.max(F.struct("bulk", "component"))["component"].alias("largest"),
+        _n_blocks(F.sum("bulk"), settings).alias("n_blocks"),
+        _n_blocks(F.sum("bulk") - F.max("bulk"), settings).alias("n_outside"),
     )
+    mixed = materialize(circles.where("n_blocks > 1 AND n_outside > 0"), "mixed-circles")
+    n_blocks, n_outside = F.col("n_blocks"), F.col("n_outside")
+    row = F.transform(_all_of(n_blocks), lambda block: _block_among(n_outside) * n_blocks + block)
+    column = F.transform(_all_of(n_outside), lambda it: it * n_blocks + _block_among(n_blocks))
+    roles = {True: {"tiles": F.when(F.expr("component != largest"), row)}, False: {"tiles": column}}
+    tiles = hot.join(members, mixed).select("leader", "node", "component", stack("seek", roles))
+    return tiles.where("tiles IS NOT NULL").withColumn("offered", ~F.col("seek"))
 
 
 def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
@@ -213,22 +254,24 @@ def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _components(docs: DataFrame, texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
-    members = _shared_buckets(texts)
-    involved = texts.select("node", "doc", "sketch").join(members, "node", "left_semi")
-    bodies = docs.join(involved, "doc").select("node", "sketch", valid_text("text").alias("text"))
-    bodies = materialize(bodies.distinct(), "bodies")
-
-    to_leaders = members.where("node != leader").select("node", F.col("leader").alias("other_node"))
-    links = _verified(materialize(to_leaders.distinct(), "pairs"), bodies, settings)
-    components = connected_components(links, "node", "other_node")
-
-    nodes = _with_component(bodies.select("node", "sketch"), components)
-    others = materialize(_pairs_across_classes(members.join(nodes, "node"), settings), "pairs")
-    more_links = others if others.isEmpty() else _verified(others, bodies, settings)
-    release(members, bodies)
-    if more_links.isEmpty():
-        return components
-    return connected_components(more_links.union(components), "node", "other_node")
+    circles = _circles(texts)
+    involved = texts.select("node", "doc", "sketch").join(circles, "node", "left_semi")
+    bodies = docs.join(involved, "doc").dropDuplicates(["doc"])
+    bodies = materialize(bodies.select("node", "sketch", valid_text("text").alias("text")), "texts")
+
+    sizes = circles.groupBy("leader").agg(F.sum("bulk").alias("size"))
+    large = sizes.withColumn("n_blocks", _n_blocks(F.col("size"), settings)).where("n_blocks > 1")
+    large = materialize(large, "large-circles")
+    hot = HotKeys.from_sizes(large, "leader", "size", spread_by=["node"])
+    links = _links(_tiles_within_blocks(hot.join(circles, large, "left")), bodies, settings)
+    components = connected_components(links, "node", "component")
+    if not large.isEmpty():
+        tiles = _tiles_across_blocks(_with_component(circles, components), hot, settings)
+        links = _links(tiles, bodies, settings)
+        if not links.isEmpty():
+            components = connected_components(links.union(components), "node", "component")
+    release(circles, bodies)
+    return components
 
 
 def _classified(docs: DataFrame, settings: NearDuplicateSettings) -> DataFrame:

@@ -15,6 +15,7 @@ from filmyard.llm.near_dedup import (
     mark_near_duplicates,
     prob_minhash,
     probability_jaccard,
+    similarity_bounds,
 )
 from tests.comparing import assert_rows
 from tests.llm.texts import documents, prose, with_clashes, words
@@ -55,12 +56,14 @@ def edited(base, chance, n_edits):
 @pytest.mark.parametrize("seed", range(5))
 def test_signatures_agree_as_often_as_the_similarity_says(seed):
     chance = random.Random(seed)
+    elements = range(1, 3**seed + 3)
     one, other = (
-        Counter({it: chance.choice([1, 1, 2, 30]) for it in chance.sample(range(1, 3**seed + 3), n)})
+        Counter({it: chance.choice([1, 1, 2, 30]) for it in chance.sample(elements, n)})
         for n in (3**seed, 3**seed + 1)
     )
     sets = [as_weighted(one), as_weighted(other)]
     assert probability_jaccard(*sets) == pytest.approx(by_definition(one, other))
+    assert similarity_bounds(sets[0], sets)[1] >= probability_jaccard(*sets) - 1e-12
     first, second = prob_minhash(sets, 4096)
     assert np.mean(first == second) == pytest.approx(by_definition(one, other), abs=0.03)
     assert np.array_equal(prob_minhash(sets[:1], 4096)[0], first)
@@ -82,20 +85,22 @@ def test_classes_equal_those_of_all_pairs(spark, as_if_large):
     classes = brute_force_classes(texts)
     assert 20 < len(set(classes)) < 90
     expected = [(n, it, classes.count(it), n != it) for n, it in enumerate(classes)]
-    assert_rows(mark_near_duplicates(documents(spark, texts)).drop("text"), expected)
+    marked = mark_near_duplicates(documents(spark, texts), NearDuplicateSettings(block_texts=3))
+    assert_rows(marked.drop("text"), expected)
 
 
 def test_a_large_group_is_not_expanded_into_pairs(spark, monkeypatch):
-    n_verified, verified = [], near_dedup._verified
+    n_shuffled, links = [], near_dedup._links
 
-    def counting(pairs, *rest):
-        n_verified.append(pairs.count())
-        return verified(pairs, *rest)
+    def counting(tiles, *rest):
+        n_shuffled.append(tiles.selectExpr("explode(tiles)").count())
+        return links(tiles, *rest)
 
-    monkeypatch.setattr(near_dedup, "_verified", counting)
+    monkeypatch.setattr(near_dedup, "_links", counting)
     texts = [f"{prose('group', 100)} variant{n % 400}" for n in range(800)]
-    assert_rows(drop_near_duplicates(documents(spark, texts)), [(0, texts[0])])
-    assert sum(n_verified) < 3 * 400
+    settings = NearDuplicateSettings(block_texts=16)
+    assert_rows(drop_near_duplicates(documents(spark, texts), settings), [(0, texts[0])])
+    assert sum(n_shuffled) < 3 * 400
 
 
 def test_odd_rows_and_clashing_columns(spark):
