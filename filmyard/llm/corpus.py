@@ -54,10 +54,11 @@ def enclose(docs: DataFrame) -> DataFrame:
 def disclose(enclosed: DataFrame, **results: Column) -> DataFrame:
     """The input's columns again, with ``results`` added or put in place of their namesakes."""
     inputs = enclosed.schema["row"].dataType.names
-    names = [*inputs, *results]
-    replacing = {name.lower(): place for place, name in enumerate(results, start=len(inputs))}
-    places = [replacing.get(name.lower(), place) for place, name in enumerate(inputs)]
+    names = [*results, *inputs]
+    replacing = {name.lower(): place for place, name in enumerate(results)}
+    places = [replacing.get(name.lower(), place) for place, name in enumerate(inputs, len(results))]
     places = dict.fromkeys([*places, *replacing.values()])
     # Columns are taken one by one, so that those which nobody reads are pruned before any shuffle.
-    numbered = enclosed.select("row.*", *results.values()).toDF(*map(str, range(len(names))))
+    # The results come first, or a name in them could be taken for an input column to their left.
+    numbered = enclosed.select(*results.values(), "row.*").toDF(*map(str, range(len(names))))
     return numbered.select(*(F.col(str(place)).alias(names[place]) for place in places))

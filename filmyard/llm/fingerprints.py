@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from filmyard.llm.batches import valid_text
+from filmyard.operators.columns import compute_once
 from filmyard.workspace import supply_package
 
 PARAGRAPH = re.compile(r"[^\n]*\n|[^\n]+")
@@ -139,7 +140,7 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     is shuffled, so null ids, ties and repeated rows change nothing. An empty table gives no rows,
     and input columns named like the added ones are replaced.
     """
-    with_trees = docs.withColumn("tree", merkle_tree(docs.sparkSession, "text"))
+    with_trees = compute_once(docs, "tree", merkle_tree(docs.sparkSession, "text"))
     return with_trees.withColumn("fingerprint", F.col("tree.root"))
 
 

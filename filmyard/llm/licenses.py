@@ -22,6 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from filmyard.llm.batches import Ragged, map_texts, scramble, shingle_hashes, word_hashes
 from filmyard.llm.license_notices import STANDARD_NOTICES
+from filmyard.operators.columns import compute_once
 
 # Every task holds all templates. The full texts of all SPDX licenses would take a fraction of this.
 MAX_TEMPLATE_CHARS = 2**24
@@ -196,4 +197,4 @@ def scan_licenses(
 
     matches = map_texts(docs.sparkSession, scan, "text", from_arrow_type(MATCHES))
     names = F.array_sort(F.array_distinct("license_matches.license"))
-    return docs.withColumn("license_matches", matches).withColumn("licenses", names)
+    return compute_once(docs, "license_matches", matches).withColumn("licenses", names)

@@ -7,7 +7,8 @@ the join, and the rest are verified on their words.
 
 One earlier match settles a line. Copies, and lines that match one of the first lines of their
 crowd, are therefore settled beforehand and look for no partner, though others can still find them.
-A group of near copies thus costs about its size and not the square of it.
+A group of near copies thus costs about its size and not the square of it. Both sides of the later
+joins come straight from stored tables, so Spark splits whichever token or line is hot in them.
 """
 
 from fractions import Fraction

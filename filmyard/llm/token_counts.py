@@ -22,6 +22,7 @@ from tokenizers import Regex, normalizers
 
 from filmyard.llm.batches import Ragged, map_texts, offsets_of
 from filmyard.llm.merges import MergeList, read_tokenizer
+from filmyard.operators.columns import compute_once
 
 # How the supported tokenizers cut normalised text into the pieces that merges stay within.
 CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
@@ -261,4 +262,4 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         return pa.array(count_texts(shared_transducer(description), texts.to_pylist()))
 
     n_tokens = map_texts(docs.sparkSession, count, "text", "long", SLICE_BYTES)
-    return docs.withColumn("n_tokens", n_tokens)
+    return compute_once(docs, "n_tokens", n_tokens)

@@ -1,7 +1,13 @@
-"""The command line and the documented example run."""
+"""The operators work together, from the command line and as the guide shows."""
 
+from filmyard.llm import jobs
 from filmyard.llm.__main__ import main
-from tests.llm.texts import documents, prose
+from filmyard.llm.bpe import decode_documents, encode_documents
+from filmyard.llm.fingerprints import fingerprint_documents
+from filmyard.llm.near_dedup import drop_near_duplicates
+from filmyard.llm.quality import apply_quality_rules
+from filmyard.llm.token_counts import count_tokens
+from tests.llm.texts import documents, physical_plan, prose
 from tests.test_docs import run_example
 
 
@@ -12,6 +18,22 @@ def test_the_command_line_writes_the_result_and_the_archive(spark, sample_dir, t
     assert list(tmp_path.glob("archive/bundles/*.warc.zst"))
 
 
+def test_operators_chain_and_a_filter_does_not_repeat_their_work(spark):
+    rows = [(1, prose(1, 60), "host"), (2, None, None)]
+    docs = apply_quality_rules(documents(spark, rows, ", source string"))
+    docs = count_tokens(fingerprint_documents(docs), jobs.WORD_TOKENIZER)
+    docs = decode_documents(encode_documents(docs, jobs.BYTE_TOKENIZER), jobs.BYTE_TOKENIZER)
+    wanted = docs.where("n_tokens > 0 AND size(ids) > 0 AND fingerprint != ''")
+    assert physical_plan(wanted).count("ArrowEvalPython") == 4
+    assert [row.text for row in wanted.collect()] == [prose(1, 60)]
+
+
+def test_near_duplicates_are_found_in_freshly_rewritten_texts(spark):
+    rows = [(n, prose(1, 60), "host") for n in range(2)]
+    judged = apply_quality_rules(documents(spark, rows, ", source string"))
+    assert [row.doc_id for row in drop_near_duplicates(judged).collect()] == [0]
+
+
 def test_the_example_in_the_guide(spark, tmp_path):
     texts = [prose(1, 60), f"{prose(2, 60)}\nAll rights reserved.", "too short"]
     rows = [(n, text, "host") for n, text in enumerate(texts)]
