@@ -19,7 +19,8 @@ from filmyard.sources.large_files import BYTE_ORDER_MARK
 from filmyard.storage import arrow_location
 from filmyard.workspace import small_table, supply_package
 
-TASK_BYTES = 32 * 2**20
+MIN_TASK_BYTES = 2**19
+MAX_TASK_BYTES = 32 * 2**20
 READ_AHEAD_BYTES = 2**16
 # The file name endings by which Spark knows a compressed file. Such a file cannot be cut.
 COMPRESSED = (".gz", ".gzip", ".bz2", ".deflate", ".lz4", ".snappy", ".zst", ".zstd")
@@ -70,7 +71,8 @@ def _whole_lines(file: str, start: int, end: int) -> bytes:
 
 def _read_part(spark: SparkSession, file: str, start: int, end: int) -> DataFrame:
     supply_package(spark)
-    task_bytes = TASK_BYTES
+    per_core = (end - start) // spark.sparkContext.defaultParallelism + 1
+    task_bytes = min(max(per_core, MIN_TASK_BYTES), MAX_TASK_BYTES)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first in (offset for batch in batches for offset in batch["id"].to_pylist()):

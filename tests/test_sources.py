@@ -121,7 +121,7 @@ def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):
 
 @pytest.mark.parametrize("piece_bytes", [7, 50])
 def test_the_pieces_of_a_file_hold_each_line_once(spark, tmp_path, monkeypatch, piece_bytes):
-    monkeypatch.setattr(stretches, "TASK_BYTES", 16)
+    monkeypatch.setattr(stretches, "MAX_TASK_BYTES", 16)
     lines = ["first", "", "é영😀" * 4, "a\r", "123456", "b", "", "", "no line end"]
     files = {"a b+c%": "\ufeff" + "\n".join(lines), "z": "z"}
     folder = write_files(tmp_path / "a %20 folder", files)
