@@ -10,12 +10,12 @@ import json
 import re
 from array import array
 from collections.abc import Iterator
-from functools import cached_property, lru_cache
+from functools import cached_property, lru_cache, partial
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
@@ -236,33 +236,15 @@ def batch_encoder(description: str) -> BatchEncoder:
     return BatchEncoder(parsed_tokenizer(description))
 
 
-def token_ids(spark: SparkSession, text: Column | str, tokenizer_file: str) -> Column:
-    """The ids of a text as an array of integers."""
-    description = read_tokenizer(tokenizer_file)
-
-    def encode(texts: pa.Array) -> pa.Array:
-        ids = batch_encoder(description).encode(texts)
-        return pa.ListArray.from_arrays(ids.offsets.astype(np.int32), ids.values)
+def _encoded(description: str, texts: pa.Array) -> pa.ListArray:
+    ids = batch_encoder(description).encode(texts)
+    return pa.ListArray.from_arrays(ids.offsets.astype(np.int32), ids.values)
 
-    return map_texts(spark, encode, text, "array<int>")
 
-
-def decoded_text(spark: SparkSession, ids: Column | str, tokenizer_file: str) -> Column:
-    """The text of an array of ids."""
-    description = read_tokenizer(tokenizer_file)
-    supply_package(spark)
-
-    @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        decoder = StreamDecoder(parsed_tokenizer(description))
-        for batch in batches:
-            lists = batch.fill_null([])
-            for part in slices_of(lists, 4 * lists.value_lengths().to_numpy()):
-                offsets = part.offsets.to_numpy()
-                runs = Ragged(part.flatten().fill_null(-1).to_numpy(), offsets - offsets[0]).runs()
-                yield pa.array(list(map(decoder.decode, runs)), pa.string())
-
-    return decode(ids)
+def _decoded(description: str, lists: pa.ListArray) -> pa.Array:
+    decoder, offsets = StreamDecoder(parsed_tokenizer(description)), lists.offsets.to_numpy()
+    runs = Ragged(lists.flatten().fill_null(-1).to_numpy(), offsets - offsets[0]).runs()
+    return pa.array(list(map(decoder.decode, runs)), pa.string())
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -272,7 +254,8 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     text has no ids. Rows are encoded one by one, so null ids, ties and repeated rows change
     nothing. An empty table gives no rows, and an input column ``ids`` is replaced.
     """
-    return compute_once(docs, "ids", token_ids(docs.sparkSession, "text", tokenizer_file))
+    encode = partial(_encoded, read_tokenizer(tokenizer_file))
+    return compute_once(docs, "ids", map_texts(docs.sparkSession, encode, "text", "array<int>"))
 
 
 def decode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -281,4 +264,29 @@ def decode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     A null or empty list gives the empty text, and null or unknown ids are skipped. Repeated rows
     stay repeated, an empty table gives no rows, and an input column ``text`` is replaced.
     """
-    return docs.withColumn("text", decoded_text(docs.sparkSession, "ids", tokenizer_file))
+    description = read_tokenizer(tokenizer_file)
+    supply_package(docs.sparkSession)
+
+    @F.arrow_udf("string")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            lists = batch.fill_null([])
+            for part in slices_of(lists, 4 * lists.value_lengths().to_numpy()):
+                yield _decoded(description, part)
+
+    return compute_once(docs, "text", decode("ids"))
+
+
+def encode_and_decode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """Every row with its ``round_trip``: the ``ids`` of its text and the ``text`` of those ids.
+
+    This is both functions above in one Python worker per task, where chaining them takes two.
+    """
+    description = read_tokenizer(tokenizer_file)
+
+    def both_ways(texts: pa.Array) -> pa.Array:
+        ids = _encoded(description, texts)
+        return pa.StructArray.from_arrays([ids, _decoded(description, ids)], ["ids", "text"])
+
+    trip = map_texts(docs.sparkSession, both_ways, "text", "struct<ids: array<int>, text: string>")
+    return compute_once(docs, "round_trip", trip)

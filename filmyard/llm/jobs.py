@@ -6,7 +6,7 @@ Each job takes ``(spark, data_dir)``. Tokenizer files are looked up in ``TOKENIZ
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmyard.llm.bpe import decode_documents, encode_documents
+from filmyard.llm.bpe import encode_and_decode
 from filmyard.llm.corpus import or_empty
 from filmyard.llm.fingerprints import fingerprint_documents
 from filmyard.llm.language_model import score_documents, train_language_model
@@ -62,8 +62,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids, and of the text that they decode to."""
-    encoded = encode_documents(_texts(spark, data_dir), BYTE_TOKENIZER)
-    return decode_documents(encoded, BYTE_TOKENIZER).select(
+    trips = encode_and_decode(_texts(spark, data_dir), BYTE_TOKENIZER)
+    return trips.select("doc_id", "round_trip.*").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
