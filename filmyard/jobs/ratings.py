@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filmyard.operators.casts import cast_epoch_seconds
-from filmyard.operators.columns import column, drop_columns, rename_columns
+from filmyard.operators.columns import drop_columns, rename_columns
 from filmyard.operators.filters import filter_not_null
 from filmyard.operators.profile import describe_numeric, histogram
 from filmyard.plans import ratings as rules
@@ -64,11 +64,11 @@ def export_rating_counts(
     pivot = rename_columns(pivot, {"movie_id": "movieId"})
     export = read_csv_typed(spark, write_csv(pivot, f"{out_dir}/rating_counts"), dict(pivot.dtypes))
     names = export.columns[1:]
-    counts = F.array(*map(column, names)).cast("array<bigint>")
+    counts = F.expr("array(* EXCEPT (movieId))").cast("array<bigint>")
     cells = export.select("movieId", F.posexplode(counts).alias("index", "n"))
     return filter_not_null(cells, "n").select(
         F.col("movieId").alias("movie_id"),
-        F.lit(names).cast("array<string>")[F.col("index")].alias("column_name"),
+        F.split(F.lit(",".join(names)), ",")[F.col("index")].alias("column_name"),
         (F.col("index") + 1).alias("column_no"),
         "n",
     )

@@ -16,6 +16,7 @@ from filmyard.workspace import materialize
 
 MAX_COLUMNS_SETTING = "spark.filmyard.maxColumns"
 DEFAULT_MAX_COLUMNS = 10_000
+CELLS_PER_TASK = 3_000_000
 
 
 def distinct_values(table: DataFrame, name: str) -> list:
@@ -114,6 +115,13 @@ def pivot_counts(
 
 
 def _widened(pairs: DataFrame, index: str) -> DataFrame:
+    """One loop lays a row's counts out in an array, so hundreds of columns need little code."""
+    values = column_values(pairs, "value")
     counts = F.map_from_entries(F.collect_list(F.struct("value", "n"))).alias("counts")
-    cells = (F.col("counts")[it].alias(value_label(it)) for it in column_values(pairs, "value"))
-    return pairs.groupBy("row").agg(counts).select(F.col("row").alias(index), *cells)
+    laid_out = F.transform(F.lit(values), lambda value: F.col("counts")[value])
+    # Spark sizes tasks by the bytes shuffled, which says nothing of how wide the rows will become.
+    n_tasks = pairs.count() * len(values) // CELLS_PER_TASK + 1
+    groups = pairs.repartition(n_tasks, "row").groupBy("row")
+    rows = groups.agg(counts).select("row", laid_out.alias("cells"))
+    cells = (f"get(cells, {place})" for place in range(len(values)))
+    return rows.selectExpr("`row`", *cells).toDF(index, *map(value_label, values))
