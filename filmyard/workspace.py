@@ -5,9 +5,9 @@ import io
 import shutil
 import tempfile
 import zipfile
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from pathlib import Path
 from uuid import uuid4
 from weakref import WeakKeyDictionary, WeakSet
@@ -129,6 +129,16 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
             _scratch_folder.reset(token)
 
 
+def materialize_only(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Materialize what ``build`` returns, and remove the tables that it materialized on the way.
+
+    They are removed after a failure too.
+    """
+    outside = copy_context()
+    with scratch_space(spark):
+        return outside.run(materialize, build(), label)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached while a block runs several actions on them."""

@@ -3,11 +3,13 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from filmyard.storage import Storage
 from filmyard.workspace import (
     materialize,
     materialize_instead,
+    materialize_only,
     new_folder,
     release,
     scratch_space,
@@ -62,3 +64,20 @@ def test_a_scratch_space_removes_only_its_own_tables(spark):
         output = write_table(spark.range(3), new_folder(spark, "output"))
     assert not any(map(Storage(spark).exists, files))
     assert before.count() == output.count() == 3
+
+
+def test_only_the_result_of_several_steps_is_kept(spark):
+    files = []
+
+    def build(condition):
+        step = materialize(spark.range(3), "step")
+        files.extend(step.inputFiles())
+        return step.where(condition)
+
+    with scratch_space(spark):
+        result = materialize_only(spark, lambda: build("id > 0"), "result")
+        with pytest.raises(AnalysisException):
+            materialize_only(spark, lambda: build("absent > 0"), "result")
+        assert files and not any(map(Storage(spark).exists, files))
+        assert result.count() == 2
+    assert not any(map(Storage(spark).exists, result.inputFiles()))
