@@ -33,7 +33,7 @@ from filmyard.llm.corpus import disclose, enclose
 from filmyard.operators.columns import stack
 from filmyard.operators.graphs import connected_components
 from filmyard.operators.skew import HotKeys
-from filmyard.workspace import materialize, release
+from filmyard.workspace import materialize, materialize_only, release
 
 # Distinct shingle hashes in ascending order, and the weight of each.
 Weighted = tuple[np.ndarray, np.ndarray]
@@ -274,20 +274,24 @@ def _components(docs: DataFrame, texts: DataFrame, settings: NearDuplicateSettin
     return components
 
 
-def _classified(docs: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
-    """The enclosed documents with the ``first`` of their class, and its size if above 1."""
-    enclosed = enclose(docs).withColumn("digest", F.sha2("text", 256))
-    texts = _distinct_texts(enclosed, settings)
-    nodes = _with_component(texts.drop("buckets", "sketch"), _components(enclosed, texts, settings))
+def _copied_texts(docs: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    """The ``digest`` of each text in a class of several rows, with the ``first`` of that class."""
+    texts = _distinct_texts(docs, settings)
+    nodes = _with_component(texts.drop("buckets", "sketch"), _components(docs, texts, settings))
     classes = nodes.groupBy("component").agg(
         F.min("doc").alias("first"), F.sum("n_rows").alias("class_size")
     )
     classes = materialize(classes.where("class_size > 1"), "classes")
     hot = HotKeys.from_sizes(classes, "component", "class_size", spread_by=["node"])
-    copied = hot.join(nodes, classes).select("digest", "n_rows", "first", "class_size")
-    copied = materialize(copied, "copied-texts")
-    release(texts, classes)
+    return hot.join(nodes, classes).select("digest", "n_rows", "first", "class_size")
+
 
+def _classified(docs: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    """The enclosed documents with the ``first`` of their class, and its size if above 1."""
+    enclosed = enclose(docs).withColumn("digest", F.sha2("text", 256))
+    copied = materialize_only(
+        docs.sparkSession, lambda: _copied_texts(enclosed, settings), "copied-texts"
+    )
     hot = HotKeys.from_sizes(copied, "digest", "n_rows", spread_by=["doc"])
     return hot.join(enclosed, copied, "left").withColumn("first", F.coalesce("first", "doc"))
 
