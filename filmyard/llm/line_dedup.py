@@ -8,7 +8,8 @@ the join, and the rest are verified on their words.
 One earlier match settles a line. Copies, and lines that match one of the first lines of their
 crowd, are therefore settled beforehand and look for no partner, though others can still find them.
 A group of near copies thus costs about its size and not the square of it. Both sides of the later
-joins come straight from stored tables, so Spark splits whichever token or line is hot in them.
+joins come straight from stored tables, so Spark splits whichever token, line or repeated row is hot
+in them.
 """
 
 from fractions import Fraction
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from filmyard.llm.corpus import disclose, enclose, let, without_lines
 from filmyard.operators.columns import compute_once
 from filmyard.operators.skew import HotKeys
-from filmyard.workspace import materialize, release
+from filmyard.workspace import materialize, materialize_only, release
 
 # Words are counted in a fixed number of hashed slots, so their rarities always take one megabyte.
 # Words that share a slot only look commoner than they are; the join is exact in any order.
@@ -242,6 +243,7 @@ def _verified(candidates: DataFrame, docs: DataFrame, threshold: Fraction) -> Da
     pairs = materialize(candidates, "candidates")
     places = pairs.select(F.inline(F.array("place", "other_place")))
     wanted = places.groupBy("doc").agg(F.collect_set("line_no").alias("numbers"))
+    wanted = materialize(wanted, "wanted-lines")
 
     def pick(lines: Column) -> Column:
         return F.transform(
@@ -259,7 +261,7 @@ def _verified(candidates: DataFrame, docs: DataFrame, threshold: Fraction) -> Da
     matches = compared.where(_is_enough(F.col("overlap"), threshold))
     similarity = F.expr("overlap / (size + other_size - overlap)").alias("similarity")
     matches = materialize(matches.select(*pairs.columns, similarity), "matches")
-    release(pairs, sets)
+    release(pairs, wanted, sets)
     return matches
 
 
@@ -278,6 +280,22 @@ def _later_matches(docs: DataFrame, threshold: Fraction, passes: int) -> DataFra
     return copies.union(crowded.drop("set_id")).union(others)
 
 
+def _removals(docs: DataFrame, threshold: Fraction, passes: int) -> DataFrame:
+    """Per document that loses any, its ``removed`` lines with the earliest match found for each."""
+    matches = _later_matches(docs.select("doc", "text"), threshold, passes)
+    match = F.struct("other_place", "similarity")
+    earliest = matches.groupBy("place").agg(F.min(match).alias("it"))
+    removal = F.struct(
+        "place.line_no",
+        F.col("it.other_place.doc.doc_id").alias("match_doc_id"),
+        F.col("it.other_place.line_no").alias("match_line_no"),
+        "it.similarity",
+    )
+    return earliest.groupBy(F.col("place.doc").alias("doc")).agg(
+        F.sort_array(F.collect_list(removal)).alias("removed")
+    )
+
+
 def dedupe_lines(docs: DataFrame, threshold: float = 0.8, passes: int = 2) -> DataFrame:
     """Every document with its ``text`` less the lines that match an earlier line of the corpus.
 
@@ -298,17 +316,8 @@ def dedupe_lines(docs: DataFrame, threshold: float = 0.8, passes: int = 2) -> Da
         raise ValueError("the threshold must lie in (0, 1], and there must be at least one pass")
     enclosed = enclose(docs)
     exact = Fraction(threshold).limit_denominator(10**6)
-    matches = _later_matches(enclosed.select("doc", "text"), exact, passes)
-    match = F.struct("other_place", "similarity")
-    earliest = matches.groupBy("place").agg(F.min(match).alias("it"))
-    removal = F.struct(
-        "place.line_no",
-        F.col("it.other_place.doc.doc_id").alias("match_doc_id"),
-        F.col("it.other_place.line_no").alias("match_line_no"),
-        "it.similarity",
-    )
-    removals = earliest.groupBy(F.col("place.doc").alias("doc")).agg(
-        F.sort_array(F.collect_list(removal)).alias("removed")
+    removals = materialize_only(
+        docs.sparkSession, lambda: _removals(enclosed, exact, passes), "removals"
     )
     removed = F.coalesce("removed", F.array())
     return disclose(

@@ -2,12 +2,14 @@
 
 import random
 import re
+from contextlib import ExitStack
 from fractions import Fraction
 
 import pytest
 
 from filmyard.llm import line_dedup
 from filmyard.llm.line_dedup import dedupe_lines
+from filmyard.session import setting
 from tests.comparing import assert_rows
 from tests.llm.texts import documents, physical_plan, prose, with_clashes, words
 
@@ -82,6 +84,18 @@ def test_a_crowd_of_near_copies_is_not_expanded_into_pairs(spark, stored):
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", " ".join(plans))
 
 
+def test_a_much_repeated_row_is_spread_over_tasks(spark, as_if_large):
+    repeated = spark.range(4000, numPartitions=4).selectExpr("9L", "'a shared line\\nthe rest'")
+    docs = documents(spark, ["a shared line"]).union(repeated)
+    with ExitStack() as stack:
+        for name in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+            stack.enter_context(setting(spark, f"spark.sql.adaptive.{name}", "1k"))
+        result = dedupe_lines(docs, passes=1)
+        texts = sorted(row.text for row in result.collect())
+    assert texts == ["a shared line", *["the rest"] * 4000]
+    assert "skew=true" in physical_plan(result)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     long_line = prose("long", 40_000)
     cases = [
