@@ -16,7 +16,7 @@ from filmyard.workspace import materialize
 
 MAX_COLUMNS_SETTING = "spark.filmyard.maxColumns"
 DEFAULT_MAX_COLUMNS = 10_000
-CELLS_PER_TASK = 3_000_000
+MIN_CELLS_PER_TASK, MAX_CELLS_PER_TASK = 500_000, 30_000_000
 
 
 def distinct_values(table: DataFrame, name: str) -> list:
@@ -114,14 +114,26 @@ def pivot_counts(
     return rows.groupBy(column(index)).agg(*cells)
 
 
+def _laid_out(entries: Column) -> Column:
+    """An array with the ``n`` of each sorted entry at its ``place``, counted from 1."""
+
+    def after_gap(entry: Column, index: Column) -> Column:
+        gap = entry["place"] - F.coalesce(F.get(entries, index - 1)["place"], F.lit(0)) - 1
+        return F.concat(F.array_repeat(F.lit(None).cast("long"), gap), F.array(entry["n"]))
+
+    return F.flatten(F.transform(entries, after_gap))
+
+
 def _widened(pairs: DataFrame, index: str) -> DataFrame:
-    """One loop lays a row's counts out in an array, so hundreds of columns need little code."""
+    """Empty cells are filled in runs, so hundreds of columns need little code and no lookups."""
     values = column_values(pairs, "value")
-    counts = F.map_from_entries(F.collect_list(F.struct("value", "n"))).alias("counts")
-    laid_out = F.transform(F.lit(values), lambda value: F.col("counts")[value])
     # Spark sizes tasks by the bytes shuffled, which says nothing of how wide the rows will become.
-    n_tasks = pairs.count() * len(values) // CELLS_PER_TASK + 1
-    groups = pairs.repartition(n_tasks, "row").groupBy("row")
-    rows = groups.agg(counts).select("row", laid_out.alias("cells"))
+    n_cells = pairs.count() * len(values)
+    n_cores = pairs.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(n_cells // MAX_CELLS_PER_TASK + 1, min(n_cells // MIN_CELLS_PER_TASK, n_cores))
+    place = F.array_position(F.lit(values), F.col("value")).cast("int").alias("place")
+    entries = F.sort_array(F.collect_list(F.struct(place, "n"))).alias("entries")
+    groups = pairs.repartition(n_tasks, "row").groupBy("row").agg(entries)
+    rows = groups.select("row", _laid_out(F.col("entries")).alias("cells"))
     cells = (f"get(cells, {place})" for place in range(len(values)))
     return rows.selectExpr("`row`", *cells).toDF(index, *map(value_label, values))

@@ -104,6 +104,14 @@ def test_a_pivot_tells_no_rows_from_no_users(votes):
     assert_rows(pivot, [(1, None, 2, 0), (9, 1, None, None)])
 
 
+def test_a_sparse_pivot_has_each_count_in_its_column(spark):
+    cells = {1: {0: 1}, 2: {299: 2}, 3: {0: 3, 1: 1, 150: 2}, 4: dict.fromkeys(range(300), 1)}
+    rows = [(film, it) for film, own in cells.items() for it, n in own.items() for _ in range(n)]
+    table = small_table(spark, rows, "film int, rating int").selectExpr("*", "1 AS user")
+    expected = [(film, *map(own.get, range(300))) for film, own in cells.items()]
+    assert_rows(aggregates.pivot_counts(table, "film", "rating", "user"), expected)
+
+
 def test_labels_are_plain_decimals():
     labels = map(aggregates.value_label, [3.7, -0.0, 1e-7, 1e17, "x"])
     assert list(labels) == ["3.7", "0.0", "0.0000001", "100000000000000000.0", "x"]
