@@ -18,6 +18,9 @@ MISSING_TOKENS = (
     "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
+# Spellings that are sure to fit a type.
+_PLAIN_CELLS = {"bigint": r"\d{1,18}+", "double": r"\d{1,9}+(?:\.\d{1,9}+)?+"}
+
 _CELL_IN_FILE = rf'(?:{QUOTED}"?)?+[^,\n]*+'
 # The next record of a whole file, after any empty lines.
 _RECORD = rf"\G(?:\r?\n)*+(?!\r?\z)((?:{_CELL_IN_FILE},)*+{_CELL_IN_FILE})"
@@ -99,6 +102,14 @@ def read_csv_checked(spark: SparkSession, path: str, types: Mapping[str, str]) -
     return check_lines(lines_of(file_reader(spark).text(path, lineSep="\n")), types)
 
 
+def doubtful_lines(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """The rows of ``lines_of`` that could be malformed: all but the lines of plain numbers."""
+    if not set(types.values()) <= _PLAIN_CELLS.keys():
+        return lines
+    plain = ",".join(_PLAIN_CELLS[kind] for kind in types.values())
+    return lines.where(~F.col("value").rlike(rf"\A{plain}\r?\z"))
+
+
 def _data_lines(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """The lines that are neither empty nor the header, as ``line`` without a carriage return."""
     header, value = ",".join(types), F.col("value")
