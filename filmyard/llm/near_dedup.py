@@ -274,10 +274,19 @@ def _components(docs: DataFrame, texts: DataFrame, settings: NearDuplicateSettin
     return components
 
 
+def _with_digest(docs: DataFrame) -> DataFrame:
+    return enclose(docs).withColumn("digest", F.sha2("text", 256))
+
+
+def _nodes(docs: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    """The distinct texts, each with its ``component``."""
+    texts = _distinct_texts(docs, settings)
+    return _with_component(texts.drop("buckets", "sketch"), _components(docs, texts, settings))
+
+
 def _copied_texts(docs: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     """The ``digest`` of each text in a class of several rows, with the ``first`` of that class."""
-    texts = _distinct_texts(docs, settings)
-    nodes = _with_component(texts.drop("buckets", "sketch"), _components(docs, texts, settings))
+    nodes = _nodes(docs, settings)
     classes = nodes.groupBy("component").agg(
         F.min("doc").alias("first"), F.sum("n_rows").alias("class_size")
     )
@@ -288,7 +297,7 @@ def _copied_texts(docs: DataFrame, settings: NearDuplicateSettings) -> DataFrame
 
 def _classified(docs: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     """The enclosed documents with the ``first`` of their class, and its size if above 1."""
-    enclosed = enclose(docs).withColumn("digest", F.sha2("text", 256))
+    enclosed = _with_digest(docs)
     copied = materialize_only(
         docs.sparkSession, lambda: _copied_texts(enclosed, settings), "copied-texts"
     )
@@ -324,7 +333,16 @@ def drop_near_duplicates(
     """One row of each class of ``mark_near_duplicates``, with the input's columns.
 
     It is the row with the lowest id. If that document is repeated, just one of its rows stays.
+    Repeats and duplicates are removed in one shuffle, to which no task sends a document twice.
     """
-    firsts = _classified(docs, settings).where("first = doc").select("doc", "row")
-    repeats = Window.partitionBy("doc").orderBy(F.xxhash64(F.col("row").cast("string")))
-    return disclose(firsts.withColumn("nth", F.row_number().over(repeats)).where("nth = 1"))
+    enclosed = _with_digest(docs)
+
+    def first_keys() -> DataFrame:
+        classes = _nodes(enclosed, settings).groupBy("component")
+        return classes.agg(F.min("doc").cast("string").alias("key")).select("key")
+
+    firsts = materialize_only(docs.sparkSession, first_keys, "first-documents")
+    keyed = enclosed.select(F.col("doc").cast("string").alias("key"), "row")
+    repeats = Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string")))
+    single = keyed.withColumn("nth", F.row_number().over(repeats)).where("nth = 1")
+    return disclose(single.join(firsts, "key"))

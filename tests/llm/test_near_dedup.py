@@ -1,6 +1,7 @@
 """ProbMinHash estimates the probability Jaccard similarity, and the classes equal brute force."""
 
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -18,7 +19,7 @@ from filmyard.llm.near_dedup import (
     similarity_bounds,
 )
 from tests.comparing import assert_rows
-from tests.llm.texts import documents, prose, with_clashes, words
+from tests.llm.texts import documents, physical_plan, prose, with_clashes, words
 
 
 def by_definition(one, other):
@@ -103,6 +104,14 @@ def test_a_large_group_is_not_expanded_into_pairs(spark, monkeypatch):
     assert sum(n_shuffled) < 3 * 400
 
 
+def test_dropping_shuffles_the_rows_once_and_thins_out_repeats_first(spark, as_if_large):
+    docs = spark.range(900, numPartitions=3).selectExpr("id % 3 AS doc_id", "'copy' AS text")
+    kept = drop_near_duplicates(docs)
+    steps = re.findall("Exchange|Partial", physical_plan(kept))
+    assert steps == ["Exchange", "Partial", "Exchange"]
+    assert_rows(kept, [(0, "copy")])
+
+
 def test_odd_rows_and_clashing_columns(spark):
     long_text = prose("long", 100_000)
     cases = [
