@@ -1,18 +1,41 @@
 """A rating as the overall mean, plus how good the film is, plus how generous the user is."""
 
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmyard.functions.cells import without_noise
-from filmyard.operators.bipartite import resident_edges
+from filmyard.models.rating_blocks import MESSAGES, Part, rating_blocks
 from filmyard.operators.skew import HotKeys
 from filmyard.plans.ratings import SCALE
 from filmyard.workspace import materialize, materialize_instead
 
 
+def _user_offsets(block: Part, mean: float, damping: float) -> np.ndarray:
+    """The offset of each user of a block, given those of its films; 0 before there are any."""
+    if block.inbox is None:
+        return np.zeros(len(block["user_ids"]))
+    (films,) = block.received()
+    left = np.nan_to_num(block["ratings"] - mean - films[block.slots])
+    return np.bincount(block.users, left) / (np.bincount(block.users) + damping)
+
+
+def _film_sums(block: Part, mean: float, damping: float) -> pa.Table:
+    """Per film of a block, what the mean and the users' offsets leave of its ratings."""
+    users = _user_offsets(block, mean, damping)
+    left = np.nan_to_num(block["ratings"] - mean - users[block.users])
+    return block.send([np.bincount(block.slots, left)])
+
+
+def _user_table(block: Part, mean: float, damping: float) -> pa.Table:
+    return pa.table({"user_id": block["user_ids"], "offset": _user_offsets(block, mean, damping)})
+
+
 @dataclass(frozen=True)
 class BiasModel:
     """The ``mean`` rating, and tables that give each film and each user an ``offset`` from it."""
@@ -31,16 +54,19 @@ class BiasModel:
         (mean,) = ratings.agg(F.avg("rating")).first()
         if mean is None:
             mean = (SCALE[0] + SCALE[-1]) / 2
-        offset = F.sum(F.col("rating") - mean - F.col("offset")) / (F.count("*") + damping)
-        ratings = ratings.select("user_id", "movie_id", "rating")
-        films = rows = ratings.withColumn("offset", F.lit(0.0))
-        with resident_edges(ratings, many="user_id", few="movie_id") as attach:
-            for _ in range(passes):
-                refitted = rows.groupBy("movie_id").agg(offset.alias("offset"))
-                films = materialize_instead(refitted, "film-offsets", films)
-                users = attach["movie_id"](films).groupBy("user_id").agg(offset.alias("offset"))
-                rows = attach["user_id"](users)
-            return cls(mean, films, materialize(users, "user-offsets"))
+        film_sums = partial(_film_sums, mean=mean, damping=damping)
+        user_table = partial(_user_table, mean=mean, damping=damping)
+        with rating_blocks(ratings) as blocks:
+            sums = blocks.apply(film_sums, MESSAGES)
+            for _ in range(passes - 1):
+                sums = blocks.apply(film_sums, MESSAGES, blocks.answer(sums, damping))
+            sums = materialize(sums, "film-sums")
+            films = blocks.per_film(sums, damping).selectExpr("movie_id", "values[0] AS offset")
+            films = materialize(films, "film-offsets")
+            layout = "user_id bigint, offset double"
+            users = blocks.apply(user_table, layout, blocks.answer(sums, damping))
+            users = materialize_instead(users, "user-offsets", sums)
+        return cls(mean, films, users)
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``predicted_rating``, within the scale; an unknown user or film has no offset."""

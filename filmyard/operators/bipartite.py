@@ -18,7 +18,7 @@ MAX_PARTITION_EDGES = 5_000_000
 Attach = Callable[[DataFrame], DataFrame]
 
 
-def _partitions_for(spark: SparkSession, n_edges: int) -> int:
+def partitions_for(spark: SparkSession, n_edges: int) -> int:
     """A partition per core, unless they would then be too small or too large."""
     fewest, most = (n_edges // size + 1 for size in (MAX_PARTITION_EDGES, MIN_PARTITION_EDGES))
     return max(fewest, min(most, spark.sparkContext.defaultParallelism))
@@ -28,7 +28,7 @@ def _partitions_for(spark: SparkSession, n_edges: int) -> int:
 def _pinned(edges: DataFrame, n_edges: int, hot: HotKeys) -> Iterator[tuple[DataFrame, Attach]]:
     """The edges cached in partitions by one of their ends, and a join that leaves them there."""
     keys = [hot.key, LANE] if hot.lanes else [hot.key]
-    n_partitions = _partitions_for(edges.sparkSession, n_edges)
+    n_partitions = partitions_for(edges.sparkSession, n_edges)
     placed = hot.deal(edges).repartition(n_partitions, *keys).sortWithinPartitions(*keys)
 
     def attach(values: DataFrame) -> DataFrame:
