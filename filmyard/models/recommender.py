@@ -4,14 +4,19 @@ Users are sorted into audiences that choose films alike, by expectation maximisa
 assignments. Each audience then ranks all films by the chance that a member picks and likes one, and
 a user reads that chart as deep as it takes to find enough unseen films. No rating is left out and
 users are never paired with all films, so the work grows in step with the number of ratings.
+The ratings stay in blocks of users, and only counts per film and the tops of the charts move.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmyard.operators.ordering import number_rows, top_per_group
-from filmyard.operators.skew import HotKeys
-from filmyard.workspace import materialize, materialize_instead, release
+from filmyard.models.rating_blocks import MESSAGES, Part, RatingBlocks, rating_blocks
+from filmyard.operators.ordering import number_rows
+from filmyard.workspace import materialize, materialize_instead, materialize_only
 
 LIKED = 4.0
 N_AUDIENCES = 64
@@ -23,6 +28,10 @@ NEUTRAL_RATINGS = 3000
 # Logarithms are kept as whole numbers, so that their sums do not depend on the order of rows.
 LOG_UNIT = 10**6
 PLACES_PER_BLOCK = 1024
+BANDS_PER_DOUBLING = 16
+
+# Per block: its users' audiences, and per audience their ratings in all and the most by one user.
+_ASSIGNMENTS = "home int, audiences binary, sizes array<bigint>, most_rated array<bigint>"
 
 
 def _film_appeal(ratings: DataFrame) -> DataFrame:
@@ -32,78 +41,132 @@ def _film_appeal(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("movie_id").agg(n_raters.alias("n_raters"), appeal.alias("appeal"))
 
 
-def _first_audiences(ratings: DataFrame, films: DataFrame) -> DataFrame:
+def _assignment(block: Part, audiences: np.ndarray) -> pa.Table:
+    sizes = np.bincount(audiences[block.users], minlength=N_AUDIENCES)
+    most_rated = np.zeros(N_AUDIENCES, np.int64)
+    np.maximum.at(most_rated, audiences, np.bincount(block.users))
+    cells = np.int32([block.number]), [audiences.astype(np.uint8).tobytes()], [sizes], [most_rated]
+    return pa.table(list(cells), names=["home", "audiences", "sizes", "most_rated"])
+
+
+def _audiences_in(block: Part) -> np.ndarray:
+    return np.frombuffer(block.inbox["audiences"].drop_null()[0].as_py(), np.uint8)
+
+
+def _first_audiences(block: Part, seeds: list[int]) -> pa.Table:
     """The most rated films each seed an audience. A user starts with the most telling of theirs."""
-    most_rated = films.orderBy(F.desc("n_raters"), "movie_id").take(N_AUDIENCES)
-    seeds = F.lit([film.movie_id for film in most_rated[1:]]).cast("array<bigint>")
-    rarest = F.max(F.array_position(seeds, F.col("movie_id"))).cast("int")
-    return ratings.groupBy("user_id").agg(rarest.alias("audience"))
+    movie_ids, seeded = block["movie_ids"], np.zeros(block.n_slots, np.uint8)
+    for audience, seed in enumerate(seeds, start=1):
+        seeded[movie_ids == seed] = audience
+    audiences = np.zeros(len(block["user_ids"]), np.uint8)
+    np.maximum.at(audiences, block.users, seeded[block.slots])
+    return _assignment(block, audiences)
+
+
+def _raters_by_audience(block: Part) -> pa.Table:
+    """For each audience, a vector with the number of raters that each film has in it."""
+    own = _audiences_in(block)[block.users]
+    chosen = (block.slots[own == audience] for audience in range(N_AUDIENCES))
+    return block.send(np.bincount(slots, minlength=block.n_slots) for slots in chosen)
 
 
-def _raters_by_audience(assigned: DataFrame) -> DataFrame:
-    """Per film, an array with its number of ``raters`` in each audience."""
-    counted = assigned.groupBy("movie_id", "audience").count()
-    entries = F.map_from_entries(F.collect_list(F.struct("audience", "count"))).alias("entries")
-    audiences = F.sequence(F.lit(0), F.lit(N_AUDIENCES - 1))
-    raters = F.transform(audiences, lambda audience: F.zeroifnull(F.col("entries")[audience]))
-    return counted.groupBy("movie_id").agg(entries).select("movie_id", raters.alias("raters"))
+def _evidence(raters: np.ndarray, share: float) -> np.ndarray:
+    """How much a film with so many raters in an audience of this share speaks for that audience."""
+    return np.trunc(np.log(raters / share + NEUTRAL_RATERS) * LOG_UNIT)
 
 
-def _evidence(assigned: DataFrame) -> DataFrame:
-    """Per film, how much the rating of an ``outsider`` or a ``member`` speaks for each audience.
+def _likeliest_audiences(block: Part, shares: list[float]) -> pa.Table:
+    """Per user, the first audience with the most evidence over all their ratings.
 
     A member's own rating is taken out of the count, or nobody would ever leave their audience.
     """
-    sizes = dict(assigned.groupBy("audience").count().collect())
-    total = max(sum(sizes.values()), 1)
-    shares = F.lit([sizes.get(audience, total) / total for audience in range(N_AUDIENCES)])
+    audiences = _audiences_in(block).copy()
+    own, most = audiences[block.users], np.zeros(len(audiences))
+    for audience, (raters, share) in enumerate(zip(block.received(), shares, strict=True)):
+        weights, members = _evidence(raters, share)[block.slots], np.flatnonzero(own == audience)
+        weights[members] = _evidence(raters[block.slots[members]] - 1, share)
+        totals = np.bincount(block.users, weights)
+        audiences[totals > most] = audience
+        most = np.maximum(most, totals)
+    return _assignment(block, audiences)
 
-    def evidence(own: int) -> Column:
-        def weight(raters: Column, audience: Column) -> Column:
-            others = F.greatest(raters - own, F.lit(0))
-            return (F.log(others / shares[audience] + NEUTRAL_RATERS) * LOG_UNIT).cast("int")
 
-        return F.transform("raters", weight)
+def _per_audience(assigned: DataFrame, name: str) -> DataFrame:
+    return assigned.select("home", F.posexplode(name).alias("audience", "count")).where("count > 0")
 
-    films = _raters_by_audience(assigned)
-    return films.select("movie_id", evidence(0).alias("outsider"), evidence(1).alias("member"))
 
-
-def _likeliest_audiences(weighed: DataFrame) -> DataFrame:
-    """Per user, the audience with the most evidence over all their ratings."""
-    own = F.col("audience")
-    users = weighed.groupBy("user_id", own).agg(
-        F.array(*(F.sum(F.get("outsider", it)) for it in range(N_AUDIENCES))).alias("elsewhere"),
-        F.sum(F.get("member", own)).alias("at_home"),
-    )
-    at_home = F.col("at_home")
-    totals = F.transform("elsewhere", lambda total, i: F.when(i == own, at_home).otherwise(total))
-    best = F.array_position("totals", F.array_max("totals")).cast("int") - 1
-    return users.withColumn("totals", totals).select("user_id", best.alias("audience"))
-
-
-def _with_audiences(ratings: DataFrame, films: DataFrame) -> DataFrame:
-    """Each rating's user and film, with the user's ``audience``."""
-    busy_films = HotKeys.from_sizes(films, "movie_id", "n_raters", spread_by=["user_id"])
-    busy_users = HotKeys.measure(ratings, "user_id", spread_by=["movie_id"])
-    choices = ratings.select("user_id", "movie_id")
-    assigned = materialize(busy_users.join(choices, _first_audiences(ratings, films)), "audiences")
+def _fit_audiences(blocks: RatingBlocks, films: DataFrame) -> DataFrame:
+    """The blocks' assignments of users to audiences after the last pass."""
+    most_rated = films.orderBy(F.desc("n_raters"), "movie_id").take(N_AUDIENCES)
+    start = partial(_first_audiences, seeds=[film.movie_id for film in most_rated[1:]])
+    assigned = materialize(blocks.apply(start, _ASSIGNMENTS), "audiences")
     for _ in range(PASSES):
-        evidence = materialize(_evidence(assigned), "evidence")
-        users = _likeliest_audiences(busy_films.join(assigned, evidence))
-        assigned = materialize_instead(busy_users.join(choices, users), "audiences", assigned)
-        release(evidence)
+        sizes = dict(_per_audience(assigned, "sizes").groupBy("audience").sum("count").collect())
+        total = max(sum(sizes.values()), 1)
+        shares = [sizes.get(audience, total) / total for audience in range(N_AUDIENCES)]
+        raters = blocks.answer(blocks.apply(_raters_by_audience, MESSAGES, assigned))
+        inbox = raters.unionByName(assigned.select("home", "audiences"), allowMissingColumns=True)
+        moved = blocks.apply(partial(_likeliest_audiences, shares=shares), _ASSIGNMENTS, inbox)
+        assigned = materialize_instead(moved, "audiences", assigned)
     return assigned
 
 
-def _charts(assigned: DataFrame, films: DataFrame) -> DataFrame:
-    """Per ``audience``, every film with its ``place``."""
-    counts = _raters_by_audience(assigned).join(films, "movie_id")
-    entries = counts.select(*films.columns, F.posexplode("raters").alias("audience", "count"))
+def _charts(raters: DataFrame, films: DataFrame, depths: DataFrame) -> DataFrame:
+    """Per ``audience``, the films with their ``place``, at least down to its greatest ``depth``.
+
+    All films are scored and counted in bands of scores. Only the bands that are reached get sorted.
+    """
+    counts = materialize(raters.join(films, "movie_id"), "raters")
+    entries = counts.select(*films.columns, F.posexplode("values").alias("audience", "count"))
     usual_share = F.col("n_raters") / films.agg(F.sum("n_raters")).scalar()
     score = (F.col("count") + NEUTRAL_RATINGS * usual_share) * F.col("appeal")
     scored = entries.select("audience", "movie_id", score.alias("score"))
-    return number_rows(scored, ["audience"], [F.desc("score"), F.col("movie_id")])
+    band = F.floor(F.log2("score") * BANDS_PER_DOUBLING)
+    so_far = F.sum("count").over(Window.partitionBy("audience").orderBy(F.desc("band")))
+    cuts = (
+        scored.groupBy("audience", band.alias("band"))
+        .count()
+        .withColumn("n_better", so_far - F.col("count"))
+        .join(depths.groupBy("audience").agg(F.max("depth").alias("depth")), "audience")
+        .where("n_better < depth")
+        .groupBy("audience")
+        .agg(F.min("band").alias("lowest"))
+    )
+    reached = scored.join(F.broadcast(materialize(cuts, "chart-cuts")), "audience")
+    reached = reached.where(band >= F.col("lowest")).drop("lowest")
+    return number_rows(reached, ["audience"], [F.desc("score"), F.col("movie_id")])
+
+
+def _chart_tops(charts: DataFrame, depths: DataFrame) -> DataFrame:
+    """For each block, as ``home``, every chart as deep as one of its users may read."""
+    starts = F.sequence(F.lit(1), "depth", F.lit(PLACES_PER_BLOCK))
+    places = F.sequence("start", F.least("depth", F.col("start") + PLACES_PER_BLOCK - 1))
+    wanted = depths.withColumn("start", F.explode(starts)).withColumn("place", F.explode(places))
+    # The planner takes ``wanted`` to be as small as ``depths``, and would broadcast it.
+    return wanted.hint("merge").join(charts, ["audience", "place"])
+
+
+def _first_unseen(block: Part, n: int) -> pa.Table:
+    """Per user, the first ``n`` films in their audience's chart that they have not rated."""
+    charts = block.inbox.select(["audience", "place", "movie_id"]).drop_null()
+    charts = charts.sort_by([("audience", "ascending"), ("place", "ascending")])
+    listed = charts["movie_id"].to_numpy()
+    bounds = np.searchsorted(charts["audience"].to_numpy(), np.arange(N_AUDIENCES + 1))
+    known, numbers = np.unique(np.concatenate([block["movie_ids"], listed]), return_inverse=True)
+    audiences, n_rated, user_ids = _audiences_in(block), np.bincount(block.users), block["user_ids"]
+    seen, tables = np.sort(block.users * len(known) + numbers[block.slots]), []
+    for audience in np.unique(audiences).tolist():
+        users, (top, end) = np.flatnonzero(audiences == audience), bounds[audience : audience + 2]
+        depths = np.minimum(n_rated[users] + n, end - top)
+        readers = np.repeat(users, depths)
+        entries = top + np.arange(len(readers)) - np.repeat(np.cumsum(depths) - depths, depths)
+        offers = readers * len(known) + numbers[block.n_slots + entries]
+        unseen = seen.take(np.searchsorted(seen, offers), mode="clip") != offers
+        readers, entries = readers[unseen], entries[unseen]
+        places = (np.arange(len(readers)) - np.searchsorted(readers, readers) + 1).astype(np.int32)
+        cells = [column[places <= n] for column in (user_ids[readers], places, listed[entries])]
+        tables.append(pa.table(cells, names=["user_id", "place", "movie_id"]))
+    return pa.concat_tables(tables)
 
 
 def recommend(ratings: DataFrame, n: int = 10) -> DataFrame:
@@ -112,21 +175,18 @@ def recommend(ratings: DataFrame, n: int = 10) -> DataFrame:
     ``ratings`` has one row per user and film and is read several times. A user gets fewer films
     only if no more are left.
     """
-    films = materialize(_film_appeal(ratings), "film-appeal")
-    assigned = _with_audiences(ratings, films)
-    entry = (F.col("place") * N_AUDIENCES + F.col("audience")).alias("entry")
-    starts = F.sequence(F.lit(1), "depth", F.lit(PLACES_PER_BLOCK))
-    block = F.sequence("start", F.least("depth", F.col("start") + PLACES_PER_BLOCK - 1))
-    wanted = (
-        assigned.groupBy("user_id", "audience")
-        .agg((F.count("*") + n).alias("depth"))
-        .withColumn("start", F.explode(starts))
-        .repartition("user_id", "start")
-        .withColumn("place", F.explode(block))
-    )
-    wanted = materialize(wanted.select("user_id", entry), "chart-entries")
-    charts = _charts(assigned, films).select(entry, "movie_id")
-    offers = HotKeys.measure(wanted, "entry", ["user_id"]).join(wanted, charts)
-    unseen = offers.join(ratings, ["user_id", "movie_id"], "left_anti")
-    best = top_per_group(unseen, ["user_id"], [F.col("entry")], n)
-    return best.select("user_id", "place", "movie_id")
+
+    def offers(blocks: RatingBlocks) -> DataFrame:
+        films = materialize(_film_appeal(ratings), "film-appeal")
+        assigned = _fit_audiences(blocks, films)
+        depths = _per_audience(assigned, "most_rated").withColumn("depth", F.col("count") + n)
+        raters = blocks.per_film(blocks.apply(_raters_by_audience, MESSAGES, assigned))
+        tops = _chart_tops(_charts(raters, films, depths), depths)
+        inbox = tops.select("home", "audience", "place", "movie_id").unionByName(
+            assigned.select("home", "audiences"), allowMissingColumns=True
+        )
+        layout = "user_id bigint, place int, movie_id bigint"
+        return blocks.apply(partial(_first_unseen, n=n), layout, inbox)
+
+    with rating_blocks(ratings) as blocks:
+        return materialize_only(ratings.sparkSession, partial(offers, blocks), "recommendations")

@@ -5,6 +5,7 @@ from contextlib import contextmanager
 import pytest
 
 from filmyard.models.rating_bias import BiasModel
+from filmyard.models.recommender import recommend
 from filmyard.workspace import materialize
 
 N_USERS = 20_000
@@ -37,3 +38,8 @@ def test_ten_passes_shuffle_little_more_than_the_ratings(spark, as_if_large, rat
     with shuffling_under(spark, 30 * ratings.count()):
         model = BiasModel.fit(ratings, passes=10, damping=5)
     assert (model.films.count(), model.users.count()) == (100, N_USERS)
+
+
+def test_neither_evidence_nor_offers_are_shuffled_per_user(spark, ratings):
+    with shuffling_under(spark, 35 * ratings.count()):
+        assert recommend(ratings).count() == 10 * N_USERS
