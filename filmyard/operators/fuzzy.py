@@ -72,6 +72,7 @@ def near_matches(
     probes = _with_keys(left, left_text, equal, max_edits, changes=(-1, 0, 1))
     index = _with_keys(right, right_text, equal, max_edits, changes=(0,))
     common = HotKeys.measure(index, "_key", spread_by=right.columns)
-    met = common.join(index, probes, also_on=equal).drop("_key")
+    # The planner judges both sides by their size before expansion, and would hold one in memory.
+    met = common.join(index, probes.hint("merge"), also_on=equal).drop("_key")
     distance = F.levenshtein(column(left_text), column(right_text), max_edits)
     return compute_once(met, "distance", distance).where(F.col("distance") >= 0).distinct()

@@ -10,6 +10,7 @@ from filmyard.operators import overlap
 from filmyard.operators.fuzzy import near_matches
 from filmyard.operators.graphs import connected_components
 from filmyard.operators.skew import ROWS_PER_LANE_SETTING
+from filmyard.session import BROADCAST_LIMIT_SETTING, setting
 from filmyard.workspace import small_table
 from tests.brute_force import components, edit_distance
 from tests.comparing import assert_rows
@@ -128,6 +129,16 @@ def test_near_matches(spark, max_edits):
     )
 
 
+@pytest.mark.parametrize("n_known", [1, 30])
+def test_the_expanded_texts_are_never_held_in_memory(spark, n_known):
+    left = small_table(spark, [("a long title 0",)], "wanted string")
+    right = small_table(spark, [(f"a long title {n}",) for n in range(n_known)], "known string")
+    with setting(spark, BROADCAST_LIMIT_SETTING, "10MB"):
+        found = near_matches(left, right, "wanted", "known", 2)
+        assert len(found.collect()) == n_known
+    assert "HashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("seed", [0, 1])
 def test_components_of_long_chains_and_hubs(spark, seed):
     random = Random(seed)
