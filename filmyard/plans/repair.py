@@ -1,6 +1,10 @@
 """Mending stored tables after a load was lost or ran twice."""
 
-from pyspark.sql import DataFrame
+import json
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from filmyard.operators.aggregates import distinct_values
@@ -9,28 +13,81 @@ from filmyard.operators.joins import join_null_safe
 from filmyard.plans.movies import MOVIE_COLUMNS
 from filmyard.plans.ratings import RATING_COLUMNS
 from filmyard.plans.warehouse import Warehouse
+from filmyard.session import setting, size_at_most
 from filmyard.sinks.parquet_table import LOAD_COLUMN, ParquetTable
 from filmyard.sinks.target import new_load_id
-from filmyard.workspace import materialize, write_table
+from filmyard.sources.large_files import TASK_BYTES_SETTING
+from filmyard.workspace import materialize, small_table, write_table
 
 COPIES_PER_BLOCK = 100_000
+# Nearly every row is a group of its own, so larger tasks would spill all that they read.
+ROWS_PER_TASK = 2_000_000
+BYTES_PER_TASK = 32 * 2**20
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
+_LOAD_NO = "_load_no"
 
 
-def row_differences(due: DataFrame, stored: DataFrame) -> DataFrame:
+def row_differences(due: DataFrame, stored: DataFrame, **facts: Column) -> DataFrame:
     """Each row that the tables hold unequally often, with ``n_missing`` and ``n_surplus``.
 
     Null equals null and NaN equals NaN. One aggregate compares them, so copies shrink early.
+    ``facts`` adds aggregates of the number of its load, which each stored row then carries.
     """
     balance = F.col("balance")
-    both = labelled_union("sign", {1: due, -1: stored})
-    balances = both.groupBy(due.columns).agg(F.sum("sign").alias("balance")).where(balance != 0)
+    blanks = {_LOAD_NO: F.lit(None)} if facts else {}
+    both = labelled_union("sign", {1: due.withColumns(blanks), -1: stored})
+    totals = (total.alias(name) for name, total in {"balance": F.sum("sign"), **facts}.items())
+    balances = both.groupBy(due.columns).agg(*totals).where(balance != 0)
     return balances.select(
         *due.columns,
         F.greatest(balance, F.lit(0)).alias("n_missing"),
         F.greatest(-balance, F.lit(0)).alias("n_surplus"),
+        *facts,
     )
 
 
+@contextmanager
+def _in_small_tasks(spark: SparkSession, n_rows: int) -> Iterator[None]:
+    n_partitions = max(int(spark.conf.get(PARTITIONS_SETTING)), n_rows // ROWS_PER_TASK + 1)
+    with (
+        setting(spark, PARTITIONS_SETTING, str(n_partitions)),
+        size_at_most(spark, TASK_BYTES_SETTING, BYTES_PER_TASK),
+    ):
+        yield
+
+
+def _faulty_loads(
+    stored: DataFrame, surplus: DataFrame, loads: list[str], spans: list[list[int]]
+) -> list[str]:
+    """The loads that hold a surplus row, given the first and last load of each such row.
+
+    Only a row that is stored more than twice can also lie between those, and is looked for there.
+    """
+    faulty = {loads[number] for first, last, _ in spans for number in (first, last)}
+    between = {load for first, last, several in spans if several for load in loads[first:last]}
+    if doubtful := between - faulty:
+        rows = stored.where(F.col(LOAD_COLUMN).isin(doubtful)).distinct()
+        holding = join_null_safe(rows, surplus, surplus.columns, "left_semi")
+        faulty.update(distinct_values(holding, LOAD_COLUMN))
+    return sorted(faulty)
+
+
+def _compare(table: ParquetTable, due: DataFrame, report_path: str) -> tuple[DataFrame, list[str]]:
+    """Write the ``row_differences``, and learn in the same pass which loads hold a surplus row."""
+    stored, seen, is_surplus = table.read_with_loads(), Observation(), F.col("n_surplus") > 0
+    loads = distinct_values(stored, LOAD_COLUMN)
+    layout = f"{_LOAD_NO} int, {LOAD_COLUMN} string"
+    numbers = F.broadcast(small_table(due.sparkSession, enumerate(loads), layout))
+    span = F.array(F.min(_LOAD_NO), F.max(_LOAD_NO), (F.count(_LOAD_NO) > 2).cast("int"))
+    found = row_differences(due, stored.join(numbers, LOAD_COLUMN).drop(LOAD_COLUMN), _span=span)
+    spans = F.collect_set(F.when(is_surplus, F.col("_span")))
+    found = found.observe(seen, F.to_json(spans).alias("spans"))
+    differences = write_table(found.drop("_span"), report_path)
+    surplus = differences.where(is_surplus).select(*due.columns)
+    return differences, _faulty_loads(stored, surplus, loads, json.loads(seen.get["spans"]))
+
+
 def _repeated(counted: DataFrame) -> DataFrame:
     """Each row ``n_copies`` times, made in blocks so that no array grows with the count."""
     n_copies, first = F.col("n_copies"), F.col("first")
@@ -40,17 +97,14 @@ def _repeated(counted: DataFrame) -> DataFrame:
     return blocks.withColumn("copy", F.explode(copies)).drop("n_copies", "first", "copy")
 
 
-def _mend(table: ParquetTable, differences: DataFrame, names: list[str], load_id: str) -> None:
+def _mend(table: ParquetTable, differences: DataFrame, names: list[str], faulty: list[str]) -> None:
     """Put one load in place of those that hold a surplus row. All other loads stay as they are."""
-    stored, surplus = table.read_with_loads(), differences.where(F.col("n_surplus") > 0)
-    faulty = []
-    if not surplus.isEmpty():
-        holding = join_null_safe(stored.distinct(), surplus, names, "left_semi")
-        faulty = distinct_values(holding, LOAD_COLUMN)
+    stored = table.read_with_loads()
     rewritten = stored.where(F.col(LOAD_COLUMN).isin(faulty)).select(*names, F.lit(1).alias("n"))
-    changes = differences.select(*names, F.col("n_missing") - F.col("n_surplus"))
-    counted = rewritten.union(changes).groupBy(names).agg(F.sum("n").alias("n_copies"))
-    table.replace_loads(faulty, _repeated(counted), load_id)
+    surplus = differences.where(F.col("n_surplus") > 0).select(*names, -F.col("n_surplus"))
+    kept = rewritten.union(surplus).groupBy(names).agg(F.sum("n").alias("n_copies"))
+    counted = kept.union(differences.select(*names, "n_missing"))
+    table.replace_loads(faulty, _repeated(counted), f"repair-{new_load_id()}")
 
 
 def repair_table(table: ParquetTable, due: DataFrame, key: str, report_path: str) -> DataFrame:
@@ -66,11 +120,12 @@ def repair_table(table: ParquetTable, due: DataFrame, key: str, report_path: str
         counts = table.read().groupBy(key).agg(F.count("*").alias(name))
         return materialize(join_null_safe(totals, counts, [key], "left").fillna(0, name), "repairs")
 
-    differences = write_table(row_differences(due, table.read()), report_path)
-    sums = (F.sum(name).alias(name) for name in ("n_missing", "n_surplus"))
-    totals = with_stored_rows(differences.groupBy(key).agg(*sums), "n_before")
-    if not differences.isEmpty():
-        _mend(table, differences, due.columns, f"repair-{new_load_id()}")
+    with _in_small_tasks(due.sparkSession, table.count()):
+        differences, faulty = _compare(table, due, report_path)
+        sums = (F.sum(name).alias(name) for name in ("n_missing", "n_surplus"))
+        totals = with_stored_rows(differences.groupBy(key).agg(*sums), "n_before")
+        if not differences.isEmpty():
+            _mend(table, differences, due.columns, faulty)
     return with_stored_rows(totals, "n_after")
 
 

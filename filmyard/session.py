@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -60,6 +60,11 @@ def bytes_setting(spark: SparkSession, name: str) -> int:
     return int(number) * 1024 ** " kmgtp".index(unit or " ")
 
 
+def size_at_most(spark: SparkSession, name: str, n_bytes: int) -> AbstractContextManager[None]:
+    """Lower a size that the session sets while a block runs, unless it is lower already."""
+    return setting(spark, name, str(min(bytes_setting(spark, name), n_bytes)))
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside this application's own JVM."""
     master = spark.sparkContext.master

@@ -11,6 +11,7 @@ from functools import partial
 import pytest
 
 from filmyard.cli import main
+from filmyard.operators.joins import join_null_safe
 from filmyard.plans.catalogue import CELLS
 from filmyard.plans.movies import MOVIE_COLUMNS
 from filmyard.plans.repair import repair_table
@@ -169,6 +170,29 @@ def test_a_repair_rewrites_only_faulty_loads_and_survives_a_stop(spark, tmp_path
     assert repair(f"{tmp_path}/third").collect() == [] and all(map(table.holds, "abcd"))
 
 
+@pytest.mark.parametrize(("holders", "n_searches"), [("ad", 0), ("acd", 1)])
+def test_loads_are_searched_only_between_the_ends_of_three_copies(
+    spark, tmp_path, monkeypatch, holders, n_searches
+):
+    joins = []
+
+    def recording(left, right, keys, how):
+        joins.append(how)
+        return join_null_safe(left, right, keys, how)
+
+    monkeypatch.setattr("filmyard.plans.repair.join_null_safe", recording)
+    table = ParquetTable(spark, f"{tmp_path}/table")
+    for name in "abcd":
+        table.store(small_table(spark, zip(name + "x" * (name in holders)), "id string"), name)
+    due = small_table(spark, zip("abcdxy"), "id string")
+    report = repair_table(table, due, "id", f"{tmp_path}/report")
+    assert_rows(report, [("x", 0, len(holders) - 1, len(holders), 1), ("y", 1, 0, 0, 1)])
+    assert_rows(table.read(), rows_of(due))
+    untouched = table.read_with_loads().where("id = stored_by").select("id")
+    assert_rows(untouched, [(name,) for name in "abcd" if name not in holders])
+    assert joins.count("left_semi") == n_searches
+
+
 def load_command(landing, folder):
     sources = [
         "--pages", landing.pages, "--catalogue", landing.catalogue, "--ratings", landing.ratings,
