@@ -91,5 +91,6 @@ def read_piece(spark: SparkSession, path: str, piece: Sequence[Stretch]) -> Data
     if piece[0].end is not None:
         return _read_part(spark, *piece[0])
     scan = file_reader(spark).text(path, lineSep="\n")
-    wanted = F.split(F.lit("\n".join(stretch.file for stretch in piece)), "\n")
-    return lines_of(scan.where(F.array_contains(wanted, F.col("_metadata.file_path"))))
+    # The filter runs on every line too, where Spark looks a long ``IN`` list up in a hash set.
+    names = "', '".join(stretch.file.replace("'", r"\'") for stretch in piece)
+    return lines_of(scan.where(f"_metadata.file_path IN ('{names}')"))
