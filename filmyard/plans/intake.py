@@ -13,7 +13,7 @@ from filmyard.plans.ratings import FILE_NAMES, FILE_TYPES
 from filmyard.sinks.bulk_load import quarantine_lines
 from filmyard.sinks.target import Target, append_table
 from filmyard.sources.csv_files import check_lines, read_csv_checked, read_csv_raw
-from filmyard.sources.files import is_ok
+from filmyard.sources.files import is_ok, small_files_together
 from filmyard.sources.json_files import read_json_lines, read_json_records
 from filmyard.workspace import materialize
 
@@ -24,7 +24,8 @@ def landed_pages(spark: SparkSession, path: str, json_lines: bool = False) -> Da
     ``rec_no`` sorts by the path of a page's file, then by its place in that file.
     """
     reader = read_json_lines if json_lines else read_json_records
-    pages = materialize(reader(spark, path), "landed-pages")
+    with small_files_together(spark):
+        pages = materialize(reader(spark, path), "landed-pages")
     return pages.withColumn("rec_no", F.struct("file", "pos"))
 
 
@@ -59,7 +60,9 @@ def describe_pages(pages: DataFrame) -> DataFrame:
 def catalogue_cells(spark: SparkSession, path: str) -> DataFrame:
     """All catalogue records as text, each with a ``row_no`` of its own."""
     row_no = F.monotonically_increasing_id().alias("row_no")
-    return materialize(read_csv_raw(spark, path, CELLS).select(row_no, *CELLS), "landed-catalogue")
+    with small_files_together(spark):
+        cells = read_csv_raw(spark, path, CELLS).select(row_no, *CELLS)
+        return materialize(cells, "landed-catalogue")
 
 
 def read_catalogue(spark: SparkSession, path: str) -> DataFrame:

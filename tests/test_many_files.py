@@ -1,5 +1,7 @@
 """A load costs no more per line for being spread over many files. The files are made up."""
 
+from filmyard.plans.intake import landed_pages
+from filmyard.plans.warehouse import Warehouse, copy_ratings
 from filmyard.sources.stretches import Stretch, file_sizes, read_piece
 from tests.building import write_files
 
@@ -10,3 +12,15 @@ def test_the_files_of_a_piece_are_looked_up_in_a_set(spark, tmp_path):
     lines = read_piece(spark, folder, piece)
     assert sorted(int(row.value) for row in lines.collect()) == list(range(0, 40, 2))
     assert "INSET" in lines._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_small_files_share_tasks_and_outputs(spark, tmp_path):
+    n_cores = spark.sparkContext.defaultParallelism
+    names = [f"{n}.txt" for n in range(64 * n_cores)]
+    pages = landed_pages(spark, write_files(tmp_path / "pages", dict.fromkeys(names, "[{}]")))
+    ratings = write_files(tmp_path / "ratings", dict.fromkeys(names, "1,2,3.0,4"))
+    warehouse = Warehouse.at(spark, f"{tmp_path}/warehouse")
+    copy_ratings(spark, ratings, warehouse)
+    for table in (pages, warehouse.ratings.read()):
+        assert table.count() == len(names)
+        assert len(table.inputFiles()) <= n_cores + 1
