@@ -10,18 +10,25 @@ settled beforehand and look for no partner, though later lines can still find th
 in waves of growing size, and a line stops at the first wave that matches it. A group of near copies
 thus costs about its size and not the square of it. Both sides of the later joins come straight from
 stored tables, so Spark splits whichever token, line or repeated row is hot in them.
+
+Most lines have no copy, no crowd and no candidate. A sieve keeps them, and their texts, out of the
+shuffles that concern only the others.
 """
 
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import reduce
+from itertools import pairwise
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmyard.llm.corpus import disclose, enclose, let, without_lines
+from filmyard.llm.corpus import disclose, enclose, without_lines
+from filmyard.llm.sieves import may_be_among, shared_array
 from filmyard.operators.columns import compute_once
 from filmyard.operators.skew import HotKeys
+from filmyard.session import setting
 from filmyard.workspace import materialize, materialize_instead, materialize_only, release
 
 # Words are counted in a fixed number of hashed slots, so their rarities always take one megabyte.
@@ -41,25 +48,34 @@ WAVE_GROWTH = 8
 MAX_BROADCAST_CROWDS = 2**19
 # Hashes hardly repeat, so Parquet would build its dictionaries of them in vain.
 NO_DICTIONARY = {"parquet.enable.dictionary": False}
+# Spark bars subqueries from lambdas lest they read the lambda's arguments. The rarities read none.
+SUBQUERY_IN_LAMBDA_SETTING = (
+    "spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions"
+)
 
 
 def _low_bits(value: Column, n_values: int) -> Column:
     return value.bitwiseAND(n_values - 1)
 
 
-def _runs(text: Column, also_between: str = "\t\r") -> Column:
-    """The words of a line, and an empty run between adjacent blanks.
+def _spaced(text: Column) -> Column:
+    """The text with spaces for any tabs and carriage returns.
 
     Splitting at one plain character takes half the time of splitting at a pattern.
     """
-    for blank in also_between:
-        text = F.replace(text, F.lit(blank), F.lit(" "))
-    return F.split(text, " ")
+    spaced = F.replace(F.replace(text, F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
+    return F.when(text.contains("\t") | text.contains("\r"), spaced).otherwise(text)
+
+
+def _lines_of(docs: DataFrame) -> DataFrame:
+    """Each ``line``, with only spaces between its words, and its ``place``."""
+    lines = F.posexplode(F.split(_spaced(F.col("text")), "\n")).alias("line_no", "line")
+    return docs.select("doc", lines).select(F.struct("doc", "line_no").alias("place"), "line")
 
 
 def _word_set(line: Column) -> Column:
     """The distinct hashes of a line's words."""
-    hashes = F.array_distinct(F.transform(_runs(line), _word_hash))
+    hashes = F.array_distinct(F.transform(F.split(line, " "), _word_hash))
     return F.array_remove(hashes, _word_hash(F.lit("")))
 
 
@@ -67,32 +83,46 @@ def _word_hash(word: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(word), 64 - HASH_BITS)
 
 
-def _rarities(docs: DataFrame) -> bytes:
+def _rarities(docs: DataFrame) -> Column:
     """One byte per slot that grows with the logarithm of its words' count in all documents."""
-    words = docs.select(F.explode(_runs(F.col("text"), "\t\r\n")).alias("word"))
-    slots = words.select(_low_bits(_word_hash(F.col("word")), RARITY_SLOTS).alias("slot"))
-    level = F.least(F.floor(3 * F.log2("count")), F.lit(127))
-    listed = F.concat_ws(" ", F.collect_list("slot").cast("array<string>"))
-    levels = bytearray(RARITY_SLOTS)
-    for value, numbers in slots.groupBy("slot").count().groupBy(level).agg(listed).collect():
-        for slot in map(int, numbers.split()):
-            levels[slot] = value
-    return bytes(levels)
+    flat = F.replace(_spaced(F.col("text")), F.lit("\n"), F.lit(" "))
+    words = docs.select(F.explode(F.split(flat, " ")).alias("word"))
+    slot = _low_bits(_word_hash(F.col("word")), RARITY_SLOTS).cast("int").alias("slot")
+    level = F.least(F.floor(3 * F.log2("count")), F.lit(127)).cast("byte").alias("level")
+    counted = words.groupBy(slot).count().select("slot", level).toArrow()
+    levels = np.zeros(RARITY_SLOTS, np.int8)
+    levels[counted["slot"].to_numpy()] = counted["level"].to_numpy()
+    return shared_array(docs.sparkSession, levels)
+
 
+def _bitmap(words: Column) -> Column:
+    """Each word flips one of 64 bits, so bitmaps differ in no more bits than sets in words."""
+    masks = F.array(*(F.shiftleft(F.lit(1).cast("long"), place) for place in range(64)))
 
-def _bitmap(tokens: Column) -> Column:
-    """Each token flips one of 64 bits, so bitmaps differ in no more bits than sets in tokens."""
+    def flip(bits: Column, word: Column) -> Column:
+        return bits.bitwiseXOR(masks[_low_bits(word, 64)])
 
-    def flip(bits: Column, token: Column) -> Column:
-        place = _low_bits(token, 64).cast("int")
-        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+    return F.aggregate(words, F.lit(0).cast("long"), flip)
 
-    return F.aggregate(tokens, F.lit(0).cast("long"), flip)
 
+def _with_bitmaps(lines: DataFrame) -> DataFrame:
+    """Add the bitmaps of the ``words``, visiting each word once.
 
-def _quarter_bitmap(tokens: Column, quarter: int) -> Column:
-    own = F.filter(tokens, lambda token: token.bitwiseAND(3 * 64) == quarter * 64)
-    return F.when(F.size(tokens) > NARROW_SET_SIZE, _bitmap(own))
+    Fences are sorted in among the hashes to show where the quarters end. Each step is a column of
+    its own, because Spark interprets all that it finds inside a function with a lambda.
+    """
+    fences = [F.lit(quarter << (HASH_BITS - 2)) for quarter in (1, 2, 3)]
+    cuts = [F.array_position("fenced", fence).cast("int") for fence in fences]
+    ends = pairwise([F.lit(0), *cuts, F.size("fenced") + 1])
+    quarters = F.array(*(F.slice("fenced", start + 1, end - start - 1) for start, end in ends))
+    lines = (
+        lines.withColumn("fenced", F.sort_array(F.concat("words", F.array(*fences))))
+        .withColumn("quarters", quarters)
+        .withColumn("bitmaps", F.array(*(_bitmap(F.col("quarters")[n]) for n in range(4))))
+    )
+    bitmaps, is_wide = [F.col("bitmaps")[n] for n in range(4)], F.col("size") > NARROW_SET_SIZE
+    wide = {name: F.when(is_wide, bitmap) for name, bitmap in zip(QUARTERS, bitmaps[1:])}
+    return lines.withColumns({"bitmap": reduce(lambda a, b: a.bitwiseXOR(b), bitmaps), **wide})
 
 
 def _prefix_length(size: Column, shared: Fraction) -> Column:
@@ -101,31 +131,29 @@ def _prefix_length(size: Column, shared: Fraction) -> Column:
 
 
 def _profiled_lines(docs: DataFrame, threshold: Fraction) -> DataFrame:
-    """Per line with a word: its ``place``, a ``digest`` of its set, its ``head`` and bounds.
+    """Per line with a word: an id, its ``place``, a ``digest`` of its set, its ``head`` and bounds.
 
     The head is the prefix and one more token.
     """
-    rarities = F.lit(_rarities(docs))
+    rarities = _rarities(docs)
 
     def token_of(word_hash: Column) -> Column:
-        slot = _low_bits(word_hash, RARITY_SLOTS).cast("int")
-        level = F.ascii(F.substring(rarities, slot + 1, 1).cast("string"))
+        level = rarities[_low_bits(word_hash, RARITY_SLOTS)]
         return F.shiftleft(level.cast("long"), HASH_BITS).bitwiseOR(word_hash)
 
-    lines = docs.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    ordered = lines.where(F.col("line").rlike(r"\S")).select(
-        F.struct("doc", "line_no").alias("place"),
-        F.sort_array(F.transform(_word_set(F.col("line")), token_of)).alias("tokens"),
-    )
-    tokens, size = F.col("tokens"), F.size("tokens").cast("long")
-    return ordered.select(
+    lines = _lines_of(docs).where(F.ltrim("line", F.lit(" \v\f")) != "")
+    lines = lines.select("place", _word_set(F.col("line")).alias("words"))
+    ordered = lines.withColumn("tokens", F.sort_array(F.transform("words", token_of)))
+    size = F.size("words").cast("long")
+    headed = ordered.select(
         "place",
-        F.xxhash64(tokens).alias("digest"),
-        F.slice(tokens, 1, _prefix_length(size, threshold) + 1).alias("head"),
+        "words",
+        F.xxhash64("tokens").alias("digest"),
+        F.slice("tokens", 1, _prefix_length(size, threshold) + 1).alias("head"),
         size.alias("size"),
-        _bitmap(tokens).alias("bitmap"),
-        *(_quarter_bitmap(tokens, n).alias(name) for n, name in enumerate(QUARTERS, 1)),
     )
+    set_id = F.monotonically_increasing_id().alias("set_id")
+    return _with_bitmaps(headed).select(set_id, "place", "digest", "head", *BOUNDS)
 
 
 def _as_other(lines: DataFrame, *shared: str) -> DataFrame:
@@ -155,13 +183,16 @@ def _may_match(threshold: Fraction) -> Column:
     return coarse & _is_enough(F.least("size", "other_size"), threshold) & fine
 
 
-def _distinct_sets(lines: DataFrame) -> DataFrame:
-    """One row per set of words, with its first ``place``. The bitmap backs up the digest."""
-    first = F.min(F.struct("place", "head", "size", *QUARTERS)).alias("first")
-    sets = lines.groupBy("digest", "bitmap").agg(first, F.count("*").alias("n_lines"))
-    set_id = F.monotonically_increasing_id().alias("set_id")
-    numbered = sets.select(set_id, "digest", "bitmap", "n_lines", "first.*")
-    return materialize(numbered, "sets", **NO_DICTIONARY)
+def _distinct_sets(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The first line of each set of words, and the copies. The bitmap backs up the digest."""
+    repeats = lines.groupBy("digest").count().where("count > 1").select("digest")
+    may_repeat = may_be_among(materialize(repeats, "repeats", **NO_DICTIONARY), "digest")
+    doubtful = lines.where(may_repeat)
+    first = F.min(F.struct("place", "set_id", "head", "size", *QUARTERS)).alias("first")
+    sets = doubtful.groupBy("digest", "bitmap").agg(first, F.count("*").alias("n_lines"))
+    sets = sets.select("digest", "bitmap", "n_lines", "first.*")
+    sets = materialize(sets, "sets", **NO_DICTIONARY)
+    return lines.where(~may_repeat).unionByName(sets.drop("n_lines")), _copies(doubtful, sets)
 
 
 def _copies(lines: DataFrame, sets: DataFrame) -> DataFrame:
@@ -182,20 +213,11 @@ def _entries(sets: DataFrame, n_tokens: Column, turn: Column) -> DataFrame:
 
 def _word_sets(lines: DataFrame, docs: DataFrame) -> DataFrame:
     """Per ``set_id`` of these lines, its ``place`` and its ``words``, read again from the texts."""
-    entries = F.collect_set(F.struct("set_id", "place.line_no")).alias("entries")
-    wanted = lines.groupBy(F.col("place.doc").alias("doc")).agg(entries)
-    wanted = materialize(wanted, "wanted-lines")
-
-    def pick(texts: Column) -> Column:
-        return F.transform("entries", lambda it: it.withField("line", texts[it["line_no"]]))
-
-    holders = docs.join(wanted, "doc").dropDuplicates(["doc"])
-    picked = holders.select("doc", F.inline(let(F.split("text", "\n"), pick)))
-    place, words = F.struct("doc", "line_no").alias("place"), _word_set(F.col("line"))
-    sets = picked.select("set_id", place, words.alias("words"))
-    sets = materialize(sets, "word-sets", **NO_DICTIONARY)
-    release(wanted)
-    return sets
+    places = lines.select("place", "place.doc")
+    texts = _lines_of(docs.where(may_be_among(places, "doc"))).where(may_be_among(places, "place"))
+    picked = texts.dropDuplicates(["place"]).join(lines, "place")
+    sets = picked.select("set_id", "place", _word_set(F.col("line")).alias("words"))
+    return materialize(sets, "word-sets", **NO_DICTIONARY)
 
 
 def _verified(pairs: DataFrame, words: DataFrame, threshold: Fraction) -> DataFrame:
@@ -316,28 +338,34 @@ def _prefix_matches(
     found = [materialize(_prefix_pairs(sets, threshold, share), "pairs") for share in shares]
     pairs = materialize(reduce(DataFrame.union, found).distinct(), "candidates")
     ids = pairs.select(F.explode(F.array(*pairs.columns)).alias("set_id"))
-    paired = sets.join(ids.distinct(), "set_id", "left_semi")
+    paired = sets.where(may_be_among(ids, "set_id")).join(ids.distinct(), "set_id", "left_semi")
+    paired = materialize(paired.select("set_id", "place"), "wanted-lines")
     matches, ends = _verified(pairs, _word_sets(paired, docs), threshold), ("place", "other_place")
     ordered = matches.select(F.greatest(*ends), F.least(*ends), "similarity")
     return materialize(ordered.toDF(*ends, "similarity"), "matches")
 
 
+def _flagged(sets: DataFrame, settled: DataFrame) -> DataFrame:
+    """Each set with whether it is among the ``settled`` ones."""
+    may_be_settled = may_be_among(settled, "set_id")
+    flags = settled.selectExpr("set_id", "true AS settled")
+    doubtful = sets.where(may_be_settled).join(flags, "set_id", "left").fillna(False)
+    others = sets.where(~may_be_settled).withColumn("settled", F.lit(False))
+    return others.unionByName(materialize(doubtful, "sets", **NO_DICTIONARY))
+
+
 def _later_matches(docs: DataFrame, threshold: Fraction, passes: int) -> DataFrame:
     """At least one row for every line that matches an earlier one."""
-    lines = materialize(_profiled_lines(docs, threshold), "lines", **NO_DICTIONARY)
-    sets = _distinct_sets(lines)
-    settled = _copies(lines, sets)
-    release(lines)
+    with setting(docs.sparkSession, SUBQUERY_IN_LAMBDA_SETTING, "true"):
+        lines = materialize(_profiled_lines(docs, threshold), "lines", **NO_DICTIONARY)
+    sets, settled = _distinct_sets(lines)
     flagged = sets.withColumn("settled", F.lit(False))
     if waves := list(_crowd_matches(sets, docs, threshold)):
         crowded = reduce(DataFrame.union, waves)
-        flagged = sets.join(crowded.selectExpr("set_id", "true AS settled"), "set_id", "left")
-        flagged = flagged.drop("digest", "n_lines").fillna(False)
-        flagged = materialize(flagged, "sets", **NO_DICTIONARY)
-        release(sets)
+        flagged = _flagged(sets, crowded)
         settled = settled.union(crowded.drop("set_id"))
     others = _prefix_matches(flagged, docs, threshold, passes)
-    release(flagged, sets)
+    release(lines)
     return settled.union(others)
 
 

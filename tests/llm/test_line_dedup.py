@@ -97,6 +97,14 @@ def test_near_copies_unlike_their_first_lines_are_not_paired_either(spark, store
     assert max(n_rows for _, _, n_rows in stored) <= 4 * len(texts)
 
 
+def test_only_lines_with_a_partner_are_stored_again(spark, stored):
+    crowd = [f"{prose('crowd', 30)} variant{n}" for n in range(20)]
+    texts = [*crowd, "a copied line", "a copied line", *(prose(n, 12) for n in range(1000))]
+    emptied = dedupe_lines(documents(spark, texts), passes=1).where("text = ''")
+    assert_rows(emptied.select("doc_id"), [(n,) for n in (*range(1, 20), 21)])
+    assert [label for label, _, n_rows in stored if n_rows > len(texts) / 4] == ["lines"]
+
+
 def test_a_much_repeated_row_is_spread_over_tasks(spark, as_if_large):
     repeated = spark.range(4000, numPartitions=4).selectExpr("9L", "'a shared line\\nthe rest'")
     docs = documents(spark, ["a shared line"]).union(repeated)
@@ -129,6 +137,13 @@ def test_odd_rows_and_clashing_columns(spark):
     assert_rows(result.select("doc_id", "text", "row", "doc", "removed"), expected)
 
 
+def test_tabs_and_carriage_returns_part_words_and_stay_in_the_text(spark):
+    texts = ["one\ttwo three\r\n\f\n\v\t", "three two\rone\n\f\n\v\t", "a b c d", "a\tb\tc\td\te\r"]
+    result = dedupe_lines(documents(spark, texts), passes=1)
+    left = [texts[0], "\f\n\v\t", texts[2], ""]
+    assert_rows(result.select("doc_id", "text"), list(enumerate(left)))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert dedupe_lines(documents(spark, []), passes=1).collect() == []
 
