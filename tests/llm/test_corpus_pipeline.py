@@ -1,9 +1,11 @@
 """Each stage of the pipeline takes out what it should, and leaves clean documents alone."""
 
+import re
+
 import numpy as np
 
 import corpus_pipeline
-from filmyard.llm import jobs
+from filmyard.llm import jobs, line_dedup
 from filmyard.workspace import materialize
 from tests.llm.texts import documents, library_tokenizer, prose, with_clashes, words
 
@@ -43,6 +45,20 @@ def test_every_stage_has_its_effect(spark):
     assert ids == {n: [*library.encode(text).ids, jobs.END_ID] for n, text in clean.items()}
 
 
+def test_the_search_for_repeated_lines_shuffles_no_texts(spark, as_if_large, monkeypatch, capsys):
+    def explained(rows, label, **options):
+        rows.explain("formatted")
+        return materialize(rows, label, **options)
+
+    monkeypatch.setattr(line_dedup, "materialize", explained)
+    docs = documents(spark, [f"{prose('crowd', 30)} variant{n}" for n in range(20)])
+    left = corpus_pipeline.remove_repeated_lines(spark, docs, "")
+    assert [row.doc_id for row in left.collect()] == [0]
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert shuffled
+    assert [columns for columns in shuffled if re.search(r"\btext#", columns)] == []
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     documents(spark, [], COLUMNS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
