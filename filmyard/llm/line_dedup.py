@@ -28,12 +28,13 @@ from filmyard.llm.corpus import disclose, enclose, without_lines
 from filmyard.llm.sieves import may_be_among, shared_array
 from filmyard.operators.columns import compute_once
 from filmyard.operators.skew import HotKeys
-from filmyard.session import setting
+from filmyard.session import setting, size_at_least
 from filmyard.workspace import materialize, materialize_instead, materialize_only, release
 
-# Words are counted in a fixed number of hashed slots, so their rarities always take one megabyte.
+# Words are counted in a fixed number of hashed slots, so their rarities always take 8 MB.
 # Words that share a slot only look commoner than they are; the join is exact in any order.
-RARITY_SLOTS = 2**20
+SLOT_BITS = 20
+RARITY_SLOTS = 2**SLOT_BITS
 # A token is a word's rarity in the top byte and its hash below; the join uses the lowest bits.
 HASH_BITS = 56
 JOIN_KEY_BITS = 40
@@ -41,13 +42,21 @@ JOIN_KEY_BITS = 40
 NARROW_SET_SIZE = 40
 QUARTERS = ("quarter_1", "quarter_2", "quarter_3")
 BOUNDS = ("size", "bitmap", *QUARTERS)
+COMPILED_WORDS = 32
 # Two tokens that end so many heads mark a crowd, whose lines first try its earliest ones.
 MIN_CROWD = 8
 ANCHORS_PER_CROWD = 8
 WAVE_GROWTH = 8
 MAX_BROADCAST_CROWDS = 2**19
-# Hashes hardly repeat, so Parquet would build its dictionaries of them in vain.
-NO_DICTIONARY = {"parquet.enable.dictionary": False}
+# Spark sorts much faster by a number than by a struct, so this one goes before a place or document.
+LEADING_KEY = "place.doc.text_hash"
+# Hashes hardly repeat, so Parquet would compress them and build its dictionaries in vain.
+PLAIN = {"parquet.enable.dictionary": False, "compression": "none"}
+# However little a task reads, it unpacks the rarities or sieves, or passes on most slots' counts.
+MIN_SPLIT_BYTES = 2**27
+SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+# A grouping looks up twice every key for which the first of its two hash tables has no room.
+FIRST_TABLE_BITS_SETTING = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
 # Spark bars subqueries from lambdas lest they read the lambda's arguments. The rarities read none.
 SUBQUERY_IN_LAMBDA_SETTING = (
     "spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions"
@@ -84,25 +93,27 @@ def _word_hash(word: Column) -> Column:
 
 
 def _rarities(docs: DataFrame) -> Column:
-    """One byte per slot that grows with the logarithm of its words' count in all documents."""
-    flat = F.replace(_spaced(F.col("text")), F.lit("\n"), F.lit(" "))
-    words = docs.select(F.explode(F.split(flat, " ")).alias("word"))
+    """Per slot, a top byte that grows with the logarithm of its words' count in all documents."""
+    words = _lines_of(docs).select(F.explode(F.split("line", " ")).alias("word"))
     slot = _low_bits(_word_hash(F.col("word")), RARITY_SLOTS).cast("int").alias("slot")
     level = F.least(F.floor(3 * F.log2("count")), F.lit(127)).cast("byte").alias("level")
-    counted = words.groupBy(slot).count().select("slot", level).toArrow()
-    levels = np.zeros(RARITY_SLOTS, np.int8)
+    with setting(docs.sparkSession, FIRST_TABLE_BITS_SETTING, str(SLOT_BITS)):
+        counted = words.groupBy(slot).count().select("slot", level).toArrow()
+    levels = np.zeros(RARITY_SLOTS, np.int64)
     levels[counted["slot"].to_numpy()] = counted["level"].to_numpy()
-    return shared_array(docs.sparkSession, levels)
+    return shared_array(docs.sparkSession, levels << HASH_BITS)
 
 
-def _bitmap(words: Column) -> Column:
-    """Each word flips one of 64 bits, so bitmaps differ in no more bits than sets in words."""
-    masks = F.array(*(F.shiftleft(F.lit(1).cast("long"), place) for place in range(64)))
+def _bitmap(words: str) -> Column:
+    """Each word flips one of 64 bits, so bitmaps differ in no more bits than sets in words.
 
-    def flip(bits: Column, word: Column) -> Column:
-        return bits.bitwiseXOR(masks[_low_bits(word, 64)])
-
-    return F.aggregate(words, F.lit(0).cast("long"), flip)
+    The first words get a term each, which Spark compiles. Only the rest go through a lambda.
+    """
+    bit = "shiftleft(1L, int({} & 63))".format
+    first = (f"coalesce({bit(f'get({words}, {n})')}, 0L)" for n in range(COMPILED_WORDS))
+    rest = f"slice({words}, {COMPILED_WORDS + 1}, size({words}))"
+    flipped = f"aggregate({rest}, 0L, (bits, word) -> bits ^ {bit('word')})"
+    return F.expr(" ^ ".join([*first, f"if(size({words}) > {COMPILED_WORDS}, {flipped}, 0L)"]))
 
 
 def _with_bitmaps(lines: DataFrame) -> DataFrame:
@@ -118,7 +129,7 @@ def _with_bitmaps(lines: DataFrame) -> DataFrame:
     lines = (
         lines.withColumn("fenced", F.sort_array(F.concat("words", F.array(*fences))))
         .withColumn("quarters", quarters)
-        .withColumn("bitmaps", F.array(*(_bitmap(F.col("quarters")[n]) for n in range(4))))
+        .withColumn("bitmaps", F.array(*(_bitmap(f"quarters[{n}]") for n in range(4))))
     )
     bitmaps, is_wide = [F.col("bitmaps")[n] for n in range(4)], F.col("size") > NARROW_SET_SIZE
     wide = {name: F.when(is_wide, bitmap) for name, bitmap in zip(QUARTERS, bitmaps[1:])}
@@ -138,8 +149,9 @@ def _profiled_lines(docs: DataFrame, threshold: Fraction) -> DataFrame:
     rarities = _rarities(docs)
 
     def token_of(word_hash: Column) -> Column:
-        level = rarities[_low_bits(word_hash, RARITY_SLOTS)]
-        return F.shiftleft(level.cast("long"), HASH_BITS).bitwiseOR(word_hash)
+        token = rarities[_low_bits(word_hash, RARITY_SLOTS)].bitwiseOR(word_hash)
+        # Spark sorts an array as plain numbers only if its type rules out nulls.
+        return F.coalesce(token, F.lit(0))
 
     lines = _lines_of(docs).where(F.ltrim("line", F.lit(" \v\f")) != "")
     lines = lines.select("place", _word_set(F.col("line")).alias("words"))
@@ -186,12 +198,12 @@ def _may_match(threshold: Fraction) -> Column:
 def _distinct_sets(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The first line of each set of words, and the copies. The bitmap backs up the digest."""
     repeats = lines.groupBy("digest").count().where("count > 1").select("digest")
-    may_repeat = may_be_among(materialize(repeats, "repeats", **NO_DICTIONARY), "digest")
+    may_repeat = may_be_among(materialize(repeats, "repeats", **PLAIN), "digest")
     doubtful = lines.where(may_repeat)
     first = F.min(F.struct("place", "set_id", "head", "size", *QUARTERS)).alias("first")
     sets = doubtful.groupBy("digest", "bitmap").agg(first, F.count("*").alias("n_lines"))
     sets = sets.select("digest", "bitmap", "n_lines", "first.*")
-    sets = materialize(sets, "sets", **NO_DICTIONARY)
+    sets = materialize(sets, "sets", **PLAIN)
     return lines.where(~may_repeat).unionByName(sets.drop("n_lines")), _copies(doubtful, sets)
 
 
@@ -201,7 +213,7 @@ def _copies(lines: DataFrame, sets: DataFrame) -> DataFrame:
     firsts = copied.select("digest", "bitmap", F.col("place").alias("other_place"))
     hot = HotKeys.from_sizes(copied, "digest", "n_lines", spread_by=["place"])
     later = hot.join(lines, firsts, also_on=["bitmap"]).where("place != other_place")
-    return materialize(later.selectExpr("place", "other_place", "1D AS similarity"), "copies")
+    return later.selectExpr("place", "other_place", "1D AS similarity")
 
 
 def _entries(sets: DataFrame, n_tokens: Column, turn: Column) -> DataFrame:
@@ -217,7 +229,7 @@ def _word_sets(lines: DataFrame, docs: DataFrame) -> DataFrame:
     texts = _lines_of(docs.where(may_be_among(places, "doc"))).where(may_be_among(places, "place"))
     picked = texts.dropDuplicates(["place"]).join(lines, "place")
     sets = picked.select("set_id", "place", _word_set(F.col("line")).alias("words"))
-    return materialize(sets, "word-sets", **NO_DICTIONARY)
+    return materialize(sets, "word-sets", **PLAIN)
 
 
 def _verified(pairs: DataFrame, words: DataFrame, threshold: Fraction) -> DataFrame:
@@ -351,38 +363,36 @@ def _flagged(sets: DataFrame, settled: DataFrame) -> DataFrame:
     flags = settled.selectExpr("set_id", "true AS settled")
     doubtful = sets.where(may_be_settled).join(flags, "set_id", "left").fillna(False)
     others = sets.where(~may_be_settled).withColumn("settled", F.lit(False))
-    return others.unionByName(materialize(doubtful, "sets", **NO_DICTIONARY))
+    return others.unionByName(materialize(doubtful, "sets", **PLAIN))
 
 
 def _later_matches(docs: DataFrame, threshold: Fraction, passes: int) -> DataFrame:
-    """At least one row for every line that matches an earlier one."""
+    """Each line that matches an earlier one, with the earliest match found. Rows may repeat."""
     with setting(docs.sparkSession, SUBQUERY_IN_LAMBDA_SETTING, "true"):
-        lines = materialize(_profiled_lines(docs, threshold), "lines", **NO_DICTIONARY)
-    sets, settled = _distinct_sets(lines)
+        lines = materialize(_profiled_lines(docs, threshold), "lines", **PLAIN)
+    sets, copies = _distinct_sets(lines)
     flagged = sets.withColumn("settled", F.lit(False))
     if waves := list(_crowd_matches(sets, docs, threshold)):
-        crowded = reduce(DataFrame.union, waves)
-        flagged = _flagged(sets, crowded)
-        settled = settled.union(crowded.drop("set_id"))
+        flagged = _flagged(sets, reduce(DataFrame.union, waves))
     others = _prefix_matches(flagged, docs, threshold, passes)
-    release(lines)
-    return settled.union(others)
+    matches = reduce(DataFrame.union, (wave.drop("set_id") for wave in waves), others)
+    earliest = F.min(F.struct("other_place", "similarity")).alias("it")
+    near_copies = matches.groupBy(LEADING_KEY, "place").agg(earliest)
+    return copies.union(near_copies.select("place", "it.*"))
 
 
 def _removals(docs: DataFrame, threshold: Fraction, passes: int) -> DataFrame:
     """Per document that loses any, its ``removed`` lines with the earliest match found for each."""
     matches = _later_matches(docs.select("doc", "text"), threshold, passes)
-    match = F.struct("other_place", "similarity")
-    earliest = matches.groupBy("place").agg(F.min(match).alias("it"))
     removal = F.struct(
         "place.line_no",
-        F.col("it.other_place.doc.doc_id").alias("match_doc_id"),
-        F.col("it.other_place.line_no").alias("match_line_no"),
-        "it.similarity",
-    )
-    return earliest.groupBy(F.col("place.doc").alias("doc")).agg(
-        F.sort_array(F.collect_list(removal)).alias("removed")
+        F.col("other_place.doc.doc_id").alias("match_doc_id"),
+        F.col("other_place.line_no").alias("match_line_no"),
+        "similarity",
     )
+    removed = F.sort_array(F.collect_set(removal)).alias("removed")
+    by_doc = matches.groupBy(LEADING_KEY, F.col("place.doc").alias("doc"))
+    return by_doc.agg(removed).select("doc", "removed")
 
 
 def dedupe_lines(docs: DataFrame, threshold: float = 0.8, passes: int = 2) -> DataFrame:
@@ -405,9 +415,10 @@ def dedupe_lines(docs: DataFrame, threshold: float = 0.8, passes: int = 2) -> Da
         raise ValueError("the threshold must lie in (0, 1], and there must be at least one pass")
     enclosed = enclose(docs)
     exact = Fraction(threshold).limit_denominator(10**6)
-    removals = materialize_only(
-        docs.sparkSession, lambda: _removals(enclosed, exact, passes), "removals"
-    )
+    with size_at_least(docs.sparkSession, SPLIT_SETTING, MIN_SPLIT_BYTES):
+        removals = materialize_only(
+            docs.sparkSession, lambda: _removals(enclosed, exact, passes), "removals"
+        )
     removed = F.coalesce("removed", F.array())
     return disclose(
         enclosed.join(removals, "doc", "left"),

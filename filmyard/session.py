@@ -65,6 +65,11 @@ def size_at_most(spark: SparkSession, name: str, n_bytes: int) -> AbstractContex
     return setting(spark, name, str(min(bytes_setting(spark, name), n_bytes)))
 
 
+def size_at_least(spark: SparkSession, name: str, n_bytes: int) -> AbstractContextManager[None]:
+    """Raise a size that the session sets while a block runs, unless it is higher already."""
+    return setting(spark, name, str(max(bytes_setting(spark, name), n_bytes)))
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside this application's own JVM."""
     master = spark.sparkContext.master

@@ -4,12 +4,16 @@ import random
 import re
 from contextlib import ExitStack
 from fractions import Fraction
+from functools import reduce
+from operator import xor
 
 import pytest
 
 from filmyard.llm import line_dedup
+from filmyard.llm.corpus import enclose
 from filmyard.llm.line_dedup import dedupe_lines
 from filmyard.session import setting
+from filmyard.workspace import small_table
 from tests.comparing import assert_rows
 from tests.llm.texts import documents, physical_plan, prose, with_clashes, words
 
@@ -117,6 +121,49 @@ def test_a_much_repeated_row_is_spread_over_tasks(spark, as_if_large):
     assert "skew=true" in physical_plan(result)
 
 
+def test_small_splits_do_not_multiply_the_tasks_of_the_search(spark, tmp_path, monkeypatch):
+    n_tasks, materialize = {}, line_dedup.materialize
+
+    def counting(rows, label, **options):
+        if label == "lines":
+            n_tasks[label] = rows.rdd.getNumPartitions()
+        return materialize(rows, label, **options)
+
+    monkeypatch.setattr(line_dedup, "materialize", counting)
+    path, split_size = str(tmp_path / "documents"), "spark.sql.files.maxPartitionBytes"
+    documents(spark, [prose(n % 299, 30) for n in range(300)]).coalesce(1).write.parquet(path)
+    with setting(spark, split_size, "4k"):
+        result = dedupe_lines(spark.read.parquet(path), passes=1)
+        assert spark.conf.get(split_size) == "4k"
+    assert n_tasks == {"lines": 1}
+    assert_rows(result.where("text = ''").select("doc_id"), [(299,)])
+
+
+def test_tokens_are_sorted_as_plain_numbers(spark):
+    docs = enclose(documents(spark, ["a few words"]))
+    with setting(spark, line_dedup.SUBQUERY_IN_LAMBDA_SETTING, "true"):
+        lines = line_dedup._profiled_lines(docs, Fraction(4, 5))
+    assert not lines.schema["head"].dataType.containsNull
+
+
+def test_every_word_flips_one_bit_however_many_there_are(spark):
+    chance = random.Random(3)
+    sets = [[chance.getrandbits(56) for _ in range(size)] for size in (*range(70), 500)]
+    table = small_table(spark, list(enumerate(sets)), "n long, words array<long>")
+    bitmaps = table.orderBy("n").select(line_dedup._bitmap("words").alias("bitmap")).collect()
+    expected = [reduce(xor, (1 << word % 64 for word in hashes), 0) for hashes in sets]
+    assert [row.bitmap % 2**64 for row in bitmaps] == expected
+
+
+def test_repeated_rows_report_each_removed_line_once(spark):
+    repeated = [(n, "a copied line\na b c d e") for n in range(1, 200)]
+    docs = documents(spark, [(0, "a copied line\na b c d"), *repeated * 8])
+    result = dedupe_lines(docs, passes=1).where("doc_id > 0").orderBy("doc_id").collect()
+    reports = [(row.n_removed_lines, [*map(tuple, row.removed_lines)]) for row in result]
+    assert reports[:8] == [(2, [(0, 0, 0, 1.0), (1, 0, 1, 0.8)])] * 8
+    assert reports[8:] == [(2, [(0, 0, 0, 1.0), (1, 1, 1, 1.0)])] * 8 * 198
+
+
 def test_odd_rows_and_clashing_columns(spark):
     long_line = prose("long", 40_000)
     cases = [
