@@ -21,6 +21,7 @@ from functools import reduce
 from itertools import pairwise
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,8 +29,8 @@ from filmyard.llm.corpus import disclose, enclose, without_lines
 from filmyard.llm.sieves import may_be_among, shared_array
 from filmyard.operators.columns import compute_once
 from filmyard.operators.skew import HotKeys
-from filmyard.session import setting, size_at_least
-from filmyard.workspace import materialize, materialize_instead, materialize_only, release
+from filmyard.session import setting, size_at_least, size_at_most
+from filmyard.workspace import cached, materialize, materialize_instead, materialize_only, release
 
 # Words are counted in a fixed number of hashed slots, so their rarities always take 8 MB.
 # Words that share a slot only look commoner than they are; the join is exact in any order.
@@ -43,6 +44,7 @@ NARROW_SET_SIZE = 40
 QUARTERS = ("quarter_1", "quarter_2", "quarter_3")
 BOUNDS = ("size", "bitmap", *QUARTERS)
 COMPILED_WORDS = 32
+WORDS_PER_STEP = 8
 # Two tokens that end so many heads mark a crowd, whose lines first try its earliest ones.
 MIN_CROWD = 8
 ANCHORS_PER_CROWD = 8
@@ -55,6 +57,9 @@ PLAIN = {"parquet.enable.dictionary": False, "compression": "none"}
 # However little a task reads, it unpacks the rarities or sieves, or passes on most slots' counts.
 MIN_SPLIT_BYTES = 2**27
 SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+# So many texts stay in the processor's cache between being read and being split.
+MAX_BATCH_ROWS = 256
+BATCH_SETTING = "spark.sql.parquet.columnarReaderBatchSize"
 # A grouping looks up twice every key for which the first of its two hash tables has no room.
 FIRST_TABLE_BITS_SETTING = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
 # Spark bars subqueries from lambdas lest they read the lambda's arguments. The rarities read none.
@@ -82,10 +87,19 @@ def _lines_of(docs: DataFrame) -> DataFrame:
     return docs.select("doc", lines).select(F.struct("doc", "line_no").alias("place"), "line")
 
 
-def _word_set(line: Column) -> Column:
+def _hashed_lines(docs: DataFrame) -> DataFrame:
+    """Per line, its ``place``, the ``hashes`` of all its words and whether it ``has_word``."""
+    has_word = (F.ltrim("line", F.lit(" \v\f")) != "").alias("has_word")
+    return _lines_of(docs).select("place", _word_hashes(F.col("line")).alias("hashes"), has_word)
+
+
+def _word_set(hashes: Column) -> Column:
     """The distinct hashes of a line's words."""
-    hashes = F.array_distinct(F.transform(F.split(line, " "), _word_hash))
-    return F.array_remove(hashes, _word_hash(F.lit("")))
+    return F.array_remove(F.array_distinct(hashes), _word_hash(F.lit("")))
+
+
+def _word_hashes(line: Column) -> Column:
+    return F.transform(F.split(line, " "), _word_hash)
 
 
 def _word_hash(word: Column) -> Column:
@@ -94,8 +108,8 @@ def _word_hash(word: Column) -> Column:
 
 def _rarities(docs: DataFrame) -> Column:
     """Per slot, a top byte that grows with the logarithm of its words' count in all documents."""
-    words = _lines_of(docs).select(F.explode(F.split("line", " ")).alias("word"))
-    slot = _low_bits(_word_hash(F.col("word")), RARITY_SLOTS).cast("int").alias("slot")
+    words = _hashed_lines(docs).select(F.explode("hashes").alias("word"))
+    slot = _low_bits(F.col("word"), RARITY_SLOTS).cast("int").alias("slot")
     level = F.least(F.floor(3 * F.log2("count")), F.lit(127)).cast("byte").alias("level")
     with setting(docs.sparkSession, FIRST_TABLE_BITS_SETTING, str(SLOT_BITS)):
         counted = words.groupBy(slot).count().select("slot", level).toArrow()
@@ -107,33 +121,40 @@ def _rarities(docs: DataFrame) -> Column:
 def _bitmap(words: str) -> Column:
     """Each word flips one of 64 bits, so bitmaps differ in no more bits than sets in words.
 
-    The first words get a term each, which Spark compiles. Only the rest go through a lambda.
+    The first words get a term each, which Spark compiles, in steps that end with the words. Only
+    the rest go through a lambda.
     """
     bit = "shiftleft(1L, int({} & 63))".format
-    first = (f"coalesce({bit(f'get({words}, {n})')}, 0L)" for n in range(COMPILED_WORDS))
+    if_more_than = f"if(size({words}) > {{}}, {{}}, 0L)".format
+    terms = [if_more_than(n, bit(f"{words}[{n}]")) for n in range(COMPILED_WORDS)]
     rest = f"slice({words}, {COMPILED_WORDS + 1}, size({words}))"
     flipped = f"aggregate({rest}, 0L, (bits, word) -> bits ^ {bit('word')})"
-    return F.expr(" ^ ".join([*first, f"if(size({words}) > {COMPILED_WORDS}, {flipped}, 0L)"]))
+    for end in range(COMPILED_WORDS, 0, -WORDS_PER_STEP):
+        flipped = " ^ ".join([*terms[end - WORDS_PER_STEP : end], if_more_than(end, flipped)])
+    return F.expr(flipped)
 
 
 def _with_bitmaps(lines: DataFrame) -> DataFrame:
     """Add the bitmaps of the ``words``, visiting each word once.
 
-    Fences are sorted in among the hashes to show where the quarters end. Each step is a column of
-    its own, because Spark interprets all that it finds inside a function with a lambda.
+    Fences are sorted in among the hashes of a wide set to show where the quarters end. A narrow set
+    stays in one part. Each step is a column of its own, because Spark interprets all that it finds
+    inside a function with a lambda.
     """
     fences = [F.lit(quarter << (HASH_BITS - 2)) for quarter in (1, 2, 3)]
+    fenced = F.sort_array(F.concat("words", F.array(*fences)))
     cuts = [F.array_position("fenced", fence).cast("int") for fence in fences]
-    ends = pairwise([F.lit(0), *cuts, F.size("fenced") + 1])
-    quarters = F.array(*(F.slice("fenced", start + 1, end - start - 1) for start, end in ends))
-    lines = (
-        lines.withColumn("fenced", F.sort_array(F.concat("words", F.array(*fences))))
-        .withColumn("quarters", quarters)
-        .withColumn("bitmaps", F.array(*(_bitmap(f"quarters[{n}]") for n in range(4))))
+    ends = pairwise([F.lit(0), *(F.col("cuts")[n] for n in range(3)), F.size("fenced") + 1])
+    first, *others = (F.slice("fenced", start + 1, end - start - 1) for start, end in ends)
+    is_wide = F.col("size") > NARROW_SET_SIZE
+    whole = reduce(lambda a, b: a.bitwiseXOR(b), map(F.zeroifnull, QUARTERS), _bitmap("first_part"))
+    return (
+        lines.withColumn("fenced", F.when(is_wide, fenced))
+        .withColumn("cuts", F.array(*cuts))
+        .withColumns({"first_part": F.coalesce(first, "words"), **dict(zip(QUARTERS, others))})
+        .withColumns({name: F.when(is_wide, _bitmap(name)) for name in QUARTERS})
+        .withColumn("bitmap", whole)
     )
-    bitmaps, is_wide = [F.col("bitmaps")[n] for n in range(4)], F.col("size") > NARROW_SET_SIZE
-    wide = {name: F.when(is_wide, bitmap) for name, bitmap in zip(QUARTERS, bitmaps[1:])}
-    return lines.withColumns({"bitmap": reduce(lambda a, b: a.bitwiseXOR(b), bitmaps), **wide})
 
 
 def _prefix_length(size: Column, shared: Fraction) -> Column:
@@ -153,8 +174,8 @@ def _profiled_lines(docs: DataFrame, threshold: Fraction) -> DataFrame:
         # Spark sorts an array as plain numbers only if its type rules out nulls.
         return F.coalesce(token, F.lit(0))
 
-    lines = _lines_of(docs).where(F.ltrim("line", F.lit(" \v\f")) != "")
-    lines = lines.select("place", _word_set(F.col("line")).alias("words"))
+    lines = _hashed_lines(docs).where("has_word")
+    lines = lines.select("place", _word_set(F.col("hashes")).alias("words"))
     ordered = lines.withColumn("tokens", F.sort_array(F.transform("words", token_of)))
     size = F.size("words").cast("long")
     headed = ordered.select(
@@ -228,7 +249,7 @@ def _word_sets(lines: DataFrame, docs: DataFrame) -> DataFrame:
     places = lines.select("place", "place.doc")
     texts = _lines_of(docs.where(may_be_among(places, "doc"))).where(may_be_among(places, "place"))
     picked = texts.dropDuplicates(["place"]).join(lines, "place")
-    sets = picked.select("set_id", "place", _word_set(F.col("line")).alias("words"))
+    sets = picked.select("set_id", "place", _word_set(_word_hashes(F.col("line"))).alias("words"))
     return materialize(sets, "word-sets", **PLAIN)
 
 
@@ -368,7 +389,11 @@ def _flagged(sets: DataFrame, settled: DataFrame) -> DataFrame:
 
 def _later_matches(docs: DataFrame, threshold: Fraction, passes: int) -> DataFrame:
     """Each line that matches an earlier one, with the earliest match found. Rows may repeat."""
-    with setting(docs.sparkSession, SUBQUERY_IN_LAMBDA_SETTING, "true"):
+    # Words are counted before they can be ordered. Both steps read the hashes from the cache.
+    with (
+        cached(_hashed_lines(docs), StorageLevel.DISK_ONLY),
+        setting(docs.sparkSession, SUBQUERY_IN_LAMBDA_SETTING, "true"),
+    ):
         lines = materialize(_profiled_lines(docs, threshold), "lines", **PLAIN)
     sets, copies = _distinct_sets(lines)
     flagged = sets.withColumn("settled", F.lit(False))
@@ -415,7 +440,10 @@ def dedupe_lines(docs: DataFrame, threshold: float = 0.8, passes: int = 2) -> Da
         raise ValueError("the threshold must lie in (0, 1], and there must be at least one pass")
     enclosed = enclose(docs)
     exact = Fraction(threshold).limit_denominator(10**6)
-    with size_at_least(docs.sparkSession, SPLIT_SETTING, MIN_SPLIT_BYTES):
+    with (
+        size_at_least(docs.sparkSession, SPLIT_SETTING, MIN_SPLIT_BYTES),
+        size_at_most(docs.sparkSession, BATCH_SETTING, MAX_BATCH_ROWS),
+    ):
         removals = materialize_only(
             docs.sparkSession, lambda: _removals(enclosed, exact, passes), "removals"
         )

@@ -13,7 +13,7 @@ from uuid import uuid4
 from weakref import WeakKeyDictionary, WeakSet
 
 import pyarrow as pa
-from pyspark import SparkContext
+from pyspark import SparkContext, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -140,9 +140,11 @@ def materialize_only(spark: SparkSession, build: Callable[[], DataFrame], label:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(
+    rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER
+) -> Iterator[DataFrame]:
     """Keep ``rows`` cached while a block runs several actions on them."""
-    rows.persist()
+    rows.persist(level)
     try:
         yield rows
     finally:

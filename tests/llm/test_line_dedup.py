@@ -139,6 +139,56 @@ def test_small_splits_do_not_multiply_the_tasks_of_the_search(spark, tmp_path, m
     assert_rows(result.where("text = ''").select("doc_id"), [(299,)])
 
 
+def test_one_reading_of_the_texts_serves_to_count_and_to_order_their_words(spark, monkeypatch):
+    n_read, n_read_by, materialize = spark.sparkContext.accumulator(0), {}, line_dedup.materialize
+
+    def reading(row):
+        n_read.add(1)
+        return row
+
+    def counting(rows, label, **options):
+        table = materialize(rows, label, **options)
+        n_read_by[label] = n_read.value
+        return table
+
+    monkeypatch.setattr(line_dedup, "materialize", counting)
+    texts = [prose(n % 19, 30) for n in range(20)]
+    source = spark.sparkContext.parallelize(enumerate(texts), 1).map(reading)
+    result = dedupe_lines(source.toDF("doc_id long, text string"), passes=1)
+    assert n_read_by["lines"] == len(texts)
+    assert_rows(result.where("text = ''").select("doc_id"), [(19,)])
+
+
+def test_the_hashes_are_no_longer_cached_once_the_lines_are_stored(spark, monkeypatch):
+    docs, on_disk, materialize = documents(spark, ["a few words"]), [], line_dedup.materialize
+    hashed = line_dedup._hashed_lines(enclose(docs).select("doc", "text"))
+
+    def watching(rows, label, **options):
+        if hashed.storageLevel.useDisk:
+            on_disk.append((label, hashed.storageLevel.useMemory))
+        return materialize(rows, label, **options)
+
+    monkeypatch.setattr(line_dedup, "materialize", watching)
+    dedupe_lines(docs, passes=1)
+    assert on_disk == [("lines", False)]
+
+
+def test_only_wide_sets_get_a_bitmap_for_each_quarter(spark):
+    def bitmap(hashes):
+        bits = reduce(xor, (1 << word % 64 for word in hashes), 0)
+        return bits - (bits >> 63 << 64)
+
+    chance = random.Random(4)
+    sets = [[chance.getrandbits(56) for _ in range(size)] for size in (*range(1, 70), 140, 500)]
+    table = small_table(spark, [(len(s), s) for s in sets], "size long, words array<long>")
+    expected = []
+    for hashes in sets:
+        quarters = [bitmap(word for word in hashes if word >> 54 == n) for n in (1, 2, 3)]
+        is_wide = len(hashes) > line_dedup.NARROW_SET_SIZE
+        expected.append((len(hashes), bitmap(hashes), *(quarters if is_wide else [None] * 3)))
+    assert_rows(line_dedup._with_bitmaps(table).select(*line_dedup.BOUNDS), expected)
+
+
 def test_tokens_are_sorted_as_plain_numbers(spark):
     docs = enclose(documents(spark, ["a few words"]))
     with setting(spark, line_dedup.SUBQUERY_IN_LAMBDA_SETTING, "true"):
