similar_films: stop rereading the viewings during the search

Symptom: similar_films passed over all viewings six times, counted each user's films twice, and read its candidate pairs twice just to find hot keys.
Evidence: On 6.0 million ratings it read 51.1 million rows in 29 scans and 54 stages, shuffled 869 MB and took 145 CPU seconds, 49 of them joining the viewings to lists made from the same rows.
Fix: Count each user's films once, store only the heavy users' rows instead of a second copy of all viewings, build the partner lists in one window instead of a self-join, with half the partition size for its narrower rows, and find hot keys at both ends of a pair in one pass. similar_users shares these steps.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2451 -> 1727 s, shuffle 9.54 -> 7.26 GB, spill 0.00 -> 0.00 GB, read 3.55 -> 2.68 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 12285 -> 7814 s, shuffle 71.07 -> 50.39 GB, spill 3.44 -> 0.25 GB, read 22.98 -> 17.58 GB, longest task 27 -> 23 s, peak JVM execution memory of a task 1049 -> 1049 MB; with hot keys, at 1 GB of input CPU 1744 -> 1350 s, shuffle 7.44 -> 4.78 GB, spill 0.00 -> 0.00 GB, read 2.80 -> 2.07 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 411 -> 336 MB.

@@ -31,10 +31,12 @@ from pyspark.sql import functions as F
 from filmyard.operators.columns import compute_once, stack
 from filmyard.operators.ordering import top_per_group
 from filmyard.operators.skew import LANE, HotKeys, join_both_skewed
+from filmyard.session import bytes_setting, setting
 from filmyard.workspace import materialize
 
 HOLDERS_PER_LIST = 512
 SHARED_PROBES = 2
+PARTITION_BYTES_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 
 def _jaccard() -> Column:
@@ -54,37 +56,56 @@ def _fingerprints(memberships: DataFrame, min_size: int) -> DataFrame:
     return materialize(items.where(F.col("size") >= min_size), "fingerprints")
 
 
+def _spreads(memberships: DataFrame, min_spread: int = 1) -> DataFrame:
+    """Per member that at least ``min_spread`` items have: its ``spread``."""
+    members = memberships.groupBy("member").agg(F.count("*").alias("spread"))
+    return materialize(members.where(F.col("spread") >= min_spread), "spreads")
+
+
 def _with_counts(
-    memberships: DataFrame, sizes: DataFrame, large: HotKeys
+    memberships: DataFrame, sizes: DataFrame, spreads: DataFrame, large: HotKeys
 ) -> tuple[DataFrame, HotKeys]:
-    """The rows of the items in ``sizes`` with their ``size`` and ``spread``; the heavy members."""
-    spreads = memberships.groupBy("member").agg(F.count("*").alias("spread"))
+    """The rows that both tables cover, with their ``size`` and ``spread``; the heavy members."""
     common = HotKeys.from_sizes(spreads, "member", "spread", spread_by=["item"])
-    rows = common.join(large.join(memberships, sizes), spreads)
+    rows = large.join(common.join(memberships, spreads), sizes)
     return materialize(rows, "counted-members"), common
 
 
 def _partner_lists(
-    probes: DataFrame, listed: DataFrame, common: HotKeys, min_size_ratio: Fraction = Fraction(0)
+    listed: DataFrame, common: HotKeys, min_size_ratio: Fraction = Fraction(0)
 ) -> DataFrame:
     """For each probe, as ``partners``, the later items of comparable size that list its member.
 
-    Items are in order of size, but those ``in_crowd`` come after all others.
+    Items are in order of size, but those ``in_crowd`` come after all others. Every row is on one
+    list of its member, and one that ``is_probe`` is also sorted into the others to take what
+    follows it there. A heavy member has all its lists in each lane, and each probe in one lane.
     """
     n_lists = F.ceil(F.col("spread") / HOLDERS_PER_LIST).cast("int")
-    own = F.struct("in_crowd", "size", "item")
-    holders = listed.groupBy("member", F.pmod(F.hash("item"), n_lists).alias("list_no")).agg(
-        F.collect_list(own).alias("holders")
+    own_list, is_probe = F.pmod(F.hash("item"), n_lists), F.col("is_probe")
+    visited = F.when(is_probe, F.sequence(F.lit(0), n_lists - 1)).otherwise(F.array(own_list))
+    # Partitions by member alone would suit the window, but leave all its lists to one task.
+    list_key = ["member", "list_no", LANE]
+    visits = (
+        common.copy(common.deal(listed).withColumnRenamed(LANE, "own_lane"))
+        .withColumn("is_probe", is_probe & (F.col(LANE) == F.col("own_lane")))
+        .withColumn("list_no", F.explode(visited))
+        .withColumn("on_list", F.col("list_no") == own_list)
+        .repartition(*list_key)
     )
-    requests = probes.withColumn("list_no", F.explode(F.sequence(F.lit(0), n_lists - 1)))
-    fetched = common.join(requests.withColumn("own", own), holders, also_on=["list_no"])
 
-    def is_partner(holder: Column) -> Column:
-        low, high = min_size_ratio.as_integer_ratio()
-        larger = holder > F.col("own")
-        return larger & (holder["size"] * low <= F.col("size") * high) if low else larger
-
-    lists = compute_once(fetched, "partners", F.filter("holders", is_partner)["item"])
+    low, high = min_size_ratio.as_integer_ratio()
+    entry = F.when(F.col("on_list"), F.struct("size", "item") if low else F.col("item"))
+    in_order = Window.partitionBy(*list_key).orderBy("in_crowd", "size", "item")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    fetched = visits.withColumns(
+        {"holders": F.collect_list(entry).over(whole), "n_past": F.count_if("on_list").over(so_far)}
+    ).where(is_probe)
+
+    partners = F.slice("holders", F.col("n_past") + 1, F.size("holders"))
+    if low:
+        partners = F.filter(partners, lambda it: it["size"] * low <= F.col("size") * high)["item"]
+    lists = compute_once(fetched, "partners", partners)
     return lists.where(F.size("partners") > 0).select("item", "member", "need", "partners")
 
 
@@ -130,14 +151,19 @@ def _candidates(partner_lists: DataFrame, large: HotKeys) -> DataFrame:
         .agg(F.sum("n_hits").alias("n_hits"))
         .where(F.col("n_hits") >= F.col("need"))
     )
-    return materialize(candidates, "candidates")
+    # Spark sizes a task by its compressed input, which understates the sort that makes the lists.
+    spark = candidates.sparkSession
+    n_bytes = math.ceil(bytes_setting(spark, PARTITION_BYTES_SETTING) / 2)
+    with setting(spark, PARTITION_BYTES_SETTING, str(n_bytes)):
+        return materialize(candidates, "candidates")
 
 
 def _count_common(
     candidates: DataFrame, uncounted: DataFrame, rows: DataFrame, sizes: DataFrame, large: HotKeys
 ) -> DataFrame:
     """Add to each candidate's ``n_hits`` the item's ``uncounted`` members that the other has."""
-    sociable = HotKeys.measure(candidates, "item", spread_by=["other"])
+    ends = candidates.select(F.explode(F.array("item", "other")).alias("item"))
+    sociable = HotKeys.measure(ends, "item", spread_by=["other"])
     found = (
         join_both_skewed(candidates, sociable, uncounted.select("item", "member"), large)
         .join(rows.select(F.col("item").alias("other"), "member"), ["other", "member"], "left_semi")
@@ -147,7 +173,7 @@ def _count_common(
     counted = candidates.join(found, ["item", "other"], "left").select(
         "item", "other", (F.col("n_hits") + F.coalesce("n_found", F.lit(0))).alias("n_common")
     )
-    popular = HotKeys.measure(candidates, "other", spread_by=["item"])
+    popular = sociable.under("other", spread_by=["item"])
     sized = popular.join(sociable.join(counted, sizes), sizes.toDF("other", "other_size"))
     return sized.select("item", "other", "size", "other_size", "n_common")
 
@@ -158,7 +184,23 @@ def _crowded_items(widespread: DataFrame, n_spared: int, n: int) -> DataFrame:
     items = items.where(F.col("n_members") > n_spared)
     smallest = top_per_group(items, ["fingerprint"], [F.col("size"), F.col("item")], n + 1)
     crowded = items.join(smallest, "item", "left_anti")
-    return materialize(crowded.select("item", F.lit(True).alias("in_crowd")), "crowded-items")
+    return crowded.select("item", F.lit(True).alias("in_crowd"))
+
+
+def _commonness() -> Column:
+    """What orders members from the rarest to the commonest, without ties."""
+    return F.struct("spread", "member")
+
+
+def _set_aside(widespread: DataFrame, large: HotKeys, n_spared: int, n: int) -> DataFrame:
+    """Each item's ``n_spared`` commonest widespread members, or all if it is ``in_crowd``."""
+    in_crowd = F.col("in_crowd")
+    marked = large.join(widespread, _crowded_items(widespread, n_spared, n), "left").fillna(False)
+    # In a crowd each member is ranked alone, so none is cut off.
+    marked = marked.withColumn("alone", F.when(in_crowd, F.col("member")))
+    ranked = top_per_group(marked, ["item", "alone"], [_commonness().desc()], max(n_spared, 1))
+    kept = ranked.where(in_crowd | (F.col("place") <= n_spared))
+    return materialize(kept.select("item", "in_crowd", "member", "spread"), "set-aside")
 
 
 def _pairs_sharing(memberships: DataFrame, sizes: DataFrame, min_common: int, n: int) -> DataFrame:
@@ -167,25 +209,23 @@ def _pairs_sharing(memberships: DataFrame, sizes: DataFrame, min_common: int, n:
     Left out are only pairs of which neither item is among the ``n`` most similar to the other.
     """
     large = HotKeys.from_sizes(sizes, "item", "size", spread_by=["member"])
-    rows, common = _with_counts(memberships, sizes, large)
-
     # A member whose holders fit into one list is cheaper to probe than to look up afterwards.
-    is_widespread, n_spared = F.col("spread") > HOLDERS_PER_LIST, min_common - SHARED_PROBES
-    widespread = rows.where(is_widespread)
-    rows = large.join(rows, _crowded_items(widespread, n_spared, n), "left").fillna(False)
-    commonness, marked = F.struct("spread", "member"), rows.where(is_widespread)
-    commonest = top_per_group(marked.where("NOT in_crowd"), ["item"], [commonness.desc()], n_spared)
-    set_aside = materialize(commonest.drop("place").union(marked.where("in_crowd")), "set-aside")
-    need = F.greatest(min_common - F.zeroifnull("n_set_aside"), F.lit(1))
-    limits = set_aside.groupBy("item").agg(
-        F.min(commonness).alias("limit"), F.count("*").alias("n_set_aside")
+    spreads = _spreads(memberships, HOLDERS_PER_LIST + 1)
+    widespread, common = _with_counts(memberships, sizes, spreads, large)
+    set_aside = _set_aside(widespread, large, min_common - SHARED_PROBES, n)
+    limits = set_aside.groupBy("item", "in_crowd").agg(
+        F.min(_commonness()).alias("limit"), F.count("*").alias("n_set_aside")
     )
-    probes = (
-        large.join(rows, limits, "left")
-        .where(F.col("limit").isNull() | (commonness < F.col("limit")))
-        .select(*rows.columns, need.alias("need"))
+    # Stored, so that Spark can broadcast it, or split a large item's rows in the join with it.
+    items = materialize(sizes.join(limits, "item", "left"), "item-limits")
+    listed = (
+        common.join(large.join(memberships, items), spreads, "left")
+        # A member that is not widespread needs one list, whatever its true spread.
+        .fillna({"in_crowd": False, "spread": HOLDERS_PER_LIST})
+        .withColumn("is_probe", F.col("limit").isNull() | (_commonness() < F.col("limit")))
+        .withColumn("need", F.greatest(min_common - F.zeroifnull("n_set_aside"), F.lit(1)))
     )
-    candidates = _candidates(_partner_lists(probes, rows, common), large)
+    candidates = _candidates(_partner_lists(listed, common), large)
     counted = _count_common(candidates, set_aside, widespread, sizes, large)
     return counted.where(F.col("n_common") >= min_common)
 
@@ -250,11 +290,10 @@ def _pairs_alike(
         return size - F.ceil(size * in_common.numerator / in_common.denominator) + need
 
     marks = {"is_probe": prefix_length(share_of_smaller), "is_listed": prefix_length(share)}
-    rows, common = _with_counts(memberships, sizes, large)
+    rows, common = _with_counts(memberships, sizes, _spreads(memberships), large)
     marked = _mark_rarest(rows, large, marks).withColumn("in_crowd", F.lit(False))
-    probes = marked.where("is_probe").withColumn("need", F.lit(need))
-    partner_lists = _partner_lists(probes, marked.where("is_listed"), common, share)
-    candidates = _candidates(partner_lists, large)
+    listed = marked.where("is_listed").withColumn("need", F.lit(need))
+    candidates = _candidates(_partner_lists(listed, common, share), large)
     # Here both items have set members aside, so the count starts afresh.
     counted = _count_common(candidates.withColumn("n_hits", F.lit(0)), marked, marked, sizes, large)
     return counted.where(_jaccard() >= float(share))

@@ -6,6 +6,7 @@ from random import Random
 
 import pytest
 
+from filmyard.jobs.analytics import similar_films
 from filmyard.operators import overlap
 from filmyard.operators.fuzzy import near_matches
 from filmyard.operators.graphs import connected_components
@@ -13,7 +14,9 @@ from filmyard.operators.skew import ROWS_PER_LANE_SETTING
 from filmyard.session import BROADCAST_LIMIT_SETTING, setting
 from filmyard.workspace import small_table
 from tests.brute_force import components, edit_distance
+from tests.building import rating, write_folder
 from tests.comparing import assert_rows
+from tests.costs import cost_of_block
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -90,6 +93,25 @@ def test_members_that_all_items_have_do_not_pair_all_items(spark, monkeypatch):
     assert n_stored[1] < 2.5 * n_stored[0]
 
 
+def test_a_few_widespread_members_do_not_cost_passes_over_all_rows(spark, monkeypatch):
+    monkeypatch.setattr(overlap, "HOLDERS_PER_LIST", 15)
+    spark.conf.set(ROWS_PER_LANE_SETTING, "10000")
+    random = Random(7)
+    sets = {item: {-1, -2, *random.sample(range(2000), 300)} for item in range(20)}
+    with cost_of_block(spark) as cost:
+        nearest = overlap.nearest_items(memberships(spark, sets), 10, 5)
+        assert_rows(nearest, nearest_by_brute_force(sets, 10, 5))
+    assert 0 < cost.rows_read < 5 * sum(map(len, sets.values()))
+
+
+def test_unknown_ids_and_repeated_ratings_join_no_audience(spark, tmp_path):
+    sets = {1: {*range(6)}, 2: {*range(5), 8}, 3: {*range(4)}}
+    rows = [rating(user, film, None) for film, users in sets.items() for user in [*users, None]]
+    rows += [rating(user, None) for user in range(6)]
+    films = similar_films(spark, write_folder(tmp_path, ratings=rows * 2))
+    assert_rows(films, [(1, 1, 2, 5, 5 / 7), (2, 1, 1, 5, 5 / 7)])
+
+
 @pytest.mark.parametrize(("threshold", "min_size"), [("0.6", 10), ("0.5", 1), ("0.3", 4), ("1", 1)])
 def test_similar_pairs(spark, sets, threshold, min_size):
     large = [item for item, members in sets.items() if len(members) >= min_size]
