@@ -47,6 +47,16 @@ def row_differences(due: DataFrame, stored: DataFrame, **facts: Column) -> DataF
     )
 
 
+@contextmanager
+def _from_footers(spark: SparkSession) -> Iterator[None]:
+    """Let Spark take row counts and load ids from Parquet footers, as only its V2 reader can."""
+    with (
+        setting(spark, "spark.sql.sources.useV1SourceList", ""),
+        setting(spark, "spark.sql.parquet.aggregatePushdown", "true"),
+    ):
+        yield
+
+
 @contextmanager
 def _in_small_tasks(spark: SparkSession, n_rows: int) -> Iterator[None]:
     n_partitions = max(int(spark.conf.get(PARTITIONS_SETTING)), n_rows // ROWS_PER_TASK + 1)
@@ -73,10 +83,11 @@ def _faulty_loads(
     return sorted(faulty)
 
 
-def _compare(table: ParquetTable, due: DataFrame, report_path: str) -> tuple[DataFrame, list[str]]:
+def _compare(
+    stored: DataFrame, loads: list[str], due: DataFrame, report_path: str
+) -> tuple[DataFrame, list[str]]:
     """Write the ``row_differences``, and learn in the same pass which loads hold a surplus row."""
-    stored, seen, is_surplus = table.read_with_loads(), Observation(), F.col("n_surplus") > 0
-    loads = distinct_values(stored, LOAD_COLUMN)
+    seen, is_surplus = Observation(), F.col("n_surplus") > 0
     layout = f"{_LOAD_NO} int, {LOAD_COLUMN} string"
     numbers = F.broadcast(small_table(due.sparkSession, enumerate(loads), layout))
     span = F.array(F.min(_LOAD_NO), F.max(_LOAD_NO), (F.count(_LOAD_NO) > 2).cast("int"))
@@ -97,14 +108,35 @@ def _repeated(counted: DataFrame) -> DataFrame:
     return blocks.withColumn("copy", F.explode(copies)).drop("n_copies", "first", "copy")
 
 
-def _mend(table: ParquetTable, differences: DataFrame, names: list[str], faulty: list[str]) -> None:
-    """Put one load in place of those that hold a surplus row. All other loads stay as they are."""
-    stored = table.read_with_loads()
-    rewritten = stored.where(F.col(LOAD_COLUMN).isin(faulty)).select(*names, F.lit(1).alias("n"))
+def _mend(rewritten: DataFrame, differences: DataFrame, names: list[str]) -> DataFrame:
+    """The ``rewritten`` rows without their surplus, and with the missing ones added."""
+    stored = rewritten.select(*names, F.lit(1).alias("n"))
     surplus = differences.where(F.col("n_surplus") > 0).select(*names, -F.col("n_surplus"))
-    kept = rewritten.union(surplus).groupBy(names).agg(F.sum("n").alias("n_copies"))
-    counted = kept.union(differences.select(*names, "n_missing"))
-    table.replace_loads(faulty, _repeated(counted), f"repair-{new_load_id()}")
+    kept = stored.union(surplus).groupBy(names).agg(F.sum("n").alias("n_copies"))
+    return _repeated(kept.union(differences.select(*names, "n_missing")))
+
+
+def _totals(differences: DataFrame, rewritten: DataFrame, key: str) -> DataFrame:
+    """Per ``key`` that has differences their sums, and its number of ``rewritten`` rows."""
+    names = ("n_missing", "n_surplus", "n_rewritten")
+    found = differences.withColumn("n_rewritten", F.lit(0)).select(key, *names)
+    both = found.union(rewritten.select(key, F.lit(0), F.lit(0), F.lit(1)))
+    totals = both.groupBy(key).agg(*(F.sum(name).alias(name) for name in names))
+    return materialize(totals.where("n_missing > 0 OR n_surplus > 0"), "repairs")
+
+
+def _with_stored_rows(totals: DataFrame, table: ParquetTable, key: str, load_id: str) -> DataFrame:
+    """Count the table that ``load_id`` has mended. All its other loads were there before too."""
+    n_untouched = F.count_if(F.col(LOAD_COLUMN) != load_id).alias("n_untouched")
+    counts = table.read_with_loads().groupBy(key).agg(n_untouched, F.count("*").alias("n_after"))
+    report = join_null_safe(totals, counts, [key], "left").select(
+        key,
+        "n_missing",
+        "n_surplus",
+        (F.col("n_rewritten") + F.zeroifnull("n_untouched")).alias("n_before"),
+        F.zeroifnull("n_after").alias("n_after"),
+    )
+    return materialize(report, "repairs")
 
 
 def repair_table(table: ParquetTable, due: DataFrame, key: str, report_path: str) -> DataFrame:
@@ -116,17 +148,18 @@ def repair_table(table: ParquetTable, due: DataFrame, key: str, report_path: str
     if not table.exists():
         table.create(due.schema)
 
-    def with_stored_rows(totals: DataFrame, name: str) -> DataFrame:
-        counts = table.read().groupBy(key).agg(F.count("*").alias(name))
-        return materialize(join_null_safe(totals, counts, [key], "left").fillna(0, name), "repairs")
-
-    with _in_small_tasks(due.sparkSession, table.count()):
-        differences, faulty = _compare(table, due, report_path)
-        sums = (F.sum(name).alias(name) for name in ("n_missing", "n_surplus"))
-        totals = with_stored_rows(differences.groupBy(key).agg(*sums), "n_before")
-        if not differences.isEmpty():
-            _mend(table, differences, due.columns, faulty)
-    return with_stored_rows(totals, "n_after")
+    spark, load_id = due.sparkSession, f"repair-{new_load_id()}"
+    with _from_footers(spark):
+        n_rows, loads = table.count(), distinct_values(table.read_with_loads(), LOAD_COLUMN)
+    with _in_small_tasks(spark, n_rows):
+        stored = table.read_with_loads()
+        differences, faulty = _compare(stored, loads, due, report_path)
+        # One load takes the place of those that hold a surplus row. All others stay as they are.
+        rewritten = stored.where(F.col(LOAD_COLUMN).isin(faulty))
+        totals = _totals(differences, rewritten, key)
+        if faulty or not totals.isEmpty():
+            table.replace_loads(faulty, _mend(rewritten, differences, due.columns), load_id)
+    return _with_stored_rows(totals, table, key, load_id)
 
 
 def repair_warehouse(warehouse: Warehouse, movies: DataFrame, ratings: DataFrame) -> DataFrame:

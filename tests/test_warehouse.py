@@ -22,6 +22,7 @@ from filmyard.storage import Storage
 from filmyard.workspace import small_table
 from tests.building import film_page, listing, page, write_files, write_folder
 from tests.comparing import assert_rows, rows_of
+from tests.costs import cost_of_block
 
 SHOWN = ("kaggle_id", "title", "budget", "release_date")
 MOVIES = [(1, "One", 5e6, date(2001, 2, 3))] * 2 + [(None, "Two,\nagain", 7.0, None)]
@@ -193,6 +194,37 @@ def test_loads_are_searched_only_between_the_ends_of_three_copies(
     assert joins.count("left_semi") == n_searches
 
 
+def test_a_sound_load_is_read_only_to_compare_it_and_to_count_it_once(spark, tmp_path):
+    table, n_rows = ParquetTable(spark, f"{tmp_path}/table"), 10_000
+    due = small_table(spark, ((row, row % 10) for row in range(n_rows)), "id bigint, film bigint")
+    table.store(due.where("id > 0"), "sound")
+    for load_id in ("once", "again"):
+        table.store(due.where("id = 0"), load_id)
+    settings = spark.conf.getAll
+    with cost_of_block(spark) as cost:
+        assert_rows(repair_table(table, due, "film", f"{tmp_path}/report"), [(0, 0, 1, 1001, 1000)])
+    assert 2 * n_rows <= cost.rows_read < 2.1 * n_rows
+    assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize(
+    ("loads", "due", "expected"),
+    [
+        ({}, [], []),
+        ({}, [None, 1, 1], [(None, 1, 0, 0, 1), (1, 2, 0, 0, 2)]),
+        ({"1": [None, 1], "2": []}, [None, None, 1], [(None, 1, 0, 1, 2)]),
+        ({"007": [None, 1], "08": [], "9": [1]}, [], [(None, 0, 1, 1, 0), (1, 0, 2, 2, 0)]),
+    ],
+)
+def test_a_repair_counts_null_keys_repeats_and_empty_loads(spark, tmp_path, loads, due, expected):
+    table = ParquetTable(spark, f"{tmp_path}/table")
+    for load_id, ids in loads.items():
+        table.store(small_table(spark, zip(ids), "id bigint"), load_id)
+    rows = small_table(spark, zip(due), "id bigint")
+    assert_rows(repair_table(table, rows, "id", f"{tmp_path}/report"), expected)
+    assert_rows(table.read(), list(zip(due)))
+
+
 def load_command(landing, folder):
     sources = [
         "--pages", landing.pages, "--catalogue", landing.catalogue, "--ratings", landing.ratings,
