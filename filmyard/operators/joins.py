stream_rating_sessions: group a batch's users once for the lookup

Symptom: Each step of stream_rating_sessions listed the batch's users twice and shuffled the stored sittings up to three times, because the null-safe lookup shared no partitions with the groupings around it.
Evidence: On 6.0 million ratings it ran 33 stages and shuffled 29.6 million rows, or 544 MB, in 82 CPU seconds.
Fix: List the users once and keep their partitions through the lookup and the merging of stored versions, comparing plainly when no user is null. The first batch, which needs no lookup, is no longer cached.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1325 -> 1164 s, shuffle 5.63 -> 4.82 GB, spill 0.00 -> 0.00 GB, read 7.12 -> 5.83 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 5664 -> 2931 s, shuffle 34.18 -> 29.08 GB, spill 0.00 -> 0.29 GB, read 42.83 -> 35.13 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 839 -> 940 MB; with hot keys, at 1 GB of input CPU 1196 -> 632 s, shuffle 4.92 -> 4.22 GB, spill 0.00 -> 0.00 GB, read 6.33 -> 5.21 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -9,11 +9,20 @@ from filmyard.operators.skew import LANE, HotKeys
 
 
 def join_null_safe(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    never_null: bool = False,
 ) -> DataFrame:
-    """Join on columns of the same name, null being equal to null; the left keys are kept."""
+    """Join on columns of the same name, null being equal to null; the left keys are kept.
+
+    ``never_null`` promises that one side has no null key. Plain equality then gives the same rows,
+    and lets the join share its shuffle with groupings by those keys.
+    """
     theirs = {key: f"_right_key_{number}" for number, key in enumerate(keys)}
-    condition = [column(key).eqNullSafe(column(other)) for key, other in theirs.items()]
+    pairs = ((column(key), column(other)) for key, other in theirs.items())
+    condition = [key == other if never_null else key.eqNullSafe(other) for key, other in pairs]
     return left.join(rename_columns(right, theirs), condition, how).drop(*theirs.values())
 
 

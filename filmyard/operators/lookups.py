@@ -23,12 +23,20 @@ def in_buckets(rows: DataFrame, key: str) -> DataFrame:
 
 
 class WantedKeys:
-    """The values of ``key`` in some rows, measured once for any number of lookups."""
+    """The values of ``key`` in some rows, measured once for any number of lookups.
 
-    def __init__(self, rows: DataFrame, key: str):
-        self._key, self._values = key, rows.select(column(key)).distinct()
+    ``is_grouped`` says that the rows come from a grouping by ``key``. Unless a value is null, a
+    lookup then keeps their partitions, so what it finds can be grouped without another shuffle.
+    """
+
+    def __init__(self, rows: DataFrame, key: str, is_grouped: bool = False):
+        values = rows.select(column(key))
+        self._key, self._values = key, values if is_grouped else values.distinct()
         n_bytes = F.zeroifnull(F.octet_length(column(key).cast("string"))) + BYTES_PER_KEY
-        self._sizes = dict(self._values.groupBy(_bucket_of(key)).agg(F.sum(n_bytes)).collect())
+        has_null = F.bool_or(column(key).isNull())
+        buckets = self._values.groupBy(_bucket_of(key)).agg(F.sum(n_bytes), has_null).collect()
+        self._sizes = {bucket: size for bucket, size, _ in buckets}
+        self._never_null = is_grouped and not any(with_null for *_, with_null in buckets)
         if sum(self._sizes.values()) <= bytes_setting(rows.sparkSession, BROADCAST_LIMIT_SETTING):
             self._values = F.broadcast(self._values)
 
@@ -40,4 +48,6 @@ class WantedKeys:
         """
         if len(self._sizes) <= N_BUCKETS // 2:
             stored = stored.where(f"{BUCKET} IN ({', '.join(map(str, [-1, *self._sizes]))})")
-        return join_null_safe(stored, self._values, [self._key], "left_semi").drop(BUCKET)
+        return join_null_safe(
+            stored, self._values, [self._key], "left_semi", never_null=self._never_null
+        ).drop(BUCKET)

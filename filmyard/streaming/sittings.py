@@ -1,6 +1,7 @@
 """Sittings: runs of one user's ratings without a long pause between them."""
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -101,11 +102,13 @@ class Sittings(StreamedTable):
         return valid_ratings(reader.schema(RATINGS_SCHEMA).parquet(inbox))
 
     def store(self, batch: DataFrame, step: str) -> None:
-        with cached(_slots(batch)) as arrivals:
-            spans = arrivals.withColumn("is_new", F.lit(True))
+        spans = _slots(batch).withColumn("is_new", F.lit(True))
+        with ExitStack() as caches:
             if self.table.exists():
-                users = WantedKeys(arrivals, "user_id")
-                stored = self.table.last_rows(users, _within_reach(arrivals))
+                spans = caches.enter_context(cached(spans))
+                users = caches.enter_context(cached(spans.select("user_id").distinct()))
+                wanted = WantedKeys(users, "user_id", is_grouped=True)
+                stored = self.table.last_rows(wanted, _within_reach(spans))
                 stored = stored.where(~F.col(DELETED)).drop(DELETED)
                 spans = spans.unionByName(stored.withColumn("is_new", F.lit(False)))
             self.table.apply(_changes(spans), step, deleted=F.col(DELETED))

@@ -7,14 +7,16 @@ from pyspark.errors import StreamingQueryException
 
 from filmyard.cli import main
 from filmyard.plans.ratings import LATEST_TIME
-from filmyard.sources.tables import DataFolder
+from filmyard.sources.tables import RATINGS_SCHEMA, DataFolder
 from filmyard.statements import sql_for
 from filmyard.streaming.pages import StreamedFilms
 from filmyard.streaming.ratings import DailyActivity, DistinctRatings, RatingCounts
 from filmyard.streaming.sittings import PERIOD, Sittings
+from filmyard.workspace import small_table
 from tests import awkward
 from tests.building import PAGE_LAYOUT, RATING_LAYOUT, rating, write_files, write_rows
 from tests.comparing import assert_matches_sql, assert_rows, connect
+from tests.costs import cost_of_block
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -117,6 +119,32 @@ def test_a_batch_may_touch_every_period(arrive):
     assert_rows(arrive(*(start + 1 for start in starts)), [(at, at + 1, 2) for at in starts])
 
 
+def store_times(table, step, times):
+    """Store a batch with one rating for each (user, time)."""
+    rows = [rating(user, 1, rated_at=time).values() for user, time in times]
+    table.store(small_table(table.spark, rows, RATINGS_SCHEMA), step)
+
+
+def test_stored_sittings_are_looked_up_and_merged_in_one_shuffle(spark, tmp_path):
+    table = Sittings(spark, f"{tmp_path}/out")
+    times = [(user, 3600 * hour) for user in range(10) for hour in range(500)]
+    store_times(table, "first", times[::2])
+    store_times(table, "second", times[1::2])
+    with cost_of_block(spark) as cost:
+        store_times(table, "late", [(user, 1800) for user in range(10)])
+    # They are shuffled once more to be put in order with the new ratings.
+    assert 0 < cost.rows_shuffled < 2.1 * len(times)
+    assert table.read().count() == len(times) - 10
+
+
+def test_null_users_repeats_and_empty_batches_meet_their_stored_sittings(spark, tmp_path):
+    table = Sittings(spark, f"{tmp_path}/out")
+    batches = [[], [(None, 0), (0, 0), (0, 0)], [], [(None, 1800), (0, 3600)], [(0, 1800)]]
+    for number, times in enumerate(batches):
+        store_times(table, f"batch-{number}", times)
+    assert_rows(table.read(), [(None, 0, 1800, 2, 4.0), (0, 0, 3600, 4, 4.0)])
+
+
 def test_a_file_that_was_written_years_ago_is_still_taken_in(spark, tmp_path):
     table, inbox = DistinctRatings(spark, f"{tmp_path}/out"), tmp_path / "inbox"
     table.catch_up(write_files(inbox, {"new.csv": "1,1,1,1\n"}))
